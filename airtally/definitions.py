@@ -13,6 +13,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = "-- uses:"
 
 
+def defined_names() -> set[str]:
+    """The names of all statements."""
+    return set(_FILES)
+
+
 def definition(name: str) -> str:
     """A self-contained statement over views named like the input tables."""
     steps = (f"{step} AS MATERIALIZED (\n{_text(step)})" for step in dict.fromkeys(_steps(name)))

@@ -56,6 +56,17 @@ def serving_features(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     return with_changes(rows, by_room(rows)).where(is_complete()).select(*SERVING_COLUMNS)
 
 
+def newest_complete_row() -> Column:
+    """An aggregate: the time, id and features of the newest row that has all features."""
+    return F.max(F.when(is_complete(), F.struct(*TIME_ORDER, *FEATURES)))
+
+
+def latest_features(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The newest row of `serving_features` for each room."""
+    newest = serving_features(measurements, rooms).groupBy("room_id").agg(newest_complete_row().alias("row"))
+    return newest.select("room_id", "row.*").select(*SERVING_COLUMNS)
+
+
 def clock_time_changes(
     readings: DataFrame,
     spans: Sequence[int] = (30, 60, 300, 900),

@@ -19,8 +19,8 @@ LABEL_TOLERANCE = timedelta(seconds=30)
 def room_co2_readings(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """The clean CO2 readings of every room that held their sensor, with its camera and size."""
     booked = sessions_of(rooms, CO2, "camera_device_uuid", "m3", "m2")
-    joined = join_intervals(co2_readings(measurements), booked, ["device_id"], "datetime")
-    return joined.drop("device_id", "start", "end")
+    joined = join_intervals(measurements, booked, ["device_id"], "datetime")
+    return co2_readings(joined.drop("device_id", "start", "end"))
 
 
 def camera_timeline(

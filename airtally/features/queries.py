@@ -50,6 +50,11 @@ def serving_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return changes.serving_features(*read_tables(spark, data_dir, "measurements", "rooms"))
 
 
+def latest_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The model inputs behind each room's current estimate, to explain a surprising one."""
+    return changes.latest_features(*read_tables(spark, data_dir, "measurements", "rooms"))
+
+
 def clock_time_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """CO2 changes over true 30, 60, 300 and 900 seconds, which gaps and resends do not distort."""
     readings = labels.room_co2_readings(*read_tables(spark, data_dir, "measurements", "rooms"))

@@ -30,7 +30,7 @@ class Preparation:
     def __init__(self, measurements: DataFrame, rooms: DataFrame):
         self.measurements = measurements
         self.rooms = rooms
-        self.in_room = assign_by_device(co2_readings(measurements), rooms)
+        self.in_room = co2_readings(assign_by_device(measurements, rooms))
         self.head_counts = head_counts(measurements)
 
     def training_set(self) -> DataFrame:

@@ -1,15 +1,17 @@
 """Strict validation of JSON text, and the numbers that devices wrap in it."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 # Nearly every payload is spelled `612` or `{"value": 3}`. These two never reach the parser.
+_PLAIN_NUMBER = r"-?+(?:[1-9][0-9]{0,99}+|0)(?:\.[0-9]++)?+"
 _WRAPPER = '{"value": '
-_BARE_NUMBER = rf"\A{_JSON_NUMBER}\z"
-_WRAPPED_NUMBER = rf"\A\Q{_WRAPPER}\E{_JSON_NUMBER}\}}\z"
+_BARE_NUMBER = rf"\A{_PLAIN_NUMBER}\z"
+_WRAPPED_NUMBER = rf"\A\Q{_WRAPPER}\E{_PLAIN_NUMBER}\}}\z"
 
 
 def is_json(text: Column) -> Column:
@@ -25,15 +27,13 @@ def json_number(text: Column, unwrap: Column | bool = False) -> Column:
     an object stands for its member `value`.
     """
     unwrap = F.lit(unwrap)
-    inside_wrapper = text.substr(F.lit(len(_WRAPPER) + 1), F.length(text) - (len(_WRAPPER) + 1))
-    number = (
-        F.when(text.rlike(_BARE_NUMBER), text)
-        .when(unwrap & text.rlike(_WRAPPED_NUMBER), inside_wrapper)
-        .when(is_json_object(text) & ~unwrap, None)
-        .when(_parses_to_the_end(text), _decimal_text(text))
-        .try_cast("double")
+    is_wrapped = text.startswith(_WRAPPER) & text.rlike(_WRAPPED_NUMBER)
+    inside_wrapper = F.substring(text, len(_WRAPPER) + 1, F.octet_length(text) - (len(_WRAPPER) + 1))
+    return (
+        F.when(is_wrapped, F.when(unwrap, inside_wrapper.cast("double")))
+        .when(text.rlike(_BARE_NUMBER), text.cast("double"))
+        .when(_parses_to_the_end(text), _parsed_number(text, unwrap))
     )
-    return F.when(is_finite(number), number)
 
 
 def is_json_object(text: Column) -> Column:
@@ -43,7 +43,7 @@ def is_json_object(text: Column) -> Column:
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(number) < float("inf")
+    return F.abs(number) < math.inf
 
 
 def _parses_to_the_end(text: Column) -> Column:
@@ -54,8 +54,11 @@ def _parses_to_the_end(text: Column) -> Column:
     return F.try_variant_get(sealed, "$[1]", "string") == seal
 
 
-def _decimal_text(text: Column) -> Column:
-    path = F.when(is_json_object(text), "$.value").otherwise("$")
+def _parsed_number(text: Column, unwrap: Column) -> Column:
+    path = F.when(unwrap & is_json_object(text), "$.value").otherwise("$")
     scalar = F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant"))
-    scalar = F.regexp_replace(F.regexp_replace(scalar, r"\Atrue\z", "1"), r"\Afalse\z", "0")
-    return F.regexp_extract(scalar, rf'\A"? *+({_DECIMAL}) *+"?\z', 1)
+    for pattern, plain in (("true", "1"), ("false", "0"), ('" *+([^ "]*+) *+"', "$1")):
+        scalar = F.regexp_replace(scalar, rf"\A{pattern}\z", plain)
+    # As an array of at most one number, it can be filtered without being computed again.
+    found = F.regexp_extract_all(scalar, F.lit(rf"\A{_DECIMAL}\z"), 0).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(found, math.inf), -math.inf), 0)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.json_values import is_json
-from airtally.ingest.store import measurement_table
+from airtally.functions.literals import EXACT_TIMES, literal
 
-DOCUMENT_SCHEMA = "_id bigint, device_id string, type string, datetime string, value string"
+DOCUMENT_SCHEMA = "_id bigint, device_id string, type string, datetime string, value variant"
 
 _STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|\+00:00)?\z"
@@ -16,7 +16,7 @@ _KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY":
 def write_dump(measurements: DataFrame, folder: str) -> None:
     """Export measurements. A null time is left out, and so is a value that is not JSON."""
     fields = F.struct(F.col("measurement_id").alias("_id"), "device_id", "type", "datetime")
-    document = F.to_json(fields, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    document = F.to_json(fields, EXACT_TIMES)
     # Valid JSON has line breaks only between tokens, where a space means the same.
     one_line = F.translate("value", "\r\n", "  ")
     with_value = F.concat(F.lit('{"value":'), one_line, F.lit(","), F.substr(document, F.lit(2)))
@@ -29,41 +29,24 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
 
     A malformed document or a time that is not ISO 8601 in UTC fails the job.
     """
-    # Read as a string, any JSON value but a string keeps its spelling, so no number is rounded.
-    # The variant only tells "1" from 1 and a null from a missing member.
-    member = F.try_variant_get(F.parse_json("value"), "$.value", "variant")
-    documents = (
-        spark.read.text(folder)
-        .where(F.trim("value") != "")
-        .select(
-            F.inline(F.array(F.from_json("value", DOCUMENT_SCHEMA, _STRICT_JSON))),
-            F.substring_index(F.schema_of_variant(member), "<", 1).alias("json_type"),
-        )
+    documents = spark.read.schema(DOCUMENT_SCHEMA).options(**_STRICT_JSON).json(folder)
+    kinds = literal(_KINDS, "map<string, string>")
+    kind = F.coalesce(F.try_element_at(kinds, F.substring_index("json_type", "<", 1)), F.lit("number"))
+    # Spark writes a number beyond the range of doubles as if it were the string "Infinity".
+    text = F.to_json("value")
+    text = F.when(F.col("json_type").rlike("STRING|VARIANT"), text).otherwise(
+        F.regexp_replace(text, '"(-?)Infinity"(?!:)', r"$1\1e999")
     )
-    json_type = F.col("json_type")
-    kind = F.when(json_type.isNull(), "missing")
-    for spark_name, name in _KINDS.items():
-        kind = kind.when(json_type == spark_name, name)
-    value = F.when(json_type == "STRING", _quoted(F.col("value"))).when(json_type == "VOID", "null")
-    return documents.select(
+    return documents.withColumn("json_type", F.schema_of_variant("value")).select(
         F.col("_id").alias("measurement_id"),
         "device_id",
         "type",
-        value.otherwise(F.col("value")).alias("value"),
+        text.alias("value"),
         _parsed_time(F.col("datetime"), F.col("_id")).alias("datetime"),
-        kind.otherwise("number").alias("value_kind"),
+        F.when(F.col("value").isNull(), "missing").otherwise(kind).alias("value_kind"),
     )
 
 
-def import_dump(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Load a dump into the table `measurements` under `output`, and return that table."""
-    return measurement_table(spark, output).replace(read_dump(spark, folder)).read()
-
-
-def _quoted(text: Column) -> Column:
-    return F.regexp_extract(F.to_json(F.array(text)), r"(?s)\A\[(.*)\]\z", 1)
-
-
 def _parsed_time(text: Column, document_id: Column) -> Column:
     parsed = F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
     problem = F.format_string("Document %s has a datetime that cannot be parsed: '%s'", document_id, text)

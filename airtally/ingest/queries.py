@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.ingest import messages, readings
-from airtally.ingest.store import MeasurementStore
+from airtally.ingest import dump, messages, readings
+from airtally.ingest.store import MeasurementStore, measurement_table
 from airtally.sources.inputs import DataDir, Inputs, read_tables
 from airtally.sources.scratch import fresh_folder
 
@@ -28,6 +28,12 @@ def merge_new_messages(spark: SparkSession, data_dir: DataDir, output: str | Non
     return store.measurements.read()
 
 
+def import_measurement_dump(spark: SparkSession, dump_dir: str, output: str | None = None) -> DataFrame:
+    """Load a document store's JSON dump, whose values have no fixed type, into a typed table."""
+    table = measurement_table(spark, output or fresh_folder(spark, "import_measurement_dump"))
+    return table.replace(dump.read_dump(spark, dump_dir)).read()
+
+
 def clean_readings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The CO2 readings and head counts that have a time and a usable number."""
     return readings.clean_readings(*read_tables(spark, data_dir, "measurements"))

@@ -38,6 +38,9 @@ _PROGRESS_SCHEMA = (
 )
 _COPIES_PER_AVERAGE = 256
 
+# Beyond a million people or deviations, a squared gradient could overflow single precision.
+_LIMIT = 1e6
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -126,7 +129,7 @@ def _shards(rows: DataFrame, models: DataFrame) -> DataFrame:
     """One row per shard, holding its scaled features and labels as a matrix ordered by id."""
 
     def pack(shard: pa.Table) -> pa.Table:
-        examples = np.column_stack([feature_matrix(shard), shard[LABEL].to_numpy()]).astype(np.float32)
+        examples = np.column_stack([feature_matrix(shard), shard[LABEL].to_numpy()]).clip(-_LIMIT, _LIMIT)
         in_order = examples[np.argsort(shard["measurement_id"].to_numpy())]
         return shard.select(_SHARD_SETTINGS).slice(0, 1).append_column("examples", [[in_order.tobytes()]])
 

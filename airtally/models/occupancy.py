@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.features.changes import FEATURES, by_room, is_complete, with_changes
+from airtally.features.changes import by_room, is_complete, newest_complete_row, with_changes
 from airtally.functions.times import cell_of, duration, floor_time
 from airtally.models.saved import flattened, load_general
 from airtally.models.scaling import scaling_aggregates
@@ -54,8 +54,7 @@ class Estimator:
 
 def newest_rows() -> list[Column]:
     """Aggregates for the newest reading, `latest`, and the newest complete row, `features`."""
-    complete_row = F.when(is_complete(), F.struct("datetime", "measurement_id", *FEATURES))
-    return [_latest_reading(), F.max(complete_row).alias("features")]
+    return [_latest_reading(), newest_complete_row().alias("features")]
 
 
 def live_from_predictions(measurements: DataFrame, rooms: DataFrame, predictions: DataFrame) -> DataFrame:

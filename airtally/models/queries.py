@@ -1,35 +1,31 @@
 """Model queries over a folder of tables.
 
 The training queries default to a few epochs, enough for a usable model in an interactive session.
-`Schedule` and the command line default to the full hundred.
+`airtally.plans.training` and the command line default to the full hundred.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.features.changes import FEATURES, LABEL, by_room, serving_features
 from airtally.features.labels import room_co2_readings
-from airtally.features.training import Preparation, room_training_sets, training_set
-from airtally.models import baselines, diagnostics, occupancy, training, validation
+from airtally.features.training import room_training_sets, training_set
+from airtally.models import baselines, diagnostics, occupancy, validation
 from airtally.models.fitting import Schedule
 from airtally.models.network import Network
 from airtally.models.occupancy import Estimator
 from airtally.models.saved import load_general
 from airtally.models.scaling import apply_scaling, fit_scaling
 from airtally.models.splits import SEED, split_at_random, subset_name, train_and_test
+from airtally.plans.training import build_general_model, build_room_models
 from airtally.rooms.sessions import select_room
 from airtally.sources.inputs import DataDir, read_tables
 from airtally.sources.scratch import fresh_folder, staged, tidy_staging
 from airtally.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 QUICK_EPOCHS = 4
 
 # A room has few rows, so an epoch is only a few steps.
-QUICK_ROOM_EPOCHS = 30
-ROOM_EPOCHS_PER_AVERAGE = 10
+QUICK_ROOM_EPOCHS = 20
 
 
 def predict_occupancy(
@@ -108,7 +104,6 @@ def standardize_features(spark: SparkSession, data_dir: DataDir, output: str | N
     return apply_scaling(split, scaling).select("measurement_id", subset_name(), *FEATURES, LABEL)
 
 
-@tidy_staging()
 def train_general_model(
     spark: SparkSession,
     data_dir: DataDir,
@@ -118,14 +113,9 @@ def train_general_model(
 ) -> DataFrame:
     """Train, evaluate and save the network for all rooms, starting from stored measurements."""
     output = output or fresh_folder(spark, "train_general_model")
-    preparation = Preparation(*_recordings(spark, data_dir))
-    rows = staged(preparation.training_set())
-    counts = Table(spark, f"{output}/stage_counts").replace(preparation.stage_counts(rows)).read()
-    log.info("Rows per preparation stage: %s", dict(counts.collect()))
-    return training.train_general(rows, output, Schedule(epochs, seed))
+    return build_general_model(spark, data_dir, output, epochs, seed)
 
 
-@tidy_staging()
 def train_room_models(
     spark: SparkSession,
     data_dir: DataDir,
@@ -135,35 +125,21 @@ def train_room_models(
     seed: int = SEED,
 ) -> DataFrame:
     """Train, evaluate and save a network for each room, or for one."""
-    measurements, rooms = _recordings(spark, data_dir)
-    rooms = select_room(rooms, room_id)
-    return training.train_rooms(
-        staged(room_training_sets(measurements, rooms)),
-        rooms,
-        output or fresh_folder(spark, "train_room_models"),
-        Schedule(epochs, seed, ROOM_EPOCHS_PER_AVERAGE),
-    )
+    output = output or fresh_folder(spark, "train_room_models")
+    return build_room_models(spark, data_dir, output, room_id, epochs, seed)
 
 
-@tidy_staging()
 def fine_tune_room_models(
     spark: SparkSession,
     data_dir: DataDir,
     output: str | None = None,
     room_id: int | None = None,
-    epochs: int = ROOM_EPOCHS_PER_AVERAGE,
+    epochs: int = QUICK_ROOM_EPOCHS,
     seed: int = SEED,
 ) -> DataFrame:
     """Adapt the general network to each room, so that even short sessions get a useful model."""
-    measurements, rooms = _recordings(spark, data_dir)
-    rooms = select_room(rooms, room_id)
-    return training.train_rooms(
-        staged(room_training_sets(measurements, rooms)),
-        rooms,
-        output or fresh_folder(spark, "fine_tune_room_models"),
-        Schedule(epochs, seed, ROOM_EPOCHS_PER_AVERAGE),
-        _general(spark, data_dir),
-    )
+    output = output or fresh_folder(spark, "fine_tune_room_models")
+    return build_room_models(spark, data_dir, output, room_id, epochs, seed, from_general=True)
 
 
 @tidy_staging()

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from airtally.features.changes import FEATURES
@@ -64,7 +65,9 @@ def score_by_room(
         return _with_estimates(features, {ROOM_ESTIMATE: own, GENERAL_ESTIMATE: common}, keep)
 
     slices = series.locate(rows).select(*_inputs([*series.groups, *keep])).groupBy(*series.groups)
-    copies = series.to_every_slice(models.select("room_id", *Network._fields)).groupBy(*series.groups)
+    # The alias tells the two sides apart where `models` is derived from `rows`.
+    own_models = models.select(F.col("room_id").alias("room_id"), *Network._fields)
+    copies = series.to_every_slice(own_models).groupBy(*series.groups)
     schema = _scored_schema(rows, keep, [ROOM_ESTIMATE, GENERAL_ESTIMATE])
     return slices.cogroup(copies).applyInArrow(process, schema)
 

@@ -97,7 +97,7 @@ def _lowest_per_stretch(spans: DataFrame, keys: Sequence[str], rank: str, longes
     Spans that fill the same block collapse into their lowest rank before the next cut, so no
     span is ever listed stretch by stretch.
     """
-    widths = [1]
+    widths = [_FAN_OUT, 1]
     while widths[0] * _FAN_OUT < longest:
         widths.insert(0, widths[0] * _FAN_OUT)
     for width in widths:

@@ -1,101 +1,23 @@
 """Window functions over ordered series, however long one of them is.
 
-`Window.partitionBy(key)` sends all rows of a key to one task. `Series.of` counts the keys and cuts
-the long ones into slices of about equal size. Windows then run per slice, and the little that a
-slice must know about the others is handed over: the rows next to it (`pad`) or their totals
-(`running`). Cuts fall between any two rows, so even a burst at a single instant is spread out.
-
-Where the cuts lie decides only how evenly tasks are loaded; results never depend on it.
+`Window.partitionBy(key)` sends all rows of a key to one task. `Series.of` finds the long keys and
+cuts them into slices of about equal size. Windows then run per slice, and the little that a slice
+must know about the others is handed over: the rows next to it (`pad`) or their totals (`running`).
+Cuts fall between any two rows, so even a burst at a single instant is spread out.
 """
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from airtally.session import task_count
+from airtally.operators.cuts import Cuts, find_cuts
 
-MIN_SLICE_ROWS_SETTING = "spark.airtally.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_TASK = 4
-_PROBES_PER_SLICE = 32
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _BORROWED = "_borrowed"
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys, F.lit(0))
-
-
-def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_fingerprint(keys).alias("_key"), *order)
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted places at which long series are cut, as a literal of a few entries per task."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    long_keys: list[int]
-    places: Column
-    count: int
-    column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
-
-    @classmethod
-    def choose(
-        cls,
-        rows: DataFrame,
-        keys: tuple[str, ...],
-        order: tuple[str, ...],
-        long_keys: list[int],
-        slice_rows: int,
-    ) -> "_Cuts":
-        """Estimate the places that lie `slice_rows` apart, as a range partitioner does."""
-        stride = min(_PROBES_PER_SLICE, slice_rows)
-        probes = (
-            rows.where(_is_among(keys, long_keys))
-            .select(_place(keys, order).alias("place"))
-            .sample(stride / slice_rows, seed=0)
-        )
-        ordered = F.sort_array(F.collect_list("place"))
-        places = F.filter(ordered, lambda _, index: (index + 1) % stride == 0)
-        text, count = probes.agg(F.to_json(places, _EXACT_TIMES), F.size(places)).first()
-        literal = F.from_json(F.lit(text), ArrayType(probes.schema[0].dataType), _EXACT_TIMES)
-        return cls(keys, order, long_keys, literal, count)
-
-    def applies(self) -> Column:
-        """Whether the row's series is cut."""
-        return _is_among(self.keys, self.long_keys)
-
-    def slice_of_row(self) -> Column:
-        """The slice that holds the row."""
-        return self._count_leading(lambda cut: cut <= _place(self.keys, self.order))
-
-    def first_slice(self) -> Column:
-        """The lowest slice that a row with this key can have."""
-        return self._count_leading(lambda cut: cut["_key"] < _fingerprint(self.keys))
-
-    def last_slice(self) -> Column:
-        """The highest slice that a row with this key can have."""
-        return self._count_leading(lambda cut: cut["_key"] <= _fingerprint(self.keys))
-
-    def _count_leading(self, passes: Callable[[Column], Column]) -> Column:
-        def advance(found: Column, step: Column) -> Column:
-            further = passes(F.get(self.places, found + step - 1))
-            return F.when(further, found + step).otherwise(found)
-
-        halving_steps = F.lit([1 << power for power in range(self.count.bit_length(), -1, -1)])
-        return F.when(self.applies(), F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0)
-
-
-def _is_among(keys: Sequence[str], fingerprints: list[int]) -> Column:
-    return _fingerprint(keys).isin(fingerprints)
-
-
 @dataclass(frozen=True)
 class Series:
     """One series per value of `keys`, each ordered by `order`, which must leave no ties."""
@@ -103,24 +25,13 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     longest: int = 0
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Measure `rows` and cut the series that would overload a task.
-
-        Only the longest keys, a few per task, are looked at: any other key is smaller than a
-        task's fair share. Without keys there is one series, which is always cut.
-        """
-        keys, order, spark = tuple(keys), tuple(order), rows.sparkSession
-        slices = _SLICES_PER_TASK * task_count(spark)
-        sizes = rows.groupBy(_fingerprint(keys)).count()
-        longest = dict(sizes.orderBy(F.desc("count")).limit(slices).collect())
-        floor = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(floor if keys else 1, sum(longest.values()) // slices)
-        long_keys = [key for key, size in longest.items() if size >= 2 * slice_rows]
-        cuts = _Cuts.choose(rows, keys, order, long_keys, slice_rows) if long_keys else None
-        return cls(keys, order, max(longest.values(), default=0), cuts)
+        """Look at `rows`, which runs a small job, and cut the series that need it."""
+        cuts, longest = find_cuts(rows, keys, order)
+        return cls(tuple(keys), tuple(order), longest, cuts)
 
     def within(self, *keys: str) -> "Series":
         """The same slices, each divided further by `keys`. Windows of both share one shuffle."""
@@ -131,7 +42,7 @@ class Series:
         """The columns that identify a slice in rows that went through `locate`."""
         return (*self.keys, self.cuts.column) if self.cuts else self.keys
 
-    @property
+    @cached_property
     def window(self) -> WindowSpec:
         """The ordered window over one slice."""
         return Window.partitionBy(*self.groups).orderBy(*self.order)
@@ -140,13 +51,13 @@ class Series:
         """Give each row its slice, in a helper column that later steps reuse."""
         if not self.cuts or self.cuts.column in rows.columns:
             return rows
-        return rows.withColumn(self.cuts.column, self.cuts.slice_of_row())
+        return self.cuts.locate(rows)
 
     def to_every_slice(self, per_key: DataFrame) -> DataFrame:
         """Copy each row of `per_key` to all slices of its key."""
         if not self.cuts:
             return per_key
-        slices = F.sequence(self.cuts.first_slice(), self.cuts.last_slice())
+        slices = F.sequence(self.cuts.first_slice, self.cuts.last_slice)
         return per_key.withColumn(self.cuts.column, F.explode(slices))
 
     def pad(
@@ -158,9 +69,14 @@ class Series:
         """
         rows = self.locate(rows)
         padded = rows.withColumn(_BORROWED, F.lit(False))
+        if not self.cuts:
+            return padded
+        lenders = rows.where(self.cuts.applies)
+        if before == after == 1:
+            lenders = self._first_and_last(lenders)
         for count, backward in ((before, False), (after, True)):
-            if self.cuts and count:
-                lent = self._lend(rows.where(self.cuts.applies()), count, backward, empty_slices)
+            if count:
+                lent = self._lend(lenders, count, backward, empty_slices)
                 padded = padded.unionByName(lent.withColumn(_BORROWED, F.lit(True)))
         return padded
 
@@ -228,17 +144,25 @@ class Series:
     def _with_slice_totals(
         self, rows: DataFrame, per_slice: Mapping[str, Column], across: Mapping[str, Column]
     ) -> DataFrame:
+        # Unlike plain columns, structs with a null key compare as equal.
+        slice_id = F.struct(*self.groups)
         totals = (
-            rows.where(self.cuts.applies())
+            rows.where(self.cuts.applies)
             .groupBy(*self.groups)
             .agg(*(total.alias(name) for name, total in per_slice.items()))
             .select(*self.groups, *(total.alias(name) for name, total in across.items()))
-            .select(*self.groups, F.struct(*across).alias("_carried"))
+            .select(slice_id.alias("_slice_id"), F.struct(*across).alias("_carried"))
         )
         # There is one row per slice, a few per task, unless `within` has divided the slices.
         if self.keys == self.cuts.keys:
             totals = F.broadcast(totals)
-        return rows.join(totals, list(self.groups), "left")
+        return rows.join(totals, slice_id == F.col("_slice_id"), "left").drop("_slice_id")
+
+    def _first_and_last(self, rows: DataFrame) -> DataFrame:
+        """Both ends of each slice, from one pass over the rows."""
+        row = F.struct(*self.order, *rows.drop(*self.groups, *self.order).columns)
+        ends = F.array_distinct(F.array(F.min(row), F.max(row)))
+        return rows.groupBy(*self.groups).agg(ends.alias("ends")).select(*self.groups, F.inline("ends"))
 
     def _lend(self, rows: DataFrame, count: int, backward: bool, empty_slices: bool) -> DataFrame:
         """Copy the last `count` rows of each slice to the following slices that need them."""
@@ -247,7 +171,7 @@ class Series:
         ends = rows.withColumn("_rank", F.row_number().over(from_the_end)).where(f"_rank <= {count}")
         onwards = Window.partitionBy(*self.keys).orderBy(*_directed(self.order, backward))
         if empty_slices:
-            final = self.cuts.first_slice() if backward else self.cuts.last_slice()
+            final = self.cuts.first_slice if backward else self.cuts.last_slice
         else:
             everything = onwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             final = F.last(own).over(everything)

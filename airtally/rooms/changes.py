@@ -17,14 +17,9 @@ _DESCRIPTION = ("room_name", "co2_device_uuid", "camera_device_uuid", "m3", "m2"
 ROOM_FIELDS = (*_DESCRIPTION, "start_measurements", "end_measurements")
 
 
-def with_reject_reason(changes: DataFrame) -> DataFrame:
-    """Add `reason`: why a change cannot be applied, or null if it can."""
-    reason = (
-        F.when(F.col("room_id").isNull(), "no_room_id")
-        .when(~_is_kind(ADD, UPDATE, DELETE), "unknown_kind")
-        .when(_is_kind(ADD, UPDATE) & ~_sizes_ok(), "negative_size")
-    )
-    return changes.withColumn("reason", reason)
+def rejected(changes: DataFrame) -> DataFrame:
+    """The changes that cannot be applied, each with its `reason`."""
+    return changes.withColumn("reason", _reject_reason()).dropna(subset="reason")
 
 
 def change_events(changes: DataFrame) -> DataFrame:
@@ -32,8 +27,7 @@ def change_events(changes: DataFrame) -> DataFrame:
     added_at = F.when(_is_kind(ADD), F.col("changed_at"))
     start = combine_date_time(F.col("start_date"), F.col("start_time"))
     end = combine_date_time(F.col("end_date"), F.col("end_time"))
-    applicable = with_reject_reason(changes).where(F.col("reason").isNull())
-    return applicable.select(
+    return changes.where(_reject_reason().isNull()).select(
         "change_id",
         "changed_at",
         "change_kind",
@@ -134,6 +128,14 @@ def validate(
     )
 
 
+def _reject_reason() -> Column:
+    return (
+        F.when(F.col("room_id").isNull(), "no_room_id")
+        .when(~_is_kind(ADD, UPDATE, DELETE), "unknown_kind")
+        .when(_is_kind(ADD, UPDATE) & ~_sizes_ok(), "negative_size")
+    )
+
+
 def _is_kind(*kinds: str) -> Column:
     return F.col("change_kind").isin(*kinds)
 

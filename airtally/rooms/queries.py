@@ -34,11 +34,22 @@ def room_measurements(
     return slices.room_measurements(measurements, sessions.select_room(rooms, room_id), first_rows)
 
 
+def room_previews(spark: SparkSession, data_dir: DataDir, first_rows: int = 5) -> DataFrame:
+    """The first measurements of every room, to check that a session began as planned."""
+    return room_measurements(spark, data_dir, first_rows=first_rows)
+
+
 def room_devices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The pairs of device and type that can be charted for each room."""
     return slices.room_devices(*read_tables(spark, data_dir, "measurements", "rooms"))
 
 
+def device_series(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
+    """The chart data of every device in each room: its numbers of any type over the session."""
+    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
+    return slices.device_series(measurements, sessions.select_room(rooms, room_id))
+
+
 def room_series(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
     """Each room's numeric CO2 and head-count series."""
     measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
@@ -56,6 +67,11 @@ def validate_room_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return changes.validate(*read_tables(spark, data_dir, "room_changes", "measurements"))
 
 
+def rejected_room_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Every submitted change that cannot be applied, with the reason, so that it can be sent again."""
+    return changes.rejected(*read_tables(spark, data_dir, "room_changes")).distinct()
+
+
 def apply_room_changes(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Merge submitted additions, updates and deletions into the stored room table."""
     rooms, submitted = read_tables(spark, data_dir, "rooms", "room_changes")

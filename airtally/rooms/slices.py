@@ -1,11 +1,11 @@
 """The measurements and readings that belong to each room."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.json_values import json_number
 from airtally.functions.topics import CO2
-from airtally.ingest.readings import clean_readings, keep_numeric
+from airtally.ingest.readings import clean_readings, keep_numeric, reading_of
 from airtally.operators.asof import Timeline
 from airtally.operators.intervals import join_intervals, lowest_cover
 from airtally.operators.series import Series
@@ -25,10 +25,13 @@ def room_measurements(
 ) -> DataFrame:
     """`sent_in_sessions` with each row's `position` in time order, optionally as a preview."""
     sent = sent_in_sessions(measurements, rooms)
-    numbered = Series.of(sent, ["room_id"], TIME_ORDER).numbered(sent, "position")
-    if first_rows is not None:
-        numbered = numbered.where(F.col("position") <= first_rows)
-    return numbered.select(*sent.columns, "position")
+    if first_rows is None:
+        numbered = Series.of(sent, ["room_id"], TIME_ORDER).numbered(sent, "position")
+    else:
+        # Spark applies a limit on the row number in every task, before the shuffle.
+        position = F.row_number().over(Window.partitionBy("room_id").orderBy(*TIME_ORDER))
+        numbered = sent.withColumn("position", position).where(F.col("position") <= first_rows)
+    return numbered.select(*sent.columns, F.col("position").cast("long"))
 
 
 def room_devices(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -46,19 +49,22 @@ def room_devices(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     return numbered.select(*pairs.columns, F.col("position").cast("int"))
 
 
-def room_series(measurements: DataFrame, rooms: DataFrame, *room_columns: Column | str) -> DataFrame:
+def device_series(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The numbers behind each pair of `room_devices`, temperature and humidity included."""
+    return keep_numeric(sent_in_sessions(measurements, rooms), reading_of(), "reading")
+
+
+def room_series(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """The clean readings of each room's sensor and camera, each in its own role."""
-    readings = clean_readings(measurements)
-    roles = sessions_by_role(rooms, *room_columns)
-    joined = join_intervals(readings, roles, ["device_id", "type"], "datetime").drop("start", "end")
-    return joined.select("room_id", *(name for name in joined.columns if name != "room_id"))
+    joined = join_intervals(measurements, sessions_by_role(rooms), ["device_id", "type"], "datetime")
+    return clean_readings(joined.select("room_id", *measurements.columns))
 
 
 def sensor_series(measurements: DataFrame, rooms: DataFrame, *room_columns: str) -> DataFrame:
     """Every number that a room's sensor sent under any type, as `co2_value`, with the room's size."""
-    numbers = keep_numeric(measurements, json_number(F.col("value")), "co2_value")
     booked = sessions_of(rooms, CO2, "m3", "m2", *room_columns)
-    return join_intervals(numbers, booked, ["device_id"], "datetime").select(
+    sent = join_intervals(measurements, booked, ["device_id"], "datetime")
+    return keep_numeric(sent, json_number(F.col("value")), "co2_value").select(
         "room_id", "measurement_id", "datetime", "co2_value", "m3", "m2", *room_columns
     )
 

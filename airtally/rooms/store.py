@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.rooms.changes import change_events, initial_events, replay, with_reject_reason
+from airtally.rooms.changes import change_events, initial_events, rejected, replay
 from airtally.sources.scratch import cached
 from airtally.sources.tables import DELETED, Table
 
@@ -30,7 +30,7 @@ class RoomStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are not logged yet, and quarantine the inapplicable ones."""
         with cached(changes.distinct()) as distinct:
-            self.rejects.append_new(with_reject_reason(distinct).dropna(subset="reason"))
+            self.rejects.append_new(rejected(distinct))
             self.events.append_new(change_events(distinct))
         logged = self.events.version()
         touched = self.events.appended(self.rooms.position(), logged).select("room_id").distinct()

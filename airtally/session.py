@@ -13,6 +13,10 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and training repeat the same plans, which need more generated classes than Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With one class loader for all sessions, streams and batch jobs share those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

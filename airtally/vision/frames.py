@@ -1,13 +1,13 @@
 """Counting the objects detected in camera frames, and retiring old frames."""
 
-import json
-from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.times import duration
+from airtally.functions.file_names import frame_name, name_time
+from airtally.functions.literals import literal
+from airtally.functions.times import duration, seconds_between
 from airtally.functions.topics import CAMERA, device_or_unknown
 from airtally.operators.asof import Timeline
 from airtally.operators.intervals import join_intervals
@@ -47,7 +47,7 @@ def people_per_frame(frames: DataFrame, detections: DataFrame, classes: DataFram
 def class_histogram(frames: DataFrame, detections: DataFrame, classes: DataFrame) -> DataFrame:
     """The number of `objects` of every class in every frame. Zeros are added after the shuffle."""
     names = class_names(classes)
-    every_class = F.map_from_arrays(_array(names, "bigint"), _array(names.values(), "string"))
+    every_class = F.map_from_arrays(literal(list(names), "array<bigint>"), literal(list(names.values()), "array<string>"))
     return (
         _counts_by_class_id(frames, detections, classes)
         .select("*", F.explode(every_class).alias("class_id", "class_name"))
@@ -61,10 +61,10 @@ def class_count_maps(frames: DataFrame, detections: DataFrame, classes: DataFram
     for class_id, name in sorted(class_names(classes).items()):
         ids_by_name.setdefault(name, []).append(class_id)
     totals = F.transform(
-        _array(ids_by_name.values(), "array<bigint>"),
+        literal(list(ids_by_name.values()), "array<array<bigint>>"),
         lambda ids: F.aggregate(ids, F.expr("0L"), lambda total, class_id: total + _count_of(class_id)),
     )
-    objects = F.map_from_arrays(_array(ids_by_name, "string"), totals)
+    objects = F.map_from_arrays(literal(list(ids_by_name), "array<string>"), totals)
     return _counts_by_class_id(frames, detections, classes).select("frame_id", objects.alias("objects"))
 
 
@@ -103,6 +103,15 @@ def room_objects(
     )
 
 
+def misnamed_frames(frames: DataFrame) -> DataFrame:
+    """The frames not named after `captured_at`, with the right name and how much later they were taken."""
+    name, captured_at = F.substring_index("path", "/", -1), F.col("captured_at")
+    expected = frame_name(captured_at, F.substring_index(name, ".", -1))
+    return frames.where(name != expected).withColumns(
+        {"expected_name": expected, "seconds_after_name": seconds_between(name_time(name), captured_at)}
+    )
+
+
 def expire_frames(frames: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """When each frame's file is due for removal: at its camera's first capture after `retention`."""
     frames = frames.withColumn("device_id", device_or_unknown(F.col("device_id")))
@@ -141,7 +150,3 @@ def _counts_by_class_id(frames: DataFrame, detections: DataFrame, classes: DataF
 
 def _count_of(class_id: Column) -> Column:
     return F.coalesce(F.try_element_at("counts", class_id), F.lit(0))
-
-
-def _array(values: Iterable, element_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -23,11 +23,28 @@ from airtally.vision.preparation import channel_summaries
 log = logging.getLogger(__name__)
 
 
+def people_per_frame(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The number of people in every logged frame, zeros included."""
+    logged, detections, classes = read_tables(spark, data_dir, "frames", "detections", "classes")
+    return frames.people_per_frame(logged.drop("path"), detections, classes)
+
+
 def class_histogram(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of objects of every class in every frame, zeros included."""
     return frames.class_histogram(*read_tables(spark, data_dir, "frames", "detections", "classes"))
 
 
+def class_count_maps(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each frame's object counts as one JSON document from class name to count."""
+    maps = frames.class_count_maps(*read_tables(spark, data_dir, "frames", "detections", "classes"))
+    return maps.withColumn("objects", F.to_json("objects"))
+
+
+def misnamed_frames(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Frames whose file name does not give their capture second, so that a folder scan would misdate them."""
+    return frames.misnamed_frames(*read_tables(spark, data_dir, "frames"))
+
+
 def room_objects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What the camera saw in each room: how often each class appears, and how many at most."""
     return frames.room_objects(*read_tables(spark, data_dir, "frames", "detections", "classes", "rooms"))

@@ -1,7 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,7 +48,9 @@ def land(folder: str | Path, name: str, rows: pa.Table | Iterable[tuple]) -> Non
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir()))}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(content, target / ".writing")
+    (target / ".writing").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def room(room_id: int, start: float | None, end: float | None, sensor="s", camera="c", m3=90.0) -> tuple:
@@ -60,6 +64,11 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain` prints."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
@@ -95,3 +104,15 @@ def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     sortable = [field for field in rows.schema if not pa.types.is_nested(field.type)]
     exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return rows.sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def start_all(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """For a module fixture: run `check` in the background for the `case` of every selected test.
+
+    Small Spark jobs leave most cores idle, so several at a time finish much sooner.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params["case"] for item in selected if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
