@@ -16,7 +16,7 @@ from airtally.features import queries as features
 from airtally.ingest import queries as ingest
 from airtally.models import queries as models
 from airtally.models.network import EPOCHS
-from airtally.plans import refresh
+from airtally.plans import maintenance, refresh
 from airtally.reports import queries as reports
 from airtally.rooms import queries as rooms
 from airtally.session import build_session
@@ -32,7 +32,7 @@ def jobs() -> dict[str, Job]:
     """All jobs by name."""
     return {
         name: function
-        for module in (ingest, rooms, features, models, reports, vision, streaming, refresh)
+        for module in (ingest, rooms, features, models, reports, vision, streaming, refresh, maintenance)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
@@ -83,7 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    default = EPOCHS if parameter.name == "epochs" else parameter.default
+    # A scheduled job should train in full and judge devices by the present.
+    overrides = {"epochs": EPOCHS, "as_of": datetime.now(UTC).replace(tzinfo=None, microsecond=0)}
+    default = overrides.get(parameter.name, parameter.default)
     if parameter.name == "data_dir":
         command.add_argument(flag, nargs="+", required=True, help="folders of tables, searched in order")
     elif kind is bool:

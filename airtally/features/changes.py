@@ -1,13 +1,8 @@
 """The features: a reading, its room's size, and how the reading has changed of late."""
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.times import duration
-from airtally.operators.asof import Timeline
 from airtally.operators.series import Series
 from airtally.rooms.slices import sensor_series
 from airtally.sources.schemas import TIME_ORDER
@@ -54,40 +49,3 @@ def serving_features(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """The complete feature rows of every room, from its sensor alone."""
     rows = sensor_series(measurements, rooms)
     return with_changes(rows, by_room(rows)).where(is_complete()).select(*SERVING_COLUMNS)
-
-
-def newest_complete_row() -> Column:
-    """An aggregate: the time, id and features of the newest row that has all features."""
-    return F.max(F.when(is_complete(), F.struct(*TIME_ORDER, *FEATURES)))
-
-
-def latest_features(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The newest row of `serving_features` for each room."""
-    newest = serving_features(measurements, rooms).groupBy("room_id").agg(newest_complete_row().alias("row"))
-    return newest.select("room_id", "row.*").select(*SERVING_COLUMNS)
-
-
-def clock_time_changes(
-    readings: DataFrame,
-    spans: Sequence[int] = (30, 60, 300, 900),
-    slack: timedelta = timedelta(seconds=30),
-) -> DataFrame:
-    """The change of each room's `co2_value` over true spans of seconds.
-
-    The earlier value is the newest one from at least the span ago, if it is at most `slack` older
-    than that. Each reading asks for it through an as-of join, which works at any sampling rate.
-    """
-    readings = readings.select("room_id", "measurement_id", "datetime", "co2_value")
-    span = duration(timedelta(seconds=1)) * F.col("span")
-    questions = readings.withColumn("span", F.explode(F.lit(list(spans))))
-    questions = questions.withColumn("datetime", F.col("datetime") - span)
-    answered = Timeline.of(questions, readings, ["room_id"], TIME_ORDER).latest("earlier")
-    is_fresh = F.col("earlier.datetime") >= F.col("datetime") - duration(slack)
-    changes = answered.withColumns(
-        {
-            "change": F.when(is_fresh, F.col("co2_value") - F.col("earlier.co2_value")),
-            "datetime": F.col("datetime") + span,
-        }
-    )
-    per_span = (F.expr(f"max(change) FILTER (WHERE span = {s}) AS change_{s}s") for s in spans)
-    return changes.groupBy(*readings.columns).agg(*per_span)

@@ -70,7 +70,7 @@ class FeatureStore:
         self.store = store
         self.rooms = rooms
         self.basis = content_fingerprint(rooms)
-        self.hours = Table(spark, f"{folder}/readings_per_hour", HOUR_KEY, compact_after=16)
+        self.hours = Table(spark, f"{folder}/readings_per_hour", HOUR_KEY, self_compacting=True)
         self.features = Table(spark, f"{folder}/features", ["room_id", "measurement_id"])
 
     def catch_up(self) -> None:

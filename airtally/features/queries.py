@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.features import changes, labels, training
+from airtally.features import changes, clock_changes, labels, newest, training
 from airtally.features.incremental import FeatureStore
 from airtally.ingest.readings import head_counts
 from airtally.ingest.store import MeasurementStore
@@ -52,13 +52,13 @@ def serving_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def latest_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The model inputs behind each room's current estimate, to explain a surprising one."""
-    return changes.latest_features(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return newest.latest_features(*read_tables(spark, data_dir, "measurements", "rooms"))
 
 
 def clock_time_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """CO2 changes over true 30, 60, 300 and 900 seconds, which gaps and resends do not distort."""
     readings = labels.room_co2_readings(*read_tables(spark, data_dir, "measurements", "rooms"))
-    return changes.clock_time_changes(readings)
+    return clock_changes.clock_time_changes(readings)
 
 
 def nearest_head_count(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -9,7 +9,7 @@ from airtally.ingest.store import MeasurementStore, measurement_table
 from airtally.sources.inputs import DataDir, Inputs, read_tables
 from airtally.sources.scratch import fresh_folder
 
-# The clock is never read, so that reruns agree. Pass `as_of` for any other moment.
+# Queries never read the clock, so that reruns agree. The command line passes the present time.
 DEFAULT_AS_OF = datetime(2025, 6, 17, 15)
 
 

@@ -73,14 +73,15 @@ class MeasurementStore:
         """Bring a derived table up to date, doing nothing if it is.
 
         `update` turns the measurements that the table has not seen into upserts. `build` derives
-        the whole table from all of them; it runs the first time and whenever `basis`, a
-        fingerprint of the table's other inputs, has changed.
+        the whole table from all of them; it runs the first time, after the store has been
+        compacted, and whenever `basis`, a fingerprint of the table's other inputs, has changed.
         """
-        seen, now = table.position(), {"basis": basis, "through": self.measurements.version()}
-        if not seen or seen["basis"] != basis:
-            table.replace(build(self.measurements.read()), now)
+        source = self.measurements
+        seen, now = table.position(), {"basis": basis, "through": source.version()}
+        if not seen or seen["basis"] != basis or seen["through"] < source.oldest_version_in_use():
+            table.replace(build(source.appended(0, now["through"])), now)
         elif seen != now:
-            table.upsert(update(self.measurements.appended(seen["through"], now["through"])), now)
+            table.upsert(update(source.appended(seen["through"], now["through"])), now)
 
 
 class DerivedTable(Protocol):

@@ -52,34 +52,34 @@ def fit_ridge(training_set: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFr
     return small_table(spark, rows, _COEFFICIENT_SCHEMA)
 
 
-def train_forest(training_set: DataFrame, output: str, trees: int = 12, depth: int = 10) -> DataFrame:
+def train_forest(training_set: DataFrame, output: str, trees: int = 12, depth: int = 8) -> DataFrame:
     """Train and save a random forest for the head count; return its test predictions."""
     rows = split_at_random(training_set).withColumnRenamed(LABEL, "actual")
     keep = ["measurement_id", "room_id", "actual"]
     scored = _forest_predictions(rows, f"{output}/tree_model", trees, depth)
     if scored is None:
         return no_predictions(rows, keep)
-    return report_errors(scored.select(*keep, "predicted"), output)
+    return report_errors(scored.select(*keep, "predicted"), f"{output}/reports/tree_model")
 
 
-def train_presence(training_set: DataFrame, output: str, trees: int = 12, depth: int = 8) -> DataFrame:
+def train_presence(training_set: DataFrame, output: str, trees: int = 12, depth: int = 7) -> DataFrame:
     """Train and save a forest that tells whether anyone is present; return its test probabilities.
 
     It regresses on labels of 0 and 1, so each leaf holds the share of occupied rows that reach it.
     """
-    spark = training_set.sparkSession
-    occupied = F.col(LABEL) > 0
-    rows = split_at_random(training_set).withColumns({"occupied": occupied, "actual": occupied.cast("double")})
+    spark, reports = training_set.sparkSession, f"{output}/reports/presence_model"
+    actual = F.col("occupied").cast("double")
+    rows = split_at_random(training_set).withColumn("occupied", F.col(LABEL) > 0).withColumn("actual", actual)
     keep = ["measurement_id", "room_id", "occupied"]
     scored = _forest_predictions(rows, f"{output}/presence_model", trees, depth)
     if scored is None:
         return no_predictions(rows, keep, "probability")
     predictions = scored.select(*keep, F.col("predicted").alias("probability"))
-    stored = Table(spark, f"{output}/test_predictions").replace(predictions).read()
+    stored = Table(spark, f"{reports}/predictions").replace(predictions).read()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="actual")
-    area = evaluator.evaluate(stored.withColumn("actual", F.col("occupied").cast("double")))
+    area = evaluator.evaluate(stored.withColumn("actual", actual))
     log.info("Area under the ROC curve on the test rows: %.4f", area)
-    Table(spark, f"{output}/test_errors").replace(small_table(spark, [(area,)], "area_under_roc double"))
+    Table(spark, f"{reports}/errors").replace(small_table(spark, [(area,)], "area_under_roc double"))
     return stored
 
 

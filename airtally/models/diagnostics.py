@@ -4,20 +4,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.features.changes import FEATURES, LABEL
 from airtally.models.network import Network
 from airtally.models.occupancy import Estimator
-from airtally.models.scaling import standardized
+from airtally.models.scaling import standardized, with_scaling
 from airtally.models.scoring import (
     GENERAL_ESTIMATE,
     ROOM_ESTIMATE,
     feature_matrix,
-    predict_in_blocks,
     score,
     score_by_room,
+    with_models,
 )
 from airtally.operators.series import Series
 
@@ -26,7 +26,8 @@ OUTLIER_DEVIATIONS = 3
 
 def compare_models(training_sets: DataFrame, series: Series, estimator: Estimator) -> DataFrame:
     """Per room, the error and bias of its own model and of the general one."""
-    scored = score_by_room(training_sets, series, estimator.room_models, estimator.general, ["room_id", LABEL])
+    rows = with_models(training_sets, series, estimator.room_models)
+    scored = score_by_room(rows, series, estimator.general, ["room_id", LABEL])
     own, general = F.col(ROOM_ESTIMATE) - F.col(LABEL), F.col(GENERAL_ESTIMATE) - F.col(LABEL)
     errors = scored.groupBy("room_id").agg(
         F.count("*").alias("labelled_rows"),
@@ -41,7 +42,8 @@ def compare_models(training_sets: DataFrame, series: Series, estimator: Estimato
 def worst_predictions(training_sets: DataFrame, general: Network, per_room: int) -> DataFrame:
     """Each room's readings with the largest error. Every task trims its own rows before the shuffle."""
     keep = ["measurement_id", "datetime", "actual"]
-    scored = score(training_sets.withColumnRenamed(LABEL, "actual"), {"predicted": general}, ["room_id", *keep])
+    rows = training_sets.withColumnRenamed(LABEL, "actual")
+    scored = score(rows, {"predicted": general}, ["room_id", *keep])
     miss = F.round(F.abs(F.col("predicted") - F.col("actual")), 6)
     position = F.row_number().over(Window.partitionBy("room_id").orderBy(miss.desc(), "measurement_id"))
     ranked = scored.select("room_id", position.alias("position"), *keep, "predicted")
@@ -56,7 +58,7 @@ def feature_importance(training_set: DataFrame, general: Network) -> DataFrame:
             features, labels = feature_matrix(batch), batch[LABEL].to_numpy()
             # The first mask hides nothing and each further one a single feature.
             masks = np.eye(len(FEATURES) + 1, len(FEATURES), -1, dtype=bool)
-            errors = (predict_in_blocks(general, np.where(mask, general.mean, features)) - labels for mask in masks)
+            errors = (general.predict(np.where(mask, general.mean, features)) - labels for mask in masks)
             baseline, *masked = (error @ error for error in errors)
             yield pa.RecordBatch.from_pylist(
                 [
@@ -75,19 +77,21 @@ def feature_importance(training_set: DataFrame, general: Network) -> DataFrame:
 
 def feature_drift(features: DataFrame, general: Network) -> DataFrame:
     """Per day and feature, how far values lie from the model's training data, in deviations."""
-    scaling = {"mean": F.lit(general.mean.tolist()), "scale": F.lit(general.scale.tolist())}
-    figures = (
-        F.expr(
-            f"struct(avg({z}) AS mean_z, sqrt(avg({z} * {z})) AS rms_z, "
-            # Rounding is slow, so it is left to the few values that pass the first test.
-            f"count_if(abs({z}) > {OUTLIER_DEVIATIONS} AND round(abs({z}), 6) > {OUTLIER_DEVIATIONS}) AS outliers)"
-        ).alias(z)
-        for z in FEATURES
-    )
+
+    def figures_of(name: str) -> Column:
+        z = F.col(name)
+        # Cutting to six decimals is slow, so it is left to the few values that pass the first test.
+        is_outlier = (F.abs(z) > OUTLIER_DEVIATIONS) & (F.round(F.abs(z), 6) > OUTLIER_DEVIATIONS)
+        return F.struct(
+            F.avg(z).alias("mean_z"),
+            F.sqrt(F.avg(z * z)).alias("rms_z"),
+            F.count_if(is_outlier).alias("outliers"),
+        ).alias(name)
+
     return (
-        standardized(features.withColumns(scaling))
+        standardized(with_scaling(features, general.mean, general.scale))
         .groupBy(F.col("datetime").cast("date").alias("day"))
-        .agg(F.count("*").alias("row_count"), *figures)
+        .agg(F.count("*").alias("row_count"), *map(figures_of, FEATURES))
         .unpivot(["day", "row_count"], list(FEATURES), "feature", "figures")
         .select("day", "feature", "row_count", "figures.*")
     )

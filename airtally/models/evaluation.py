@@ -15,18 +15,20 @@ def error_figures(predictions: DataFrame, *keys: str) -> DataFrame:
     """The row count, mean squared error and mean absolute error, overall or per `keys`."""
     error = F.col("predicted") - F.col("actual")
     return predictions.groupBy(*keys).agg(
-        F.count("*").alias("row_count"), F.avg(error * error).alias("mse"), F.avg(F.abs(error)).alias("mae")
+        F.count("*").alias("row_count"),
+        F.avg(error * error).alias("mse"),
+        F.avg(F.abs(error)).alias("mae"),
     )
 
 
-def report_errors(predictions: DataFrame, output: str, *keys: str) -> DataFrame:
-    """Write `test_predictions` and their `test_errors` per `keys`; return the stored predictions."""
+def report_errors(predictions: DataFrame, folder: str, *keys: str) -> DataFrame:
+    """Write the tables `predictions` and `errors` (per `keys`), and return the stored predictions."""
     spark = predictions.sparkSession
-    stored = Table(spark, f"{output}/test_predictions").replace(predictions).read()
-    errors = Table(spark, f"{output}/test_errors").replace(error_figures(stored, *keys)).read()
+    stored = Table(spark, f"{folder}/predictions").replace(predictions).read()
+    errors = Table(spark, f"{folder}/errors").replace(error_figures(stored, *keys)).read()
     if log.isEnabledFor(logging.INFO):
         overall = errors.selectExpr("try_divide(sum(mse * row_count), sum(row_count))").first()[0]
-        log.info("Test mean squared error %s; details are in %s/test_errors", overall, output)
+        log.info("Mean squared error on the held-out rows: %s; details are in %s/errors", overall, folder)
     return stored
 
 

@@ -6,12 +6,12 @@ and the copies are averaged at intervals (McMahan et al., 2017). The state after
 written to the shared folder, so a lost executor costs part of one interval.
 
 Shards, the order within them and all random numbers follow from the rows and the seed. The result
-is therefore the same on any cluster and for any layout of the input files.
+therefore does not depend on the size of the cluster or the layout of the input files.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +19,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.features.changes import FEATURES, LABEL
-from airtally.models import network
-from airtally.models.network import PARAMETER_COUNT, Learner, initial_parameters
+from airtally.models.network import (
+    DROPOUT,
+    EPOCHS,
+    LEARNING_RATE,
+    PARAMETER_COUNT,
+    Learner,
+    initial_parameters,
+)
 from airtally.models.scaling import scaling_aggregates, standardized
 from airtally.models.scoring import feature_matrix
 from airtally.models.splits import SEED
 from airtally.session import task_count
 from airtally.sources.scratch import staged
 
+_SHARD_SETTINGS = ("model_id", "shard", "shards", "learning_rate", "dropout", "mean_label")
 _SHARD_SCHEMA = (
     "model_id bigint, shard bigint, shards bigint, learning_rate double, dropout double, "
     "mean_label double, examples binary"
 )
-_SHARD_SETTINGS = ("model_id", "shard", "shards", "learning_rate", "dropout", "mean_label")
 _PROGRESS_SCHEMA = (
-    "model_id bigint, shard bigint, row_count bigint, steps double, train_loss double, "
-    "state array<float>"
+    "model_id bigint, shard bigint, row_count bigint, steps double, train_loss double, state array<float>"
 )
 _COPIES_PER_AVERAGE = 256
 
+# A model in training takes 41 kB. More models than this are joined through a shuffle.
+_MAX_BROADCAST_MODELS = 256
+
 # Beyond a million people or deviations, a squared gradient could overflow single precision.
-_LIMIT = 1e6
+_MAX_MAGNITUDE = 1e6
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How long to train, and how to divide the work."""
 
-    epochs: int = network.EPOCHS
+    epochs: int = EPOCHS
     seed: int = SEED
     epochs_per_average: int = 1
     shard_rows: int = 32_768
@@ -61,21 +69,27 @@ class Schedule:
         return [range(at, min(at + self.epochs_per_average, self.epochs)) for at in starts]
 
 
+def as_one_model(rows: DataFrame) -> DataFrame:
+    """Mark all rows as belonging to the same model."""
+    return rows.withColumn("model_id", F.lit(0).cast("long"))
+
+
 def describe_models(rows: DataFrame) -> DataFrame:
     """Per `model_id` in the train `rows`: their count, scaling and mean label, and default settings."""
     described = rows.groupBy("model_id").agg(
-        F.count("*").alias("train_rows"), F.avg(LABEL).alias("mean_label"), *scaling_aggregates()
+        F.count("*").alias("train_rows"), F.avg(_limited(LABEL)).alias("mean_label"), *scaling_aggregates()
     )
-    # The last digits of a sum depend on the order of its terms, and training would amplify them.
-    # A scale of exactly 1 marks a constant feature, whose mean is exact already.
-    means = F.zip_with("mean", "scale", lambda mean, scale: F.when(scale == 1, mean).otherwise(_steady(mean)))
+
+    def steady_unless_constant(mean: Column, scale: Column) -> Column:
+        return F.when(scale == 1, mean).otherwise(_steady(mean))
+
     return described.withColumns(
         {
-            "mean": means,
+            "mean": F.zip_with("mean", "scale", steady_unless_constant),
             "scale": F.transform("scale", _steady),
             "mean_label": _steady(F.col("mean_label")),
-            "learning_rate": F.lit(network.LEARNING_RATE),
-            "dropout": F.lit(network.DROPOUT),
+            "learning_rate": F.lit(LEARNING_RATE),
+            "dropout": F.lit(DROPOUT),
         }
     )
 
@@ -93,53 +107,63 @@ def fit_networks(
     parameters `start`, or at random ones. `observe` receives the epoch and the same kind of
     result after every interval.
     """
-    shard_count = F.ceil(F.col("train_rows") / schedule.shard_rows)
-    models = staged(models.withColumn("shards", shard_count))
-    fewest, most = models.agg(F.min("shards"), F.max("shards")).fillna(1).first()
-    shards = staged(_shards(rows, models))
+    models = staged(models.withColumn("shards", F.ceil(F.col("train_rows") / schedule.shard_rows)))
+    model_count, unsharded_count, most_shards = models.selectExpr(
+        "count(*)", "count_if(shards = 1)", "coalesce(max(shards), 1)"
+    ).first()
+
+    def joined(left: DataFrame, per_model: DataFrame) -> DataFrame:
+        is_small = model_count <= _MAX_BROADCAST_MODELS
+        return left.join(F.broadcast(per_model) if is_small else per_model, "model_id", "left")
 
     def results(progress: DataFrame, epochs: int) -> DataFrame:
         parameters = F.slice("state", 1, PARAMETER_COUNT).cast("array<double>").alias("parameters")
-        learned = progress.select("model_id", "train_loss", parameters)
         settings = {"epochs": F.lit(epochs), "seed": F.lit(schedule.seed).cast("long")}
-        return learned.join(models, "model_id", "left").withColumns(settings)
+        return joined(progress.select("model_id", "train_loss", parameters), models).withColumns(settings)
+
+    def train_in_intervals(shards: DataFrame) -> DataFrame:
+        work = shards
+        for epochs in schedule.intervals():
+            progress = staged(_average(_train(work, epochs, schedule.seed, start), most_shards))
+            work = joined(shards, progress.select("model_id", "steps", "state"))
+            if observe:
+                observe(epochs.stop, results(progress, epochs.stop))
+        return progress
+
+    all_shards = staged(_packed(standardized(joined(rows, models))))
+    if observe or not unsharded_count:
+        return results(train_in_intervals(all_shards), schedule.epochs)
+    trained = _train(all_shards.where("shards = 1"), range(schedule.epochs), schedule.seed, start)
+    if most_shards > 1:
+        trained = trained.unionByName(train_in_intervals(all_shards.where("shards > 1")))
+    return results(trained, schedule.epochs)
 
-    if observe is None and fewest == 1:
-        small = _train(shards.where("shards = 1"), range(schedule.epochs), schedule.seed, start)
-        if most == 1:
-            return results(small, schedule.epochs)
-        shards, finished = shards.where("shards > 1"), [small]
-    else:
-        finished = []
 
-    work = shards
-    for epochs in schedule.intervals():
-        progress = staged(_average(_train(work, epochs, schedule.seed, start), most))
-        work = shards.join(progress.select("model_id", "steps", "state"), "model_id", "left")
-        if observe:
-            observe(epochs.stop, results(progress, epochs.stop))
-    return results(reduce(DataFrame.unionByName, finished, progress), schedule.epochs)
+def _limited(name: str) -> Column:
+    return F.expr(f"float(greatest(-{_MAX_MAGNITUDE}D, least({_MAX_MAGNITUDE}D, {name}))) AS {name}")
 
 
 def _steady(value: Column) -> Column:
+    """Ten significant digits. The others depend on the order of a sum, and training amplifies them."""
     return F.format_string("%.9e", value).cast("double")
 
 
-def _shards(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per shard, holding its scaled features and labels as a matrix ordered by id."""
+def _packed(scaled: DataFrame) -> DataFrame:
+    """One row per shard, holding its features and labels as a matrix ordered by id."""
 
     def pack(shard: pa.Table) -> pa.Table:
-        examples = np.column_stack([feature_matrix(shard), shard[LABEL].to_numpy()]).clip(-_LIMIT, _LIMIT)
+        examples = np.column_stack([feature_matrix(shard), shard[LABEL].to_numpy()])
         in_order = examples[np.argsort(shard["measurement_id"].to_numpy())]
         return shard.select(_SHARD_SETTINGS).slice(0, 1).append_column("examples", [[in_order.tobytes()]])
 
+    # Shards are small but slow to train, so they are dealt out in turn rather than merged by size.
+    tasks = task_count(scaled.sparkSession)
     return (
-        standardized(rows.join(models, "model_id"))
-        .withColumn("shard", F.pmod(F.xxhash64("measurement_id"), F.col("shards")))
-        .select(*_SHARD_SETTINGS, "measurement_id", *(F.col(name).cast("float") for name in (*FEATURES, LABEL)))
-        # Shards are small but slow to train, so their files must not be merged by size.
-        .repartition(task_count(rows.sparkSession), "model_id", "shard")
-        .groupBy("model_id", "shard")
+        scaled.withColumn("shard", F.pmod(F.xxhash64("measurement_id"), F.col("shards")))
+        .withColumn("task", F.expr(f"int(pmod(hash(model_id) + shard, {tasks}))"))
+        .select("task", *_SHARD_SETTINGS, "measurement_id", *map(_limited, (*FEATURES, LABEL)))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "model_id", "shard")
         .applyInArrow(pack, _SHARD_SCHEMA)
     )
 
@@ -147,13 +171,17 @@ def _shards(rows: DataFrame, models: DataFrame) -> DataFrame:
 def _train(shards: DataFrame, epochs: range, seed: int, start: np.ndarray | None) -> DataFrame:
     """Run some epochs on each shard, carrying on from its `state` column if it has one."""
 
-    def train(shard: dict[str, pa.Scalar]) -> pa.RecordBatch:
-        model_id, number, _, learning_rate, dropout, mean_label = (shard[name].as_py() for name in _SHARD_SETTINGS)
-        examples = np.frombuffer(shard["examples"].as_buffer(), np.float32).reshape(-1, len(FEATURES) + 1)
+    def learner_for(shard: pa.StructScalar) -> Learner:
         if "state" in shard:
-            learner = Learner(shard["state"].values.to_numpy().copy(), shard["steps"].as_py())
-        else:
-            learner = Learner.starting_from(initial_parameters(seed, mean_label) if start is None else start)
+            return Learner(shard["state"].values.to_numpy().copy(), shard["steps"].as_py())
+        if start is None:
+            return Learner.starting_from(initial_parameters(seed, shard["mean_label"].as_py()))
+        return Learner.starting_from(start)
+
+    def train(shard: pa.StructScalar) -> pa.RecordBatch:
+        model_id, number, _, learning_rate, dropout, _ = (shard[name].as_py() for name in _SHARD_SETTINGS)
+        examples = np.frombuffer(shard["examples"].as_buffer(), np.float32).reshape(-1, len(FEATURES) + 1)
+        learner = learner_for(shard)
         for epoch in epochs:
             random = np.random.default_rng([seed, number, epoch])
             loss = learner.train_epoch(examples, learning_rate, dropout, random)
@@ -181,7 +209,7 @@ def _average(progress: DataFrame, copies: int) -> DataFrame:
     while copies > 1:
         groups = progress.withColumn("parent", F.expr(f"shard div {_COPIES_PER_AVERAGE}"))
         progress = groups.groupBy("model_id", "parent").applyInArrow(merge, _PROGRESS_SCHEMA)
-        copies = -(-copies // _COPIES_PER_AVERAGE)
+        copies = math.ceil(copies / _COPIES_PER_AVERAGE)
     return progress
 
 

@@ -21,9 +21,11 @@ PARAMETER_COUNT = sum((inputs + 1) * outputs for inputs, outputs in pairwise(LAY
 
 # Adam (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
-_CHUNK_ROWS = 64 * BATCH_ROWS
 _NEGLIGIBLE = 1e-30
 
+# Few enough rows for a layer's values to stay in the processor's cache.
+_CHUNK_ROWS = 32 * BATCH_ROWS
+
 
 class Network(NamedTuple):
     """A network with the scaling of its inputs."""
@@ -35,12 +37,16 @@ class Network(NamedTuple):
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The estimate for each row of unscaled `features`."""
         *hidden, (last_weights, last_bias) = _layers(self.parameters)
-        values = (features - self.mean) / self.scale
-        for weights, bias in hidden:
-            values = values @ weights.T
-            values += bias
-            np.maximum(values, 0, out=values)
-        return values @ last_weights[0] + last_bias[0]
+        estimates = np.empty(len(features))
+        for start in range(0, len(features), _CHUNK_ROWS):
+            chunk = slice(start, start + _CHUNK_ROWS)
+            values = (features[chunk] - self.mean) / self.scale
+            for weights, bias in hidden:
+                values = values @ weights.T
+                values += bias
+                np.maximum(values, 0, out=values)
+            estimates[chunk] = values @ last_weights[0] + last_bias[0]
+        return estimates
 
 
 def initial_parameters(seed: int, mean_label: float) -> np.ndarray:

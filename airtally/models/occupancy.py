@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.features.changes import by_room, is_complete, newest_complete_row, with_changes
+from airtally.features.changes import WARM_UP_ROWS, by_room, is_complete, with_changes, with_changes_of_padded
+from airtally.features.newest import latest_reading, newest_per_room
 from airtally.functions.times import cell_of, duration, floor_time
 from airtally.models.saved import flattened, load_general
 from airtally.models.scaling import scaling_aggregates
-from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score_by_room
+from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score_by_room, with_models
 from airtally.operators.series import Series
 from airtally.rooms.slices import sensor_series
 
@@ -24,42 +25,42 @@ class Estimator:
         self.room_models = flattened(room_models)
         self.general = load_general(general_model)
 
-    def predict(self, measurements: DataFrame, rooms: DataFrame, refit_scaling: bool = False) -> DataFrame:
-        """Both estimates for every complete feature row.
+    def predict(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+        """Both estimates for every complete feature row."""
+        readings = sensor_series(measurements, rooms)
+        series = by_room(readings)
+        # The models join the shuffle that orders the readings, so the features never need one.
+        padded = with_models(series.pad(readings, before=WARM_UP_ROWS), series, self.room_models)
+        rows = with_changes_of_padded(padded, series).where(is_complete() | F.col("mean").isNotNull())
+        return score_by_room(rows, series, self.general, ROW_KEYS)
 
-        `refit_scaling` is for models whose scaling was not saved: each room's rows are
-        standardised by their own statistics.
-        """
+    def predict_refitted(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+        """`predict` for models whose scaling was lost: each room is scaled by its own statistics."""
         readings = sensor_series(measurements, rooms)
         series = by_room(readings)
-        features, models = with_changes(readings, series).where(is_complete()), self.room_models
-        if refit_scaling:
-            scaling = features.groupBy("room_id").agg(*scaling_aggregates())
-            models = scaling.join(models.select("room_id", "parameters"), "room_id", "left")
-        return score_by_room(features, series, models, self.general, ROW_KEYS, refit_scaling)
+        features = with_changes(readings, series).where(is_complete())
+        scaling = features.groupBy("room_id").agg(*scaling_aggregates())
+        models = scaling.join(self.room_models.select("room_id", "parameters"), "room_id", "left")
+        rows = with_models(features, series, models)
+        return score_by_room(rows, series, self.general, ROW_KEYS, shared_scaling=True)
 
     def live(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         """Each room's latest reading and current estimates. Only one row per room is scored."""
-        readings = sensor_series(measurements, rooms)
-        return self.current(with_changes(readings, by_room(readings)).groupBy("room_id").agg(*newest_rows()))
+        return self.current(newest_per_room(measurements, rooms), rooms)
 
-    def current(self, newest: DataFrame) -> DataFrame:
-        """`live` from one row per room with the columns of `newest_rows`."""
-        rows = newest.select("room_id", *_latest_columns(), "features.*")
+    def current(self, newest: DataFrame, rooms: DataFrame) -> DataFrame:
+        """`live` from `newest_per_room` of some `rooms`. The other rooms' models are not moved."""
+        features_at = F.col("features.datetime").alias("features_at")
+        rows = newest.select("room_id", *_latest_columns(), features_at, "features.*")
+        models = self.room_models.join(rooms.select("room_id"), "room_id", "left_semi")
         keep = ["room_id", "latest_at", "latest_co2", "features_at"]
-        models = self.room_models
-        single_rows = Series(("room_id",), ())
-        return score_by_room(rows.withColumnRenamed("datetime", "features_at"), single_rows, models, self.general, keep)
-
-
-def newest_rows() -> list[Column]:
-    """Aggregates for the newest reading, `latest`, and the newest complete row, `features`."""
-    return [_latest_reading(), newest_complete_row().alias("features")]
+        one_per_room = Series(keys=("room_id",), order=("latest_at",))
+        return score_by_room(with_models(rows, one_per_room, models), one_per_room, self.general, keep)
 
 
 def live_from_predictions(measurements: DataFrame, rooms: DataFrame, predictions: DataFrame) -> DataFrame:
     """`Estimator.live` where all predictions are at hand, which takes no sorting and no scoring."""
-    latest = sensor_series(measurements, rooms).groupBy("room_id").agg(_latest_reading())
+    latest = sensor_series(measurements, rooms).groupBy("room_id").agg(latest_reading())
     prediction = F.struct("datetime", "measurement_id", ROOM_ESTIMATE, GENERAL_ESTIMATE)
     newest = predictions.groupBy("room_id").agg(F.max(prediction).alias("newest"))
     return latest.join(newest, "room_id", "left").select(
@@ -116,9 +117,5 @@ def _best_estimate() -> Column:
     return F.coalesce(ROOM_ESTIMATE, GENERAL_ESTIMATE).alias("estimate")
 
 
-def _latest_reading() -> Column:
-    return F.max(F.struct("datetime", "measurement_id", "co2_value")).alias("latest")
-
-
 def _latest_columns() -> list[Column]:
     return [F.col("latest.datetime").alias("latest_at"), F.col("latest.co2_value").alias("latest_co2")]

@@ -22,7 +22,7 @@ from airtally.sources.inputs import DataDir, read_tables
 from airtally.sources.scratch import fresh_folder, staged, tidy_staging
 from airtally.sources.tables import Table
 
-QUICK_EPOCHS = 4
+QUICK_EPOCHS = 3
 
 # A room has few rows, so an epoch is only a few steps.
 QUICK_ROOM_EPOCHS = 20
@@ -41,7 +41,7 @@ def predict_occupancy(
 
 def predict_with_refitted_scaler(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Both estimates with each room scaled by its own statistics instead of the saved ones."""
-    return _estimator(spark, data_dir).predict(*_recordings(spark, data_dir), refit_scaling=True)
+    return _estimator(spark, data_dir).predict_refitted(*_recordings(spark, data_dir))
 
 
 def live_occupancy(spark: SparkSession, data_dir: DataDir) -> DataFrame:

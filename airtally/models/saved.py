@@ -45,7 +45,7 @@ def save_general(fitted: DataFrame, folder: str) -> Network:
 
 def save_room_models(fitted: DataFrame, folder: str) -> DataFrame:
     """Replace these rooms' models in the table `room_models`, and return the whole table."""
-    table = Table(fitted.sparkSession, f"{folder}/room_models", ["room_id"], compact_after=16)
+    table = Table(fitted.sparkSession, f"{folder}/room_models", ["room_id"], self_compacting=True)
     return table.upsert(_in_saved_form(fitted, F.col("model_id").alias("room_id"))).read()
 
 

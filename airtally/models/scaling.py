@@ -1,11 +1,12 @@
 """Standardising features to zero mean and unit population deviation."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.features.changes import FEATURES
+from airtally.functions.literals import literal
 
 
 def scaling_aggregates(names: Sequence[str] = FEATURES) -> list[Column]:
@@ -13,9 +14,9 @@ def scaling_aggregates(names: Sequence[str] = FEATURES) -> list[Column]:
 
     Constancy is judged by minimum and maximum, since a computed deviation can be rounding noise.
     """
-    means = (f"IF(min({name}) = max({name}), min({name}), avg({name}))" for name in names)
-    scales = (f"IF(min({name}) = max({name}), 1D, coalesce(nullif(stddev_pop({name}), 0), 1D))" for name in names)
-    return [F.expr(f"array({', '.join(means)}) AS mean"), F.expr(f"array({', '.join(scales)}) AS scale")]
+    means = ", ".join(f"IF(min({x}) < max({x}), avg({x}), min({x}))" for x in names)
+    scales = ", ".join(f"IF(min({x}) < max({x}) AND stddev_pop({x}) > 0, stddev_pop({x}), 1)" for x in names)
+    return [F.expr(f"array({means}) AS mean"), F.expr(f"array({scales}) AS scale")]
 
 
 def fit_scaling(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
@@ -24,6 +25,12 @@ def fit_scaling(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     return totals.where("row_count > 0").select(F.lit(list(names)).alias("features"), "mean", "scale")
 
 
+def with_scaling(rows: DataFrame, mean: Iterable[float], scale: Iterable[float]) -> DataFrame:
+    """Give all rows the same `mean` and `scale` columns."""
+    arrays = {"mean": list(mean), "scale": list(scale)}
+    return rows.withColumns({name: literal(values, "array<double>") for name, values in arrays.items()})
+
+
 def standardized(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Scale the named columns by the rows' own `mean` and `scale` columns, and drop those."""
     scaled = {name: F.expr(f"({name} - mean[{at}]) / scale[{at}]") for at, name in enumerate(names)}
@@ -35,5 +42,4 @@ def apply_scaling(rows: DataFrame, scaling: DataFrame) -> DataFrame:
     fitted = scaling.first()
     if fitted is None:
         return rows.where(F.lit(False))
-    constants = {"mean": F.lit(fitted["mean"]), "scale": F.lit(fitted["scale"])}
-    return standardized(rows.withColumns(constants), fitted["features"])
+    return standardized(with_scaling(rows, fitted["mean"], fitted["scale"]), fitted["features"])

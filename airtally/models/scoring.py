@@ -1,6 +1,7 @@
-"""Applying networks to feature rows, in Arrow batches."""
+"""Applying networks to feature rows, one Arrow batch at a time."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,75 +16,86 @@ from airtally.operators.series import Series
 ROOM_ESTIMATE = "predicted_occupancy_room_specific"
 GENERAL_ESTIMATE = "predicted_occupancy_general"
 
-# Few enough rows for a layer's outputs to stay in the processor's cache.
-_BLOCK_ROWS = 1024
-
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The features as rows x 11 doubles, with NaN for null."""
+    """The features as rows x 11 numbers, with NaN for null."""
     return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in FEATURES])
 
 
-def predict_in_blocks(network: Network, features: np.ndarray) -> np.ndarray:
-    """`network.predict` with bounded memory."""
-    blocks = np.split(features, range(_BLOCK_ROWS, len(features), _BLOCK_ROWS))
-    return np.concatenate([network.predict(block) for block in blocks])
-
-
 def score(rows: DataFrame, networks: Mapping[str, Network], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and one estimate per named network. Nothing is shuffled."""
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _with_estimates(batch, networks, keep)
+            features = feature_matrix(batch)
+            estimates = {name: network.predict(features) for name, network in networks.items()}
+            yield _with_estimates(batch.select(keep), estimates)
 
-    return rows.select(*_inputs(keep)).mapInArrow(process, _scored_schema(rows, keep, list(networks)))
+    inputs = rows.select(*dict.fromkeys([*keep, *FEATURES]))
+    return inputs.mapInArrow(process, _scored_schema(rows, keep, list(networks)))
+
+
+def with_models(rows: DataFrame, series: Series, models: DataFrame) -> DataFrame:
+    """Add each room's model as an extra row to every slice that the room has in `series`.
+
+    `models` has `room_id`, `parameters`, `mean` and `scale`. It grows with the rooms, so it is not
+    broadcast, and a join would repeat 27 kB on every reading. An extra row is null in all other
+    columns, which sorts it to the front of its slice.
+    """
+    copies = series.to_every_slice(models.select("room_id", *Network._fields))
+    return series.locate(rows).unionByName(copies, allowMissingColumns=True)
 
 
 def score_by_room(
     rows: DataFrame,
     series: Series,
-    models: DataFrame,
     general: Network | None,
     keep: Sequence[str],
     shared_scaling: bool = False,
 ) -> DataFrame:
-    """The `keep` columns with `ROOM_ESTIMATE` and `GENERAL_ESTIMATE`, null without a network.
+    """Score rows that came `with_models`: the `keep` columns, `ROOM_ESTIMATE` and `GENERAL_ESTIMATE`.
 
-    `models` has `room_id`, `parameters`, `mean` and `scale`. It grows with the rooms, so it is not
-    broadcast: each model travels once to every slice of its room in `series`. With
-    `shared_scaling`, the general network takes the room's scaling in place of its own.
+    An estimate is null without its network. With `shared_scaling`, the general network takes the
+    room's scaling in place of its own. After a window over `series`, this adds no shuffle or sort.
     """
 
-    def process(features: pa.Table, model: pa.Table) -> pa.Table:
-        own, common = None, general
-        if model.num_rows:
-            parameters, mean, scale = (model[name][0].values for name in Network._fields)
-            scaling = mean.to_numpy(), scale.to_numpy()
-            own = None if parameters is None else Network(parameters.to_numpy(), *scaling)
-            common = Network(general.parameters, *scaling) if shared_scaling else general
-        return _with_estimates(features, {ROOM_ESTIMATE: own, GENERAL_ESTIMATE: common}, keep)
-
-    slices = series.locate(rows).select(*_inputs([*series.groups, *keep])).groupBy(*series.groups)
-    # The alias tells the two sides apart where `models` is derived from `rows`.
-    own_models = models.select(F.col("room_id").alias("room_id"), *Network._fields)
-    copies = series.to_every_slice(own_models).groupBy(*series.groups)
-    schema = _scored_schema(rows, keep, [ROOM_ESTIMATE, GENERAL_ESTIMATE])
-    return slices.cogroup(copies).applyInArrow(process, schema)
-
-
-def _with_estimates(
-    rows: pa.RecordBatch | pa.Table, networks: Mapping[str, Network | None], keep: Sequence[str]
-) -> pa.RecordBatch | pa.Table:
-    features, result = feature_matrix(rows), rows.select(keep)
-    for name, network in networks.items():
-        estimates = predict_in_blocks(network, features) if network else np.full(len(rows), np.nan)
-        result = result.append_column(name, pa.array(estimates, mask=np.isnan(estimates)))
-    return result
-
-
-def _inputs(keep: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys([*keep, *FEATURES]))
+    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room, networks = None, {}
+        for batch in batches:
+            features, rooms = feature_matrix(batch), batch["room_id"].to_numpy()
+            estimates = {name: np.full(len(batch), np.nan) for name in (ROOM_ESTIMATE, GENERAL_ESTIMATE)}
+            for start, stop in pairwise([0, *np.flatnonzero(rooms[1:] != rooms[:-1]) + 1, len(batch)]):
+                if rooms[start] != room:
+                    room = rooms[start]
+                    networks = _networks_in(batch["model"][start], general, shared_scaling)
+                for name, network in networks.items():
+                    estimates[name][start:stop] = network.predict(features[start:stop])
+            is_reading = batch["model"].value_lengths().to_numpy() == 0
+            yield _with_estimates(batch.select(keep), estimates).filter(is_reading)
+
+    # Long runs of null arrays take Spark quadratic time to convert to Arrow; empty ones do not.
+    model = F.expr("coalesce(mean || scale || parameters, mean || scale, array()) AS model")
+    return (
+        rows.repartition(*series.groups)
+        .sortWithinPartitions(*series.groups, *series.order)
+        .select(*dict.fromkeys(["room_id", *keep, *FEATURES]), model)
+        .mapInArrow(process, _scored_schema(rows, keep, [ROOM_ESTIMATE, GENERAL_ESTIMATE]))
+    )
+
+
+def _networks_in(model: pa.ListScalar, general: Network | None, shared_scaling: bool) -> dict[str, Network]:
+    """The networks for a room, from the mean, scale and parameters in its first row."""
+    mean, scale, parameters = np.split(model.values.to_numpy(), [len(FEATURES), 2 * len(FEATURES)])
+    networks = {ROOM_ESTIMATE: Network(parameters, mean, scale)} if parameters.size else {}
+    if general:
+        networks[GENERAL_ESTIMATE] = Network(general.parameters, mean, scale) if shared_scaling else general
+    return networks
+
+
+def _with_estimates(batch: pa.RecordBatch, estimates: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    for name, values in estimates.items():
+        batch = batch.append_column(name, pa.array(values, mask=np.isnan(values)))
+    return batch
 
 
 def _scored_schema(rows: DataFrame, keep: Sequence[str], names: Sequence[str]) -> StructType:

@@ -4,6 +4,8 @@ A random split puts a test row's neighbours in time into the train rows, so it f
 `split_by_time` and `room_folds` give the honest figures.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def split_at_random(rows: DataFrame, seed: int = SEED) -> DataFrame:
     candidates = rows.count()
     if not candidates:
         return rows.withColumn("is_test", F.lit(False))
-    rank, leading = -(-candidates // TEST_ONE_IN), ""
+    rank, leading = math.ceil(candidates / TEST_ONE_IN), ""
     while candidates > _SORTABLE_ROWS and len(leading) < 32:
         longer = F.substring("digest", 1, len(leading) + _DIGITS_PER_PASS)
         for leading, candidates in sorted(tickets.groupBy(longer).count().collect()):

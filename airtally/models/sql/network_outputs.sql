@@ -1,16 +1,17 @@
 -- Each row of a relation `cases` with the output of its `layers` for its scaled `inputs`.
 WITH scaled AS (
-    SELECT * REPLACE (list_transform(inputs, lambda x, i: (x - mean[i]) / scale[i]) AS inputs) FROM cases
+    SELECT * REPLACE (list_transform(inputs, lambda x, i: (x - mean[i]) / scale[i]) AS inputs)
+    FROM cases
 ), first_layer AS (
-    SELECT * REPLACE (list_transform(w, lambda r, j: greatest(b[j] + list_dot_product(r, inputs), 0)) AS inputs)
-    FROM (SELECT *, layers[1].weights AS w, layers[1].bias AS b FROM scaled)
+    SELECT * REPLACE (${rectified_layer} AS inputs)
+    FROM (SELECT *, layers[1].weights AS weights, layers[1].bias AS bias FROM scaled)
 ), second_layer AS (
-    SELECT * REPLACE (list_transform(w, lambda r, j: greatest(b[j] + list_dot_product(r, inputs), 0)) AS inputs)
-    FROM (SELECT * REPLACE (layers[2].weights AS w, layers[2].bias AS b) FROM first_layer)
+    SELECT * REPLACE (${rectified_layer} AS inputs)
+    FROM (SELECT * REPLACE (layers[2].weights AS weights, layers[2].bias AS bias) FROM first_layer)
 ), third_layer AS (
-    SELECT * REPLACE (list_transform(w, lambda r, j: greatest(b[j] + list_dot_product(r, inputs), 0)) AS inputs)
-    FROM (SELECT * REPLACE (layers[3].weights AS w, layers[3].bias AS b) FROM second_layer)
+    SELECT * REPLACE (${rectified_layer} AS inputs)
+    FROM (SELECT * REPLACE (layers[3].weights AS weights, layers[3].bias AS bias) FROM second_layer)
 )
-SELECT * EXCLUDE (inputs, layers, mean, scale, w, b),
+SELECT * EXCLUDE (inputs, layers, mean, scale, weights, bias),
        layers[4].bias[1] + list_dot_product(layers[4].weights[1], inputs) AS predicted
 FROM third_layer

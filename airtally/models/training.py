@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from airtally.features.changes import LABEL, by_room
 from airtally.models.evaluation import error_figures, no_predictions, report_errors
-from airtally.models.fitting import Schedule, describe_models, fit_networks
+from airtally.models.fitting import Schedule, as_one_model, describe_models, fit_networks
 from airtally.models.network import Network
 from airtally.models.saved import flattened, network_of, save_general, save_room_models
-from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score, score_by_room
+from airtally.models.scaling import with_scaling
+from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score, score_by_room, with_models
 from airtally.models.splits import split_at_random, split_each_room_at_random, train_and_test
 from airtally.sources.inputs import small_table
 from airtally.sources.scratch import staged
@@ -21,38 +22,36 @@ from airtally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# One row to train on and one to test.
 MIN_ROOM_ROWS = 2
-TEST_COLUMNS = ("measurement_id", "room_id", "actual")
 
-
-def as_one_model(rows: DataFrame) -> DataFrame:
-    """Mark all rows as belonging to the same model."""
-    return rows.withColumn("model_id", F.lit(0).cast("long"))
+_LOSS_SCHEMA = "epoch int, train_loss double, test_loss double"
 
 
 def train_general(training_set: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Train one network for all rooms and return its predictions for the test rows.
 
-    Writes `general_model`, `losses` (per epoch), `test_predictions` and `test_errors` to `output`.
-    Without train rows the last model stays.
+    Writes `general_model` to `output`, and the predictions, errors and losses per epoch to
+    `reports/general_model`. Without train rows the last model stays.
     """
-    spark = training_set.sparkSession
+    spark, reports = training_set.sparkSession, f"{output}/reports/general_model"
+    keep = ["measurement_id", "room_id", "actual"]
     train, test = train_and_test(split_at_random(training_set))
-    test = staged(test.withColumnRenamed(LABEL, "actual"))
+    train, test = as_one_model(train), staged(test.withColumnRenamed(LABEL, "actual"))
     if train.isEmpty():
-        return no_predictions(test, TEST_COLUMNS)
+        return no_predictions(test, keep)
     losses = []
 
-    def record(epoch: int, fitted: DataFrame) -> None:
+    def record_losses(epoch: int, fitted: DataFrame) -> None:
         model = fitted.first()
-        test_loss = error_figures(score(test, {"predicted": network_of(model)}, ["actual"])).first()["mse"]
-        losses.append((epoch, model["train_loss"], test_loss))
-        log.info("Epoch %d: train loss %.4f, test loss %.4f", *losses[-1])
+        errors = error_figures(score(test, {"predicted": network_of(model)}, ["actual"])).first()
+        losses.append((epoch, model["train_loss"], errors["mse"]))
+        log.info("Epoch %d: train loss %s, test loss %s", *losses[-1])
 
-    train = as_one_model(train)
-    general = save_general(fit_networks(train, describe_models(train), schedule, observe=record), output)
-    Table(spark, f"{output}/losses").replace(small_table(spark, losses, "epoch int, train_loss double, test_loss double"))
-    return report_errors(score(test, {"predicted": general}, TEST_COLUMNS), output)
+    fitted = fit_networks(train, describe_models(train), schedule, observe=record_losses)
+    general = save_general(fitted, output)
+    Table(spark, f"{reports}/losses").replace(small_table(spark, losses, _LOSS_SCHEMA))
+    return report_errors(score(test, {"predicted": general}, keep), reports)
 
 
 def train_rooms(
@@ -65,24 +64,29 @@ def train_rooms(
     """Train one network per room and return the predictions for each room's test rows.
 
     Given a `general` network, each room's starts from it and keeps its scaling, and the result
-    also has `predicted_general`. Writes `room_models`, `skipped_rooms`, `test_predictions` and
-    `test_errors` (per room) to `output`.
+    also has `predicted_general`. Writes `room_models` to `output`, and the predictions, errors per
+    room and skipped rooms to `reports/room_models`.
     """
+    reports = f"{output}/reports/room_models"
     split = staged(split_each_room_at_random(training_sets))
-    sizes = rooms.select("room_id").join(split.select("room_id", "room_rows").distinct(), "room_id", "left")
-    skipped = sizes.fillna(0).where(F.col("room_rows") < MIN_ROOM_ROWS)
-    skipped = Table(rooms.sparkSession, f"{output}/skipped_rooms").replace(skipped).read()
-    log.info("%d rooms have too few labelled rows for a model", skipped.count())
-
+    _report_skipped(rooms, split, f"{reports}/skipped_rooms")
     train, test = train_and_test(split.where(F.col("room_rows") >= MIN_ROOM_ROWS))
     train, test = train.withColumn("model_id", F.col("room_id")), test.withColumnRenamed(LABEL, "actual")
-    models = describe_models(train)
+
+    models, start, estimates = describe_models(train), None, [F.col(ROOM_ESTIMATE).alias("predicted")]
     if general:
-        models = models.withColumns({"mean": F.lit(general.mean.tolist()), "scale": F.lit(general.scale.tolist())})
-    fitted = fit_networks(train, models, schedule, general.parameters if general else None)
-    saved = flattened(save_room_models(fitted, output))
-
-    keep = ["room_id", "measurement_id", "actual"]
-    compared = [F.col(GENERAL_ESTIMATE).alias("predicted_general")] if general else []
-    scored = score_by_room(test, by_room(test), saved, general, keep)
-    return report_errors(scored.select(*keep, *compared, F.col(ROOM_ESTIMATE).alias("predicted")), output, "room_id")
+        models, start = with_scaling(models, general.mean, general.scale), general.parameters
+        estimates.insert(0, F.col(GENERAL_ESTIMATE).alias("predicted_general"))
+    saved = flattened(save_room_models(fit_networks(train, models, schedule, start), output))
+
+    keep, series = ["room_id", "measurement_id", "actual"], by_room(test)
+    own_models = saved.join(rooms, "room_id", "left_semi")
+    scored = score_by_room(with_models(test, series, own_models), series, general, keep)
+    return report_errors(scored.select(*keep, *estimates), reports, "room_id")
+
+
+def _report_skipped(rooms: DataFrame, split: DataFrame, path: str) -> None:
+    sizes = split.select("room_id", "room_rows").distinct()
+    counted = rooms.select("room_id").join(sizes, "room_id", "left").fillna(0)
+    skipped = Table(rooms.sparkSession, path).replace(counted.where(F.col("room_rows") < MIN_ROOM_ROWS))
+    log.info("%d rooms have too few labelled rows; they are listed in %s", skipped.read().count(), path)

@@ -1,6 +1,7 @@
 """Harder tests of the general network, and the choice of its settings.
 
-These functions read the training set several times, so pass a stored table.
+These functions read the training set several times, so pass a stored table. They write their
+predictions and errors to a folder under `<output>/reports`.
 """
 
 import logging
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.features.changes import LABEL
+from airtally.functions.literals import literal
 from airtally.models.evaluation import no_predictions, report_errors
-from airtally.models.fitting import Schedule, describe_models, fit_networks
+from airtally.models.fitting import Schedule, as_one_model, describe_models, fit_networks
 from airtally.models.network import Network
 from airtally.models.saved import network_of, save_general
 from airtally.models.scoring import score
 from airtally.models.splits import room_folds, split_at_random, split_by_time, train_and_test
-from airtally.models.training import as_one_model
 from airtally.sources.scratch import staged
 from airtally.sources.tables import Table
 
@@ -28,32 +29,37 @@ VALIDATION_SEED = 43
 # Pairs of learning rate and dropout.
 CANDIDATES = ((0.001, 0.2), (0.001, 0.0), (0.003, 0.2), (0.003, 0.0))
 
+_CANDIDATE_TYPE = "array<struct<model_id: bigint, learning_rate: double, dropout: double>>"
+
 
 def validate_forward(training_set: DataFrame, output: str, schedule: Schedule = Schedule()) -> DataFrame:
     """Train on the start of every session and predict its last fifth."""
+    keep = ["measurement_id", "room_id", "datetime", "actual"]
     train, test = train_and_test(staged(split_by_time(training_set)))
     train, test = as_one_model(train), test.withColumnRenamed(LABEL, "actual")
-    keep = ["measurement_id", "room_id", "datetime", "actual"]
     if train.isEmpty():
         return no_predictions(test, keep)
-    network = network_of(fit_networks(train, describe_models(train), schedule).collect()[0])
-    return report_errors(score(test, {"predicted": network}, keep), output)
+    (network,) = _collected(fit_networks(train, describe_models(train), schedule)).values()
+    return report_errors(score(test, {"predicted": network}, keep), f"{output}/reports/forward_validation")
 
 
 def validate_on_unseen_rooms(
     training_set: DataFrame, output: str, schedule: Schedule = Schedule(), folds: int = FOLDS
 ) -> DataFrame:
     """Predict each room with a network that never saw it. All folds are trained together."""
+    keep = ["measurement_id", "room_id", "fold", "actual"]
     dealt = staged(room_folds(training_set, folds))
-    rows = training_set.join(dealt, "room_id")
-    test, keep = rows.withColumnRenamed(LABEL, "actual"), ["measurement_id", "room_id", "fold", "actual"]
-    folds = min(folds, dealt.count())
+    rows, folds = training_set.join(dealt, "room_id"), min(folds, dealt.count())
+    test = rows.withColumnRenamed(LABEL, "actual")
     if folds < 2:
         return no_predictions(test, keep)
-    train = rows.withColumn("model_id", F.expr(f"explode(sequence(0L, {folds - 1}))")).where("model_id != fold")
-    networks = _by_model(fit_networks(train, describe_models(train), schedule))
-    scored = score(test, networks, keep)
-    return report_errors(scored.select(*keep, F.array(*networks)[F.col("fold")].alias("predicted")), output, "fold")
+
+    every_fold = F.explode(literal(list(range(folds)), "array<bigint>"))
+    train = rows.withColumn("model_id", every_fold).where("model_id != fold")
+    networks = _collected(fit_networks(train, describe_models(train), schedule))
+    by_own_fold = F.array(*networks)[F.col("fold")].alias("predicted")
+    predictions = score(test, networks, keep).select(*keep, by_own_fold)
+    return report_errors(predictions, f"{output}/reports/unseen_room_validation", "fold")
 
 
 def tune(
@@ -66,34 +72,40 @@ def tune(
 
     The validation rows are taken from the train rows, so the test rows stay untouched.
     """
+    keep, reports = ["measurement_id", "actual"], f"{output}/reports/tuning"
     rest, _ = train_and_test(split_at_random(training_set))
     train, validation = train_and_test(split_at_random(rest, VALIDATION_SEED))
-    validation, keep = validation.withColumnRenamed(LABEL, "actual"), ["measurement_id", "actual"]
+    validation = validation.withColumnRenamed(LABEL, "actual")
     if train.isEmpty():
         return no_predictions(validation, keep).selectExpr("0 AS candidate", "*", "false AS chosen")
 
-    numbers = F.expr(f"explode(sequence(1L, {len(candidates)}))")
-    settings = {
-        name: F.element_at(F.lit([float(value) for value in values]), F.col("model_id").cast("int"))
-        for name, values in zip(("learning_rate", "dropout"), zip(*candidates))
-    }
-    models = describe_models(as_one_model(train)).withColumn("model_id", numbers).withColumns(settings)
-    fitted = staged(fit_networks(train.withColumn("model_id", numbers), models, schedule))
-    networks = _by_model(fitted)
+    fitted = staged(_fit_candidates(train, candidates, schedule))
+    networks = _collected(fitted)
     scored = score(validation, networks, keep).select(*keep, F.posexplode(F.array(*networks)))
     predictions = scored.selectExpr("pos + 1 AS candidate", *keep, "col AS predicted")
-    predictions = report_errors(predictions, output, "candidate")
+    predictions = report_errors(predictions, reports, "candidate")
 
-    errors = Table(training_set.sparkSession, f"{output}/test_errors").read()
-    ranking = errors.orderBy("mse", "candidate").select("candidate", "mse").take(len(candidates))
-    for number, mse in ranking:
-        log.info("Candidate %d %s: validation mean squared error %.4f", number, candidates[number - 1], mse)
-    best = ranking[0]["candidate"]
+    errors = Table(training_set.sparkSession, f"{reports}/errors").read()
+    mse = dict(sorted(errors.select("candidate", "mse").collect()))
+    best = min(mse, key=mse.get)
+    log.info("Validation mean squared error per candidate: %s; saving number %d", mse, best)
     save_general(fitted.where(F.col("model_id") == best), output)
     return predictions.withColumn("chosen", F.col("candidate") == best)
 
 
-def _by_model(fitted: DataFrame) -> dict[str, Network]:
+def _fit_candidates(
+    train: DataFrame, candidates: Sequence[tuple[float, float]], schedule: Schedule
+) -> DataFrame:
+    numbered = [
+        {"model_id": number, "learning_rate": learning_rate, "dropout": dropout}
+        for number, (learning_rate, dropout) in enumerate(candidates, start=1)
+    ]
+    settings = literal(numbered, _CANDIDATE_TYPE)
+    models = describe_models(as_one_model(train)).drop(*numbered[0]).select("*", F.inline(settings))
+    return fit_networks(train.withColumn("model_id", F.explode(settings["model_id"])), models, schedule)
+
+
+def _collected(fitted: DataFrame) -> dict[str, Network]:
     """The networks of the few folds or candidates, in order."""
     models = sorted(fitted.select("model_id", *Network._fields).collect())
     return {f"model_{model['model_id']}": network_of(model) for model in models}

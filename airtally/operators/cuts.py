@@ -1,17 +1,19 @@
 """Finding the keys that would overload a task, and the places at which to cut their rows.
 
-Like a range partitioner, this looks at a thin, even selection of rows. It decides only how evenly
-tasks are loaded: results never depend on where the cuts lie.
+The places are estimated from a thin, even selection of rows, the probes. They decide only how
+evenly tasks are loaded: every row is still processed, and no result depends on where a cut lies.
 """
 
 import json
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from airtally.functions.literals import EXACT_TIMES, literal
 from airtally.session import task_count
@@ -22,71 +24,97 @@ DEFAULT_MIN_SLICE_ROWS = 64_000
 
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 64
+_PROBES_PER_KEYLESS_SLICE = 4
 
 
+@dataclass(frozen=True)
 class Cuts:
-    """The places at which long series are cut. They are a few per task, so they live in the plan."""
-
-    def __init__(
-        self, keys: Sequence[str], order: Sequence[str], long_keys: list[int], probes: DataFrame, stride: int
-    ):
-        """Cut at every `stride`-th probe of the long keys."""
-        self.keys, self.order = tuple(keys), tuple(order)
-        self.column = f"_slice_{uuid.uuid4().hex[:8]}"
-        ordered = F.sort_array(F.collect_list("place"))
-        chosen = F.to_json(F.filter(ordered, lambda _, index: (index + 1) % stride == 0), EXACT_TIMES)
-        places = json.loads(probes.where(F.col("place._key").isin(long_keys)).agg(chosen).first()[0])
-
-        # The levels of a binary search tree: the middle place, then the quartiles, and so on.
-        steps = [1 << power for power in reversed(range(max(1, len(places).bit_length())))]
-        level_type = ArrayType(probes.schema["place"].dataType)
-        self._levels = [literal(places[step - 1 :: 2 * step], level_type) for step in steps]
-
-        if keys:
-            owners = [place["_key"] for place in places]
-            spans = [(bisect_left(owners, key), bisect_right(owners, key)) for key in long_keys]
-            by_key = F.map_from_arrays(literal(long_keys, "array<bigint>"), literal(spans, "array<array<int>>"))
-            self.applies = _fingerprint(keys).isin(long_keys)
-            span = F.when(self.applies, by_key[_fingerprint(keys)]).otherwise(F.lit([0, 0]))
-        else:
-            self.applies, span = F.lit(True), F.lit([0, len(places)])
-        self.first_slice, self.last_slice = span[0], span[1]
+    """Where the long series are cut. There are a few cuts per task, so they can live in the plan.
+
+    A key is represented by its hash. A place is such a hash, `_key`, with values of `order`.
+    """
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    long_keys: list[int]
+    places: list[dict]
+    place_type: DataType
+    column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:8]}")
+
+    @cached_property
+    def applies(self) -> Column:
+        """Whether the row's series is cut."""
+        return _key_hash(self.keys).isin(self.long_keys)
+
+    @cached_property
+    def slice_range(self) -> tuple[Column, Column]:
+        """The lowest and the highest slice that a row with this key can have."""
+        owners = [place["_key"] for place in self.places]
+        ranges = [(bisect_left(owners, key), bisect_right(owners, key)) for key in self.long_keys]
+        by_key = F.map_from_arrays(
+            literal(self.long_keys, "array<bigint>"), literal(ranges, "array<array<int>>")
+        )
+        found = F.when(self.applies, by_key[_key_hash(self.keys)]).otherwise(F.lit([0, 0]))
+        return found[0], found[1]
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add `column`, the number of the row's slice; 0 for a key that is not cut."""
-        node, place = F.col(self.column), F.col("_place")
-        rows = rows.withColumns({"_place": F.when(self.applies, _place(self.keys, self.order)), self.column: F.lit(0)})
-        for level in self._levels:
-            rows = rows.withColumn(self.column, 2 * node + F.when(place >= F.get(level, node), 1).otherwise(0))
+        """Add `column`: the number of places up to the row, or 0 if its series is not cut.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        place = F.when(self.applies, _place(self.keys, self.order))
+        rows = rows.withColumns({"_place": place, self.column: F.lit(0)})
+        so_far = F.col(self.column)
+        for pivots in self._search_levels:
+            is_past = F.when(F.col("_place") >= F.get(pivots, so_far), 1).otherwise(0)
+            rows = rows.withColumn(self.column, 2 * so_far + is_past)
         return rows.drop("_place")
 
+    @cached_property
+    def _search_levels(self) -> list[Column]:
+        """The middle place, then the two quartiles, and so on."""
+        steps = [2**power for power in reversed(range(max(1, len(self.places).bit_length())))]
+        return [literal(self.places[step - 1 :: 2 * step], ArrayType(self.place_type)) for step in steps]
+
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Cuts | None, int]:
     """The cuts that `rows` need, if any, and the approximate length of their longest series.
 
     Only the longest keys, a few per task, are considered: any other key is smaller than a task's
-    fair share. Without keys there is one series, which is always cut.
+    fair share. Without keys, nothing else keeps the cores busy, so cutting starts much sooner.
     """
     spark = rows.sparkSession
     slices = _SLICES_PER_TASK * task_count(spark)
     min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    min_probes = min(_PROBES_PER_SLICE, min_rows)
+    rows_per_probe = max(1, min_rows // _PROBES_PER_SLICE)
+    min_probes = min_rows // rows_per_probe if keys else _PROBES_PER_KEYLESS_SLICE
+
     # Unlike `sample`, a test on the id is pushed below joins and parsing, so this is a bare scan.
-    is_probe = F.xxhash64(order[-1]) <= 2**64 * min_probes // min_rows - 2**63 - 1
+    is_probe = F.xxhash64(order[-1]) <= 2**64 // rows_per_probe - 2**63 - 1
     with cached(rows.where(is_probe).select(_place(keys, order).alias("place"))) as probes:
         sizes = probes.groupBy("place._key").count()
         longest = dict(sizes.orderBy(F.desc("count")).limit(slices).collect())
-        per_slice = max(min_probes if keys else 1, sum(longest.values()) // slices)
+        per_slice = max(min_probes, sum(longest.values()) // slices)
         long_keys = [key for key, size in longest.items() if size >= 2 * per_slice]
-        stride, cuts = min(per_slice, _PROBES_PER_SLICE), None
-        if long_keys or not keys:
-            cuts = Cuts(keys, order, long_keys, probes.sample(stride / per_slice, seed=0), stride)
-    return cuts, max(longest.values(), default=0) * min_rows // min_probes
+        cuts = None
+        if long_keys:
+            places = _evenly_spaced(probes.where(F.col("place._key").isin(long_keys)), per_slice)
+            cuts = Cuts(tuple(keys), tuple(order), long_keys, places, probes.schema["place"].dataType)
+    return cuts, max(longest.values(), default=0) * rows_per_probe
+
+
+def _evenly_spaced(probes: DataFrame, per_slice: int) -> list[dict]:
+    """The sorted places that lie about `per_slice` probes apart."""
+    # Thinning leaves at most `_PROBES_PER_SLICE` per slice to be sorted, whatever the input's size.
+    stride = min(per_slice, _PROBES_PER_SLICE)
+    thinned = probes.sample(stride / per_slice, seed=0)
+    chosen = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % stride == 0)
+    return json.loads(thinned.agg(F.to_json(chosen, EXACT_TIMES)).first()[0])
 
 
-def _fingerprint(keys: Sequence[str]) -> Column:
+def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys, F.lit(0))
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_fingerprint(keys).alias("_key"), *order)
+    return F.struct(_key_hash(keys).alias("_key"), *order)

@@ -20,7 +20,10 @@ _BORROWED = "_borrowed"
 
 @dataclass(frozen=True)
 class Series:
-    """One series per value of `keys`, each ordered by `order`, which must leave no ties."""
+    """One series per value of `keys`, each ordered by `order`, whose last column is an id.
+
+    Use `Series.of`, or the constructor for series that are known to be short.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
@@ -57,7 +60,7 @@ class Series:
         """Copy each row of `per_key` to all slices of its key."""
         if not self.cuts:
             return per_key
-        slices = F.sequence(self.cuts.first_slice, self.cuts.last_slice)
+        slices = F.sequence(*self.cuts.slice_range)
         return per_key.withColumn(self.cuts.column, F.explode(slices))
 
     def pad(
@@ -83,7 +86,7 @@ class Series:
     @staticmethod
     def unpad(rows: DataFrame) -> DataFrame:
         """Drop the rows that `pad` added."""
-        return rows.where(~F.col(_BORROWED)).drop(_BORROWED)
+        return rows.where(f"{_BORROWED} IS NOT TRUE").drop(_BORROWED)
 
     def shifted(self, rows: DataFrame, columns: Mapping[str, tuple[Column | str, int]]) -> DataFrame:
         """Add `name: (value, n)` columns with the value n rows earlier, or later if n < 0."""
@@ -171,7 +174,8 @@ class Series:
         ends = rows.withColumn("_rank", F.row_number().over(from_the_end)).where(f"_rank <= {count}")
         onwards = Window.partitionBy(*self.keys).orderBy(*_directed(self.order, backward))
         if empty_slices:
-            final = self.cuts.first_slice if backward else self.cuts.last_slice
+            lowest, highest = self.cuts.slice_range
+            final = lowest if backward else highest
         else:
             everything = onwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             final = F.last(own).over(everything)

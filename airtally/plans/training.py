@@ -31,7 +31,8 @@ def build_general_model(
     """
     preparation = Preparation(*read_tables(spark, data_dir, "measurements", "rooms"))
     rows = staged(preparation.training_set())
-    counts = Table(spark, f"{output}/stage_counts").replace(preparation.stage_counts(rows)).read()
+    report = Table(spark, f"{output}/reports/general_model/stage_counts")
+    counts = report.replace(preparation.stage_counts(rows)).read()
     log.info("Rows per preparation stage: %s", dict(counts.collect()))
     return train_general(rows, output, Schedule(epochs, seed))
 

@@ -107,35 +107,33 @@ def resample(
 
 def usage_rollup(readings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Air and use per room name, weekday and hour, with subtotals. Only partial sums are rolled up."""
-    time = F.col("datetime")
-    partial, final = [], {}
-    for kind, subject in ((CO2, "co2"), (CAMERA, "people")):
-        count, total, peak = f"{kind}_readings", f"sum_{subject}", f"max_{subject}"
-        value = reading_if(kind)
-        partial += [F.count(value).alias(count), F.sum(value).alias(total), F.max(value).alias(peak)]
-        final |= {count: F.sum(count), f"mean_{subject}": F.try_divide(F.sum(total), F.sum(count)), peak: F.max(peak)}
-    hourly = readings.groupBy("room_id", (F.weekday(time) + 1).alias("weekday"), F.hour(time).alias("hour"))
+    co2, people, time = reading_if(CO2), reading_if(CAMERA), F.col("datetime")
+    weekday, hour = (F.weekday(time) + 1).alias("weekday"), F.hour(time).alias("hour")
+    hourly = readings.groupBy("room_id", weekday, hour).agg(
+        F.count(co2).alias("co2_readings"),
+        F.count(people).alias("camera_readings"),
+        F.sum(co2).alias("sum_co2"),
+        F.max(co2).alias("max_co2"),
+        F.sum(people).alias("sum_people"),
+        F.max(people).alias("max_people"),
+    )
     names = rooms.select("room_id", F.coalesce("room_name", F.lit("")).alias("room_name"))
-    dimensions = ["room_name", "weekday", "hour"]
-    rolled_up = sum(F.grouping(name).cast("int") for name in dimensions)
-    level = F.get(F.lit(["hour", "weekday", "room", "all"]), rolled_up)
-    return (
-        hourly.agg(*partial)
-        .join(names, "room_id")
-        .rollup(*dimensions)
-        .agg(level.alias("level"), *(figure.alias(name) for name, figure in final.items()))
-        .fillna({"room_name": "", "weekday": -1, "hour": -1})
-        .select(
-            "level",
-            *dimensions,
-            "co2_readings",
-            "camera_readings",
-            "mean_co2",
-            "max_co2",
-            "mean_people",
-            "max_people",
+    level = F.get(F.lit(["hour", "weekday", "room", "all"]), F.bit_count(F.grouping_id()))
+    totals = (
+        hourly.join(names, "room_id")
+        .rollup("room_name", "weekday", "hour")
+        .agg(
+            level.alias("level"),
+            F.sum("co2_readings").alias("co2_readings"),
+            F.sum("camera_readings").alias("camera_readings"),
+            F.try_divide(F.sum("sum_co2"), F.sum("co2_readings")).alias("mean_co2"),
+            F.max("max_co2").alias("max_co2"),
+            F.try_divide(F.sum("sum_people"), F.sum("camera_readings")).alias("mean_people"),
+            F.max("max_people").alias("max_people"),
         )
+        .fillna({"room_name": "", "weekday": -1, "hour": -1})
     )
+    return totals.select("level", *totals.drop("level").columns)
 
 
 def occupied_periods(readings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:

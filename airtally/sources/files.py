@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,6 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -21,31 +21,32 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted entries of this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last entry of this folder that matches a glob pattern, if any does."""
+        entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._path.suffix(f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)
 
     def remove(self) -> None:
         """Remove this folder and everything in it."""
         self._files.delete(self._path, True)
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 from airtally.sources.files import Location
 
 DELETED = "_deleted"
+
+# For tables that every batch of a stream reads, so that their upserts do not pile up.
+COMPACT_AFTER = 16
+
 _VERSION = "table_version"
 _DAY = "table_day"
 _MANIFESTS = "_manifests"
@@ -33,8 +37,8 @@ class VersionedFolder:
     def manifest(self) -> dict:
         """The description of the newest finished version; empty if there is none."""
         folder = self.root / _MANIFESTS
-        finished = [name for name in folder.names() if name.endswith(".json")]
-        return json.loads((folder / finished[-1]).read_text()) if finished else {}
+        newest = folder.last_name("*.json")
+        return json.loads((folder / newest).read_text()) if newest else {}
 
     def version(self) -> int:
         """The number of the newest finished version; 0 if there is none."""
@@ -47,7 +51,7 @@ class VersionedFolder:
     def publish(self, write: Callable[[str], None] | None = None, **description) -> int:
         """Let `write` fill a new folder, then make that the newest version."""
         version = self.version() + 1
-        while Location(self.spark, self.folder(version)).exists():
+        while (self.root / f"{_VERSION}={version}").exists():
             version += 1
         if write:
             write(self.folder(version))
@@ -62,7 +66,7 @@ class Table(VersionedFolder):
     A write may record a `position`: how far into its input the job had got. The position becomes
     visible together with the rows, which lets a restarted job carry on exactly once.
     With `day_of`, files are partitioned by the day of that time column and sorted by `sort_by`.
-    With `compact_after`, the table is compacted whenever that many upserts have piled up.
+    With `self_compacting`, upserts are folded in whenever `COMPACT_AFTER` have piled up.
     """
 
     def __init__(
@@ -72,13 +76,13 @@ class Table(VersionedFolder):
         key: Sequence[str] = (),
         day_of: str | None = None,
         sort_by: Sequence[str] = (),
-        compact_after: int | None = None,
+        self_compacting: bool = False,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.day_of = day_of
         self.sort_by = list(sort_by)
-        self.compact_after = compact_after
+        self.self_compacting = self_compacting
 
     def position(self) -> Position:
         """The position recorded by the last write; 0 if nothing was written."""
@@ -88,6 +92,10 @@ class Table(VersionedFolder):
         """Whether a write with this rising position, or a later one, has finished."""
         return self.manifest().get("position", -1) >= position
 
+    def oldest_version_in_use(self) -> int:
+        """The version that last replaced the content. Older folders may be removed by hand."""
+        return _versions(self._required_manifest(), "rows")[0]
+
     def replace(self, rows: DataFrame, position: Position = 0) -> "Table":
         """Make `rows` the table's whole content."""
         return self._write(rows, "rows", {}, position)
@@ -115,24 +123,23 @@ class Table(VersionedFolder):
         if not manifest:
             return self.replace(rows.where(~F.col(DELETED)).drop(DELETED), position)
         self._write(rows, "changes", manifest, position)
-        if self.compact_after:
-            self.compact(self.compact_after)
+        if self.self_compacting and len(_versions(manifest, "changes")) + 1 >= COMPACT_AFTER:
+            self.compact()
         return self
 
-    def compact(self, after_changes: int = 1) -> None:
-        """Fold the upserts into one version, once there are `after_changes` of them."""
-        manifest = self.manifest()
-        if len(_versions(manifest, "changes")) >= after_changes:
-            self.replace(self.read(), manifest["position"])
+    def compact(self) -> "Table":
+        """Rewrite the content as one version, with the layout and position that it has."""
+        manifest = self._required_manifest()
+        rewriter = Table(self.spark, self.root.path, **manifest["layout"])
+        return rewriter.replace(self.read(), manifest["position"])
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         """The current rows, optionally only those of some days."""
         manifest = self._required_manifest()
-        wanted = F.lit(True) if days is None else F.col(_DAY).isin(list(days))
-        rows = self._scan(manifest, _versions(manifest, "rows"), wanted)
+        rows = self._scan(manifest, _versions(manifest, "rows"), days)
         if changed := _versions(manifest, "changes"):
-            key = manifest["key"]
-            changes = self._scan(manifest, changed, wanted)
+            key = manifest["layout"]["key"]
+            changes = self._scan(manifest, changed, days)
             newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
             age = F.row_number().over(newest_first) if len(changed) > 1 else F.lit(1)
             current = changes.withColumn("_age", age).where(f"_age = 1 AND NOT {DELETED}")
@@ -143,7 +150,7 @@ class Table(VersionedFolder):
         """The rows added by the versions above `after`, up to and including `through`."""
         manifest = self._required_manifest()
         versions = [number for number in _versions(manifest, "rows") if after < number <= through]
-        return self._scan(manifest, versions, F.lit(True)).select(*_schema(manifest).names)
+        return self._scan(manifest, versions).select(*_schema(manifest).names)
 
     def _write(self, rows: DataFrame, kind: str, previous: dict, position: Position) -> "Table":
         if self.day_of:
@@ -156,15 +163,16 @@ class Table(VersionedFolder):
             kind=kind,
             builds_on={name: _versions(previous, name) for name in ("rows", "changes")},
             position=position,
-            key=self.key,
+            layout={"key": self.key, "day_of": self.day_of, "sort_by": self.sort_by},
             schema=rows.drop(DELETED).schema.jsonValue(),
         )
         return self
 
-    def _scan(self, manifest: dict, versions: list[int], wanted: Column) -> DataFrame:
+    def _scan(self, manifest: dict, versions: list[int], days: Sequence[date] | None = None) -> DataFrame:
         schema = _schema(manifest).add(DELETED, "boolean").add(_VERSION, "long").add(_DAY, "date")
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*map(self.folder, versions)).where(wanted)
+        rows = reader.parquet(*map(self.folder, versions))
+        return rows if days is None else rows.where(F.col(_DAY).isin(list(days)))
 
     def _required_manifest(self) -> dict:
         if manifest := self.manifest():

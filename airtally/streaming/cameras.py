@@ -40,7 +40,9 @@ class CameraOutbox:
             self.retained.replace(judged.where("NOT expired").drop("expired"), batch_number)
 
 
-def people_in_photos(files: DataFrame, classes: DataFrame, detector: Loader | str, decode: Decoder) -> DataFrame:
+def people_in_photos(
+    files: DataFrame, classes: DataFrame, detector: Loader | str, decode: Decoder
+) -> DataFrame:
     """Photo files as frames with `people`, which is null for an unreadable file.
 
     A file's folder names its camera. Its name gives the time, or else its modification time does.

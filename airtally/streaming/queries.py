@@ -114,7 +114,7 @@ def display_last_value(
 ) -> DataFrame:
     """Keep the last payload of each topic, and the line that the CO2 display shows."""
     job = StreamJob(spark, "display_last_value", output, every)
-    table = Table(spark, f"{job.output}/last_values", ["topic"], compact_after=16)
+    table = Table(spark, f"{job.output}/last_values", ["topic"], self_compacting=True)
     messages = Inputs(spark, data_dir).stream("messages", files_per_batch)
     job.run_batches(devices.last_values(messages), lambda changed, _: table.upsert(changed))
     return table.read()
@@ -130,7 +130,7 @@ def stream_active_devices(
 ) -> DataFrame:
     """Keep the time at which each device was last heard, and tell whether it is active."""
     job = StreamJob(spark, "stream_active_devices", output, every)
-    table = Table(spark, f"{job.output}/last_seen", devices.DEVICE_KEY, compact_after=16)
+    table = Table(spark, f"{job.output}/last_seen", devices.DEVICE_KEY, self_compacting=True)
     measurements = Inputs(spark, data_dir).stream("measurements", files_per_batch)
     job.run_batches(devices.last_seen(measurements), lambda changed, _: table.upsert(changed))
     return table.read().withColumn("active", is_recent(F.col("last_seen"), as_of))
@@ -145,7 +145,7 @@ def stream_device_uptime(
 ) -> DataFrame:
     """Track the periods in which each device was active, and the outages between them."""
     job = StreamJob(spark, "stream_device_uptime", output, every)
-    periods = Table(spark, f"{job.output}/uptime", devices.PERIOD_KEY, compact_after=16)
+    periods = Table(spark, f"{job.output}/uptime", devices.PERIOD_KEY, self_compacting=True)
     measurements = Inputs(spark, data_dir).stream("measurements", files_per_batch)
     job.run_batches(measurements, partial(devices.record_uptime, periods))
     return periods.read()

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from airtally.features.changes import by_room, with_changes
 from airtally.features.incremental import HOUR_KEY, readings_per_hour, recompute_hours, session_days
 from airtally.features.labels import LABEL_TOLERANCE, label_within_tolerance, room_co2_readings
+from airtally.features.newest import latest_reading, newest_features
 from airtally.functions.times import HOUR, MINUTE, cell_of, cell_start, duration
 from airtally.functions.topics import CAMERA, CO2
 from airtally.ingest.readings import head_counts
 from airtally.ingest.store import MeasurementStore, content_fingerprint
-from airtally.models.occupancy import Estimator, newest_rows
+from airtally.models.occupancy import Estimator
 from airtally.operators.intervals import join_intervals, proper
 from airtally.reports.usage import reading_if
 from airtally.rooms.sessions import clip_to_cells, sessions_of
@@ -38,13 +39,18 @@ class OccupancyBoard:
     """
 
     def __init__(
-        self, store: MeasurementStore, rooms: DataFrame, estimator: Estimator, models_version: str, folder: str
+        self,
+        store: MeasurementStore,
+        rooms: DataFrame,
+        estimator: Estimator,
+        models_version: str,
+        folder: str,
     ):
         spark = rooms.sparkSession
         self.store, self.rooms, self.estimator = store, rooms, estimator
         self.basis, self.models_version = content_fingerprint(rooms), models_version
-        self.hours = Table(spark, f"{folder}/room_hours", HOUR_KEY, compact_after=16)
-        self.current = Table(spark, f"{folder}/current_occupancy", ["room_id"], compact_after=16)
+        self.hours = Table(spark, f"{folder}/room_hours", HOUR_KEY, self_compacting=True)
+        self.current = Table(spark, f"{folder}/current_occupancy", ["room_id"], self_compacting=True)
 
     def catch_up(self) -> None:
         """Take in the measurements that were stored since the last call."""
@@ -73,13 +79,14 @@ class OccupancyBoard:
     @staticmethod
     def _per_hour(rows: DataFrame) -> DataFrame:
         hour = cell_of(F.col("datetime"), HOUR).alias("cell")
-        return rows.groupBy("room_id", hour).agg(F.count("*").alias("readings"), *newest_rows())
+        readings = F.count("*").alias("readings")
+        return rows.groupBy("room_id", hour).agg(readings, latest_reading(), newest_features())
 
     def _estimates(self, new: DataFrame) -> DataFrame:
         touched = sensor_series(new, self.rooms).select("room_id").distinct()
         hours = self.hours.read().join(touched, "room_id", "left_semi")
         newest = hours.groupBy("room_id").agg(*(F.max(name).alias(name) for name in ("latest", "features")))
-        return self.estimator.current(newest)
+        return self.estimator.current(newest, touched)
 
 
 class LabelledReadings:
@@ -130,7 +137,7 @@ class RoomWindows:
 
     def __init__(self, store: MeasurementStore, rooms: DataFrame, folder: str):
         self.store, self.rooms, self.basis = store, rooms, content_fingerprint(rooms)
-        self.windows = Table(rooms.sparkSession, f"{folder}/room_windows", _WINDOW_KEY, compact_after=16)
+        self.windows = Table(rooms.sparkSession, f"{folder}/room_windows", _WINDOW_KEY, self_compacting=True)
 
     def catch_up(self) -> None:
         """Add the measurements that were stored since the last call."""
@@ -153,7 +160,8 @@ class RoomWindows:
                 F.sum(people).alias("sum_people"),
             )
         )
-        spread = minutes.withColumn("first", F.expr(f"explode(sequence(minute - {WINDOW_MINUTES - 1}, minute))"))
+        first_minutes = F.sequence(F.col("minute") - (WINDOW_MINUTES - 1), F.col("minute"))
+        spread = minutes.withColumn("first", F.explode(first_minutes))
         return self._combined(spread.withColumn("window_start", cell_start(F.col("first"), MINUTE)))
 
     def _changed_windows(self, new: DataFrame) -> DataFrame:

@@ -46,5 +46,5 @@ class StreamJob:
         handle = tidy_staging()(handle)
         writer = stream.writeStream.outputMode("update")
         self.run(writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1)))
-        if not (self.checkpoint / "commits").names():
+        if not (self.checkpoint / "commits").last_name("[0-9]*"):
             handle(small_table(self.spark, [], stream.schema.toDDL()), 0)

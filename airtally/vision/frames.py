@@ -47,7 +47,9 @@ def people_per_frame(frames: DataFrame, detections: DataFrame, classes: DataFram
 def class_histogram(frames: DataFrame, detections: DataFrame, classes: DataFrame) -> DataFrame:
     """The number of `objects` of every class in every frame. Zeros are added after the shuffle."""
     names = class_names(classes)
-    every_class = F.map_from_arrays(literal(list(names), "array<bigint>"), literal(list(names.values()), "array<string>"))
+    every_class = F.map_from_arrays(
+        literal(list(names), "array<bigint>"), literal(list(names.values()), "array<string>")
+    )
     return (
         _counts_by_class_id(frames, detections, classes)
         .select("*", F.explode(every_class).alias("class_id", "class_name"))

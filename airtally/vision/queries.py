@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.sources.inputs import DataDir, read_tables
-from airtally.sources.scratch import cached, fresh_folder
+from airtally.sources.scratch import cached, fresh_folder, staged
 from airtally.sources.tables import Table
 from airtally.vision import frames, geometry
 from airtally.vision.networks import Loader, with_class_ids, with_depth_maps
@@ -75,8 +75,11 @@ def room_extent(
     """The two farthest points of each depth map. Damaged maps are listed in `unsound_maps`."""
     (depth_maps,) = read_tables(spark, data_dir, "depth_maps")
     output = output or fresh_folder(spark, "room_extent")
-    _set_aside(geometry.unsound_maps(depth_maps), f"{output}/unsound_maps")
-    return geometry.extents(depth_maps, geometry.Camera(focal_length, depth_scale))
+    checked = depth_maps.withColumn("defect", geometry.defect())
+    measured = geometry.extents(checked, geometry.Camera(focal_length, depth_scale))
+    measured = Table(spark, f"{output}/extents").replace(measured).read()
+    _set_aside(measured.dropna(subset="defect").select("frame_id", "defect"), f"{output}/unsound_maps")
+    return measured.drop("defect")
 
 
 def approx_room_extent(spark: SparkSession, data_dir: DataDir, at_least: float = 0.95) -> DataFrame:
@@ -93,9 +96,10 @@ def room_extent_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def prepare_images(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """A summary of each photo's three channels as the depth network receives them."""
     (images,) = read_tables(spark, data_dir, "images")
-    unreadable = with_pixmap_size(images).where("NOT readable").select("image_id", "file_name")
+    summaries = staged(channel_summaries(images.select("image_id", "file_name", "content")))
+    unreadable = summaries.where("channel IS NULL").select("image_id", "file_name")
     _set_aside(unreadable, f"{output or fresh_folder(spark, 'prepare_images')}/unreadable_images")
-    return channel_summaries(images.select("image_id", "content"))
+    return summaries.dropna(subset="channel").drop("file_name")
 
 
 def scan_image_files(spark: SparkSession, photo_dir: str) -> DataFrame:

@@ -46,8 +46,9 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     ]
     stored = [row for row in sent if random.random() < 0.7]
     unstored = sorted(set(sent) - set(stored))
+    last_heard = [(100, "c", "camera", "1", at(57_300)), (101, "c2", "camera", "1", at(57_299))]
     return {
-        "measurements": stored + [(100, "c", "camera", "1", at(57_300)), (101, "c2", "camera", "1", at(57_299))],
+        "measurements": stored + last_heard,
         "messages": _messages(random, unstored + random.sample(stored, len(stored) * 2 // 3)),
         "rooms": ROOMS,
         "room_changes": _room_changes(random),
@@ -112,7 +113,7 @@ def _sent(random: Random) -> list[tuple]:
 
 
 def _messages(random: Random, sent: list[tuple]) -> list[tuple]:
-    rows = [(number, time, f"iot/devices/{kind}/{device}", value) for number, device, kind, value, time in sent]
+    rows = [(key, time, f"iot/devices/{kind}/{device}", value) for key, device, kind, value, time in sent]
     topics = [None, "sensor/co2", "sensor/co2", "iot/devices", "iot/devices/co2", "iot/devices//"]
     topics += ["iot/devices2/co2/s", " iot/devices/co2/s", "iot/devices/co2/s/raw"]
     rows += [(number, at(500 - number), topic, str(600 + number)) for number, topic in enumerate(topics)]
@@ -143,7 +144,7 @@ def _room_changes(random: Random) -> list[tuple]:
 def _depth_maps(random: Random) -> list[tuple]:
     def depths(count: int) -> list[float | None]:
         damaged = [None, math.nan, math.inf, 0.0, -500.0]
-        return [random.choice(damaged) if random.random() < 0.1 else random.uniform(1e3, 5e3) for _ in range(count)]
+        return [random.choice(damaged + [random.uniform(1e3, 5e3)] * 45) for _ in range(count)]
 
     sizes = [None, math.nan, 1e-4, 1e-3]
     return [

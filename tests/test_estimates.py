@@ -18,7 +18,7 @@ def test_quantiles_are_readings_near_the_right_rank(spark, folder):
     readings = defined("clean_readings", folder).to_pandas().query("type == 'co2'")
     ordered = {device: np.sort(rows.reading) for device, rows in readings.groupby("device_id")}
     estimates = queries.approx_co2_quantiles(spark, folder).collect()
-    assert {row.device_id: row.readings for row in estimates} == {key: len(own) for key, own in ordered.items()}
+    assert sorted(row[:2] for row in estimates) == [(device, len(own)) for device, own in ordered.items()]
     for device, count, *values in estimates:
         for share, value in zip((0.05, 0.5, 0.95), values, strict=True):
             positions = np.flatnonzero(ordered[device] == value) + 1
@@ -36,7 +36,8 @@ def test_device_counts_are_close(spark, folder):
         """,
         folder,
     )
-    for estimated, row in zip(tuples(queries.approx_device_counts(spark, folder)), exact.to_pylist(), strict=True):
+    estimates = tuples(queries.approx_device_counts(spark, folder))
+    for estimated, row in zip(estimates, exact.to_pylist(), strict=True):
         true = tuple(row.values())
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=2)
@@ -44,7 +45,9 @@ def test_device_counts_are_close(spark, folder):
 
 def test_device_counts_stay_close_for_a_large_fleet(spark):
     heard = spark.range(400_000).selectExpr(
-        "'co2' AS type", "string(id % 300000) AS device_id", "timestamp_ntz '2025-01-01' + make_dt_interval(int(id / 200000)) AS datetime"
+        "'co2' AS type",
+        "string(id % 300000) AS device_id",
+        "timestamp_ntz '2025-01-01' + make_dt_interval(int(id / 200000)) AS datetime",
     )
     estimates = tuples(devices.device_counts(heard), "day", "devices_day", "devices_week")
     assert [count for row in estimates for count in row[1:]] == pytest.approx([2e5, 2e5, 2e5, 3e5], rel=0.05)
@@ -52,7 +55,8 @@ def test_device_counts_stay_close_for_a_large_fleet(spark):
 
 def test_busiest_devices_are_those_above_the_share(spark, folder):
     counts = run_sql("SELECT device_id FROM measurements", folder).to_pandas().device_id.value_counts()
-    expected = [(device, count, counts.sum()) for device, count in counts.items() if count >= 0.015 * counts.sum()]
+    total = counts.sum()
+    expected = [(device, count, total) for device, count in counts.items() if count >= 0.015 * total]
     assert tuples(queries.approx_busiest_devices(spark, folder)) == sorted(expected)
 
 
@@ -77,7 +81,12 @@ def test_clusters_are_settled_tight_and_repeatable(spark, strained):
 
 @pytest.mark.parametrize(
     ("volumes", "expected"),
-    [([], []), ([5, 5], [0, 0]), ([9, 5, 9, 7], [0, 1, 0, 2]), ([1] * 40 + [2, 50, 900, 9000], [0] * 41 + [1, 2, 3])],
+    [
+        ([], []),
+        ([5, 5], [0, 0]),
+        ([9, 5, 9, 7], [0, 1, 0, 2]),
+        ([1] * 40 + [2, 50, 900, 9000], [0] * 41 + [1, 2, 3]),
+    ],
 )
 def test_equal_rooms_share_a_cluster(spark, volumes, expected):
     rooms = table(spark, "rooms", [room(number, 0, 1, m3=float(m3)) for number, m3 in enumerate(volumes)])

@@ -7,7 +7,9 @@ import pytest
 from airtally.features import training
 from airtally.features.changes import FEATURES, serving_features
 from airtally.features.incremental import FeatureStore
+from airtally.features.newest import latest_features
 from airtally.ingest.store import MeasurementStore
+from airtally.models.occupancy import Estimator
 from airtally.sources.inputs import read_tables
 from tests.support import assert_same, at, physical_plan, room, sample_dir, table, tuples
 
@@ -27,6 +29,13 @@ def test_changes_begin_after_ninety_rows(any_session):
     assert rows[0] == pytest.approx((490, 90, 30, 3, 6, 30, 90, 3 / 487, 6 / 484, 30 / 460, 90 / 400))
 
 
+def test_the_newest_complete_row_is_found_behind_a_long_run_of_zeros(any_session):
+    zeros = [(1000 + step, "s", "co2", "0", at(2000 + step)) for step in range(300)]
+    rooms = [room(1, 0, 9000), room(2, 0, 990), room(3, 0, 9000, m3=None), room(4, 2000, 9000)]
+    newest = latest_features(*site(any_session, ramp(100) + zeros, rooms))
+    assert tuples(newest, "room_id", "measurement_id") == [(1, 1002), (2, 99)]
+
+
 def test_the_nearest_label_may_lie_outside_the_session(spark):
     counts = [(500, "c", "camera", "1", at(500)), (501, "c", "camera", "2", at(1000))]
     rows = training.training_set(*site(spark, ramp(91) + counts, [room(1, 0, 900)]))
@@ -53,6 +62,13 @@ def test_the_training_table_takes_one_shuffle_and_filters_in_the_scan(spark):
     assert sorted(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(type,(\w+)\)", plan)) == ["camera", "co2"]
 
 
+def test_ordering_and_scoring_share_one_shuffle_and_one_sort(spark):
+    names = "measurements", "rooms", "room_models", "general_model"
+    measurements, rooms, *models = read_tables(spark, sample_dir("sf0.001"), *names)
+    plan = physical_plan(Estimator(*models).predict(measurements, rooms))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+
+
 def test_a_late_reading_rewrites_only_the_hours_that_it_affects(spark, tmp_path):
     rooms = [room(1, 0, 20_000), room(2, 0, 20_000, sensor="quiet")]
     measurements, rooms = site(spark, ramp(1800) + ramp(200, "quiet", 5000), rooms)

@@ -22,8 +22,9 @@ def evaluate(spark, function, inputs, kind="string"):
 def test_only_strict_json_is_valid(spark):
     valid = ["612", " 612\n", "-0", "1e999", "null", "true", '""', "[1]", '{"value": 3}', '{"a":[{"b":"]"}]}']
     # Deliberately corrupted payloads, made up for this test.
-    invalid = [None, "", " ", "612 ppm", "1,2", "0612", "+1", "1.", ".5", "NaN", "{bad", "{'value': 3}", "[1,]"]
-    invalid += ['{"value": 3} ppm', '{"value": 03}', '1,"END"]', "1],[2", '"a\tb"', "\ufeff1", "1\x0b", '"a']
+    invalid = [None, "", " ", "612 ppm", "1,2", "0612", "+1", "1.", ".5", "NaN", "[1,]"]
+    invalid += ["{bad", "{'value': 3}", '{"value": 3} ppm', '{"value": 03}']
+    invalid += ['1,"END"]', "1],[2", '"a\tb"', "\ufeff1", "1\x0b", '"a']
     assert evaluate(spark, is_json, valid + invalid) == {text: text in valid for text in valid + invalid}
 
 
@@ -43,10 +44,12 @@ def test_validity_agrees_with_the_standard_library(spark, random):
 
 
 def test_numbers_of_sensor_values(spark):
-    numbers = {"612": 612, "-1.5": -1.5, "6930e-1": 693, '"700"': 700, '" 7 "': 7, '"1e3"': 1000, '"+.5"': 0.5}
+    numbers = {"612": 612, "-1.5": -1.5, "6930e-1": 693, '"700"': 700, '" 7 "': 7}
+    numbers |= {'"1e3"': 1000, '"+.5"': 0.5}
     numbers |= {"true": 1, "false": 0, " 0\n": 0, '"\\u0036"': 6, "1" + "0" * 200: 1e200}
-    without = [None, "null", '"abc"', '""', "[1]", '{"value": 3}', '"NaN"', '"inf"', '"1e999"', "1e999", '"true"']
-    without += ["612 ppm", '"612 ppm"', '"7,5"', '"６４０"', '"\\t7"', '"7\\n"', '"7d"', '"0x10"', "9" * 400]
+    without = [None, "null", '"abc"', '""', "[1]", '{"value": 3}', '"NaN"', '"inf"']
+    without += ['"1e999"', "1e999", "9" * 400, '"true"']
+    without += ["612 ppm", '"612 ppm"', '"7,5"', '"６４０"', '"\\t7"', '"7\\n"', '"7d"', '"0x10"']
     assert evaluate(spark, json_number, [*numbers, *without]) == numbers | dict.fromkeys(without)
 
 
@@ -94,7 +97,8 @@ def test_malformed_times_of_day_give_null(spark):
     def combined(text):
         return times.combine_date_time(F.lit(date(2025, 1, 1)), text)
 
-    malformed = [None, "", "24:00:00", "9:00:00", "09:00", "09:00:60", "09:00:00.5", "09:00:00\n", " 09:00:00"]
+    malformed = [None, "", "24:00:00", "9:00:00", "09:00", "09:00:60", "09:00:00.5"]
+    malformed += ["09:00:00\n", " 09:00:00"]
     assert evaluate(spark, combined, malformed) == dict.fromkeys(malformed)
 
 

@@ -79,24 +79,27 @@ def mse(rows):
 def test_general_model(result, written, training_set):
     train, test = split(training_set)
     assert error_ratio(result, test, train[LABEL].mean()) < 0.6
-    model, losses = written("general_model").iloc[0], written("losses").sort_values("epoch")
+    model = written("general_model").iloc[0]
+    losses = written("reports/general_model/losses").sort_values("epoch")
     np.testing.assert_allclose(model["mean"], train[list(FEATURES)].mean(), rtol=1e-8)
     np.testing.assert_allclose(model["scale"], train[list(FEATURES)].std(ddof=0), rtol=1e-8)
     assert list(losses.epoch) == list(range(1, queries.QUICK_EPOCHS + 1))
     assert losses.train_loss.is_monotonic_decreasing
-    assert [losses.test_loss.iloc[-1], written("test_errors").mse[0]] == pytest.approx([mse(result)] * 2)
-    assert written("stage_counts").set_index("stage").row_count["complete"] == len(training_set)
+    assert losses.test_loss.iloc[-1] == pytest.approx(mse(result))
+    assert written("reports/general_model/errors").mse[0] == pytest.approx(mse(result))
+    stages = written("reports/general_model/stage_counts").set_index("stage")
+    assert stages.row_count["complete"] == len(training_set)
 
 
 @of("train_room_models")
 def test_room_models(result, written, room_sets):
     train, test = split_rooms(room_sets)
     assert error_ratio(result, test, test.room_id.map(train.groupby("room_id")[LABEL].mean())) < 0.6
-    errors = written("test_errors").set_index("room_id").mse.to_dict()
+    errors = written("reports/room_models/errors").set_index("room_id").mse.to_dict()
     assert errors == pytest.approx({room_id: mse(rows) for room_id, rows in result.groupby("room_id")})
     assert set(written("room_models").room_id) == set(errors)
     all_rooms = set(defined("room_directory", sample_dir(SCALE))["room_id"].to_pylist())
-    assert set(written("skipped_rooms").room_id) == all_rooms - set(errors)
+    assert set(written("reports/room_models/skipped_rooms").room_id) == all_rooms - set(errors)
 
 
 @of("fine_tune_room_models")
@@ -123,7 +126,7 @@ def test_unseen_room_validation(result, written, training_set):
     own = training_set.room_id.map(folds)
     others_mean = {fold: training_set[own != fold][LABEL].mean() for fold in range(5)}
     assert error_ratio(result, training_set, own.map(others_mean)) < 0.9
-    assert sorted(written("test_errors").fold) == [0, 1, 2, 3, 4]
+    assert sorted(written("reports/unseen_room_validation/errors").fold) == [0, 1, 2, 3, 4]
 
 
 @of("tune_general_model")
@@ -147,12 +150,13 @@ def test_forest(result, training_set):
 @of("presence_classifier")
 def test_presence(result, written, training_set):
     test = split(training_set)[1]
-    assert dict(zip(result.measurement_id, result.occupied)) == dict(zip(test.measurement_id, test[LABEL] > 0))
+    truth = sorted(zip(test.measurement_id, test[LABEL] > 0))
+    assert sorted(zip(result.measurement_id, result.occupied)) == truth
     assert result.probability.between(0, 1).all()
     occupied = result.occupied.sum()
     area = (result.probability.rank()[result.occupied].mean() - (occupied + 1) / 2) / (len(result) - occupied)
     assert area >= 0.85
-    assert written("test_errors").area_under_roc[0] == pytest.approx(area, abs=1e-3)
+    assert written("reports/presence_model/errors").area_under_roc[0] == pytest.approx(area, abs=1e-3)
 
 
 def test_linear_baseline_solves_the_ridge_problem(spark, training_set):

@@ -43,7 +43,8 @@ def test_the_first_step_moves_each_parameter_by_the_learning_rate():
     learner = Learner.starting_from(start)
     assert learner.train_epoch(examples, 0.001, 0.0, random) == pytest.approx(np.mean(errors**2), rel=1e-5)
     steep = np.abs(learner.gradient) > 1e-3
-    np.testing.assert_allclose((start - learner.parameters)[steep], 0.001 * np.sign(learner.gradient[steep]), rtol=0.01)
+    moved = start - learner.parameters
+    np.testing.assert_allclose(moved[steep], 0.001 * np.sign(learner.gradient[steep]), rtol=0.01)
 
 
 @pytest.mark.parametrize("count", [0, 1, 5, 11, 30_001])

@@ -43,17 +43,19 @@ def test_sliced_windows_equal_whole_ones(strained, keys):
 
     whole, value = Window.partitionBy(*keys).orderBy(*ORDER), F.col("value")
     later = Window.partitionBy(*keys).orderBy(*map(F.desc, ORDER)).rowsBetween(Window.unboundedPreceding, -1)
-    length = F.count("*").over(Window.partitionBy(*keys))
-    cases = [
-        (series.shifted(rows, {"a": (value, 90), "b": (value, -7)}), F.lag(value, 90), F.lead(value, 7).over(whole)),
-        (series.shifted(rows, {"a": (value, 1), "b": (value, -1)}), F.lag(value), F.lead(value).over(whole)),
-        (series.running(rows, {"a": F.col("id")}, {"b": value}), F.sum("id"), F.max(value).over(whole)),
-        (series.numbered(rows, "a", "b"), F.count("*"), length),
-    ]
-    for sliced, first, second in cases:
-        assert_same(sliced.select("id", "a", "b"), rows.select("id", first.over(whole).alias("a"), second.alias("b")))
+
+    def check(sliced, **expected):
+        assert_same(sliced.select("id", *expected), rows.withColumns(expected).select("id", *expected))
+
+    for back, ahead in ((90, 7), (1, 1)):
+        shifted = series.shifted(rows, {"a": (value, back), "b": (value, -ahead)})
+        check(shifted, a=F.lag(value, back).over(whole), b=F.lead(value, ahead).over(whole))
+    forward = series.running(rows, sums={"a": F.col("id")}, maxima={"b": value})
+    check(forward, a=F.sum("id").over(whole), b=F.max(value).over(whole))
     backward = series.running(rows, maxima={"a": value}, backward=True, include_current=False)
-    assert_same(backward.select("id", "a"), rows.select("id", F.max(value).over(later).alias("a")))
+    check(backward, a=F.max(value).over(later))
+    count = F.count("*")
+    check(series.numbered(rows, "a", "b"), a=count.over(whole), b=count.over(Window.partitionBy(*keys)))
 
 
 def test_a_burst_at_one_instant_is_spread_evenly(spark):
@@ -81,7 +83,7 @@ def test_as_of_joins_equal_a_search_of_all_rows(strained, keys, right_rows):
         close = [found for found in nearest if abs(found[0] - time) <= timedelta(seconds=2)]
         return [found[0][1] if found else None for found in (before, after, nearest, close)]
 
-    timeline = Timeline.of(small_table(strained, left, EVENT), small_table(strained, right, EVENT), keys, ORDER)
+    timeline = Timeline.of(*(small_table(strained, side, EVENT) for side in (left, right)), keys, ORDER)
     joins = [timeline.latest("match"), timeline.following("match"), timeline.nearest("match")]
     joins.append(timeline.nearest("match", timedelta(seconds=2)))
     expected = [(number, partners(key, time)) for key, time, number, _ in left]
@@ -94,7 +96,8 @@ def test_nearest_breaks_ties_towards_the_earlier_row(spark):
     right = [("k", at(10), 1, 1), ("k", at(10), 2, 2), ("k", at(20), 3, 3), ("k", at(20), 4, 4)]
     left = [("k", at(second), second, 0) for second in (0, 10, 14, 15, 16, 20, 1000)]
     timeline = Timeline.of(small_table(spark, left, EVENT), small_table(spark, right, EVENT), ["key"], ORDER)
-    assert [value for _, value in tuples(timeline.nearest("match"), "id", "match.value")] == [1, 2, 2, 2, 3, 4, 4]
+    matches = tuples(timeline.nearest("match"), "id", "match.value")
+    assert [value for _, value in matches] == [1, 2, 2, 2, 3, 4, 4]
 
 
 def intervals(count):
@@ -126,14 +129,16 @@ def test_lowest_cover_names_the_winner_at_every_instant(any_session, keys):
     spans = intervals(300)
     stretches = lowest_cover(small_table(any_session, spans, INTERVAL), keys, "rank").collect()
     for key in ("hot", "a", "b", ""):
+        own = [row for row in stretches if not keys or row.key == key]
         for time in (at(second + nudge) for second in range(-1, 370, 3) for nudge in (-1e-6, 0, 1e-6)):
             ranks = covering(spans, keys, key, time)
-            found = [row for row in stretches if row.start <= time <= row.end and (not keys or row.key == key)]
-            assert [(row.rank, row.covering) for row in found] == ([(min(ranks), len(ranks))] if ranks else [])
+            found = [(row.rank, row.covering) for row in own if row.start <= time <= row.end]
+            assert found == ([(min(ranks), len(ranks))] if ranks else [])
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = Random(1).sample(range(300), 300)
     edges = [*pairwise(chain), *((2000, spoke) for spoke in range(1000, 1200)), (5000, 5000), (1000, 2000)]
     expected = [(node, 0) for node in range(300)] + [(node, 1000) for node in [*range(1000, 1200), 2000]]
-    assert tuples(connected_components(small_table(spark, edges, "a int, b int"))) == [*expected, (5000, 5000)]
+    components = connected_components(small_table(spark, edges, "a int, b int"))
+    assert tuples(components) == [*expected, (5000, 5000)]

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from airtally.ingest.dump import read_dump, write_dump
 from airtally.ingest.queries import import_measurement_dump
 from airtally.ingest.store import MeasurementStore, measurement_table
+from airtally.plans.maintenance import compact_table
 from airtally.sources.inputs import Inputs, SchemaError, small_table
 from airtally.sources.scratch import shared_folder, staged, tidy_staging
-from airtally.sources.tables import DELETED, Table
+from airtally.sources.tables import COMPACT_AFTER, DELETED, Table
+from airtally.streaming.rooms import RoomWindows
 from tests.support import at, land, room, table, tuples
 
 
@@ -64,7 +66,7 @@ def test_measurements_are_read_by_day_and_keep_odd_values(spark, tmp_path):
 
 def test_a_merge_counts_its_messages_and_keeps_stored_rows(spark, tmp_path):
     topic = "iot/devices/co2/s"
-    arriving = [(1, at(9000), topic, "2"), (2, at(0), topic, "3"), (2, at(0), topic, "3"), (3, None, topic, "4")]
+    arriving = [(1, at(9000), topic, "2"), (2, at(0), topic, "3"), (3, None, topic, "4")] * 2
     store = MeasurementStore(spark, str(tmp_path))
     store.seed(table(spark, "measurements", [(1, "s", "co2", "1", at(0))]))
     assert store.merge(table(spark, "messages", arriving)) == (1, 1, 1)
@@ -73,6 +75,26 @@ def test_a_merge_counts_its_messages_and_keeps_stored_rows(spark, tmp_path):
     assert tuples(store.rejects.read(), "message_id", "reason") == [(3, "no_time")]
 
 
+def test_compacting_the_store_keeps_its_layout_and_counts_nothing_twice(spark, tmp_path):
+    store = MeasurementStore(spark, str(tmp_path))
+    windows = RoomWindows(store, table(spark, "rooms", [room(1, 0, 60)]), str(tmp_path))
+    for number in range(3):
+        store.merge(table(spark, "messages", [(number, at(number), "iot/devices/co2/s", "500")]))
+        if number == 1:
+            compact_table(spark, str(tmp_path / "measurements"))
+        windows.catch_up()
+    assert tuples(windows.read(), "co2_readings") == [(3,)] * 5
+    assert store.measurements.read([at(0).date()]).count() == 3
+
+
+def test_a_self_compacting_table_folds_its_upserts(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), ["id"], self_compacting=True)
+    for number in range(COMPACT_AFTER + 1):
+        stored.upsert(pairs(spark, (1, str(number))))
+    assert stored.oldest_version_in_use() == stored.version()
+    assert tuples(stored.read()) == [(1, str(COMPACT_AFTER))]
+
+
 def test_inputs_prefer_earlier_folders_and_notice_changes(spark, tmp_path):
     land(tmp_path / "landed", "rooms", [room(1, 0, 1)])
     inputs = Inputs(spark, [str(tmp_path / "written"), str(tmp_path / "landed")])
@@ -113,7 +135,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_dump_round_trip_keeps_meaning_and_kind(any_session, tmp_path):
     kinds = {"612": "number", "1e999": "number", "0." + "1" * 50: "number", '"612"': "string", '""': "string"}
     kinds |= {'"a\\"\\n再\u2028"': "string", '"null"': "string", "true": "boolean", " null\n": "null"}
-    kinds |= {'{"value":\r\n {"_id": 1}}': "object", "[1, null]": "array", "612 ppm": "missing", None: "missing"}
+    kinds |= {'{"value":\r\n {"_id": 1}}': "object", "[1, null]": "array"}
+    kinds |= {"612 ppm": "missing", None: "missing"}
     rows = [
         (2**40 + number, ["", 'a"\n'][number % 2], "", value, at([None, 0.000001][number % 2]))
         for number, value in enumerate(kinds)

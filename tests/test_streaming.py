@@ -80,12 +80,14 @@ def outcomes(request, spark, crashes, tmp_path_factory):
         assert_same(run(), defined(name, folder))
 
         if streamed == "messages" and name != "display_last_value":
-            assert_same(Table(spark, f"{output}/rejected_messages").read(), defined("message_rejects", folder))
+            quarantined = Table(spark, f"{output}/rejected_messages").read()
+            assert_same(quarantined, defined("message_rejects", folder))
         if streamed == "room_changes":
             quarantined = Table(spark, f"{output}/rejected_room_changes").read()
             assert_same(quarantined, defined("rejected_room_changes", folder))
         if streamed == "frames":
-            due = sorted((row["frame_id"],) for row in defined("expire_frames", folder).to_pylist() if row["expired"])
+            frames = defined("expire_frames", folder).to_pylist()
+            due = sorted((row["frame_id"],) for row in frames if row["expired"])
             assert tuples(Table(spark, f"{output}/expired_frames").read(), "frame_id") == due
 
     yield from start_all(request, check)

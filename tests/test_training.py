@@ -30,7 +30,8 @@ def test_test_rows_do_not_influence_the_general_model(spark, tmp_path):
 def test_a_fold_does_not_learn_from_its_own_labels(spark, tmp_path):
     rows = training_rows(spark, {1: 60, 2: 60, 3: 60})
     spoiled = rows.withColumn(LABEL, F.when(F.col("room_id") == 2, 1e3).otherwise(F.col(LABEL)))
-    first, second = (validation.validate_on_unseen_rooms(variant, str(tmp_path), BRIEF) for variant in (rows, spoiled))
+    first = validation.validate_on_unseen_rooms(rows, str(tmp_path), BRIEF)
+    second = validation.validate_on_unseen_rooms(spoiled, str(tmp_path), BRIEF)
     unchanged = first.join(second, ["measurement_id", "predicted"], "left_semi")
     assert tuples(unchanged.groupBy("room_id", "fold").count()) == [(2, 1, 60)]
 
@@ -44,7 +45,8 @@ def test_training_a_room_replaces_only_its_model(strained, tmp_path):
 
     tested, before = train({1: 61, 2: 2, 3: 1}, seed=1)
     assert tested == [(1, 13), (2, 1)]
-    assert tuples(Table(strained, str(tmp_path / "skipped_rooms")).read()) == [(3, 1), (4, 0)]
+    skipped = Table(strained, str(tmp_path / "reports/room_models/skipped_rooms")).read()
+    assert tuples(skipped) == [(3, 1), (4, 0)]
     tested, after = train({2: 2}, seed=2)
     assert tested == [(2, 1)]
     assert after[1] == before[1] and after[2] != before[2]
