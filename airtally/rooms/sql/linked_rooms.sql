@@ -1,13 +1,17 @@
 -- uses: booked_devices
-WITH RECURSIVE reaches(room_id, other) AS (
-    SELECT room_id, room_id FROM rooms
+WITH RECURSIVE neighbours AS (
+    SELECT DISTINCT a.device_id, b.device_id AS neighbour
+    FROM booked_devices a JOIN booked_devices b USING (room_id)
+), reached(device_id, from_room) AS (
+    SELECT device_id, min(room_id) FROM booked_devices GROUP BY device_id
     UNION
-    SELECT reaches.room_id, b.room_id
-    FROM reaches
-    JOIN booked_devices a ON a.room_id = reaches.other
-    JOIN booked_devices b ON b.device_id = a.device_id
+    SELECT neighbour, from_room FROM reached JOIN neighbours USING (device_id)
 ), members AS (
-    SELECT room_id, min(other) AS group_id FROM reaches GROUP BY room_id
+    SELECT room_id, coalesce(min(lowest), room_id) AS group_id
+    FROM rooms
+    LEFT JOIN booked_devices USING (room_id)
+    LEFT JOIN (SELECT device_id, min(from_room) AS lowest FROM reached GROUP BY device_id) USING (device_id)
+    GROUP BY room_id
 ), sizes AS (
     SELECT group_id, count(DISTINCT room_id) AS group_rooms, count(DISTINCT device_id) AS group_devices
     FROM members LEFT JOIN booked_devices USING (room_id)
