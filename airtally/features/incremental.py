@@ -86,7 +86,7 @@ class FeatureStore:
         return readings_per_hour(measurements, self.rooms)
 
     def _changed_hours(self, new: DataFrame) -> DataFrame:
-        added = readings_per_hour(new, self.rooms)
+        added = staged(readings_per_hour(new, self.rooms))
         both = self.hours.read().join(added, HOUR_KEY, "left_semi").unionByName(added)
         return both.groupBy(*HOUR_KEY).agg(F.sum("readings").alias("readings"))
 
@@ -94,6 +94,6 @@ class FeatureStore:
         return serving_features(measurements, self.rooms)
 
     def _changed_features(self, new: DataFrame) -> DataFrame:
-        added = readings_per_hour(new, self.rooms).select(*HOUR_KEY, F.lit(True).alias("has_new"))
+        added = staged(readings_per_hour(new, self.rooms).select(*HOUR_KEY, F.lit(True).alias("has_new")))
         hours = self.hours.read().join(added, "room_id", "left_semi").join(added, HOUR_KEY, "left")
         return recompute_hours(self.store, self.rooms, hours).withColumn(DELETED, ~is_complete())

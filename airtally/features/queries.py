@@ -8,6 +8,7 @@ from airtally.features import changes, clock_changes, labels, newest, training
 from airtally.features.incremental import FeatureStore
 from airtally.ingest.readings import head_counts
 from airtally.ingest.store import MeasurementStore
+from airtally.rooms.recordings import recordings
 from airtally.sources.inputs import DataDir, Inputs, read_tables
 from airtally.sources.scratch import fresh_folder, tidy_staging
 from airtally.sources.tables import Table
@@ -17,14 +18,14 @@ from airtally.vision.frames import people_per_frame
 @tidy_staging()
 def training_set(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Write the general model's training table: features and the nearest head count per reading."""
-    rows = training.training_set(*read_tables(spark, data_dir, "measurements", "rooms"))
+    rows = training.training_set(*recordings(spark, data_dir))
     table = Table(spark, f"{output or fresh_folder(spark, 'training_set')}/training_set")
     return table.replace(rows).read()
 
 
 def training_set_single_site(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The training table of a one-kit installation, matched by time alone."""
-    return training.single_site_training_set(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return training.single_site_training_set(*recordings(spark, data_dir))
 
 
 def training_set_from_device_logs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -36,28 +37,28 @@ def training_set_from_device_logs(spark: SparkSession, data_dir: DataDir) -> Dat
 
 def room_training_sets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each room's own training table, whose readings no other session can take away."""
-    return training.room_training_sets(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return training.room_training_sets(*recordings(spark, data_dir))
 
 
 def stage_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows left after each stage of training preparation, showing where data is lost."""
-    preparation = training.Preparation(*read_tables(spark, data_dir, "measurements", "rooms"))
+    preparation = training.Preparation(*recordings(spark, data_dir))
     return preparation.stage_counts(preparation.training_set())
 
 
 def serving_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The model inputs of every room, from CO2 alone."""
-    return changes.serving_features(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return changes.serving_features(*recordings(spark, data_dir))
 
 
 def latest_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The model inputs behind each room's current estimate, to explain a surprising one."""
-    return newest.latest_features(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return newest.latest_features(*recordings(spark, data_dir))
 
 
 def clock_time_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """CO2 changes over true 30, 60, 300 and 900 seconds, which gaps and resends do not distort."""
-    readings = labels.room_co2_readings(*read_tables(spark, data_dir, "measurements", "rooms"))
+    readings = labels.room_co2_readings(*recordings(spark, data_dir))
     return clock_changes.clock_time_changes(readings)
 
 
@@ -70,7 +71,7 @@ def label_within_tolerance(
     spark: SparkSession, data_dir: DataDir, tolerance: timedelta = labels.LABEL_TOLERANCE
 ) -> DataFrame:
     """Each room's CO2 readings, labelled only where its camera reported close in time."""
-    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
+    measurements, rooms = recordings(spark, data_dir)
     readings = labels.room_co2_readings(measurements, rooms)
     return labels.label_within_tolerance(readings, head_counts(measurements), tolerance)
 

@@ -21,9 +21,11 @@ def device_topic(device_type: str, device_id: Column) -> Column:
     return F.concat(F.lit(f"{DEVICE_TOPICS}/{device_type}/"), device_or_unknown(device_id))
 
 
-def is_subscribed(topic: Column) -> Column:
-    """Whether a topic is the root of the device topics or lies below it; false for null."""
-    return topic.isNotNull() & ((topic == DEVICE_TOPICS) | topic.startswith(f"{DEVICE_TOPICS}/"))
+def is_subscribed(topic: Column, subscription: str = f"{DEVICE_TOPICS}/#") -> Column:
+    """Whether a topic is the subscribed one or, if that ends in `/#`, lies below it; false for null."""
+    root = subscription.removesuffix("/#")
+    is_below = topic.startswith(f"{root}/") if root != subscription else F.lit(False)
+    return topic.isNotNull() & ((topic == root) | is_below)
 
 
 def topic_type(topic: Column) -> Column:

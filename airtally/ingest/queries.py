@@ -41,4 +41,5 @@ def clean_readings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def recent_devices(spark: SparkSession, data_dir: DataDir, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The sensors and cameras heard in the last five minutes, which can be put in a room."""
-    return readings.recent_devices(*read_tables(spark, data_dir, "measurements"), as_of)
+    measurements = Inputs(spark, data_dir).read("measurements", since=(as_of - readings.ACTIVE_FOR).date())
+    return readings.recent_devices(measurements, as_of)

@@ -4,9 +4,10 @@ These functions read the training set several times, so pass a stored table.
 """
 
 import logging
-from itertools import combinations_with_replacement
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from airtally.features.changes import FEATURES, LABEL
 from airtally.models.evaluation import error_figures, no_predictions, report_errors
 from airtally.models.scaling import apply_scaling, fit_scaling
+from airtally.models.scoring import feature_matrix
 from airtally.models.splits import SEED, split_at_random, train_and_test
 from airtally.sources.inputs import small_table
 from airtally.sources.tables import Table, VersionedFolder
@@ -34,15 +36,11 @@ def fit_ridge(training_set: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFr
     spark = training_set.sparkSession
     split = split_at_random(training_set)
     train, test = train_and_test(apply_scaling(split, fit_scaling(train_and_test(split)[0])))
-    terms = [*FEATURES, LABEL]
-    products = (f"avg({one} * {other})" for one, other in combinations_with_replacement(terms, 2))
-    # The scaled features have mean 0, which makes the intercept the mean label.
-    intercept, *upper = train.selectExpr(f"avg({LABEL})", *products).first()
-    if intercept is None:
+    sums = _product_sums(train)
+    if sums is None:
         return small_table(spark, [], _COEFFICIENT_SCHEMA)
-    moments = np.zeros((len(terms), len(terms)))
-    moments[np.triu_indices(len(terms))] = upper
-    moments += np.triu(moments, 1).T
+    # The scaled features have mean 0, which makes the intercept the mean label.
+    intercept, moments = float(sums[0, -1] / sums[0, 0]), sums[1:, 1:] / sums[0, 0]
     slopes = np.linalg.solve(moments[:-1, :-1] + penalty * np.eye(len(FEATURES)), moments[:-1, -1])
     coefficients = dict(zip(FEATURES, slopes.tolist()))
 
@@ -83,6 +81,20 @@ def train_presence(training_set: DataFrame, output: str, trees: int = 12, depth:
     return stored
 
 
+def _product_sums(rows: DataFrame) -> np.ndarray | None:
+    """The summed products of each two of: 1, the features and the label. None without rows."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms = np.column_stack([np.ones(len(batch)), feature_matrix(batch), batch[LABEL].to_numpy()])
+            products = (terms.T @ terms).ravel()
+            yield pa.record_batch({"cell": np.arange(len(products)), "total": products})
+
+    partial = rows.select(*FEATURES, LABEL).mapInArrow(multiply, "cell bigint, total double")
+    totals = [total for _, total in sorted(partial.groupBy("cell").sum("total").collect())]
+    return np.reshape(totals, (len(FEATURES) + 2, -1)) if totals else None
+
+
 def _forest_predictions(split: DataFrame, path: str, trees: int, depth: int) -> DataFrame | None:
     """The test rows as the saved and reloaded forest scores them; None without train rows."""
     train, test = train_and_test(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(split))

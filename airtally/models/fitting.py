@@ -28,7 +28,6 @@ from airtally.models.network import (
     initial_parameters,
 )
 from airtally.models.scaling import scaling_aggregates, standardized
-from airtally.models.scoring import feature_matrix
 from airtally.models.splits import SEED
 from airtally.session import task_count
 from airtally.sources.scratch import staged
@@ -140,7 +139,7 @@ def fit_networks(
 
 
 def _limited(name: str) -> Column:
-    return F.expr(f"float(greatest(-{_MAX_MAGNITUDE}D, least({_MAX_MAGNITUDE}D, {name}))) AS {name}")
+    return F.expr(f"float(greatest(-{_MAX_MAGNITUDE}D, least({_MAX_MAGNITUDE}D, {name})))")
 
 
 def _steady(value: Column) -> Column:
@@ -152,18 +151,18 @@ def _packed(scaled: DataFrame) -> DataFrame:
     """One row per shard, holding its features and labels as a matrix ordered by id."""
 
     def pack(shard: pa.Table) -> pa.Table:
-        examples = np.column_stack([feature_matrix(shard), shard[LABEL].to_numpy()])
-        in_order = examples[np.argsort(shard["measurement_id"].to_numpy())]
+        in_order = shard.sort_by("measurement_id")["example"].combine_chunks().flatten().to_numpy()
         return shard.select(_SHARD_SETTINGS).slice(0, 1).append_column("examples", [[in_order.tobytes()]])
 
+    example = F.array(*map(_limited, (*FEATURES, LABEL)))
     # Shards are small but slow to train, so they are dealt out in turn rather than merged by size.
     tasks = task_count(scaled.sparkSession)
     return (
         scaled.withColumn("shard", F.pmod(F.xxhash64("measurement_id"), F.col("shards")))
         .withColumn("task", F.expr(f"int(pmod(hash(model_id) + shard, {tasks}))"))
-        .select("task", *_SHARD_SETTINGS, "measurement_id", *map(_limited, (*FEATURES, LABEL)))
+        .select("task", *_SHARD_SETTINGS, "measurement_id", example.alias("example"))
         .repartitionById(tasks, "task")
-        .groupBy("task", "model_id", "shard")
+        .groupBy("shard", "model_id", "task")
         .applyInArrow(pack, _SHARD_SCHEMA)
     )
 

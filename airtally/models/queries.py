@@ -17,6 +17,7 @@ from airtally.models.saved import load_general
 from airtally.models.scaling import apply_scaling, fit_scaling
 from airtally.models.splits import SEED, split_at_random, subset_name, train_and_test
 from airtally.plans.training import build_general_model, build_room_models
+from airtally.rooms.recordings import recordings
 from airtally.rooms.sessions import select_room
 from airtally.sources.inputs import DataDir, read_tables
 from airtally.sources.scratch import fresh_folder, staged, tidy_staging
@@ -32,55 +33,54 @@ def predict_occupancy(
     spark: SparkSession, data_dir: DataDir, output: str | None = None, room_id: int | None = None
 ) -> DataFrame:
     """Write both models' estimates for every reading of all rooms, or of one."""
-    measurements, rooms = _recordings(spark, data_dir)
     room_models, general_model = read_tables(spark, data_dir, "room_models", "general_model")
     estimator = Estimator(select_room(room_models, room_id), general_model)
     table = Table(spark, f"{output or fresh_folder(spark, 'predict_occupancy')}/predictions")
-    return table.replace(estimator.predict(measurements, select_room(rooms, room_id))).read()
+    return table.replace(estimator.predict(*recordings(spark, data_dir, room_id))).read()
 
 
 def predict_with_refitted_scaler(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Both estimates with each room scaled by its own statistics instead of the saved ones."""
-    return _estimator(spark, data_dir).predict_refitted(*_recordings(spark, data_dir))
+    return _estimator(spark, data_dir).predict_refitted(*recordings(spark, data_dir))
 
 
 def live_occupancy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each room's latest CO2 value and both models' current estimate."""
-    return _estimator(spark, data_dir).live(*_recordings(spark, data_dir))
+    return _estimator(spark, data_dir).live(*recordings(spark, data_dir))
 
 
 def smooth_occupancy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each room's estimates averaged over the trailing five minutes."""
-    return occupancy.smooth(staged(_estimator(spark, data_dir).predict(*_recordings(spark, data_dir))))
+    return occupancy.smooth(staged(_estimator(spark, data_dir).predict(*recordings(spark, data_dir))))
 
 
 def site_occupancy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The estimated people in all measured rooms together, every five minutes."""
-    return occupancy.site_occupancy(_estimator(spark, data_dir).predict(*_recordings(spark, data_dir)))
+    return occupancy.site_occupancy(_estimator(spark, data_dir).predict(*recordings(spark, data_dir)))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each room's saved model and the general one, judged against the camera."""
-    recordings = _recordings(spark, data_dir)
-    series = by_room(room_co2_readings(*recordings))
-    return diagnostics.compare_models(room_training_sets(*recordings), series, _estimator(spark, data_dir))
+    tables = recordings(spark, data_dir)
+    series = by_room(room_co2_readings(*tables))
+    return diagnostics.compare_models(room_training_sets(*tables), series, _estimator(spark, data_dir))
 
 
 def worst_predictions(spark: SparkSession, data_dir: DataDir, per_room: int = 20) -> DataFrame:
     """The readings of each room where the general model is furthest from the camera."""
-    rows = room_training_sets(*_recordings(spark, data_dir))
+    rows = room_training_sets(*recordings(spark, data_dir))
     return diagnostics.worst_predictions(rows, _general(spark, data_dir), per_room)
 
 
 def feature_importance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How the general model's error changes when one feature carries no information."""
-    rows = training_set(*_recordings(spark, data_dir))
+    rows = training_set(*recordings(spark, data_dir))
     return diagnostics.feature_importance(rows, _general(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each day's model inputs stray from what the general model was trained on."""
-    rows = serving_features(*_recordings(spark, data_dir))
+    rows = serving_features(*recordings(spark, data_dir))
     return diagnostics.feature_drift(rows, _general(spark, data_dir))
 
 
@@ -92,7 +92,7 @@ def model_store_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: DataDir, seed: int = SEED) -> DataFrame:
     """The training table's rows split repeatably into exactly four fifths train and one fifth test."""
-    rows = staged(training_set(*_recordings(spark, data_dir)).select("measurement_id", "room_id"))
+    rows = staged(training_set(*recordings(spark, data_dir)).select("measurement_id", "room_id"))
     return split_at_random(rows, seed).select(*rows.columns, subset_name())
 
 
@@ -202,10 +202,6 @@ def presence_classifier(spark: SparkSession, data_dir: DataDir, output: str | No
     return baselines.train_presence(_stored_training_set(spark, data_dir), output)
 
 
-def _recordings(spark: SparkSession, data_dir: DataDir) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "measurements", "rooms")
-
-
 def _estimator(spark: SparkSession, data_dir: DataDir) -> Estimator:
     return Estimator(*read_tables(spark, data_dir, "room_models", "general_model"))
 
@@ -215,4 +211,4 @@ def _general(spark: SparkSession, data_dir: DataDir) -> Network:
 
 
 def _stored_training_set(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    return staged(training_set(*_recordings(spark, data_dir)))
+    return staged(training_set(*recordings(spark, data_dir)))

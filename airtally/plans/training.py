@@ -10,8 +10,8 @@ from airtally.models.network import EPOCHS
 from airtally.models.saved import load_general
 from airtally.models.splits import SEED
 from airtally.models.training import train_general, train_rooms
-from airtally.rooms.sessions import select_room
-from airtally.sources.inputs import DataDir, Inputs, read_tables
+from airtally.rooms.recordings import recordings
+from airtally.sources.inputs import DataDir, Inputs
 from airtally.sources.scratch import staged, tidy_staging
 from airtally.sources.tables import Table
 
@@ -29,7 +29,7 @@ def build_general_model(
 
     Returns the test rows with the predictions of the saved and reloaded model.
     """
-    preparation = Preparation(*read_tables(spark, data_dir, "measurements", "rooms"))
+    preparation = Preparation(*recordings(spark, data_dir))
     rows = staged(preparation.training_set())
     report = Table(spark, f"{output}/reports/general_model/stage_counts")
     counts = report.replace(preparation.stage_counts(rows)).read()
@@ -51,8 +51,7 @@ def build_room_models(
 
     Returns the test rows with the predictions of the saved and reloaded models.
     """
-    inputs = Inputs(spark, data_dir)
-    rooms = select_room(inputs["rooms"], room_id)
-    rows = staged(room_training_sets(inputs["measurements"], rooms))
-    general = load_general(inputs["general_model"]) if from_general else None
+    measurements, rooms = recordings(spark, data_dir, room_id)
+    rows = staged(room_training_sets(measurements, rooms))
+    general = load_general(Inputs(spark, data_dir)["general_model"]) if from_general else None
     return train_rooms(rows, rooms, output, Schedule(epochs, seed, ROOM_EPOCHS_PER_AVERAGE), general)

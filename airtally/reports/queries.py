@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.features.training import room_training_sets
 from airtally.reports import air, clusters, devices, usage
 from airtally.rooms.queries import room_series
+from airtally.rooms.recordings import recordings
 from airtally.sources.inputs import DataDir, read_tables
 
 
@@ -15,7 +16,7 @@ def device_daily_health(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def unassigned_readings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Readings that no room claims, which point to forgotten or mistyped sessions."""
-    return devices.unassigned_readings(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return devices.unassigned_readings(*recordings(spark, data_dir))
 
 
 def co2_sensor_faults(
@@ -81,7 +82,7 @@ def co2_lag_correlation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def ventilation_fit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much one person raises each room's CO2, and how quickly its air is exchanged."""
-    return air.ventilation_fit(room_training_sets(*read_tables(spark, data_dir, "measurements", "rooms")))
+    return air.ventilation_fit(room_training_sets(*recordings(spark, data_dir)))
 
 
 def cluster_rooms(spark: SparkSession, data_dir: DataDir) -> DataFrame:

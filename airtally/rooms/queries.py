@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.ingest.readings import co2_readings
 from airtally.rooms import changes, sessions, slices
+from airtally.rooms.recordings import recordings
 from airtally.rooms.store import RoomStore
 from airtally.sources.inputs import DataDir, read_tables
 from airtally.sources.scratch import fresh_folder
@@ -30,8 +31,7 @@ def room_measurements(
     spark: SparkSession, data_dir: DataDir, room_id: int | None = None, first_rows: int | None = None
 ) -> DataFrame:
     """Everything that a room's devices sent during its session, numbered in time order."""
-    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
-    return slices.room_measurements(measurements, sessions.select_room(rooms, room_id), first_rows)
+    return slices.room_measurements(*recordings(spark, data_dir, room_id), first_rows)
 
 
 def room_previews(spark: SparkSession, data_dir: DataDir, first_rows: int = 5) -> DataFrame:
@@ -41,24 +41,22 @@ def room_previews(spark: SparkSession, data_dir: DataDir, first_rows: int = 5) -
 
 def room_devices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The pairs of device and type that can be charted for each room."""
-    return slices.room_devices(*read_tables(spark, data_dir, "measurements", "rooms"))
+    return slices.room_devices(*recordings(spark, data_dir))
 
 
 def device_series(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
     """The chart data of every device in each room: its numbers of any type over the session."""
-    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
-    return slices.device_series(measurements, sessions.select_room(rooms, room_id))
+    return slices.device_series(*recordings(spark, data_dir, room_id))
 
 
 def room_series(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
     """Each room's numeric CO2 and head-count series."""
-    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
-    return slices.room_series(measurements, sessions.select_room(rooms, room_id))
+    return slices.room_series(*recordings(spark, data_dir, room_id))
 
 
 def assign_room_by_time(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each CO2 reading with the first room in session at its time, whatever the device."""
-    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
+    measurements, rooms = recordings(spark, data_dir)
     return slices.assign_by_time(co2_readings(measurements).select("measurement_id", "datetime"), rooms)
 
 

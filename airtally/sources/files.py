@@ -39,10 +39,6 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)
 
-    def remove(self) -> None:
-        """Remove this folder and everything in it."""
-        self._files.delete(self._path, True)
-
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -1,6 +1,7 @@
 """The input tables of a job, as batches or as file streams."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,13 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A whole table."""
+        return self.read(name)
+
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        """A table, from which the days before `since` may be left out."""
         source = self._find(name)
         if isinstance(source, Table):
-            return source.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
+            return source.read(since=since).select(*StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(source)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

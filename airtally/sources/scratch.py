@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.sources.files import Location
 
-_staged_in_job: ContextVar[list[Location] | None] = ContextVar("staged_in_job", default=None)
+
+class _StagingFolder(Location):
+    """A folder with a name that this run made up, which is why it may be removed again."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, fresh_folder(spark, "staged"))
+
+    def remove(self) -> None:
+        """Remove the folder and everything in it."""
+        self._files.delete(self._path, True)
+
+
+_staged_in_job: ContextVar[list[_StagingFolder] | None] = ContextVar("staged_in_job", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,19 +48,19 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true
     size of the rows, from which Spark decides whether a later join may broadcast them.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "staged")
+    folder = _StagingFolder(rows.sparkSession)
     made = _staged_in_job.get()
     if made is not None:
-        made.append(Location(spark, folder))
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+        made.append(folder)
+    # Plain encoding is quicker to write, and keeps the size on disk close to that in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager
 def tidy_staging() -> Iterator[None]:
     """On leaving the block or decorated function, remove the folders that `staged` made in it."""
-    made: list[Location] = []
+    made: list[_StagingFolder] = []
     token = _staged_in_job.set(made)
     try:
         yield

@@ -24,6 +24,9 @@ _VERSION = "table_version"
 _DAY = "table_day"
 _MANIFESTS = "_manifests"
 
+# Sorted readings take a few bytes each, so a busy day would otherwise be read by very few tasks.
+_MAX_ROWS_PER_DAY_FILE = 1_000_000
+
 Position = int | str | dict
 
 
@@ -133,13 +136,14 @@ class Table(VersionedFolder):
         rewriter = Table(self.spark, self.root.path, **manifest["layout"])
         return rewriter.replace(self.read(), manifest["position"])
 
-    def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The current rows, optionally only those of some days."""
+    def read(self, days: Sequence[date] | None = None, since: date | None = None) -> DataFrame:
+        """The current rows. A table with `day_of` skips the files outside `days` or before `since`."""
         manifest = self._required_manifest()
-        rows = self._scan(manifest, _versions(manifest, "rows"), days)
+        wanted = _day_filter(days, since) if manifest["layout"]["day_of"] else F.lit(True)
+        rows = self._scan(manifest, _versions(manifest, "rows")).where(wanted)
         if changed := _versions(manifest, "changes"):
             key = manifest["layout"]["key"]
-            changes = self._scan(manifest, changed, days)
+            changes = self._scan(manifest, changed).where(wanted)
             newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
             age = F.row_number().over(newest_first) if len(changed) > 1 else F.lit(1)
             current = changes.withColumn("_age", age).where(f"_age = 1 AND NOT {DELETED}")
@@ -156,6 +160,7 @@ class Table(VersionedFolder):
         if self.day_of:
             by_day = rows.withColumn(_DAY, F.col(self.day_of).cast("date")).hint("rebalance", _DAY)
             writer = by_day.sortWithinPartitions(_DAY, *self.sort_by).write.partitionBy(_DAY)
+            writer = writer.option("maxRecordsPerFile", _MAX_ROWS_PER_DAY_FILE)
         else:
             writer = rows.write
         self.publish(
@@ -168,11 +173,10 @@ class Table(VersionedFolder):
         )
         return self
 
-    def _scan(self, manifest: dict, versions: list[int], days: Sequence[date] | None = None) -> DataFrame:
+    def _scan(self, manifest: dict, versions: list[int]) -> DataFrame:
         schema = _schema(manifest).add(DELETED, "boolean").add(_VERSION, "long").add(_DAY, "date")
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        rows = reader.parquet(*map(self.folder, versions))
-        return rows if days is None else rows.where(F.col(_DAY).isin(list(days)))
+        return reader.parquet(*map(self.folder, versions))
 
     def _required_manifest(self) -> dict:
         if manifest := self.manifest():
@@ -180,6 +184,11 @@ class Table(VersionedFolder):
         raise FileNotFoundError(f"No table has been written to {self.root.path}.")
 
 
+def _day_filter(days: Sequence[date] | None, since: date | None) -> Column:
+    listed = F.lit(True) if days is None else F.col(_DAY).isin(list(days))
+    return listed if since is None else listed & (F.col(_DAY) >= since)
+
+
 def _versions(manifest: dict, kind: str) -> list[int]:
     if not manifest:
         return []

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import cell_of, duration, seconds_between
-from airtally.functions.topics import DISPLAY_TOPIC
+from airtally.functions.topics import DISPLAY_TOPIC, is_subscribed
 from airtally.ingest.readings import ACTIVE_FOR, timed
 from airtally.sources.scratch import cached
 from airtally.sources.tables import DELETED, Table
@@ -17,12 +17,13 @@ PERIOD_KEY = [*DEVICE_KEY, "started_at"]
 
 def last_values(messages: DataFrame) -> DataFrame:
     """The last message on each topic, and the line that the CO2 display shows for it."""
+    is_displayed = is_subscribed(F.col("topic"), DISPLAY_TOPIC)
     shown = F.concat(F.lit("CO2: "), F.col("last.payload"), F.lit(" ppm"))
     return (
         messages.dropna(subset="topic")
         .groupBy("topic")
         .agg(F.max(F.struct("message_id", "payload")).alias("last"))
-        .select("topic", "last.*", F.when(F.col("topic") == DISPLAY_TOPIC, shown).alias("display_text"))
+        .select("topic", "last.*", F.when(is_displayed, shown).alias("display_text"))
     )
 
 

@@ -56,7 +56,7 @@ class OccupancyBoard:
         """Take in the measurements that were stored since the last call."""
         self.store.keep_in_step(self.hours, self.basis, self._all_hours, self._changed_hours)
         scored_by = f"{self.basis} {self.models_version}"
-        self.store.keep_in_step(self.current, scored_by, self._estimates, self._estimates)
+        self.store.keep_in_step(self.current, scored_by, self._all_estimates, self._changed_estimates)
 
     def read(self) -> DataFrame:
         """The current estimates."""
@@ -67,7 +67,7 @@ class OccupancyBoard:
         return self._per_hour(with_changes(readings, by_room(readings)))
 
     def _changed_hours(self, new: DataFrame) -> DataFrame:
-        added = readings_per_hour(new, self.rooms).withColumn("has_new", F.lit(True))
+        added = staged(readings_per_hour(new, self.rooms)).withColumn("has_new", F.lit(True))
         known = self.hours.read().join(added, "room_id", "left_semi").withColumn("has_new", F.lit(False))
         hours = (
             added.unionByName(known.select(*added.columns))
@@ -82,11 +82,16 @@ class OccupancyBoard:
         readings = F.count("*").alias("readings")
         return rows.groupBy("room_id", hour).agg(readings, latest_reading(), newest_features())
 
-    def _estimates(self, new: DataFrame) -> DataFrame:
-        touched = sensor_series(new, self.rooms).select("room_id").distinct()
-        hours = self.hours.read().join(touched, "room_id", "left_semi")
+    def _all_estimates(self, _: DataFrame) -> DataFrame:
+        return self._estimates(self.rooms)
+
+    def _changed_estimates(self, new: DataFrame) -> DataFrame:
+        return self._estimates(staged(sensor_series(new, self.rooms).select("room_id").distinct()))
+
+    def _estimates(self, rooms: DataFrame) -> DataFrame:
+        hours = self.hours.read().join(rooms, "room_id", "left_semi")
         newest = hours.groupBy("room_id").agg(*(F.max(name).alias(name) for name in ("latest", "features")))
-        return self.estimator.current(newest, touched)
+        return self.estimator.current(newest, rooms)
 
 
 class LabelledReadings:

@@ -147,7 +147,8 @@ def _counts_by_class_id(frames: DataFrame, detections: DataFrame, classes: DataF
     # A frame's map has at most one entry per class.
     as_map = F.map_from_entries(F.collect_list(F.struct("class_id", "objects")))
     maps = _objects_per_class(detections, classes).groupBy("frame_id").agg(as_map.alias("counts"))
-    return frames.select("frame_id").join(maps, "frame_id", "left")
+    # Detections compress so well that Spark would take far too many maps for a broadcast.
+    return frames.select("frame_id").join(maps.hint("merge"), "frame_id", "left")
 
 
 def _count_of(class_id: Column) -> Column:

@@ -16,7 +16,8 @@ from tests.support import land
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # The tests run many tiny jobs, which never repay the optimising compiler.

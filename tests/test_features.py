@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from airtally.features import training
 from airtally.features.changes import FEATURES, serving_features
@@ -11,7 +12,7 @@ from airtally.features.newest import latest_features
 from airtally.ingest.store import MeasurementStore
 from airtally.models.occupancy import Estimator
 from airtally.sources.inputs import read_tables
-from tests.support import assert_same, at, physical_plan, room, sample_dir, table, tuples
+from tests.support import assert_same, at, defined, physical_plan, room, sample_dir, table, tuples
 
 
 def ramp(count, device="s", first_id=0):
@@ -54,6 +55,19 @@ def test_overlapping_rooms_share_readings_only_in_their_own_sets(spark):
     assert sizes(training.single_site_training_set(*tables)) == [(1, 10), (2, 100)]
 
 
+def test_failing_tasks_do_not_change_the_training_table(strained, odd_dir):
+    def fail_halfway_once(batches):
+        for batch in batches:
+            yield batch.slice(0, len(batch) // 2)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("simulated loss of an executor")
+            yield batch.slice(len(batch) // 2)
+
+    measurements, rooms = read_tables(strained, odd_dir, "measurements", "rooms")
+    unreliable = measurements.mapInArrow(fail_halfway_once, measurements.schema)
+    assert_same(training.training_set(unreliable, rooms), defined("training_set", odd_dir))
+
+
 def test_the_training_table_takes_one_shuffle_and_filters_in_the_scan(spark):
     tables = read_tables(spark, sample_dir("sf0.001"), "measurements", "rooms")
     plan = physical_plan(training.training_set(*tables))

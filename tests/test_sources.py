@@ -62,6 +62,7 @@ def test_measurements_are_read_by_day_and_keep_odd_values(spark, tmp_path):
     stored = measurement_table(spark, str(tmp_path)).replace(table(spark, "measurements", rows))
     assert tuples(stored.read()) == rows
     assert tuples(stored.read([date(2025, 6, 17)])) == rows[2:]
+    assert tuples(Inputs(spark, str(tmp_path)).read("measurements", since=date(2025, 6, 17))) == rows[2:]
 
 
 def test_a_merge_counts_its_messages_and_keeps_stored_rows(spark, tmp_path):
