@@ -11,14 +11,7 @@ from airtally.features.changes import FEATURES, LABEL
 from airtally.models.network import Network
 from airtally.models.occupancy import Estimator
 from airtally.models.scaling import standardized, with_scaling
-from airtally.models.scoring import (
-    GENERAL_ESTIMATE,
-    ROOM_ESTIMATE,
-    feature_matrix,
-    score,
-    score_by_room,
-    with_models,
-)
+from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, feature_matrix, score, score_by_room
 from airtally.operators.series import Series
 
 OUTLIER_DEVIATIONS = 3
@@ -26,8 +19,8 @@ OUTLIER_DEVIATIONS = 3
 
 def compare_models(training_sets: DataFrame, series: Series, estimator: Estimator) -> DataFrame:
     """Per room, the error and bias of its own model and of the general one."""
-    rows = with_models(training_sets, series, estimator.room_models)
-    scored = score_by_room(rows, series, estimator.general, ["room_id", LABEL])
+    keep = ["room_id", LABEL]
+    scored = score_by_room(training_sets, series, estimator.room_models, estimator.general, keep)
     own, general = F.col(ROOM_ESTIMATE) - F.col(LABEL), F.col(GENERAL_ESTIMATE) - F.col(LABEL)
     errors = scored.groupBy("room_id").agg(
         F.count("*").alias("labelled_rows"),

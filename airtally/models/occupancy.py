@@ -10,7 +10,13 @@ from airtally.features.newest import latest_reading, newest_per_room
 from airtally.functions.times import cell_of, duration, floor_time
 from airtally.models.saved import flattened, load_general
 from airtally.models.scaling import scaling_aggregates
-from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score_by_room, with_models
+from airtally.models.scoring import (
+    GENERAL_ESTIMATE,
+    ROOM_ESTIMATE,
+    score_behind_models,
+    score_by_room,
+    with_models,
+)
 from airtally.operators.series import Series
 from airtally.rooms.slices import sensor_series
 
@@ -32,7 +38,7 @@ class Estimator:
         # The models join the shuffle that orders the readings, so the features never need one.
         padded = with_models(series.pad(readings, before=WARM_UP_ROWS), series, self.room_models)
         rows = with_changes_of_padded(padded, series).where(is_complete() | F.col("mean").isNotNull())
-        return score_by_room(rows, series, self.general, ROW_KEYS)
+        return score_behind_models(rows, self.general, ROW_KEYS)
 
     def predict_refitted(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         """`predict` for models whose scaling was lost: each room is scaled by its own statistics."""
@@ -41,8 +47,7 @@ class Estimator:
         features = with_changes(readings, series).where(is_complete())
         scaling = features.groupBy("room_id").agg(*scaling_aggregates())
         models = scaling.join(self.room_models.select("room_id", "parameters"), "room_id", "left")
-        rows = with_models(features, series, models)
-        return score_by_room(rows, series, self.general, ROW_KEYS, shared_scaling=True)
+        return score_by_room(features, series, models, self.general, ROW_KEYS, shared_scaling=True)
 
     def live(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         """Each room's latest reading and current estimates. Only one row per room is scored."""
@@ -55,7 +60,7 @@ class Estimator:
         models = self.room_models.join(rooms.select("room_id"), "room_id", "left_semi")
         keep = ["room_id", "latest_at", "latest_co2", "features_at"]
         one_per_room = Series(keys=("room_id",), order=("latest_at",))
-        return score_by_room(with_models(rows, one_per_room, models), one_per_room, self.general, keep)
+        return score_by_room(rows, one_per_room, models, self.general, keep)
 
 
 def live_from_predictions(measurements: DataFrame, rooms: DataFrame, predictions: DataFrame) -> DataFrame:

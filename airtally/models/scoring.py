@@ -49,15 +49,26 @@ def with_models(rows: DataFrame, series: Series, models: DataFrame) -> DataFrame
 def score_by_room(
     rows: DataFrame,
     series: Series,
+    models: DataFrame,
     general: Network | None,
     keep: Sequence[str],
     shared_scaling: bool = False,
 ) -> DataFrame:
-    """Score rows that came `with_models`: the `keep` columns, `ROOM_ESTIMATE` and `GENERAL_ESTIMATE`.
+    """The `keep` columns with `ROOM_ESTIMATE` and `GENERAL_ESTIMATE`, each null without its network.
 
-    An estimate is null without its network. With `shared_scaling`, the general network takes the
-    room's scaling in place of its own. After a window over `series`, this adds no shuffle or sort.
+    With `shared_scaling`, the general network takes the room's scaling in place of its own.
     """
+    # Partitioning by the plain columns is not enough. If both sides of the union are partitioned
+    # that way, Spark drops the shuffle and may then merge their partitions differently.
+    together = with_models(rows, series, models).repartition(F.xxhash64(*series.groups))
+    in_order = together.sortWithinPartitions("room_id", F.col("mean").isNull())
+    return score_behind_models(in_order, general, keep, shared_scaling)
+
+
+def score_behind_models(
+    rows: DataFrame, general: Network | None, keep: Sequence[str], shared_scaling: bool = False
+) -> DataFrame:
+    """`score_by_room` without its shuffle, for rows `with_models` that a window has just ordered."""
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         room, networks = None, {}
@@ -75,12 +86,8 @@ def score_by_room(
 
     # Long runs of null arrays take Spark quadratic time to convert to Arrow; empty ones do not.
     model = F.expr("coalesce(mean || scale || parameters, mean || scale, array()) AS model")
-    return (
-        rows.repartition(*series.groups)
-        .sortWithinPartitions(*series.groups, *series.order)
-        .select(*dict.fromkeys(["room_id", *keep, *FEATURES]), model)
-        .mapInArrow(process, _scored_schema(rows, keep, [ROOM_ESTIMATE, GENERAL_ESTIMATE]))
-    )
+    inputs = rows.select(*dict.fromkeys(["room_id", *keep, *FEATURES]), model)
+    return inputs.mapInArrow(process, _scored_schema(rows, keep, [ROOM_ESTIMATE, GENERAL_ESTIMATE]))
 
 
 def _networks_in(model: pa.ListScalar, general: Network | None, shared_scaling: bool) -> dict[str, Network]:

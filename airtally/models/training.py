@@ -14,7 +14,7 @@ from airtally.models.fitting import Schedule, as_one_model, describe_models, fit
 from airtally.models.network import Network
 from airtally.models.saved import flattened, network_of, save_general, save_room_models
 from airtally.models.scaling import with_scaling
-from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score, score_by_room, with_models
+from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, score, score_by_room
 from airtally.models.splits import split_at_random, split_each_room_at_random, train_and_test
 from airtally.sources.inputs import small_table
 from airtally.sources.scratch import staged
@@ -79,9 +79,9 @@ def train_rooms(
         estimates.insert(0, F.col(GENERAL_ESTIMATE).alias("predicted_general"))
     saved = flattened(save_room_models(fit_networks(train, models, schedule, start), output))
 
-    keep, series = ["room_id", "measurement_id", "actual"], by_room(test)
+    keep = ["room_id", "measurement_id", "actual"]
     own_models = saved.join(rooms, "room_id", "left_semi")
-    scored = score_by_room(with_models(test, series, own_models), series, general, keep)
+    scored = score_by_room(test, by_room(test), own_models, general, keep)
     return report_errors(scored.select(*keep, *estimates), reports, "room_id")
 
 

@@ -37,6 +37,8 @@ def strained(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(MIN_SLICE_ROWS_SETTING, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     session.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
     return session
 
