@@ -27,6 +27,38 @@ from airtally.vision import queries as vision
 
 Job = Callable[..., DataFrame]
 
+_PYTHON_ONLY = ("spark", "decode")
+_OPTION_HELP = {
+    "as_of": "the time at which devices are judged, in ISO 8601",
+    "at_least": "the share of the largest distance that is good enough",
+    "closes_below": "the ppm below which an episode ends",
+    "data_dir": "folders of input tables, searched in order",
+    "depth_scale": "the length of one unit of depth",
+    "detector": "the ONNX file of an object detector",
+    "dump_dir": "the folder of JSON lines",
+    "epochs": "passes over the train rows",
+    "every": "keep running, and look for new files at this interval in seconds",
+    "files_per_batch": "the most files to take at a time",
+    "first_rows": "how many of each room's first rows to keep",
+    "focal_length": "the camera's focal length",
+    "min_share": "the share of all rows from which a device is reported",
+    "network": "the ONNX file of a depth network",
+    "opens_above": "the ppm above which an episode begins",
+    "output": "the folder for the job's tables; use it again to resume",
+    "path": "the folder of an output table",
+    "pattern": "the names of the photo files",
+    "per_room": "how many readings to show for each room",
+    "photo_dir": "the folder below which the photos lie",
+    "retention": "how many seconds a picture is kept",
+    "room_id": "restrict the job to this room",
+    "seed": "the seed of the job's random choices",
+    "single_topic": "publish on the display's topic instead of each sensor's own",
+    "spike_ppm": "how far from the local median a reading must be to be a spike",
+    "stride": "keep every n-th row and column",
+    "stuck_readings": "how many equal readings in a row mean that a sensor is stuck",
+    "tolerance": "how many seconds a head count may be from its reading",
+}
+
 
 def jobs() -> dict[str, Job]:
     """All jobs by name."""
@@ -49,7 +81,7 @@ def timestamp(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-_READERS = {str: str, int: int, float: float, timedelta: seconds, datetime: timestamp}
+_READERS = {timedelta: seconds, datetime: timestamp}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -60,7 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
-            _add_option(command, parameter)
+            if parameter.name not in _PYTHON_ONLY:
+                _add_option(command, parameter)
         command.add_argument("--save", help="write the result to this table instead of showing its start")
     return parser
 
@@ -86,13 +119,13 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     # A scheduled job should train in full and judge devices by the present.
     overrides = {"epochs": EPOCHS, "as_of": datetime.now(UTC).replace(tzinfo=None, microsecond=0)}
     default = overrides.get(parameter.name, parameter.default)
-    if parameter.name == "data_dir":
-        command.add_argument(flag, nargs="+", required=True, help="folders of tables, searched in order")
-    elif kind is bool:
-        command.add_argument(flag, action="store_true")
-    elif not isinstance(kind, type) or kind not in _READERS:
-        return
+    if kind is bool:
+        settings = {"action": "store_true"}
     elif default is parameter.empty:
-        command.add_argument(flag, type=_READERS[kind], required=True)
+        settings = {"type": _READERS.get(kind, kind), "required": True}
     else:
-        command.add_argument(flag, type=_READERS[kind], default=default, help="%(type)s, default %(default)s")
+        settings = {"type": _READERS.get(kind, kind), "default": default}
+    if parameter.name == "data_dir":
+        settings["nargs"] = "+"
+    shown_default = "" if settings.get("default") is None else " (default: %(default)s)"
+    command.add_argument(flag, help=_OPTION_HELP[parameter.name] + shown_default, **settings)

@@ -50,11 +50,11 @@ class Timeline:
 
     def latest(self, name: str) -> DataFrame:
         """Add the last right row at or before each left row's time."""
-        return self._joined({name: self._preceding()})
+        return self._joined({name: self._preceding()}, after=0)
 
     def following(self, name: str) -> DataFrame:
         """Add the first right row strictly after each left row's time."""
-        return self._joined({name: self._following()})
+        return self._joined({name: self._following()}, before=0)
 
     def nearest(self, name: str, tolerance: timedelta | None = None) -> DataFrame:
         """Add the nearer of `latest` and `following`; the earlier one if they are equally near."""
@@ -75,8 +75,8 @@ class Timeline:
         # `first` over a frame that ends at unboundedFollowing would take quadratic time.
         return F.expr(f"lead({_RIGHT_ROW}) IGNORE NULLS").over(self.series.window)
 
-    def _joined(self, columns: dict[str, Column]) -> DataFrame:
+    def _joined(self, columns: dict[str, Column], before: int = 1, after: int = 1) -> DataFrame:
         left = self.series.locate(self.left)
-        right = self.series.pad(self.right, before=1, after=1, empty_slices=True)
+        right = self.series.pad(self.right, before, after, empty_slices=True)
         both = left.unionByName(right, allowMissingColumns=True).withColumns(columns)
         return both.where(F.col(_SIDE) == 1).select(*left.columns, *columns)

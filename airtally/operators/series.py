@@ -6,9 +6,10 @@ must know about the others is handed over: the rows next to it (`pad`) or their
 Cuts fall between any two rows, so even a burst at a single instant is spread out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ from airtally.operators.cuts import Cuts, find_cuts
 _BORROWED = "_borrowed"
 
 
+class _Fold(NamedTuple):
+    """A value, the aggregate over it, and the way to combine two such aggregates."""
+
+    value: Column
+    total: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class Series:
     """One series per value of `keys`, each ordered by `order`, whose last column is an id.
@@ -108,24 +117,23 @@ class Series:
 
         Nulls are skipped. Over no values, a sum is 0 and a maximum is null.
         """
-        folds = {name: (F.sum(value), _add) for name, value in (sums or {}).items()}
-        folds |= {name: (F.max(value), F.greatest) for name, value in (maxima or {}).items()}
-        rows = self.locate(rows)
-        carried = dict.fromkeys(folds, F.lit(None))
+        folds = {name: _Fold(value, F.sum, _add) for name, value in (sums or {}).items()}
+        folds |= {name: _Fold(value, F.max, F.greatest) for name, value in (maxima or {}).items()}
+        rows, carried = self.locate(rows), dict.fromkeys(folds, F.lit(None))
         if self.cuts:
-            earlier_slices = _leading_frame(self.keys, [self.cuts.column], backward, False)
-            across = {name: F.sum(name) for name in sums or {}}
-            across |= {name: F.max(name) for name in maxima or {}}
+            earlier_slices = self._earlier_slices(backward)
             rows = self._with_slice_totals(
                 rows,
-                {name: total for name, (total, _) in folds.items()},
-                {name: total.over(earlier_slices) for name, total in across.items()},
+                per_slice={name: fold.total(fold.value) for name, fold in folds.items()},
+                across={name: fold.total(name).over(earlier_slices) for name, fold in folds.items()},
             )
             carried = {name: F.col("_carried")[name] for name in folds}
-        frame = _leading_frame(self.groups, self.order, backward, include_current)
-        return rows.withColumns(
-            {name: merge(total.over(frame), carried[name]) for name, (total, merge) in folds.items()}
-        ).drop("_carried")
+        in_slice = _leading_frame(self.groups, self.order, backward, include_current)
+        totals = {
+            name: fold.combine(fold.total(fold.value).over(in_slice), carried[name])
+            for name, fold in folds.items()
+        }
+        return rows.withColumns(totals).drop("_carried")
 
     def numbered(self, rows: DataFrame, position: str, length: str | None = None) -> DataFrame:
         """Add each row's position in its series, from 1, and optionally the series' length."""
@@ -133,9 +141,8 @@ class Series:
         whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         number, size = F.row_number().over(self.window).cast("long"), F.count("*").over(whole_slice)
         if self.cuts:
-            earlier_slices = _leading_frame(self.keys, [self.cuts.column], False, False)
             across = {
-                "before": F.sum("rows").over(earlier_slices),
+                "before": F.sum("rows").over(self._earlier_slices()),
                 "length": F.sum("rows").over(Window.partitionBy(*self.keys)),
             }
             rows = self._with_slice_totals(rows, {"rows": F.count("*")}, across)
@@ -144,9 +151,13 @@ class Series:
         columns = {position: number, length: size} if length else {position: number}
         return rows.withColumns(columns).drop("_carried")
 
+    def _earlier_slices(self, backward: bool = False) -> WindowSpec:
+        return _leading_frame(self.keys, [self.cuts.column], backward, include_current=False)
+
     def _with_slice_totals(
         self, rows: DataFrame, per_slice: Mapping[str, Column], across: Mapping[str, Column]
     ) -> DataFrame:
+        """Add `_carried`: the windows `across` the table of totals `per_slice`."""
         # Unlike plain columns, structs with a null key compare as equal.
         slice_id = F.struct(*self.groups)
         totals = (
