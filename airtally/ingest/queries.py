@@ -29,7 +29,7 @@ def merge_new_messages(spark: SparkSession, data_dir: DataDir, output: str | Non
 
 
 def import_measurement_dump(spark: SparkSession, dump_dir: str, output: str | None = None) -> DataFrame:
-    """Load a document store's JSON dump, whose values have no fixed type, into a typed table."""
+    """Replace the table `measurements` by a document store's JSON dump, whose values have no fixed type."""
     table = measurement_table(spark, output or fresh_folder(spark, "import_measurement_dump"))
     return table.replace(dump.read_dump(spark, dump_dir)).read()
 
