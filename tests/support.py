@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -72,9 +73,11 @@ def physical_plan(rows: DataFrame) -> str:
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            connection.register(name, pq.read_table(path) if path.exists() else arrow_table(name, []))
+        for name in set(re.findall(r"\w+", statement)):
+            if (path := Path(folder) / f"{name}.parquet").exists():
+                connection.register(name, pq.read_table(path))
+            elif name in SCHEMAS:
+                connection.register(name, arrow_table(name, []))
         return connection.sql(statement).to_arrow_table()
 
 
