@@ -28,6 +28,10 @@ class Rule(NamedTuple):
         return F.when(F.expr(self.bad_if), -1).when(F.expr(self.good_if), 1).otherwise(0).alias(self.name)
 
 
+# One word said over and over is plain, and may be a function word or a sentence, so a rule sees
+# signs of prose only in a text that is varied.
+_VARIED = "n_repeat_words <= 0.4 * n_words"
+
 RULES = (
     Rule("length", "n_words < 50"),
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
@@ -35,19 +39,19 @@ RULES = (
     Rule("letterless_words", "n_letterless_words > 0.2 * n_words"),
     Rule("upper_case", "n_upper_words > 0.5 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
-    Rule("repeated_phrases", "n_repeat_words > 0.4 * n_words"),
+    Rule("repeated_phrases", f"NOT {_VARIED}"),
     Rule("dominant_word", "n_top_word > 5 AND n_top_word > 0.25 * n_words"),
     Rule("small_vocabulary", "n_words > 20 AND n_distinct_words < 2.5 * sqrt(n_words)"),
-    Rule("plain_words", "n_plain_words < 0.6 * n_words", "n_plain_words > 0.85 * n_words"),
+    Rule("plain_words", "n_plain_words < 0.6 * n_words", f"{_VARIED} AND n_plain_words > 0.85 * n_words"),
     Rule(
         "function_words",
         "n_words > 20 AND n_stop_words < 0.04 * n_words",
-        "n_stop_words > 0.1 * n_words AND n_stop_words < 0.7 * n_words",
+        f"{_VARIED} AND n_stop_words > 0.1 * n_words AND n_stop_words < 0.7 * n_words",
     ),
     Rule(
         "sentences",
         "n_words > 100 * (n_sentences + 0.5)",
-        "n_words > 3 * n_sentences AND n_words < 50 * n_sentences",
+        f"{_VARIED} AND n_words > 3 * n_sentences AND n_words < 50 * n_sentences",
     ),
 )
 

@@ -17,10 +17,10 @@ SIGNALS = {
     "n_lines": "lines with a word",
     "n_distinct_words": "different words",
     "n_top_word": "occurrences of the most frequent word",
-    "n_plain_words": "words made of letters, apart from punctuation at their ends",
+    "n_plain_words": "words of letters, not all capitals, apart from punctuation at their ends",
     "n_letterless_words": "words without a letter",
     "n_upper_words": "words of several letters, all in upper case",
-    "n_stop_words": "function words",
+    "n_stop_words": "function words that are not all capitals",
     "n_sentences": "words that end with a single full stop, question mark or exclamation mark",
 }
 
@@ -85,13 +85,14 @@ def _traits(vocabulary: pa.Array) -> dict[str, pa.Array | np.ndarray]:
     """What one use of each word adds to the signals."""
     data, offsets = arrays.string_bytes(vocabulary)
     bare = pc.utf8_trim(vocabulary, _PUNCTUATION)
+    upper = pc.and_(pc.utf8_is_upper(bare), pc.greater(pc.utf8_length(bare), 1))
     return {
         "word_chars": pc.utf8_length(vocabulary),
         "n_symbols": arrays.run_sums(np.isin(np.arange(256), list(_SYMBOLS))[data], offsets),
-        "n_plain_words": pc.utf8_is_alpha(bare),
+        "n_plain_words": pc.and_not(pc.utf8_is_alpha(bare), upper),
         "n_letterless_words": pc.invert(pc.match_substring_regex(vocabulary, r"\pL")),
-        "n_upper_words": pc.and_(pc.utf8_is_upper(bare), pc.greater(pc.utf8_length(bare), 1)),
-        "n_stop_words": pc.is_in(pc.utf8_lower(bare), pa.array(STOP_WORDS)),
+        "n_upper_words": upper,
+        "n_stop_words": pc.and_not(pc.is_in(pc.utf8_lower(bare), pa.array(STOP_WORDS)), upper),
         "n_sentences": pc.match_substring_regex(vocabulary, _SENTENCE_END),
     }
 
