@@ -130,9 +130,11 @@ class PieceModel:
         """The bytes of consecutive runs of ids."""
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._processor.unk_id())
         data, offsets = arrays.string_bytes(self._surfaces.take(ids))
-        joined = arrays.binary_array(data, offsets[arrays.offsets_of(lengths)])
-        bare = pc.binary_replace_slice(joined, 0, len(self._prefix), "")
-        return pc.if_else(pc.starts_with(joined, self._prefix), bare, joined)
+        starts = offsets[arrays.offsets_of(lengths)]
+        joined = arrays.binary_array(data, starts)
+        starts_unknown = np.isin(starts[:-1], offsets[:-1][ids == self._processor.unk_id()])
+        prefixed = pc.and_not(pc.starts_with(joined, self._prefix), starts_unknown)
+        return pc.if_else(prefixed, pc.binary_replace_slice(joined, 0, len(self._prefix), ""), joined)
 
     def _units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct units, the units of all texts as places among those, and each text's offsets."""

@@ -20,7 +20,8 @@ import pyarrow as pa
 from airtally.llm.common.arrays import offsets_of
 
 _MAGIC = b"TOKPACK1"
-_FOOTER = struct.Struct("<8s5q")
+_FOOTER = "<8s5q"
+_FOOTER_BYTES = struct.calcsize(_FOOTER)
 
 
 def bits_for(vocabulary_size: int) -> int:
@@ -90,18 +91,18 @@ class TokenFileWriter:
         index = [blocks, [end], offsets_of(np.concatenate(self._lengths)), *self._doc_ids]
         self._stream.write(np.concatenate(index).astype("<i8").tobytes())
         counts = len(blocks), self.n_documents, self._unnamed
-        self._stream.write(_FOOTER.pack(_MAGIC, self._bits, self._block_ids, *counts))
+        self._stream.write(struct.pack(_FOOTER, _MAGIC, self._bits, self._block_ids, *counts))
 
 
 class TokenFile:
     """Random access to an open file. `starts` and `doc_ids` list its documents."""
 
     def __init__(self, file: pa.NativeFile):
-        footer_at = file.size() - _FOOTER.size
-        footer = file.read_at(_FOOTER.size, footer_at) if footer_at >= 0 else b""
+        footer_at = file.size() - _FOOTER_BYTES
+        footer = file.read_at(_FOOTER_BYTES, footer_at) if footer_at >= 0 else b""
         if not footer.startswith(_MAGIC):
             raise ValueError("This is not a complete token file.")
-        _, self.bits, self._block_ids, n_blocks, n_documents, self._unnamed = _FOOTER.unpack(footer)
+        _, self.bits, self._block_ids, n_blocks, n_documents, self._unnamed = struct.unpack(_FOOTER, footer)
         index_bytes = 8 * (n_blocks + 2 * n_documents + 2)
         index = np.frombuffer(file.read_at(index_bytes, footer_at - index_bytes), "<i8")
         self._file = file

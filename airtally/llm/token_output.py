@@ -10,7 +10,7 @@ import uuid
 from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +31,7 @@ from airtally.sources.files import Location
 
 _WRITTEN = "task long, part long, file string, first_doc_id long, n_documents long, n_tokens long"
 _READ_IDS = 1 << 19
+_WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's a  test,\tin\n\nten\r\n(10)\x0bor\x0cso wörds .\n"
 
 
@@ -82,9 +83,9 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        whole, *words = self._encode_each([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        (whole,), words = self._encode_each([_SPACING_PROBE]), self._encode_words(_SPACING_PROBE.split())
         spans_words = any(re.search(r"\s", token, re.ASCII) for token in self._tokenizer.get_vocab())
-        self._cache = WordCache(self._encode_each) if whole == b"".join(words) and not spans_words else None
+        self._cache = WordCache(self._encode_words) if whole == b"".join(words) and not spans_words else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and all ids in a row."""
@@ -103,6 +104,16 @@ class _Encoder:
         encode = self._tokenizer.encode
         return [array("i", encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Like `_encode_each`, with one call of the tokenizer for many words."""
+        encoded = []
+        for lot in batched(words, _WORDS_PER_CALL):
+            encoding = self._tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
+            data = array("i", encoding.ids).tobytes()
+            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(lot) + 1))
+            encoded += [data[start:end] for start, end in pairwise(bounds.tolist())]
+        return encoded
+
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     # Hadoop and PyArrow spell the scheme of S3 differently.

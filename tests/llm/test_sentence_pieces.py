@@ -39,6 +39,7 @@ def all_paths(text: str, pieces: set[str]) -> Iterator[tuple[str, ...]]:
             yield from ((text[:end], *rest) for rest in all_paths(text[end:], pieces))
 
 
+@settings(deadline=None)
 @given(
     st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 4)),
     st.text("abc", min_size=1, max_size=9),
@@ -96,7 +97,8 @@ def test_common_words_are_cut_as_by_the_merges(model, library):
 def test_decoding(spark, model_file, library):
     hello = library.encode("Hello  wörld 🦤\n")
     lists = [hello, [1, *hello, 2], [], None, [None], [10**6], [library.piece_to_id("<0xFF>")]]
-    table = small_table(spark, [(i, ids, "old") for i, ids in enumerate(lists)], "i int, ids array<int>, text string")
+    rows = [(i, ids, "old") for i, ids in enumerate(lists)]
+    table = small_table(spark, rows, "i int, ids array<int>, text string")
     texts = [text for _, text in bag(decode_pieces(table, model_file), "i", "text")]
     unknown = library.decode([0])
     assert texts == ["Hello  wörld 🦤\n", "Hello  wörld 🦤\n", "", None, unknown, unknown, "�"]

@@ -46,7 +46,7 @@ def test_random_access_across_blocks():
     writer.finish()
     content = sink.getvalue()
     file = TokenFile(pa.BufferReader(content))
-    assert all((file.read(start, stop) == ids[start:stop]).all() for stop in range(101) for start in range(stop))
+    assert all((file.read(low, high) == ids[low:high]).all() for high in range(101) for low in range(high))
     assert file.doc_ids.to_pylist() == [None, -4, 2**60 + 1]
     assert file.document(-4).tolist() == ids[3:33].tolist()
     with pytest.raises(KeyError):
@@ -72,7 +72,8 @@ def test_files_hold_what_the_tokenizer_gives(strained, tmp_path, name):
 def test_the_query_on_the_sample_table(spark):
     folder = sample_dir("sf0.001")
     expected = encoded(queries.WORD_TOKENIZER, bag(queries.read_corpus(spark, folder), "doc_id", "text"))
-    assert bag(queries.packed_tokens(spark, folder)) == bag((*row[:3], zlib.crc32(row[3])) for row in expected)
+    digests = [(*row[:3], zlib.crc32(row[3])) for row in expected]
+    assert bag(queries.packed_tokens(spark, folder)) == bag(digests)
 
 
 def test_an_empty_table(spark, tmp_path):
