@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.features.changes import FEATURES, LABEL
@@ -12,6 +12,7 @@ from airtally.models.network import Network
 from airtally.models.occupancy import Estimator
 from airtally.models.scaling import standardized, with_scaling
 from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, feature_matrix, score, score_by_room
+from airtally.operators.salting import first_per_key, join_spread
 from airtally.operators.series import Series
 
 OUTLIER_DEVIATIONS = 3
@@ -38,9 +39,8 @@ def worst_predictions(training_sets: DataFrame, general: Network, per_room: int)
     rows = training_sets.withColumnRenamed(LABEL, "actual")
     scored = score(rows, {"predicted": general}, ["room_id", *keep])
     miss = F.round(F.abs(F.col("predicted") - F.col("actual")), 6)
-    position = F.row_number().over(Window.partitionBy("room_id").orderBy(miss.desc(), "measurement_id"))
-    ranked = scored.select("room_id", position.alias("position"), *keep, "predicted")
-    return ranked.where(F.col("position") <= per_room)
+    worst = first_per_key(scored, "room_id", [miss.desc(), "measurement_id"], per_room)
+    return worst.select("room_id", "position", *keep, "predicted")
 
 
 def feature_importance(training_set: DataFrame, general: Network) -> DataFrame:
@@ -95,7 +95,7 @@ def audit_models(training_sets: DataFrame, rooms: DataFrame, room_models: DataFr
     saved = room_models.select("room_id", "saved_at")
     is_new = F.expr("saved_at IS NULL OR datetime > saved_at")
     counts = (
-        training_sets.join(saved, "room_id", "left")
+        join_spread(training_sets, saved, "room_id", "measurement_id", "left")
         .groupBy("room_id")
         .agg(F.count("*").alias("labelled_rows"), F.count_if(is_new).alias("new_rows"))
     )

@@ -22,6 +22,7 @@ from airtally.sources.scratch import cached
 MIN_SLICE_ROWS_SETTING = "spark.airtally.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 64_000
 
+_UNCUT = -1
 _SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 64
 _PROBES_PER_KEYLESS_SLICE = 4
@@ -46,6 +47,11 @@ class Cuts:
         """Whether the row's series is cut."""
         return _key_hash(self.keys).isin(self.long_keys)
 
+    @property
+    def in_slice(self) -> Column:
+        """`applies` for rows that went through `locate`, in a form that reaches a Parquet scan."""
+        return F.col(self.column) > _UNCUT
+
     @cached_property
     def slice_range(self) -> tuple[Column, Column]:
         """The lowest and the highest slice that a row with this key can have."""
@@ -54,11 +60,11 @@ class Cuts:
         by_key = F.map_from_arrays(
             literal(self.long_keys, "array<bigint>"), literal(ranges, "array<array<int>>")
         )
-        found = F.when(self.applies, by_key[_key_hash(self.keys)]).otherwise(F.lit([0, 0]))
+        found = F.when(self.applies, by_key[_key_hash(self.keys)]).otherwise(F.lit([_UNCUT, _UNCUT]))
         return found[0], found[1]
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add `column`: the number of places up to the row, or 0 if its series is not cut.
+        """Add `column`: the number of places up to the row, or -1 if its series is not cut.
 
         This is a binary search with one projection per step, which keeps it in generated code.
         """
@@ -68,7 +74,7 @@ class Cuts:
         for pivots in self._search_levels:
             is_past = F.when(F.col("_place") >= F.get(pivots, so_far), 1).otherwise(0)
             rows = rows.withColumn(self.column, 2 * so_far + is_past)
-        return rows.drop("_place")
+        return rows.withColumn(self.column, F.nvl2("_place", so_far, F.lit(_UNCUT))).drop("_place")
 
     @cached_property
     def _search_levels(self) -> list[Column]:

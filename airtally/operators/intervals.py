@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from airtally.functions.times import HOUR, MICROSECOND, cell_of, duration
 from airtally.operators.series import Series
 
-# An interval is listed under every hour it touches, up to about half a year of them.
-_MAX_LISTED_HOURS = 4096
+# Hours are counted round a cycle of about half a year, so even an interval that lasts until the year
+# 9999 is listed under no more than this many, and no stray time adds any.
+_HOURS_PER_CYCLE = 4096
 _FAN_OUT = 64
 
 
@@ -27,36 +28,27 @@ def proper(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Pair each row with every interval that has its `keys` and covers its `time`.
 
-    The hour is part of the join key. A row thus meets only the intervals of its own hour, and the
-    rows of a busy key spread over many tasks.
+    The hour of the cycle is part of the join key. A row thus meets few other intervals, and the rows
+    of a busy key spread over many tasks however long its interval is.
     """
-    joins = [rows.join(side, condition) for side, condition in _join_sides(intervals, keys, time)]
     columns = [*rows.columns, *(name for name in intervals.columns if name not in keys)]
-    return reduce(DataFrame.unionByName, (joined.select(*columns) for joined in joins))
+    return rows.join(*_by_hour(intervals, keys, time)).select(*columns)
 
 
-def outside_intervals(
-    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str
-) -> DataFrame:
+def outside_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """The rows that `join_intervals` would drop."""
-    for side, condition in _join_sides(intervals, keys, time):
-        rows = rows.join(side, condition, "left_anti")
-    return rows
+    return rows.join(*_by_hour(intervals, keys, time), "left_anti")
 
 
-def _join_sides(
-    intervals: DataFrame, keys: Sequence[str], time: str
-) -> list[tuple[DataFrame, Column]]:
+def _by_hour(intervals: DataFrame, keys: Sequence[str], time: str) -> tuple[DataFrame, Column]:
+    """The intervals once per hour of the cycle that they touch, and the condition that joins them."""
     intervals = proper(intervals, keys).withColumnsRenamed({key: f"_{key}" for key in keys})
-    same_key = (F.col(key) == F.col(f"_{key}") for key in keys)
-    covers = reduce(and_, same_key, F.col(time).between(F.col("start"), F.col("end")))
     first, last = cell_of(F.col("start"), HOUR), cell_of(F.col("end"), HOUR)
-    is_listed = last - first < _MAX_LISTED_HOURS
-    by_hour = intervals.where(is_listed).withColumn("_hour", F.explode(F.sequence(first, last)))
-    sides = [(by_hour, covers & (cell_of(F.col(time), HOUR) == F.col("_hour")))]
-    # Open-ended intervals, say until the year 9999, are matched by key alone.
-    open_ended = intervals.where(~is_listed)
-    return sides if open_ended.isEmpty() else [*sides, (open_ended, covers)]
+    hours = F.explode(F.sequence(first, F.least(last, first + (_HOURS_PER_CYCLE - 1))))
+    same_hour = cell_of(F.col(time), HOUR) % _HOURS_PER_CYCLE == F.col("_hour") % _HOURS_PER_CYCLE
+    same_key = (F.col(key) == F.col(f"_{key}") for key in keys)
+    covers = F.col(time).between(F.col("start"), F.col("end"))
+    return intervals.withColumn("_hour", hours), reduce(and_, [*same_key, same_hour, covers])
 
 
 def lowest_cover(intervals: DataFrame, keys: Sequence[str], rank: str) -> DataFrame:

@@ -3,7 +3,8 @@
 `Window.partitionBy(key)` sends all rows of a key to one task. `Series.of` finds the long keys and
 cuts them into slices of about equal size. Windows then run per slice, and the little that a slice
 must know about the others is handed over: the rows next to it (`pad`) or their totals (`running`).
-Cuts fall between any two rows, so even a burst at a single instant is spread out.
+Cuts fall between any two rows, so even a burst at a single instant is spread out. Sliced rows are
+written down once, so that handing over does not repeat the scans and joins that made them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.operators.cuts import Cuts, find_cuts
+from airtally.sources.scratch import staged
 
 _BORROWED = "_borrowed"
 
@@ -79,11 +81,11 @@ class Series:
 
         With `empty_slices`, slices without a row of their own get them too.
         """
-        rows = self.locate(rows)
+        rows = self._settled(rows)
         padded = rows.withColumn(_BORROWED, F.lit(False))
         if not self.cuts:
             return padded
-        lenders = rows.where(self.cuts.applies)
+        lenders = rows.where(self.cuts.in_slice)
         if before == after == 1:
             lenders = self._first_and_last(lenders)
         for count, backward in ((before, False), (after, True)):
@@ -119,7 +121,7 @@ class Series:
         """
         folds = {name: _Fold(value, F.sum, _add) for name, value in (sums or {}).items()}
         folds |= {name: _Fold(value, F.max, F.greatest) for name, value in (maxima or {}).items()}
-        rows, carried = self.locate(rows), dict.fromkeys(folds, F.lit(None))
+        rows, carried = self._settled(rows), dict.fromkeys(folds, F.lit(None))
         if self.cuts:
             earlier_slices = self._earlier_slices(backward)
             rows = self._with_slice_totals(
@@ -137,7 +139,7 @@ class Series:
 
     def numbered(self, rows: DataFrame, position: str, length: str | None = None) -> DataFrame:
         """Add each row's position in its series, from 1, and optionally the series' length."""
-        rows = self.locate(rows)
+        rows = self._settled(rows)
         whole_slice = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         number, size = F.row_number().over(self.window).cast("long"), F.count("*").over(whole_slice)
         if self.cuts:
@@ -151,6 +153,11 @@ class Series:
         columns = {position: number, length: size} if length else {position: number}
         return rows.withColumns(columns).drop("_carried")
 
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """`locate` for rows that are about to be read more than once."""
+        located = self.locate(rows)
+        return rows if located is rows else staged(located)
+
     def _earlier_slices(self, backward: bool = False) -> WindowSpec:
         return _leading_frame(self.keys, [self.cuts.column], backward, include_current=False)
 
@@ -161,7 +168,7 @@ class Series:
         # Unlike plain columns, structs with a null key compare as equal.
         slice_id = F.struct(*self.groups)
         totals = (
-            rows.where(self.cuts.applies)
+            rows.where(self.cuts.in_slice)
             .groupBy(*self.groups)
             .agg(*(total.alias(name) for name, total in per_slice.items()))
             .select(*self.groups, *(total.alias(name) for name, total in across.items()))

@@ -10,6 +10,7 @@ from airtally.operators.intervals import outside_intervals
 from airtally.operators.series import Series
 from airtally.rooms.sessions import sessions_by_role
 from airtally.sources.schemas import TIME_ORDER
+from airtally.sources.scratch import staged
 
 SPIKE_PPM = 200.0
 STUCK_READINGS = 30
@@ -98,13 +99,8 @@ def device_counts(measurements: DataFrame) -> DataFrame:
     """The estimated devices per type and day, and per week up to that day from the daily sketches."""
     # The sketch skips empty strings, but the empty id is a device too.
     sketch = F.hll_sketch_agg(F.xxhash64("device_id"), _SKETCH_BITS)
-    daily = (
-        timed(measurements)
-        .groupBy("type", "device_id", _day())
-        .count()
-        .groupBy("type", "day")
-        .agg(F.sum("count").alias("measurements"), sketch.alias("sketch"))
-    )
+    by_day = timed(measurements).groupBy("type", _day())
+    daily = by_day.agg(F.count("*").alias("measurements"), sketch.alias("sketch"))
     is_own_day = F.col("days_later") == 0
     return (
         daily.withColumn("days_later", F.explode(F.lit(list(range(7)))))
@@ -123,8 +119,8 @@ def busiest_devices(measurements: DataFrame, min_share: float) -> DataFrame:
 
     Tasks count before the shuffle, which is as cheap as a sketch, so the figures are exact.
     """
-    counts = measurements.groupBy("device_id").agg(F.count("*").alias("estimated_rows"))
-    with_total = counts.withColumn("total_rows", F.lit(measurements.count()).cast("long"))
+    counts = staged(measurements.groupBy("device_id").agg(F.count("*").alias("estimated_rows")))
+    with_total = counts.withColumn("total_rows", counts.agg(F.sum("estimated_rows")).scalar())
     return with_total.where(F.col("estimated_rows") >= min_share * F.col("total_rows"))
 
 

@@ -1,6 +1,6 @@
 """The measurements and readings that belong to each room."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.json_values import json_number
@@ -8,6 +8,7 @@ from airtally.functions.topics import CO2
 from airtally.ingest.readings import clean_readings, keep_numeric, reading_of
 from airtally.operators.asof import Timeline
 from airtally.operators.intervals import join_intervals, lowest_cover
+from airtally.operators.salting import first_per_key
 from airtally.operators.series import Series
 from airtally.rooms.sessions import sessions, sessions_by_device, sessions_by_role, sessions_of
 from airtally.sources.schemas import TIME_ORDER
@@ -28,9 +29,7 @@ def room_measurements(
     if first_rows is None:
         numbered = Series.of(sent, ["room_id"], TIME_ORDER).numbered(sent, "position")
     else:
-        # Spark applies a limit on the row number in every task, before the shuffle.
-        position = F.row_number().over(Window.partitionBy("room_id").orderBy(*TIME_ORDER))
-        numbered = sent.withColumn("position", position).where(F.col("position") <= first_rows)
+        numbered = first_per_key(sent, "room_id", TIME_ORDER, first_rows)
     return numbered.select(*sent.columns, F.col("position").cast("long"))
 
 

@@ -11,6 +11,7 @@ from airtally.functions.times import duration, seconds_between
 from airtally.functions.topics import CAMERA, device_or_unknown
 from airtally.operators.asof import Timeline
 from airtally.operators.intervals import join_intervals
+from airtally.operators.salting import with_group_values
 from airtally.rooms.sessions import sessions_of
 
 PERSON = "person"
@@ -133,9 +134,9 @@ def expire_frames(frames: DataFrame, retention: timedelta = RETENTION) -> DataFr
 def with_expired(frames: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
     """Add only the flag `expired` of `expire_frames`, which needs no sorting."""
     taken = frames.withColumn("camera", device_or_unknown(F.col("device_id")))
-    newest = taken.groupBy("camera").agg(F.max("captured_at").alias("newest"))
+    taken = with_group_values(taken, "camera", "captured_at", F.max("captured_at").alias("newest"))
     expired = F.col("captured_at") + duration(retention) < F.col("newest")
-    return taken.join(newest, "camera").select(*frames.columns, expired.alias("expired"))
+    return taken.select(*frames.columns, expired.alias("expired"))
 
 
 def _objects_per_class(detections: DataFrame, classes: DataFrame) -> DataFrame:

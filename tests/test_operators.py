@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from airtally.operators.asof import Timeline
 from airtally.operators.components import connected_components
 from airtally.operators.intervals import join_intervals, lowest_cover, outside_intervals
+from airtally.operators.salting import first_per_key
 from airtally.operators.series import Series
 from airtally.sources.inputs import small_table
-from tests.support import assert_same, at, tuples
+from tests.support import assert_same, at, physical_plan, tuples
 
 EVENT = "key string, time timestamp_ntz, id bigint, value bigint"
 INTERVAL = "key string, rank bigint, start timestamp_ntz, end timestamp_ntz"
@@ -124,6 +125,23 @@ def test_interval_joins_equal_a_nested_loop(any_session):
     assert tuples(outside_intervals(*sides, ["key"], "time"), "id") == unmatched
 
 
+def test_intervals_of_any_length_share_one_join_on_the_hour(strained):
+    year = 365 * 86_400
+    spans = [("a", 1, at(0), at(year)), ("a", 2, at(0), datetime(9999, 12, 31)), ("a", 3, at(0), at(10))]
+    times = [datetime(1970, 1, 1), at(5), at(4096 * 3600 + 5), at(year), at(year + 1)]
+    points = small_table(strained, [("a", time, number, 0) for number, time in enumerate(times)], EVENT)
+    joined = join_intervals(points, small_table(strained, spans, INTERVAL), ["key"], "time")
+    assert tuples(joined, "id", "rank") == [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 1), (3, 2), (4, 2)]
+    (join,) = (line for line in physical_plan(joined).splitlines() if "Join" in line)
+    assert "SortMergeJoin" in join and "_hour" in join.partition(", Inner")[0]
+
+
+def test_a_long_head_of_each_key_is_trimmed_by_salt_first(spark):
+    head = first_per_key(spark.range(9000).selectExpr("id", "id % 2 AS key"), "key", ["id"], 1500)
+    assert tuples(head) == [(number, number % 2, number // 2 + 1) for number in range(3000)]
+    assert "salt" in physical_plan(head)
+
+
 @KEYINGS
 def test_lowest_cover_names_the_winner_at_every_instant(any_session, keys):
     spans = intervals(300)
