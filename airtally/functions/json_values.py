@@ -13,11 +13,29 @@ _WRAPPER = '{"value": '
 _BARE_NUMBER = rf"\A{_PLAIN_NUMBER}\z"
 _WRAPPED_NUMBER = rf"\A\Q{_WRAPPER}\E{_PLAIN_NUMBER}\}}\z"
 
+# Spark's variant parser gives up on a number or a nesting of this many characters. Its other parser
+# can be told not to, except for very long member names, which are therefore cut short.
+_PARSER_LIMIT = 1000
+_UNLIMITED = {"maxNestingDepth": "2147483647", "maxNumLen": "2147483647", "maxStringLen": "2147483647"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_CHARACTER = r"""(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_NAME_OR_STRING = rf'("{_CHARACTER}{{0,1000}}+){_CHARACTER}*+("\s*+:)|("{_CHARACTER}*+"?)'
+_ANY_NUMBER = r"[ \t\r\n]*+(-?+(?:[1-9][0-9]*+|0)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)[ \t\r\n]*+"
+_LONG_NUMBER = rf'\A(?:{_ANY_NUMBER}|\s*+\{{\s*+"value"\s*+:{_ANY_NUMBER}\}}\s*+)\z'
+
 
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one strict JSON value; false for null."""
     valid = text.rlike(_BARE_NUMBER) | text.rlike(_WRAPPED_NUMBER) | _parses_to_the_end(text)
-    return F.coalesce(valid, F.lit(False))
+    is_long = F.octet_length(text) >= _PARSER_LIMIT
+    return F.coalesce(valid | (is_long & _parses_without_limits(text)), F.lit(False))
+
+
+def parse_members(text: Column, schema: str, **options: str) -> Column:
+    """The named members of a strict JSON object, however large or deep its other members are."""
+    shortened = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
+    readable = F.when(F.octet_length(text) < _PARSER_LIMIT, text).otherwise(shortened)
+    return F.from_json(readable, schema, _STRICT | _UNLIMITED | options)
 
 
 def json_number(text: Column, unwrap: Column | bool = False) -> Column:
@@ -33,6 +51,7 @@ def json_number(text: Column, unwrap: Column | bool = False) -> Column:
         F.when(is_wrapped, F.when(unwrap, inside_wrapper.cast("double")))
         .when(text.rlike(_BARE_NUMBER), text.cast("double"))
         .when(_parses_to_the_end(text), _parsed_number(text, unwrap))
+        .when(text.rlike(_LONG_NUMBER) & (unwrap | ~is_json_object(text)), _long_number(text))
     )
 
 
@@ -54,11 +73,30 @@ def _parses_to_the_end(text: Column) -> Column:
     return F.try_variant_get(sealed, "$[1]", "string") == seal
 
 
+def _parses_without_limits(text: Column) -> Column:
+    # Only a single value can stand both as a member and as an element.
+    seal = F.md5(text)
+
+    def fits(before: str, after: str) -> Column:
+        sealed = F.concat(F.lit(f'{{"text":{before}'), text, F.lit(f'{after},"seal":"'), seal, F.lit('"}'))
+        return parse_members(sealed, "seal string")["seal"] == seal
+
+    return fits("", "") & fits("[", "]")
+
+
+def _long_number(text: Column) -> Column:
+    return _finite(F.array(F.regexp_replace(text, _LONG_NUMBER, "$1$2")))
+
+
 def _parsed_number(text: Column, unwrap: Column) -> Column:
     path = F.when(unwrap & is_json_object(text), "$.value").otherwise("$")
     scalar = F.to_json(F.try_variant_get(F.try_parse_json(text), path, "variant"))
     for pattern, plain in (("true", "1"), ("false", "0"), ('" *+([^ "]*+) *+"', "$1")):
         scalar = F.regexp_replace(scalar, rf"\A{pattern}\z", plain)
-    # As an array of at most one number, it can be filtered without being computed again.
-    found = F.regexp_extract_all(scalar, F.lit(rf"\A{_DECIMAL}\z"), 0).cast("array<double>")
-    return F.get(F.array_remove(F.array_remove(found, math.inf), -math.inf), 0)
+    return _finite(F.regexp_extract_all(scalar, F.lit(rf"\A{_DECIMAL}\z"), 0))
+
+
+def _finite(decimals: Column) -> Column:
+    """The finite number in an array of at most one text. An array is filtered without being made again."""
+    numbers = decimals.cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)

@@ -3,14 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.json_values import is_json
+from airtally.functions.json_values import is_json, parse_members
 from airtally.functions.literals import EXACT_TIMES, literal
 
-DOCUMENT_SCHEMA = "_id bigint, device_id string, type string, datetime string, value variant"
+# The members beside `value`, which may be any JSON and is cut from the line as it is spelled.
+DOCUMENT_SCHEMA = "_id bigint, device_id string, type string, datetime string"
 
-_STRICT_JSON = {"mode": "FAILFAST", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_OTHER_MEMBER = rf'\s*+(?!"value"){_STRING}\s*+:\s*+(?:{_STRING}|[\w.+-]++)\s*+'
+_VALUE = rf'(?s)\A\s*+\{{(?:{_OTHER_MEMBER},)*+\s*+"value"\s*+:\s*+(.+?)(?:,{_OTHER_MEMBER}){{0,4}}+\}}\s*+\z'
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|\+00:00)?\z"
-_KINDS = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+# The kind of a JSON value by its first character.
+_KINDS = {'"': "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "null"}
 
 
 def write_dump(measurements: DataFrame, folder: str) -> None:
@@ -29,21 +33,25 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
 
     A malformed document or a time that is not ISO 8601 in UTC fails the job.
     """
-    documents = spark.read.schema(DOCUMENT_SCHEMA).options(**_STRICT_JSON).json(folder)
-    kinds = literal(_KINDS, "map<string, string>")
-    kind = F.coalesce(F.try_element_at(kinds, F.substring_index("json_type", "<", 1)), F.lit("number"))
-    # Spark writes a number beyond the range of doubles as if it were the string "Infinity".
-    text = F.to_json("value")
-    text = F.when(F.col("json_type").rlike("STRING|VARIANT"), text).otherwise(
-        F.regexp_replace(text, '"(-?)Infinity"(?!:)', r"$1\1e999")
+    line, spelled = F.col("line"), F.col("spelled")
+    lines = spark.read.text(folder).toDF("line").where(F.trim(line) != "")
+    documents = lines.withColumns(
+        {
+            "members": parse_members(line, DOCUMENT_SCHEMA, mode="FAILFAST"),
+            "spelled": F.regexp_extract(line, _VALUE, 1),
+        }
     )
-    return documents.withColumn("json_type", F.schema_of_variant("value")).select(
-        F.col("_id").alias("measurement_id"),
-        "device_id",
-        "type",
-        text.alias("value"),
-        _parsed_time(F.col("datetime"), F.col("_id")).alias("datetime"),
-        F.when(F.col("value").isNull(), "missing").otherwise(kind).alias("value_kind"),
+    # Further members can hide where the value ends, and then it is parsed and written out again.
+    rewritten = F.to_json(F.variant_get(F.parse_json(line), "$.value", "variant"))
+    valued = documents.withColumn("value", F.when(is_json(spelled), spelled).otherwise(rewritten))
+    kind = F.try_element_at(literal(_KINDS, "map<string, string>"), F.substring("value", 1, 1))
+    return valued.select(
+        F.col("members._id").alias("measurement_id"),
+        "members.device_id",
+        "members.type",
+        "value",
+        _parsed_time(F.col("members.datetime"), F.col("members._id")).alias("datetime"),
+        F.nvl2("value", F.coalesce(kind, F.lit("number")), F.lit("missing")).alias("value_kind"),
     )
 
 

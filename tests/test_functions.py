@@ -43,6 +43,24 @@ def test_validity_agrees_with_the_standard_library(spark, random):
     assert evaluate(spark, is_json, texts) == {text: parses(text) for text in texts}
 
 
+def test_size_and_depth_do_not_make_json_invalid(spark):
+    deep, digits, name = "[" * 5000 + "]" * 5000, "1" * 1200, '{"' + "n" * 60_000 + '": 1}'
+    valid = [deep, digits, name, f'["a", {digits}, ":"]']
+    # Deliberately corrupted payloads, made up for this test.
+    invalid = [deep[:-1], f"{deep} ppm", f"{deep},1", f'{deep},"a":1', f"{deep}}}", f"0{digits}", " " * 2000]
+    invalid += [name.replace('n"', 'n\t"'), name.replace('n"', 'n\\x"'), f"[{deep},NaN]", f'[{deep},"\\q"]']
+    found = evaluate(spark, is_json, valid + invalid)
+    assert [found[text] for text in valid + invalid] == [text in valid for text in valid + invalid]
+
+
+def test_a_number_may_have_any_length(spark):
+    half = "612.5" + "0" * 1200
+    numbers = {half: 612.5, f" {half}e1\n": 6125, "9" * 1200: None, f"{half} ppm": None}
+    wrapped = f'{{"value":{half}}}'
+    assert evaluate(spark, json_number, [*numbers, wrapped]) == numbers | {wrapped: None}
+    assert evaluate(spark, lambda text: json_number(text, unwrap=True), [wrapped]) == {wrapped: 612.5}
+
+
 def test_numbers_of_sensor_values(spark):
     numbers = {"612": 612, "-1.5": -1.5, "6930e-1": 693, '"700"': 700, '" 7 "': 7}
     numbers |= {'"1e3"': 1000, '"+.5"': 0.5}
