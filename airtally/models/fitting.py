@@ -1,17 +1,20 @@
 """Training any number of networks at once, each on any number of rows.
 
-A model's rows are dealt into shards of bounded size by a hash of their id. A model with one shard
-is trained by one task from start to finish. A larger one is trained on all its shards in parallel,
-and the copies are averaged at intervals (McMahan et al., 2017). The state after each interval is
-written to the shared folder, so a lost executor costs part of one interval.
+One rule holds for every model. Its rows are dealt into shards of bounded size by a hash of their id,
+a copy is trained on each shard in parallel, and the copies are averaged at the intervals of the
+`Schedule` (McMahan et al., 2017). Averaging a single copy changes nothing, so a model with one shard
+runs through without stopping. The state after each interval is written to the shared folder, so a
+lost executor costs part of one interval.
 
 Shards, the order within them and all random numbers follow from the rows and the seed. The result
 therefore does not depend on the size of the cluster or the layout of the input files.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,7 @@ from airtally.models.network import (
 )
 from airtally.models.scaling import scaling_aggregates, standardized
 from airtally.models.splits import SEED
+from airtally.operators.salting import join_salted, salted, used_salts
 from airtally.session import task_count
 from airtally.sources.scratch import staged
 
@@ -38,25 +42,31 @@ _SHARD_SCHEMA = (
     "mean_label double, examples binary"
 )
 _PROGRESS_SCHEMA = (
-    "model_id bigint, shard bigint, row_count bigint, steps double, train_loss double, state array<float>"
+    "model_id bigint, shard bigint, epochs bigint, row_count bigint, steps double, train_loss double, "
+    "state array<double>"
 )
 _COPIES_PER_AVERAGE = 256
 
-# A model in training takes 41 kB. More models than this are joined through a shuffle.
+# A model in training takes 81 kB. More models than this are joined through a shuffle.
 _MAX_BROADCAST_MODELS = 256
 
-# Beyond a million people or deviations, a squared gradient could overflow single precision.
-_MAX_MAGNITUDE = 1e6
+SHARD_ROWS = 32_768
+EPOCHS_PER_AVERAGE = 10
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long to train, and how to divide the work."""
+    """How long to train, and how to divide the work.
+
+    Larger shards take more steps per epoch and smaller ones use more cores. Copies drift apart fastest
+    at the start (Lin et al., 2020), so they are averaged after epochs 1, 2, 4, 8 and so on, but at
+    least every `epochs_per_average`.
+    """
 
     epochs: int = EPOCHS
     seed: int = SEED
-    epochs_per_average: int = 1
-    shard_rows: int = 32_768
+    epochs_per_average: int = EPOCHS_PER_AVERAGE
+    shard_rows: int = SHARD_ROWS
 
     def __post_init__(self):
         if min(self.epochs, self.epochs_per_average, self.shard_rows) < 1:
@@ -64,8 +74,10 @@ class Schedule:
 
     def intervals(self) -> list[range]:
         """The epochs between one averaging and the next."""
-        starts = range(0, self.epochs, self.epochs_per_average)
-        return [range(at, min(at + self.epochs_per_average, self.epochs)) for at in starts]
+        ends = [0, 1]
+        while ends[-1] < self.epochs:
+            ends.append(min(2 * ends[-1], ends[-1] + self.epochs_per_average, self.epochs))
+        return [range(*bounds) for bounds in pairwise(ends)]
 
 
 def as_one_model(rows: DataFrame) -> DataFrame:
@@ -75,8 +87,11 @@ def as_one_model(rows: DataFrame) -> DataFrame:
 
 def describe_models(rows: DataFrame) -> DataFrame:
     """Per `model_id` in the train `rows`: their count, scaling and mean label, and default settings."""
-    described = rows.groupBy("model_id").agg(
-        F.count("*").alias("train_rows"), F.avg(_limited(LABEL)).alias("mean_label"), *scaling_aggregates()
+    described = salted(rows, "measurement_id").groupBy("model_id").agg(
+        F.count("*").alias("train_rows"),
+        F.avg(LABEL).alias("mean_label"),
+        *scaling_aggregates(),
+        used_salts(),
     )
 
     def steady_unless_constant(mean: Column, scale: Column) -> Column:
@@ -98,48 +113,41 @@ def fit_networks(
     models: DataFrame,
     schedule: Schedule,
     start: np.ndarray | None = None,
-    observe: Callable[[int, DataFrame], None] | None = None,
+    every_epoch: bool = False,
 ) -> DataFrame:
     """Train each of `models`, a result of `describe_models`, on the `rows` with its `model_id`.
 
-    Returns `models` with `parameters`, `train_loss`, `epochs` and `seed`. Training begins at the
-    parameters `start`, or at random ones. `observe` receives the epoch and the same kind of
-    result after every interval.
+    Returns `models` with `parameters`, `train_loss`, `epochs` and `seed`, as they are at the end or
+    after `every_epoch`. Training begins at the parameters `start`, or at random ones. Nothing is
+    clipped; the job fails if the weights stop being finite.
     """
     models = staged(models.withColumn("shards", F.ceil(F.col("train_rows") / schedule.shard_rows)))
-    model_count, unsharded_count, most_shards = models.selectExpr(
-        "count(*)", "count_if(shards = 1)", "coalesce(max(shards), 1)"
+    model_count, sharded_count, most_shards = models.selectExpr(
+        "count(*)", "count_if(shards > 1)", "coalesce(max(shards), 1)"
     ).first()
 
-    def joined(left: DataFrame, per_model: DataFrame) -> DataFrame:
-        is_small = model_count <= _MAX_BROADCAST_MODELS
-        return left.join(F.broadcast(per_model) if is_small else per_model, "model_id", "left")
+    def train(shards: DataFrame, epochs: range) -> DataFrame:
+        return _train(shards, epochs, schedule.seed, start, every_epoch)
 
-    def results(progress: DataFrame, epochs: int) -> DataFrame:
-        parameters = F.slice("state", 1, PARAMETER_COUNT).cast("array<double>").alias("parameters")
-        settings = {"epochs": F.lit(epochs), "seed": F.lit(schedule.seed).cast("long")}
-        return joined(progress.select("model_id", "train_loss", parameters), models).withColumns(settings)
+    described = join_salted(salted(rows, "measurement_id"), _sized(models, model_count), "model_id")
+    shards = staged(_packed(standardized(described)))
+    progress = [train(shards.where("shards = 1"), range(schedule.epochs))]
+    work = sharded = shards.where("shards > 1")
+    for epochs in schedule.intervals() if sharded_count else ():
+        progress.append(staged(_average(train(work, epochs), most_shards)))
+        states = progress[-1].where(F.col("epochs") == epochs.stop).select("model_id", "steps", "state")
+        work = sharded.join(_sized(states, sharded_count), "model_id")
 
-    def train_in_intervals(shards: DataFrame) -> DataFrame:
-        work = shards
-        for epochs in schedule.intervals():
-            progress = staged(_average(_train(work, epochs, schedule.seed, start), most_shards))
-            work = joined(shards, progress.select("model_id", "steps", "state"))
-            if observe:
-                observe(epochs.stop, results(progress, epochs.stop))
-        return progress
+    first_wanted = 1 if every_epoch else schedule.epochs
+    wanted = reduce(DataFrame.union, progress).where(F.col("epochs") >= first_wanted)
+    parameters = F.slice("state", 1, PARAMETER_COUNT).alias("parameters")
+    results = wanted.select("model_id", F.col("epochs").cast("int"), "train_loss", parameters)
+    settings = models.drop("salts").withColumn("seed", F.lit(schedule.seed).cast("long"))
+    return results.join(_sized(settings, model_count), "model_id", "left")
 
-    all_shards = staged(_packed(standardized(joined(rows, models))))
-    if observe or not unsharded_count:
-        return results(train_in_intervals(all_shards), schedule.epochs)
-    trained = _train(all_shards.where("shards = 1"), range(schedule.epochs), schedule.seed, start)
-    if most_shards > 1:
-        trained = trained.unionByName(train_in_intervals(all_shards.where("shards > 1")))
-    return results(trained, schedule.epochs)
 
-
-def _limited(name: str) -> Column:
-    return F.expr(f"float(greatest(-{_MAX_MAGNITUDE}D, least({_MAX_MAGNITUDE}D, {name})))")
+def _sized(per_model: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(per_model) if count <= _MAX_BROADCAST_MODELS else per_model
 
 
 def _steady(value: Column) -> Column:
@@ -154,7 +162,7 @@ def _packed(scaled: DataFrame) -> DataFrame:
         in_order = shard.sort_by("measurement_id")["example"].combine_chunks().flatten().to_numpy()
         return shard.select(_SHARD_SETTINGS).slice(0, 1).append_column("examples", [[in_order.tobytes()]])
 
-    example = F.array(*map(_limited, (*FEATURES, LABEL)))
+    example = F.array(*FEATURES, LABEL)
     # Shards are small but slow to train, so they are dealt out in turn rather than merged by size.
     tasks = task_count(scaled.sparkSession)
     return (
@@ -167,7 +175,9 @@ def _packed(scaled: DataFrame) -> DataFrame:
     )
 
 
-def _train(shards: DataFrame, epochs: range, seed: int, start: np.ndarray | None) -> DataFrame:
+def _train(
+    shards: DataFrame, epochs: range, seed: int, start: np.ndarray | None, every_epoch: bool
+) -> DataFrame:
     """Run some epochs on each shard, carrying on from its `state` column if it has one."""
 
     def learner_for(shard: pa.StructScalar) -> Learner:
@@ -177,24 +187,28 @@ def _train(shards: DataFrame, epochs: range, seed: int, start: np.ndarray | None
             return Learner.starting_from(initial_parameters(seed, shard["mean_label"].as_py()))
         return Learner.starting_from(start)
 
-    def train(shard: pa.StructScalar) -> pa.RecordBatch:
+    def train(shard: pa.StructScalar) -> Iterator[pa.RecordBatch]:
         model_id, number, _, learning_rate, dropout, _ = (shard[name].as_py() for name in _SHARD_SETTINGS)
-        examples = np.frombuffer(shard["examples"].as_buffer(), np.float32).reshape(-1, len(FEATURES) + 1)
+        examples = np.frombuffer(shard["examples"].as_buffer()).reshape(-1, len(FEATURES) + 1)
         learner = learner_for(shard)
         for epoch in epochs:
             random = np.random.default_rng([seed, number, epoch])
             loss = learner.train_epoch(examples, learning_rate, dropout, random)
-        return _progress(model_id, number, len(examples), learner.steps, loss, learner.state)
+            if every_epoch or epoch == epochs[-1]:
+                figures = len(examples), learner.steps, loss, learner.state
+                yield _progress(model_id, number, epoch + 1, *figures)
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from map(train, batch.to_struct_array())
+            for shard in batch.to_struct_array():
+                yield from train(shard)
 
     return shards.mapInArrow(process, _PROGRESS_SCHEMA)
 
 
 def _average(progress: DataFrame, copies: int) -> DataFrame:
     """Average each model's copies by their row counts, in a tree of groups of bounded size."""
+    keys = "model_id", "parent", "epochs"
 
     def merge(group: pa.Table) -> pa.Table:
         group = group.sort_by("shard")
@@ -202,26 +216,26 @@ def _average(progress: DataFrame, copies: int) -> DataFrame:
         states = group["state"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
         figures = group["steps"].to_numpy(), group["train_loss"].to_numpy(), states
         means = (np.average(values, axis=0, weights=row_counts) for values in figures)
-        model_id, parent = group["model_id"][0].as_py(), group["parent"][0].as_py()
-        return pa.table(_progress(model_id, parent, row_counts.sum(), *means))
+        return pa.table(_progress(*(group[name][0].as_py() for name in keys), row_counts.sum(), *means))
 
     while copies > 1:
         groups = progress.withColumn("parent", F.expr(f"shard div {_COPIES_PER_AVERAGE}"))
-        progress = groups.groupBy("model_id", "parent").applyInArrow(merge, _PROGRESS_SCHEMA)
+        progress = groups.groupBy(*keys).applyInArrow(merge, _PROGRESS_SCHEMA)
         copies = math.ceil(copies / _COPIES_PER_AVERAGE)
     return progress
 
 
 def _progress(
-    model_id: int, shard: int, row_count: int, steps: float, train_loss: float, state: np.ndarray
+    model_id: int, shard: int, epochs: int, row_count: int, steps: float, train_loss: float, state: np.ndarray
 ) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "model_id": [model_id],
             "shard": [shard],
+            "epochs": [epochs],
             "row_count": [row_count],
             "steps": [float(steps)],
             "train_loss": [train_loss],
-            "state": [state.astype(np.float32)],
+            "state": [state.copy()],
         }
     )

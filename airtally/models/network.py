@@ -21,7 +21,7 @@ PARAMETER_COUNT = sum((inputs + 1) * outputs for inputs, outputs in pairwise(LAY
 
 # Adam (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _VARIANCE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
-_NEGLIGIBLE = 1e-30
+_NEGLIGIBLE = 1e-280
 
 # Few enough rows for a layer's values to stay in the processor's cache.
 _CHUNK_ROWS = 32 * BATCH_ROWS
@@ -72,7 +72,7 @@ class Learner:
     @classmethod
     def starting_from(cls, parameters: np.ndarray) -> "Learner":
         """A learner that has taken no step yet."""
-        return cls(np.pad(parameters.astype(np.float32), (0, 2 * PARAMETER_COUNT)))
+        return cls(np.pad(parameters.astype(np.float64), (0, 2 * PARAMETER_COUNT)))
 
     def train_epoch(
         self, examples: np.ndarray, learning_rate: float, dropout: float, random: np.random.Generator
@@ -82,7 +82,7 @@ class Learner:
         for offset in range(0, len(order), _CHUNK_ROWS):
             chunk = examples[order[offset : offset + _CHUNK_ROWS]]
             masks = [
-                (random.random((len(chunk), units), np.float32) >= dropout) / np.float32(1 - dropout)
+                (random.random((len(chunk), units), np.float32) >= dropout) / (1 - dropout)
                 for units in LAYER_SIZES[1 : 1 + DROPOUT_LAYERS]
                 if dropout
             ]
@@ -92,6 +92,8 @@ class Learner:
                 self._descend(learning_rate)
             # The moments of idle units decay into subnormal numbers, which processors handle slowly.
             self.state[np.abs(self.state) < _NEGLIGIBLE] = 0
+        if not np.isfinite(self.state).all():
+            raise FloatingPointError("The weights are no longer finite; a label or feature is too large.")
         return squared_error / len(examples)
 
     def backpropagate(self, batch: np.ndarray, masks: list[np.ndarray]) -> float:

@@ -1,7 +1,6 @@
 """Model queries over a folder of tables.
 
-The training queries default to a few epochs, enough for a usable model in an interactive session.
-`airtally.plans.training` and the command line default to the full hundred.
+The options of the training queries are those of `airtally.models.fitting.Schedule`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +9,25 @@ from airtally.features.changes import FEATURES, LABEL, by_room, serving_features
 from airtally.features.labels import room_co2_readings
 from airtally.features.training import room_training_sets, training_set
 from airtally.models import baselines, diagnostics, occupancy, validation
-from airtally.models.fitting import Schedule
-from airtally.models.network import Network
+from airtally.models.fitting import EPOCHS_PER_AVERAGE, SHARD_ROWS, Schedule
+from airtally.models.network import EPOCHS, Network
 from airtally.models.occupancy import Estimator
 from airtally.models.saved import load_general
 from airtally.models.scaling import apply_scaling, fit_scaling
 from airtally.models.splits import SEED, split_at_random, subset_name, train_and_test
-from airtally.plans.training import build_general_model, build_room_models
+from airtally.plans.training import build_general_model, build_room_models, renew_and_predict
 from airtally.rooms.recordings import recordings
 from airtally.rooms.sessions import select_room
 from airtally.sources.inputs import DataDir, read_tables
 from airtally.sources.scratch import fresh_folder, staged, tidy_staging
 from airtally.sources.tables import Table
 
-QUICK_EPOCHS = 3
-
-# A room has few rows, so an epoch is only a few steps.
-QUICK_ROOM_EPOCHS = 20
-
 
 def predict_occupancy(
     spark: SparkSession, data_dir: DataDir, output: str | None = None, room_id: int | None = None
 ) -> DataFrame:
     """Write both models' estimates for every reading of all rooms, or of one."""
-    room_models, general_model = read_tables(spark, data_dir, "room_models", "general_model")
-    estimator = Estimator(select_room(room_models, room_id), general_model)
+    estimator = _estimator(spark, data_dir, room_id)
     table = Table(spark, f"{output or fresh_folder(spark, 'predict_occupancy')}/predictions")
     return table.replace(estimator.predict(*recordings(spark, data_dir, room_id))).read()
 
@@ -44,9 +37,9 @@ def predict_with_refitted_scaler(spark: SparkSession, data_dir: DataDir) -> Data
     return _estimator(spark, data_dir).predict_refitted(*recordings(spark, data_dir))
 
 
-def live_occupancy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each room's latest CO2 value and both models' current estimate."""
-    return _estimator(spark, data_dir).live(*recordings(spark, data_dir))
+def live_occupancy(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
+    """The latest CO2 value and both models' current estimate for all rooms, or for one."""
+    return _estimator(spark, data_dir, room_id).live(*recordings(spark, data_dir, room_id))
 
 
 def smooth_occupancy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -108,12 +101,15 @@ def train_general_model(
     spark: SparkSession,
     data_dir: DataDir,
     output: str | None = None,
-    epochs: int = QUICK_EPOCHS,
+    epochs: int = EPOCHS,
     seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Train, evaluate and save the network for all rooms, starting from stored measurements."""
     output = output or fresh_folder(spark, "train_general_model")
-    return build_general_model(spark, data_dir, output, epochs, seed)
+    schedule = Schedule(epochs, seed, epochs_per_average, shard_rows)
+    return build_general_model(spark, data_dir, output, schedule)
 
 
 def train_room_models(
@@ -121,12 +117,15 @@ def train_room_models(
     data_dir: DataDir,
     output: str | None = None,
     room_id: int | None = None,
-    epochs: int = QUICK_ROOM_EPOCHS,
+    epochs: int = EPOCHS,
     seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Train, evaluate and save a network for each room, or for one."""
     output = output or fresh_folder(spark, "train_room_models")
-    return build_room_models(spark, data_dir, output, room_id, epochs, seed)
+    schedule = Schedule(epochs, seed, epochs_per_average, shard_rows)
+    return build_room_models(spark, data_dir, output, room_id, schedule)
 
 
 def fine_tune_room_models(
@@ -134,12 +133,29 @@ def fine_tune_room_models(
     data_dir: DataDir,
     output: str | None = None,
     room_id: int | None = None,
-    epochs: int = QUICK_ROOM_EPOCHS,
+    epochs: int = EPOCHS,
     seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Adapt the general network to each room, so that even short sessions get a useful model."""
     output = output or fresh_folder(spark, "fine_tune_room_models")
-    return build_room_models(spark, data_dir, output, room_id, epochs, seed, from_general=True)
+    schedule = Schedule(epochs, seed, epochs_per_average, shard_rows)
+    return build_room_models(spark, data_dir, output, room_id, schedule, from_general=True)
+
+
+def retrain_and_predict(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    epochs: int = EPOCHS,
+    seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
+) -> DataFrame:
+    """Train the missing and stale room models, update the model store and predict from it."""
+    output = output or fresh_folder(spark, "retrain_and_predict")
+    return renew_and_predict(spark, data_dir, output, Schedule(epochs, seed, epochs_per_average, shard_rows))
 
 
 @tidy_staging()
@@ -147,12 +163,15 @@ def forward_validation(
     spark: SparkSession,
     data_dir: DataDir,
     output: str | None = None,
-    epochs: int = QUICK_EPOCHS,
+    epochs: int = EPOCHS,
     seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Test the general network on the end of each session, which it has not seen."""
     output = output or fresh_folder(spark, "forward_validation")
-    return validation.validate_forward(_stored_training_set(spark, data_dir), output, Schedule(epochs, seed))
+    schedule = Schedule(epochs, seed, epochs_per_average, shard_rows)
+    return validation.validate_forward(_stored_training_set(spark, data_dir), output, schedule)
 
 
 @tidy_staging()
@@ -160,13 +179,16 @@ def unseen_room_validation(
     spark: SparkSession,
     data_dir: DataDir,
     output: str | None = None,
-    epochs: int = QUICK_EPOCHS,
+    epochs: int = EPOCHS,
     seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Cross-validate the general network by room, to see how it serves new sessions."""
     rows = _stored_training_set(spark, data_dir)
     output = output or fresh_folder(spark, "unseen_room_validation")
-    return validation.validate_on_unseen_rooms(rows, output, Schedule(epochs, seed))
+    schedule = Schedule(epochs, seed, epochs_per_average, shard_rows)
+    return validation.validate_on_unseen_rooms(rows, output, schedule)
 
 
 @tidy_staging()
@@ -174,12 +196,15 @@ def tune_general_model(
     spark: SparkSession,
     data_dir: DataDir,
     output: str | None = None,
-    epochs: int = QUICK_EPOCHS,
+    epochs: int = EPOCHS,
     seed: int = SEED,
+    epochs_per_average: int = EPOCHS_PER_AVERAGE,
+    shard_rows: int = SHARD_ROWS,
 ) -> DataFrame:
     """Compare learning rates and dropout on a validation set, and save the best network."""
     output = output or fresh_folder(spark, "tune_general_model")
-    return validation.tune(_stored_training_set(spark, data_dir), output, Schedule(epochs, seed))
+    schedule = Schedule(epochs, seed, epochs_per_average, shard_rows)
+    return validation.tune(_stored_training_set(spark, data_dir), output, schedule)
 
 
 @tidy_staging()
@@ -202,8 +227,9 @@ def presence_classifier(spark: SparkSession, data_dir: DataDir, output: str | No
     return baselines.train_presence(_stored_training_set(spark, data_dir), output)
 
 
-def _estimator(spark: SparkSession, data_dir: DataDir) -> Estimator:
-    return Estimator(*read_tables(spark, data_dir, "room_models", "general_model"))
+def _estimator(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> Estimator:
+    room_models, general_model = read_tables(spark, data_dir, "room_models", "general_model")
+    return Estimator(select_room(room_models, room_id), general_model)
 
 
 def _general(spark: SparkSession, data_dir: DataDir) -> Network:

@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import instant
@@ -43,9 +43,22 @@ def save_general(fitted: DataFrame, folder: str) -> Network:
     return load_general(Table(fitted.sparkSession, f"{folder}/general_model").replace(model).read())
 
 
+def room_model_table(spark: SparkSession, folder: str) -> Table:
+    """The store with one model per room."""
+    return Table(spark, f"{folder}/room_models", ["room_id"])
+
+
+def keep_newest(table: Table, models: DataFrame) -> None:
+    """Store those `models` that were saved later than the stored one, in whatever order they arrive."""
+    if table.version():
+        models = models.unionByName(table.read().join(models, table.key, "left_semi").select(models.columns))
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("saved_at"), F.xxhash64(*models.columns))
+    table.upsert(models.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age"))
+
+
 def save_room_models(fitted: DataFrame, folder: str) -> DataFrame:
     """Replace these rooms' models in the table `room_models`, and return the whole table."""
-    table = Table(fitted.sparkSession, f"{folder}/room_models", ["room_id"], self_compacting=True)
+    table = room_model_table(fitted.sparkSession, folder)
     return table.upsert(_in_saved_form(fitted, F.col("model_id").alias("room_id"))).read()
 
 
@@ -58,8 +71,7 @@ def _in_saved_form(fitted: DataFrame, key: Column) -> DataFrame:
         bias = F.slice("parameters", bias_start, outputs)
         layers.append(F.struct(weights.alias("weights"), bias.alias("bias")))
         start = bias_start + outputs
-    now = instant(datetime.now(UTC).replace(tzinfo=None))
+    if "saved_at" not in fitted.columns:
+        fitted = fitted.withColumn("saved_at", instant(datetime.now(UTC).replace(tzinfo=None)))
     settings = "learning_rate", "dropout", "epochs", "seed"
-    return fitted.select(
-        key, now.alias("saved_at"), F.array(*layers).alias("layers"), "mean", "scale", *settings
-    )
+    return fitted.select(key, "saved_at", F.array(*layers).alias("layers"), "mean", "scale", *settings)

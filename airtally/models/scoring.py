@@ -71,17 +71,19 @@ def score_behind_models(
     """`score_by_room` without its shuffle, for rows `with_models` that a window has just ordered."""
 
     def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        room, networks = None, {}
+        room, networks, has_model = None, {}, False
         for batch in batches:
             features, rooms = feature_matrix(batch), batch["room_id"].to_numpy()
             estimates = {name: np.full(len(batch), np.nan) for name in (ROOM_ESTIMATE, GENERAL_ESTIMATE)}
+            is_reading = batch["model"].value_lengths().to_numpy() == 0
             for start, stop in pairwise([0, *np.flatnonzero(rooms[1:] != rooms[:-1]) + 1, len(batch)]):
                 if rooms[start] != room:
-                    room = rooms[start]
+                    room, has_model = rooms[start], not is_reading[start]
                     networks = _networks_in(batch["model"][start], general, shared_scaling)
+                if not has_model and not is_reading[start:stop].all():
+                    raise ValueError(f"The model of room {room} did not arrive before its readings.")
                 for name, network in networks.items():
                     estimates[name][start:stop] = network.predict(features[start:stop])
-            is_reading = batch["model"].value_lengths().to_numpy() == 0
             yield _with_estimates(batch.select(keep), estimates).filter(is_reading)
 
     # Long runs of null arrays take Spark quadratic time to convert to Arrow; empty ones do not.

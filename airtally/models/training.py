@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.features.changes import LABEL, by_room
-from airtally.models.evaluation import error_figures, no_predictions, report_errors
+from airtally.models.evaluation import no_predictions, report_errors
 from airtally.models.fitting import Schedule, as_one_model, describe_models, fit_networks
 from airtally.models.network import Network
 from airtally.models.saved import flattened, network_of, save_general, save_room_models
@@ -40,16 +40,9 @@ def train_general(training_set: DataFrame, output: str, schedule: Schedule = Sch
     train, test = as_one_model(train), staged(test.withColumnRenamed(LABEL, "actual"))
     if train.isEmpty():
         return no_predictions(test, keep)
-    losses = []
-
-    def record_losses(epoch: int, fitted: DataFrame) -> None:
-        model = fitted.first()
-        errors = error_figures(score(test, {"predicted": network_of(model)}, ["actual"])).first()
-        losses.append((epoch, model["train_loss"], errors["mse"]))
-        log.info("Epoch %d: train loss %s, test loss %s", *losses[-1])
-
-    fitted = fit_networks(train, describe_models(train), schedule, observe=record_losses)
-    general = save_general(fitted, output)
+    history = staged(fit_networks(train, describe_models(train), schedule, every_epoch=True))
+    general = save_general(history.where(F.col("epochs") == schedule.epochs), output)
+    losses = _losses(history, test)
     Table(spark, f"{reports}/losses").replace(small_table(spark, losses, _LOSS_SCHEMA))
     return report_errors(score(test, {"predicted": general}, keep), reports)
 
@@ -60,12 +53,14 @@ def train_rooms(
     output: str,
     schedule: Schedule = Schedule(),
     general: Network | None = None,
+    dated_by_data: bool = False,
 ) -> DataFrame:
     """Train one network per room and return the predictions for each room's test rows.
 
     Given a `general` network, each room's starts from it and keeps its scaling, and the result
     also has `predicted_general`. Writes `room_models` to `output`, and the predictions, errors per
-    room and skipped rooms to `reports/room_models`.
+    room and skipped rooms to `reports/room_models`. With `dated_by_data`, a model's `saved_at` is the
+    time of its room's newest row instead of the present.
     """
     reports = f"{output}/reports/room_models"
     split = staged(split_each_room_at_random(training_sets))
@@ -77,6 +72,9 @@ def train_rooms(
     if general:
         models, start = with_scaling(models, general.mean, general.scale), general.parameters
         estimates.insert(0, F.col(GENERAL_ESTIMATE).alias("predicted_general"))
+    if dated_by_data:
+        by_model = split.groupBy(F.col("room_id").alias("model_id"))
+        models = models.join(by_model.agg(F.max("datetime").alias("saved_at")), "model_id")
     saved = flattened(save_room_models(fit_networks(train, models, schedule, start), output))
 
     keep = ["room_id", "measurement_id", "actual"]
@@ -85,6 +83,18 @@ def train_rooms(
     return report_errors(scored.select(*keep, *estimates), reports, "room_id")
 
 
+def _losses(history: DataFrame, test: DataFrame) -> list[tuple[int, float, float]]:
+    """Each epoch with its train and test loss. One pass over the test rows serves all epochs."""
+    epochs = sorted(history.select("epochs", "train_loss", *Network._fields).collect())
+    networks = {f"epoch_{model['epochs']}": network_of(model) for model in epochs}
+    errors = (F.avg(F.pow(F.col(name) - F.col("actual"), 2)) for name in networks)
+    test_losses = score(test, networks, ["actual"]).agg(*errors).first()
+    losses = [(model["epochs"], model["train_loss"], loss) for model, loss in zip(epochs, test_losses)]
+    for figures in losses:
+        log.info("Epoch %d: train loss %s, test loss %s", *figures)
+    return losses
+
+
 def _report_skipped(rooms: DataFrame, split: DataFrame, path: str) -> None:
     sizes = split.select("room_id", "room_rows").distinct()
     counted = rooms.select("room_id").join(sizes, "room_id", "left").fillna(0)

@@ -3,13 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airtally.features.training import Preparation, room_training_sets
+from airtally.models.diagnostics import audit_models
 from airtally.models.fitting import Schedule
-from airtally.models.network import EPOCHS
-from airtally.models.saved import load_general
-from airtally.models.splits import SEED
-from airtally.models.training import train_general, train_rooms
+from airtally.models.occupancy import ROW_KEYS, Estimator
+from airtally.models.saved import load_general, room_model_table
+from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE
+from airtally.models.training import MIN_ROOM_ROWS, train_general, train_rooms
+from airtally.operators.salting import join_spread
 from airtally.rooms.recordings import recordings
 from airtally.sources.inputs import DataDir, Inputs
 from airtally.sources.scratch import staged, tidy_staging
@@ -17,13 +20,10 @@ from airtally.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# No loss per epoch is reported for rooms, so the shards of a large one are averaged less often.
-ROOM_EPOCHS_PER_AVERAGE = 10
-
 
 @tidy_staging()
 def build_general_model(
-    spark: SparkSession, data_dir: DataDir, output: str, epochs: int = EPOCHS, seed: int = SEED
+    spark: SparkSession, data_dir: DataDir, output: str, schedule: Schedule = Schedule()
 ) -> DataFrame:
     """Prepare the training table, train the network for all rooms and save it under `output`.
 
@@ -34,7 +34,7 @@ def build_general_model(
     report = Table(spark, f"{output}/reports/general_model/stage_counts")
     counts = report.replace(preparation.stage_counts(rows)).read()
     log.info("Rows per preparation stage: %s", dict(counts.collect()))
-    return train_general(rows, output, Schedule(epochs, seed))
+    return train_general(rows, output, schedule)
 
 
 @tidy_staging()
@@ -43,15 +43,44 @@ def build_room_models(
     data_dir: DataDir,
     output: str,
     room_id: int | None = None,
-    epochs: int = EPOCHS,
-    seed: int = SEED,
+    schedule: Schedule = Schedule(),
     from_general: bool = False,
 ) -> DataFrame:
     """Train a network for every room or for one, afresh or from the general model, and save them.
 
     Returns the test rows with the predictions of the saved and reloaded models.
     """
-    measurements, rooms = recordings(spark, data_dir, room_id)
+    measurements, rooms = recordings(spark, data_dir, room_id, for_labels=True)
     rows = staged(room_training_sets(measurements, rooms))
     general = load_general(Inputs(spark, data_dir)["general_model"]) if from_general else None
-    return train_rooms(rows, rooms, output, Schedule(epochs, seed, ROOM_EPOCHS_PER_AVERAGE), general)
+    return train_rooms(rows, rooms, output, schedule, general)
+
+
+@tidy_staging()
+def renew_and_predict(
+    spark: SparkSession, data_dir: DataDir, output: str, schedule: Schedule = Schedule()
+) -> DataFrame:
+    """Train the rooms whose model is missing or older than their data, then score all rooms.
+
+    The first run copies `room_models` to `output`; from then on they are kept there. Returns the
+    table `predictions`, with each room's `model_status` and the `test_label` of held-out rows.
+    """
+    inputs, store = Inputs(spark, data_dir), room_model_table(spark, output)
+    if not store.version():
+        store.replace(inputs["room_models"])
+    measurements, rooms = recordings(spark, data_dir)
+    rows = staged(room_training_sets(measurements, rooms))
+    due = staged(audit_models(rows, rooms, store.read()).where("status IN ('missing', 'stale')"))
+    due_rows = join_spread(rows, due.select("room_id"), "room_id", "measurement_id")
+    tested = train_rooms(due_rows, due, output, schedule, dated_by_data=True)
+
+    trained = due.where(F.col("labelled_rows") >= MIN_ROOM_ROWS).selectExpr("room_id", "'trained' AS status")
+    statuses = store.read().select("room_id").join(trained, "room_id", "left").fillna("kept")
+    predictions = Estimator(store.read(), inputs["general_model"]).predict(measurements, rooms)
+    described = (
+        join_spread(predictions, statuses, "room_id", "measurement_id", "left")
+        .join(tested, ["room_id", "measurement_id"], "left")
+        .withColumns({"model_status": F.coalesce("status", F.lit("none")), "test_label": F.col("actual")})
+        .select(*ROW_KEYS, "model_status", "test_label", ROOM_ESTIMATE, GENERAL_ESTIMATE)
+    )
+    return Table(spark, f"{output}/predictions").replace(described).read()

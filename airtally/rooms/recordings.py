@@ -3,17 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.rooms.sessions import DEVICE_COLUMNS, select_room
-from airtally.sources.inputs import DataDir, read_tables
+from airtally.functions.times import instant
+from airtally.rooms.sessions import select_room
+from airtally.sources.inputs import DataDir, Inputs
 
 
 def recordings(
-    spark: SparkSession, data_dir: DataDir, room_id: int | None = None
+    spark: SparkSession, data_dir: DataDir, room_id: int | None = None, for_labels: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """`measurements` and `rooms`. For one room, the scan is narrowed to its two devices."""
-    measurements, rooms = read_tables(spark, data_dir, "measurements", "rooms")
+    """`measurements` and `rooms`. For one room, the scan is narrowed to its devices and its session.
+
+    The nearest head count may lie outside the session, so `for_labels` keeps the camera's whole series.
+    """
+    inputs = Inputs(spark, data_dir)
+    rooms = select_room(inputs["rooms"], room_id)
     if room_id is None:
-        return measurements, rooms
-    room = select_room(rooms, room_id)
-    devices = room.select(*DEVICE_COLUMNS.values()).first() or ()
-    return measurements.where(F.col("device_id").isin(list(devices))), room
+        return inputs["measurements"], rooms
+    room = rooms.where("start_measurements <= end_measurements").first()
+    if room is None:
+        return inputs["measurements"].where(F.lit(False)), rooms
+    start, end, device = room.start_measurements, room.end_measurements, F.col("device_id")
+    own = device.isin(room.co2_device_uuid, room.camera_device_uuid)
+    in_session = F.col("datetime").between(instant(start), instant(end))
+    if for_labels:
+        return inputs["measurements"].where(own & (in_session | (device == room.camera_device_uuid))), rooms
+    return inputs.read("measurements", start.date(), end.date()).where(own & in_session), rooms

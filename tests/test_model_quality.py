@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from airtally.features.changes import FEATURES, LABEL
-from airtally.models import queries
+from airtally.models import queries, trials
 from airtally.sources.tables import Table
 from tests.support import defined, sample_dir, start_all
 
@@ -22,7 +22,9 @@ def outputs(tmp_path_factory):
 @pytest.fixture(scope="module")
 def runs(request, spark, outputs):
     def run(name):
-        return getattr(queries, name)(spark, sample_dir(SCALE), str(outputs / name)).toPandas()
+        epochs = trials.ROOM_EPOCHS if name.endswith(("room_models", "and_predict")) else trials.EPOCHS
+        options = {"epochs": epochs} if hasattr(trials, name) else {}
+        return getattr(queries, name)(spark, sample_dir(SCALE), str(outputs / name), **options).toPandas()
 
     yield from start_all(request, run)
 
@@ -83,7 +85,7 @@ def test_general_model(result, written, training_set):
     losses = written("reports/general_model/losses").sort_values("epoch")
     np.testing.assert_allclose(model["mean"], train[list(FEATURES)].mean(), rtol=1e-8)
     np.testing.assert_allclose(model["scale"], train[list(FEATURES)].std(ddof=0), rtol=1e-8)
-    assert list(losses.epoch) == list(range(1, queries.QUICK_EPOCHS + 1))
+    assert list(losses.epoch) == list(range(1, trials.EPOCHS + 1))
     assert losses.train_loss.is_monotonic_decreasing
     assert losses.test_loss.iloc[-1] == pytest.approx(mse(result))
     assert written("reports/general_model/errors").mse[0] == pytest.approx(mse(result))
@@ -171,3 +173,29 @@ def test_linear_baseline_solves_the_ridge_problem(spark, training_set):
     result = queries.linear_baseline(spark, sample_dir(SCALE)).toPandas().set_index("term")
     np.testing.assert_allclose(result.coefficient[["intercept", *FEATURES]], solution, rtol=1e-8)
     np.testing.assert_allclose(result.test_mse, np.mean((design(test) @ solution - test[LABEL]) ** 2))
+
+
+@of("retrain_and_predict")
+def test_retraining_renews_exactly_the_missing_and_stale_models(spark, result, written, room_sets, outputs):
+    audit = defined("model_store_audit", sample_dir(SCALE)).to_pandas().set_index("room_id")
+    due = audit.query("status in ('missing', 'stale') and labelled_rows >= 2").index
+    key, own = ["room_id", "measurement_id"], "predicted_occupancy_room_specific"
+    before = defined("predict_occupancy", sample_dir(SCALE)).to_pandas()
+    both = result.merge(before, on=key, suffixes=("", "_before"), validate="1:1")
+    assert len(both) == len(before) == len(result)
+    untouched = np.where(both[f"{own}_before"].isna(), "none", "kept")
+    assert list(both.model_status) == list(np.where(both.room_id.isin(due), "trained", untouched))
+    others = both[both.model_status != "trained"]
+    np.testing.assert_allclose(others[own], others[f"{own}_before"])
+    assert np.isfinite(both[both.model_status == "trained"][own]).all()
+
+    train, test = split_rooms(room_sets[room_sets.room_id.isin(due)])
+    tested = result.dropna(subset="test_label").merge(test, on=key, how="left")
+    assert list(tested.test_label) == list(tested[LABEL]) and len(tested) == len(test.merge(result, on=key))
+    naive = tested.room_id.map(train.groupby("room_id")[LABEL].mean())
+    assert (tested[own] - tested[LABEL]).abs().median() < 0.6 * (naive - tested[LABEL]).abs().median()
+
+    saved_at = audit.saved_at.dropna().to_dict() | room_sets.groupby("room_id").datetime.max()[due].to_dict()
+    assert written("room_models").set_index("room_id").saved_at.to_dict() == saved_at
+    again = queries.retrain_and_predict(spark, sample_dir(SCALE), str(outputs / "retrain_and_predict"))
+    assert again.where("model_status = 'trained' OR test_label IS NOT NULL").isEmpty()

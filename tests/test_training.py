@@ -90,3 +90,22 @@ def test_absurd_readings_leave_predictions_finite(spark, tmp_path, column):
     rows = training_rows(spark, {1: 200}).withColumn(column, absurd)
     predictions = tuples(train_general(rows, str(tmp_path), BRIEF), "predicted")
     assert len(predictions) == 40 and all(math.isfinite(value) for (value,) in predictions)
+
+
+def test_large_labels_are_not_clipped(spark, tmp_path):
+    for people in (2e6, 5e6):
+        rows = training_rows(spark, {1: 50}).withColumn(LABEL, F.lit(people))
+        predictions = tuples(train_general(rows, str(tmp_path), BRIEF), "predicted")
+        assert [value for (value,) in predictions] == pytest.approx([people] * 10, abs=5)
+
+
+def test_training_fails_clearly_if_the_weights_overflow(spark, tmp_path):
+    rows = training_rows(spark, {1: 50}).withColumn(LABEL, F.col(LABEL) * 1e200)
+    with pytest.raises(Exception, match="no longer finite"):
+        train_general(rows, str(tmp_path), BRIEF)
+    assert not Table(spark, str(tmp_path / "general_model")).version()
+
+
+def test_copies_are_averaged_often_at_first():
+    assert [epochs.stop for epochs in Schedule(epochs=40).intervals()] == [1, 2, 4, 8, 16, 26, 36, 40]
+    assert Schedule(epochs=2, epochs_per_average=1).intervals() == [range(1), range(1, 2)]
