@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from pkgutil import resolve_name
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame
 from airtally.features import queries as features
 from airtally.ingest import queries as ingest
 from airtally.models import queries as models
-from airtally.models.network import EPOCHS
 from airtally.plans import maintenance, refresh
 from airtally.reports import queries as reports
 from airtally.rooms import queries as rooms
@@ -27,16 +27,20 @@ from airtally.vision import queries as vision
 
 Job = Callable[..., DataFrame]
 
-_PYTHON_ONLY = ("spark", "decode")
 _OPTION_HELP = {
     "as_of": "the time at which devices are judged, in ISO 8601",
     "at_least": "the share of the largest distance that is good enough",
+    "centre_x": "where the camera's axis meets the picture, as a share of its width",
+    "centre_y": "where the camera's axis meets the picture, as a share of its height",
     "closes_below": "the ppm below which an episode ends",
     "data_dir": "folders of input tables, searched in order",
+    "decode": "module:function that turns a file's bytes into rows x columns x RGB bytes, or None",
     "depth_scale": "the length of one unit of depth",
-    "detector": "the ONNX file of an object detector",
+    "detector": "the ONNX file of an object detector, instead of the one in image_networks",
+    "device_id": "restrict the job to this device",
     "dump_dir": "the folder of JSON lines",
     "epochs": "passes over the train rows",
+    "epochs_per_average": "the most epochs between two averagings of a model's shards",
     "every": "keep running, and look for new files at this interval in seconds",
     "files_per_batch": "the most files to take at a time",
     "first_rows": "how many of each room's first rows to keep",
@@ -52,6 +56,7 @@ _OPTION_HELP = {
     "retention": "how many seconds a picture is kept",
     "room_id": "restrict the job to this room",
     "seed": "the seed of the job's random choices",
+    "shard_rows": "how many train rows one task learns from",
     "single_topic": "publish on the display's topic instead of each sensor's own",
     "spike_ppm": "how far from the local median a reading must be to be a spike",
     "stride": "keep every n-th row and column",
@@ -92,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name not in _PYTHON_ONLY:
+            if parameter.name != "spark":
                 _add_option(command, parameter)
         command.add_argument("--save", help="write the result to this table instead of showing its start")
     return parser
@@ -116,9 +121,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    # A scheduled job should train in full and judge devices by the present.
-    overrides = {"epochs": EPOCHS, "as_of": datetime.now(UTC).replace(tzinfo=None, microsecond=0)}
-    default = overrides.get(parameter.name, parameter.default)
+    default = parameter.default
+    if parameter.name == "as_of":
+        # A scheduled job should judge devices by the present.
+        default = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    if parameter.name == "decode":
+        kind, default = resolve_name, f"{default.__module__}:{default.__name__}"
     if kind is bool:
         settings = {"action": "store_true"}
     elif default is parameter.empty:

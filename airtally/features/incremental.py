@@ -5,8 +5,6 @@ room and hour follows which hours hold those rows, and which hours they look bac
 are read and recomputed, so the work follows the new data rather than the length of a session.
 """
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +16,9 @@ from airtally.features.changes import (
     serving_features,
     with_changes,
 )
-from airtally.functions.times import HOUR, cell_of, duration
-from airtally.ingest.store import MeasurementStore, content_fingerprint
+from airtally.functions.times import HOUR, cell_of
+from airtally.ingest.store import MeasurementStore
+from airtally.rooms.derived import keep_rooms_in_step, measurements_during
 from airtally.rooms.sessions import clip_to_cells
 from airtally.rooms.slices import sensor_series
 from airtally.sources.scratch import staged
@@ -34,13 +33,6 @@ def readings_per_hour(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     return sensor_series(measurements, rooms).groupBy("room_id", hour).agg(F.count("*").alias("readings"))
 
 
-def session_days(rooms: DataFrame, margin: timedelta = timedelta(0)) -> list[date]:
-    """The calendar days that the sessions touch when widened by `margin`."""
-    first = (F.col("start_measurements") - duration(margin)).cast("date")
-    last = (F.col("end_measurements") + duration(margin)).cast("date")
-    return [day for (day,) in rooms.select(F.explode(F.sequence(first, last))).distinct().collect()]
-
-
 def recompute_hours(store: MeasurementStore, rooms: DataFrame, hours: DataFrame) -> DataFrame:
     """All series rows, complete or not, of the hours that new readings affect.
 
@@ -58,10 +50,17 @@ def recompute_hours(store: MeasurementStore, rooms: DataFrame, hours: DataFrame)
         .where("needed")
     )
     pieces = staged(clip_to_cells(rooms, needed.select(*HOUR_KEY, "affected"), HOUR))
-    rows = sensor_series(store.measurements.read(session_days(pieces)), pieces, "affected")
+    rows = sensor_series(measurements_during(store, pieces), pieces, "affected")
     return with_changes(rows, by_room(rows)).where("affected").select(*SERVING_COLUMNS)
 
 
+def rows_changed_by(new: DataFrame, store: MeasurementStore, rooms: DataFrame, hours: DataFrame) -> DataFrame:
+    """`recompute_hours` for `new` measurements that the `readings` of `hours` already include."""
+    added = staged(readings_per_hour(new, rooms).select(*HOUR_KEY, F.lit(True).alias("has_new")))
+    own = hours.select(*HOUR_KEY, "readings").join(added, "room_id", "left_semi")
+    return recompute_hours(store, rooms, own.join(added, HOUR_KEY, "left"))
+
+
 class FeatureStore:
     """The table `features` in a folder, equal to `serving_features` over a measurement store."""
 
@@ -69,31 +68,22 @@ class FeatureStore:
         spark = rooms.sparkSession
         self.store = store
         self.rooms = rooms
-        self.basis = content_fingerprint(rooms)
-        self.hours = Table(spark, f"{folder}/readings_per_hour", HOUR_KEY, self_compacting=True)
+        self.hours = Table(spark, f"{folder}/readings_per_hour", HOUR_KEY)
         self.features = Table(spark, f"{folder}/features", ["room_id", "measurement_id"])
 
     def catch_up(self) -> None:
         """Take in the measurements that were stored since the last call."""
-        self.store.keep_in_step(self.hours, self.basis, self._all_hours, self._changed_hours)
-        self.store.keep_in_step(self.features, self.basis, self._all_features, self._changed_features)
+        keep_rooms_in_step(self.store, self.hours, self.rooms, readings_per_hour, self._changed_hours)
+        keep_rooms_in_step(self.store, self.features, self.rooms, serving_features, self._changed_features)
 
     def read(self) -> DataFrame:
         """The current features."""
         return self.features.read()
 
-    def _all_hours(self, measurements: DataFrame) -> DataFrame:
-        return readings_per_hour(measurements, self.rooms)
-
-    def _changed_hours(self, new: DataFrame) -> DataFrame:
-        added = staged(readings_per_hour(new, self.rooms))
+    def _changed_hours(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
+        added = staged(readings_per_hour(new, rooms))
         both = self.hours.read().join(added, HOUR_KEY, "left_semi").unionByName(added)
         return both.groupBy(*HOUR_KEY).agg(F.sum("readings").alias("readings"))
 
-    def _all_features(self, measurements: DataFrame) -> DataFrame:
-        return serving_features(measurements, self.rooms)
-
-    def _changed_features(self, new: DataFrame) -> DataFrame:
-        added = staged(readings_per_hour(new, self.rooms).select(*HOUR_KEY, F.lit(True).alias("has_new")))
-        hours = self.hours.read().join(added, "room_id", "left_semi").join(added, HOUR_KEY, "left")
-        return recompute_hours(self.store, self.rooms, hours).withColumn(DELETED, ~is_complete())
+    def _changed_features(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
+        return rows_changed_by(new, self.store, rooms, self.hours.read()).withColumn(DELETED, ~is_complete())

@@ -51,9 +51,9 @@ def serving_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return changes.serving_features(*recordings(spark, data_dir))
 
 
-def latest_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def latest_features(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
     """The model inputs behind each room's current estimate, to explain a surprising one."""
-    return newest.latest_features(*recordings(spark, data_dir))
+    return newest.latest_features(*recordings(spark, data_dir, room_id))
 
 
 def clock_time_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:

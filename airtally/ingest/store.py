@@ -4,16 +4,17 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.ingest.messages import accepted, rejected, with_reject_reason
 from airtally.sources.scratch import cached, tidy_staging
-from airtally.sources.tables import Table
+from airtally.sources.tables import Position, Table
 
 log = logging.getLogger(__name__)
 
 Derivation = Callable[[DataFrame], DataFrame]
+Rebase = Callable[[DataFrame, Position], DataFrame]
 
 
 class MergeCounts(NamedTuple):
@@ -30,10 +31,15 @@ def measurement_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/measurements", ["measurement_id"], "datetime", layout)
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of each whole row."""
+    # Hashes skip nulls, so a value that moves to a null neighbour would go unnoticed without JSON.
+    return F.xxhash64(F.to_json(F.struct(*rows.columns)), *rows.columns)
+
+
 def content_fingerprint(rows: DataFrame) -> str:
     """A short text that changes whenever the set of distinct `rows` does."""
-    # Hashes skip nulls, so a value that moves to a null neighbour would go unnoticed without JSON.
-    return str(rows.agg(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")), *rows.columns))).first()[0])
+    return str(rows.agg(F.bit_xor(content_hash(rows))).first()[0])
 
 
 class MeasurementStore:
@@ -61,27 +67,39 @@ class MeasurementStore:
             ).first()
             # Ids rise with arrival, so file statistics rule out nearly all stored rows.
             ids = F.lit(lowest), F.lit(highest)
-            self.rejects.append_new(rejected(judged), F.col("message_id").between(*ids))
-            self.measurements.append_new(accepted(judged), F.col("measurement_id").between(*ids))
+            if refused or not self.rejects.version():
+                self.rejects.append_new(rejected(judged), F.col("message_id").between(*ids))
+            if total > refused or not before:
+                self.measurements.append_new(accepted(judged), F.col("measurement_id").between(*ids))
         inserted = self.measurements.appended(before, self.measurements.version()).count()
         counts = MergeCounts(inserted, total - refused - inserted, refused)
         log.info("Messages: %d inserted, %d already stored, %d rejected", *counts)
         return counts
 
     @tidy_staging()
-    def keep_in_step(self, table: Table, basis: str, build: Derivation, update: Derivation) -> None:
+    def keep_in_step(
+        self,
+        table: Table,
+        basis: Position,
+        build: Derivation,
+        update: Derivation,
+        rebase: Rebase | None = None,
+    ) -> None:
         """Bring a derived table up to date, doing nothing if it is.
 
         `update` turns the measurements that the table has not seen into upserts. `build` derives
-        the whole table from all of them; it runs the first time, after the store has been
-        compacted, and whenever `basis`, a fingerprint of the table's other inputs, has changed.
+        the whole table from all of them; it runs the first time and after the store has been
+        replaced or compacted. `basis` identifies the table's other inputs. If it has changed, `rebase`
+        takes the place of `update` and also gets the old basis; without one, the table is built anew.
         """
         source = self.measurements
         seen, now = table.position(), {"basis": basis, "through": source.version()}
-        if not seen or seen["basis"] != basis or seen["through"] < source.oldest_version_in_use():
+        outdated = not seen or seen["through"] < source.oldest_version_in_use()
+        if outdated or (seen["basis"] != basis and not rebase):
             table.replace(build(source.appended(0, now["through"])), now)
         elif seen != now:
-            table.upsert(update(source.appended(seen["through"], now["through"])), now)
+            new = source.appended(seen["through"], now["through"])
+            table.upsert(update(new) if seen["basis"] == basis else rebase(new, seen["basis"]), now)
 
 
 class DerivedTable(Protocol):

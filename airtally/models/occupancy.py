@@ -1,12 +1,13 @@
 """Occupancy estimates from the saved room models and the general model."""
 
+import hashlib
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.features.changes import WARM_UP_ROWS, by_room, is_complete, with_changes, with_changes_of_padded
-from airtally.features.newest import latest_reading, newest_per_room
+from airtally.features.newest import newest_per_room
 from airtally.functions.times import cell_of, duration, floor_time
 from airtally.models.saved import flattened, load_general
 from airtally.models.scaling import scaling_aggregates
@@ -31,6 +32,12 @@ class Estimator:
         self.room_models = flattened(room_models)
         self.general = load_general(general_model)
 
+    def with_model_marks(self, rooms: DataFrame) -> DataFrame:
+        """Add two columns that change whenever a model that scores the room does."""
+        own = self.room_models.select("room_id", F.xxhash64("parameters", "mean", "scale").alias("own_mark"))
+        general = hashlib.sha256(b"".join(part.tobytes() for part in self.general)).hexdigest()
+        return rooms.join(own, "room_id", "left").withColumn("general_mark", F.lit(general))
+
     def predict(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         """Both estimates for every complete feature row."""
         readings = sensor_series(measurements, rooms)
@@ -63,20 +70,6 @@ class Estimator:
         return score_by_room(rows, one_per_room, models, self.general, keep)
 
 
-def live_from_predictions(measurements: DataFrame, rooms: DataFrame, predictions: DataFrame) -> DataFrame:
-    """`Estimator.live` where all predictions are at hand, which takes no sorting and no scoring."""
-    latest = sensor_series(measurements, rooms).groupBy("room_id").agg(latest_reading())
-    prediction = F.struct("datetime", "measurement_id", ROOM_ESTIMATE, GENERAL_ESTIMATE)
-    newest = predictions.groupBy("room_id").agg(F.max(prediction).alias("newest"))
-    return latest.join(newest, "room_id", "left").select(
-        "room_id",
-        *_latest_columns(),
-        F.col("newest.datetime").alias("features_at"),
-        f"newest.{ROOM_ESTIMATE}",
-        f"newest.{GENERAL_ESTIMATE}",
-    )
-
-
 def smooth(predictions: DataFrame, span: timedelta = FIVE_MINUTES) -> DataFrame:
     """Each estimate with the mean of its room's estimates over the trailing `span`, ends included.
 

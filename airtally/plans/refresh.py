@@ -1,54 +1,73 @@
 """The whole back end in one job: take in what is new, score it and publish current occupancy."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.ingest.store import MeasurementStore
-from airtally.models.occupancy import Estimator, live_from_predictions
+from airtally.models.occupancy import Estimator
 from airtally.plans.stages import Stages
 from airtally.rooms.store import RoomStore
 from airtally.sources.inputs import DataDir, Inputs
 from airtally.sources.scratch import fresh_folder, tidy_staging
-from airtally.sources.tables import Table
+from airtally.sources.tables import Table, VersionedFolder
+from airtally.streaming.board import OccupancyBoard
+
+log = logging.getLogger(__name__)
 
 
 @tidy_staging()
 def refresh_occupancy(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
-    """Merge new messages and room changes, score all rooms and publish their current occupancy.
+    """Merge new messages and room changes, rescore what they affect and publish current occupancy.
 
     The first run copies `measurements` and `rooms` to `output`; from then on they are kept there.
-    A stage whose inputs have not changed since it finished is not run again.
+    Later runs read only new message files, and rescore only the hours that those affect and the
+    rooms whose settings or models changed. A stage whose inputs are unchanged is not run again.
     """
     inputs = Inputs(spark, data_dir)
     inputs.check("messages", "measurements", "rooms", "room_changes", "room_models", "general_model")
     output = output or fresh_folder(spark, "refresh_occupancy")
     store, room_store = MeasurementStore(spark, output), RoomStore(spark, output)
     measurements, rooms = store.measurements, room_store.rooms
-    predictions = Table(spark, f"{output}/predictions")
-    current = Table(spark, f"{output}/current_occupancy")
+    _warn_if_seeds_changed(inputs, VersionedFolder(spark, f"{output}/stage_reports/seeds"))
 
     def merge_messages() -> dict[str, int]:
         store.seed(inputs["measurements"])
-        return {**store.merge(inputs["messages"])._asdict(), "rows": measurements.read().count()}
+        with inputs.unread("messages", Table(spark, f"{output}/messages_read")) as messages:
+            return {**store.merge(messages)._asdict(), "rows": measurements.read().count()}
 
     def merge_room_changes() -> dict[str, int]:
         room_store.seed(inputs["rooms"])
         room_store.merge(inputs["room_changes"])
         return {"rejected": room_store.rejects.read().count(), "rows": rooms.read().count()}
 
-    def predict() -> dict[str, int]:
-        estimator = Estimator(inputs["room_models"], inputs["general_model"])
-        predictions.replace(estimator.predict(measurements.read(), rooms.read()))
-        return {"rows": predictions.read().count()}
-
-    def publish() -> dict[str, int]:
-        live = live_from_predictions(measurements.read(), rooms.read(), predictions.read())
-        current.replace(live.join(rooms.read().select("room_id", "room_name"), "room_id"))
-        return {"rows": current.read().count()}
-
     stages = Stages(spark, f"{output}/stage_reports")
     stages.run("measurements", merge_messages, inputs.fingerprint("messages"))
     stages.run("rooms", merge_room_changes, inputs.fingerprint("room_changes"))
+
+    estimator = Estimator(inputs["room_models"], inputs["general_model"])
     models_version = inputs.fingerprint("room_models", "general_model")
-    stages.run("predictions", predict, measurements.version(), rooms.version(), models_version)
-    stages.run("current_occupancy", publish, predictions.version())
-    return current.read()
+    board = OccupancyBoard(store, rooms.read(), estimator, models_version, output, shown=("room_name",))
+
+    def predict() -> dict[str, int]:
+        before = board.predictions.version()
+        board.catch_up_hours()
+        board.catch_up_predictions()
+        return {"rescored": board.predictions.appended(before, board.predictions.version()).count()}
+
+    def publish() -> dict[str, int]:
+        board.catch_up_current()
+        return {"rows": board.read().count()}
+
+    versions = measurements.version(), rooms.version(), models_version
+    stages.run("predictions", predict, *versions)
+    stages.run("current_occupancy", publish, *versions)
+    return board.read()
+
+
+def _warn_if_seeds_changed(inputs: Inputs, record: VersionedFolder) -> None:
+    fingerprint = inputs.fingerprint("measurements", "rooms")
+    if not record.version():
+        record.publish(fingerprint=fingerprint)
+    elif record.manifest()["fingerprint"] != fingerprint:
+        log.warning("The given measurements or rooms have changed since the first run copied them. Ignored.")

@@ -49,11 +49,11 @@ def initial_events(rooms: DataFrame) -> DataFrame:
     )
 
 
-def replay(events: DataFrame) -> DataFrame:
+def replay(events: DataFrame, *also: str) -> DataFrame:
     """The rooms that remain when the events take effect in `change_id` order.
 
     No room's events need sorting. A room exists from its first addition after its last deletion,
-    and shows its last update if that came later still.
+    and shows its last update if that came later still. `also` may ask for that event's `change_id`.
     """
     event = F.struct("change_id", *ROOM_FIELDS)
     last = events.groupBy("room_id").agg(
@@ -67,7 +67,7 @@ def replay(events: DataFrame) -> DataFrame:
         .groupBy("room_id")
         .agg(F.greatest(F.min(event), F.first("updated")).alias("room"))
     )
-    return remaining.select("room_id", *(f"room.{name}" for name in ROOM_FIELDS))
+    return remaining.select("room_id", *(f"room.{name}" for name in (*ROOM_FIELDS, *also)))
 
 
 def history(events: DataFrame) -> DataFrame:

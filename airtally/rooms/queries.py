@@ -39,14 +39,19 @@ def room_previews(spark: SparkSession, data_dir: DataDir, first_rows: int = 5) -
     return room_measurements(spark, data_dir, first_rows=first_rows)
 
 
-def room_devices(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def room_devices(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
     """The pairs of device and type that can be charted for each room."""
-    return slices.room_devices(*recordings(spark, data_dir))
+    return slices.room_devices(*recordings(spark, data_dir, room_id))
 
 
-def device_series(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:
-    """The chart data of every device in each room: its numbers of any type over the session."""
-    return slices.device_series(*recordings(spark, data_dir, room_id))
+def device_series(
+    spark: SparkSession, data_dir: DataDir, room_id: int | None = None, device_id: str | None = None
+) -> DataFrame:
+    """The chart data of all devices of a room, or of one: its numbers of any type over the session."""
+    measurements, rooms = recordings(spark, data_dir, room_id)
+    if device_id is not None:
+        measurements = measurements.where(measurements.device_id == device_id)
+    return slices.device_series(measurements, rooms)
 
 
 def room_series(spark: SparkSession, data_dir: DataDir, room_id: int | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ class RoomStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rooms = Table(spark, f"{folder}/rooms", ["room_id"], self_compacting=True)
+        self.rooms = Table(spark, f"{folder}/rooms", ["room_id"])
         self.events = Table(spark, f"{folder}/room_events", ["change_id"])
         self.rejects = Table(spark, f"{folder}/rejected_room_changes", ["change_id"])
 

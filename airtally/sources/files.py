@@ -1,12 +1,19 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import closing
 from functools import cached_property
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a `Location.uri`, since tasks cannot reach Hadoop's."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 class Location:
     """A path on local disk, HDFS or an object store."""
 
@@ -30,10 +37,10 @@ class Location:
         entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         """The content of a small file."""
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""

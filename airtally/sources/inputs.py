@@ -1,26 +1,41 @@
 """The input tables of a job, as batches or as file streams."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location
 from airtally.sources.schemas import SCHEMAS
+from airtally.sources.scratch import staged
 from airtally.sources.tables import Table
 
 # A folder of tables, or several that are searched in order.
 DataDir = str | Sequence[str]
 
+_FILE_LIST = "path string, modificationTime timestamp, length bigint"
+_GLOB_CHARACTER = r"[\\{}\[\]*?]"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
+class Arrivals(NamedTuple):
+    """A stream, and the way from one of its micro-batches to the rows that have arrived."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+
+
 class Inputs:
     """Finds tables by name and reads them with their declared schemas.
 
@@ -37,20 +52,55 @@ class Inputs:
         """A whole table."""
         return self.read(name)
 
-    def read(self, name: str, since: date | None = None) -> DataFrame:
-        """A table, from which the days before `since` may be left out."""
+    def read(self, name: str, since: date | None = None, until: date | None = None) -> DataFrame:
+        """A table, from which the days before `since` and after `until` may be left out."""
         source = self._find(name)
         if isinstance(source, Table):
-            return source.read(since=since).select(*StructType.fromDDL(SCHEMAS[name]).names)
+            return _declared(source.read(since=since, until=until), name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(source)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table's plain Parquet files as a stream, including those that land later."""
-        folder, _, file_name = self._find(name, plain_only=True).rpartition("/")
+        source = self._find(name)
+        if isinstance(source, Table):
+            raise ValueError(f"This job streams plain files, but another job writes {source.root.path}.")
+        folder, _, file_name = source.rpartition("/")
         reader = taking_all_files(self.spark.readStream.schema(SCHEMAS[name]), files_per_batch)
         # The file source takes a single file only when it is spelled as a pattern.
         return reader.parquet(f"{folder}/{{{file_name}}}")
 
+    def arrivals(self, name: str, files_per_batch: int | None = None) -> Arrivals:
+        """What lands in a table of plain files, or what another job writes to its table."""
+        source = self._find(name)
+        if not isinstance(source, Table):
+            return Arrivals(self.stream(name, files_per_batch))
+
+        def written(announced: DataFrame) -> DataFrame:
+            version = F.get_json_object("value", "$.version").cast("long")
+            versions = [number for (number,) in announced.select(version).collect()]
+            return _declared(source.written_by(versions), name)
+
+        reader = taking_all_files(self.spark.readStream, files_per_batch)
+        return Arrivals(reader.text(source.announcements()), written)
+
+    @contextmanager
+    def unread(self, name: str, record: Table) -> Iterator[DataFrame]:
+        """The part of a growing table that `record` does not list. It does once the block has succeeded."""
+        source = self._find(name)
+        if isinstance(source, Table):
+            through = source.version()
+            yield _declared(source.appended(record.position(), through), name)
+            record.replace(small_table(self.spark, [], _FILE_LIST), through)
+            return
+        if not record.version():
+            files = staged(self._files([source]))
+            yield self.read(name)
+        else:
+            files = staged(self._files([source]).subtract(record.read()))
+            paths = (re.sub(_GLOB_CHARACTER, r"\\\g<0>", row.path) for row in files.collect())
+            yield self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+        record.append(files)
+
     def check(self, *names: str) -> None:
         """Raise `SchemaError` unless the stored tables have all their declared columns."""
         problems = []
@@ -70,14 +120,16 @@ class Inputs:
         sources = [self._find(name) for name in names]
         marks = [source.folder(source.version()) for source in sources if isinstance(source, Table)]
         if paths := [source for source in sources if isinstance(source, str)]:
-            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-            marks += files.selectExpr("string(bit_xor(xxhash64(path, length, modificationTime)))").first()
+            marks += self._files(paths).selectExpr("string(bit_xor(xxhash64(*)))").first()
         return " ".join(map(str, marks))
 
-    def _find(self, name: str, plain_only: bool = False) -> Table | str:
+    def _files(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+
+    def _find(self, name: str) -> Table | str:
         for folder in self.folders:
             table, plain = Table(self.spark, f"{folder}/{name}"), f"{folder}/{name}.parquet"
-            if not plain_only and table.version():
+            if table.version():
                 return table
             if Location(self.spark, plain).exists():
                 return plain
@@ -101,3 +153,7 @@ def taking_all_files(reader: DataStreamReader, files_per_batch: int | None) -> D
     """Make a file stream take late uploads too; by default it skips files over a week old."""
     reader = reader.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)

@@ -33,6 +33,7 @@ SCHEMAS = {
     "depth_maps": "frame_id bigint, height int, width int, pixel_size double, depths array<float>",
     "room_models": f"room_id bigint, {_SAVED_NETWORK}",
     "general_model": f"model_key string, {_SAVED_NETWORK}",
+    "image_networks": "network_id bigint, task string, onnx binary",
 }
 
 # Readings with equal times are ordered by arrival.

@@ -3,6 +3,10 @@
 Every write goes to a new Parquet folder, `table_version=<n>`, and counts only once a small
 manifest names it. Nothing is overwritten or removed, so readers can work while a job or stream
 writes. A folder takes one writer at a time.
+
+A stream writes thousands of small versions, so every eighth write takes in the seven before it, every
+eighth of those the seven of that size, and so on. A read thus opens few folders, and no write copies
+the whole history.
 """
 
 import json
@@ -17,10 +21,11 @@ from airtally.sources.files import Location
 
 DELETED = "_deleted"
 
-# For tables that every batch of a stream reads, so that their upserts do not pile up.
-COMPACT_AFTER = 16
+MERGE_EVERY = 8
 
 _VERSION = "table_version"
+# The version that first wrote a row, if a later one has taken it in.
+_ORIGIN = "table_origin"
 _DAY = "table_day"
 _MANIFESTS = "_manifests"
 
@@ -29,6 +34,9 @@ _MAX_ROWS_PER_DAY_FILE = 1_000_000
 
 Position = int | str | dict
 
+# A version in use and the number of writes that it holds; 0 for one that replaced the content.
+_Part = tuple[int, int]
+
 
 class VersionedFolder:
     """Numbered versions of anything that can be written to a folder."""
@@ -41,7 +49,7 @@ class VersionedFolder:
         """The description of the newest finished version; empty if there is none."""
         folder = self.root / _MANIFESTS
         newest = folder.last_name("*.json")
-        return json.loads((folder / newest).read_text()) if newest else {}
+        return json.loads((folder / newest).read_bytes()) if newest else {}
 
     def version(self) -> int:
         """The number of the newest finished version; 0 if there is none."""
@@ -51,6 +59,10 @@ class VersionedFolder:
         """Where a version's files lie."""
         return f"{self.root.path}/{_VERSION}={version}"
 
+    def announcements(self) -> str:
+        """A glob pattern with one file, named by its number, for each finished version."""
+        return f"{self.root.path}/{_MANIFESTS}/*.json"
+
     def publish(self, write: Callable[[str], None] | None = None, **description) -> int:
         """Let `write` fill a new folder, then make that the newest version."""
         version = self.version() + 1
@@ -69,7 +81,7 @@ class Table(VersionedFolder):
     A write may record a `position`: how far into its input the job had got. The position becomes
     visible together with the rows, which lets a restarted job carry on exactly once.
     With `day_of`, files are partitioned by the day of that time column and sorted by `sort_by`.
-    With `self_compacting`, upserts are folded in whenever `COMPACT_AFTER` have piled up.
+    `rows_per_file` keeps files of very large rows small enough to read.
     """
 
     def __init__(
@@ -79,13 +91,13 @@ class Table(VersionedFolder):
         key: Sequence[str] = (),
         day_of: str | None = None,
         sort_by: Sequence[str] = (),
-        self_compacting: bool = False,
+        rows_per_file: int = 0,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.day_of = day_of
         self.sort_by = list(sort_by)
-        self.self_compacting = self_compacting
+        self.rows_per_file = rows_per_file
 
     def position(self) -> Position:
         """The position recorded by the last write; 0 if nothing was written."""
@@ -97,7 +109,7 @@ class Table(VersionedFolder):
 
     def oldest_version_in_use(self) -> int:
         """The version that last replaced the content. Older folders may be removed by hand."""
-        return _versions(self._required_manifest(), "rows")[0]
+        return _parts(self._required_manifest(), "rows")[0][0]
 
     def replace(self, rows: DataFrame, position: Position = 0) -> "Table":
         """Make `rows` the table's whole content."""
@@ -125,58 +137,74 @@ class Table(VersionedFolder):
         manifest = self.manifest()
         if not manifest:
             return self.replace(rows.where(~F.col(DELETED)).drop(DELETED), position)
-        self._write(rows, "changes", manifest, position)
-        if self.self_compacting and len(_versions(manifest, "changes")) + 1 >= COMPACT_AFTER:
-            self.compact()
-        return self
+        return self._write(rows, "changes", manifest, position)
 
     def compact(self) -> "Table":
         """Rewrite the content as one version, with the layout and position that it has."""
         manifest = self._required_manifest()
         rewriter = Table(self.spark, self.root.path, **manifest["layout"])
-        return rewriter.replace(self.read(), manifest["position"])
+        return rewriter._write(self._current(manifest, F.lit(True)), "rows", {}, manifest["position"])
 
-    def read(self, days: Sequence[date] | None = None, since: date | None = None) -> DataFrame:
-        """The current rows. A table with `day_of` skips the files outside `days` or before `since`."""
+    def read(
+        self, days: Sequence[date] | None = None, since: date | None = None, until: date | None = None
+    ) -> DataFrame:
+        """The current rows. A table with `day_of` skips the files of days that are not asked for."""
         manifest = self._required_manifest()
-        wanted = _day_filter(days, since) if manifest["layout"]["day_of"] else F.lit(True)
-        rows = self._scan(manifest, _versions(manifest, "rows")).where(wanted)
-        if changed := _versions(manifest, "changes"):
-            key = manifest["layout"]["key"]
-            changes = self._scan(manifest, changed).where(wanted)
-            newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
-            age = F.row_number().over(newest_first) if len(changed) > 1 else F.lit(1)
-            current = changes.withColumn("_age", age).where(f"_age = 1 AND NOT {DELETED}")
-            rows = rows.join(changes, key, "left_anti").unionByName(current.drop("_age"))
-        return rows.select(*_schema(manifest).names)
+        wanted = _day_filter(days, since, until) if manifest["layout"]["day_of"] else F.lit(True)
+        return self._current(manifest, wanted).drop(_ORIGIN)
 
     def appended(self, after: int, through: int) -> DataFrame:
-        """The rows added by the versions above `after`, up to and including `through`."""
+        """The rows first written by the versions above `after`, up to and including `through`."""
+        return self._written(after + 1, F.col(_ORIGIN) <= through)
+
+    def written_by(self, versions: Sequence[int]) -> DataFrame:
+        """The rows first written by these versions."""
+        return self._written(min(versions, default=0), F.col(_ORIGIN).isin(list(versions)))
+
+    def _written(self, first: int, wanted: Column) -> DataFrame:
         manifest = self._required_manifest()
-        versions = [number for number in _versions(manifest, "rows") if after < number <= through]
-        return self._scan(manifest, versions).select(*_schema(manifest).names)
+        parts = [part for kind in ("rows", "changes") for part in _parts(manifest, kind) if part[0] >= first]
+        written = self._scan(manifest, parts).where((F.col(_ORIGIN) >= first) & wanted)
+        return written.where(f"{DELETED} IS NOT TRUE").drop(DELETED, _ORIGIN)
+
+    def _current(self, manifest: dict, wanted: Column) -> DataFrame:
+        rows = self._scan(manifest, _parts(manifest, "rows"), wanted)
+        if changed := _parts(manifest, "changes"):
+            key, changes = manifest["layout"]["key"], self._scan(manifest, changed, wanted)
+            newest = _newest(changes, key) if len(changed) > 1 else changes
+            rows = rows.join(changes, key, "left_anti").unionByName(newest.where(f"NOT {DELETED}"))
+        return rows.select(*_schema(manifest).names, _ORIGIN)
 
     def _write(self, rows: DataFrame, kind: str, previous: dict, position: Position) -> "Table":
+        parts, taken_in, writes = {name: _parts(previous, name) for name in ("rows", "changes")}, [], 1
+        while [count for _, count in parts[kind][1 - MERGE_EVERY :]] == [writes] * (MERGE_EVERY - 1):
+            taken_in += [parts[kind].pop() for _ in range(MERGE_EVERY - 1)]
+            writes *= MERGE_EVERY
+        if taken_in:
+            rows = rows.unionByName(self._scan(previous, taken_in), allowMissingColumns=True)
+            rows = (_newest(rows, self.key) if kind == "changes" else rows).hint("rebalance")
         if self.day_of:
             by_day = rows.withColumn(_DAY, F.col(self.day_of).cast("date")).hint("rebalance", _DAY)
             writer = by_day.sortWithinPartitions(_DAY, *self.sort_by).write.partitionBy(_DAY)
             writer = writer.option("maxRecordsPerFile", _MAX_ROWS_PER_DAY_FILE)
         else:
-            writer = rows.write
+            writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
         self.publish(
             writer.parquet,
             kind=kind,
-            builds_on={name: _versions(previous, name) for name in ("rows", "changes")},
+            writes=writes if previous else 0,
+            builds_on=parts,
             position=position,
             layout={"key": self.key, "day_of": self.day_of, "sort_by": self.sort_by},
-            schema=rows.drop(DELETED).schema.jsonValue(),
+            schema=rows.drop(DELETED, _ORIGIN).schema.jsonValue(),
         )
         return self
 
-    def _scan(self, manifest: dict, versions: list[int]) -> DataFrame:
-        schema = _schema(manifest).add(DELETED, "boolean").add(_VERSION, "long").add(_DAY, "date")
-        reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*map(self.folder, versions))
+    def _scan(self, manifest: dict, parts: list[_Part], wanted: Column | str = "true") -> DataFrame:
+        schema = _schema(manifest).add(DELETED, "boolean").add(_ORIGIN, "long")
+        reader = self.spark.read.schema(schema.add(_VERSION, "long").add(_DAY, "date"))
+        rows = reader.option("basePath", self.root.path).parquet(*(self.folder(part[0]) for part in parts))
+        return rows.where(wanted).withColumn(_ORIGIN, F.coalesce(_ORIGIN, _VERSION)).drop(_VERSION, _DAY)
 
     def _required_manifest(self) -> dict:
         if manifest := self.manifest():
@@ -184,15 +212,21 @@ class Table(VersionedFolder):
         raise FileNotFoundError(f"No table has been written to {self.root.path}.")
 
 
-def _day_filter(days: Sequence[date] | None, since: date | None) -> Column:
+def _day_filter(days: Sequence[date] | None, since: date | None, until: date | None) -> Column:
     listed = F.lit(True) if days is None else F.col(_DAY).isin(list(days))
-    return listed if since is None else listed & (F.col(_DAY) >= since)
+    return listed & F.col(_DAY).between(since or date.min, until or date.max) if since or until else listed
 
 
-def _versions(manifest: dict, kind: str) -> list[int]:
+def _parts(manifest: dict, kind: str) -> list[_Part]:
     if not manifest:
         return []
-    return manifest["builds_on"][kind] + ([manifest["version"]] if manifest["kind"] == kind else [])
+    own = [(manifest["version"], manifest["writes"])] if manifest["kind"] == kind else []
+    return manifest["builds_on"][kind] + own
+
+
+def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc_nulls_first(_ORIGIN)))
+    return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _schema(manifest: dict) -> StructType:

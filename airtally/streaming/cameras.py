@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.ingest.messages import head_count_messages
@@ -14,7 +14,7 @@ from airtally.vision.photos import Decoder
 
 
 class CameraOutbox:
-    """The tables `outgoing_messages`, `expired_frames` and `retained_frames` in a folder.
+    """The tables `outgoing_messages`, `expired_frames`, `retained_frames` and `skipped_files` in a folder.
 
     Each table records the last batch that it took, so a repeated batch adds nothing.
     """
@@ -24,6 +24,7 @@ class CameraOutbox:
         self.messages = Table(spark, f"{folder}/outgoing_messages")
         self.expired = Table(spark, f"{folder}/expired_frames")
         self.retained = Table(spark, f"{folder}/retained_frames")
+        self.skipped = Table(spark, f"{folder}/skipped_files")
 
     def publish(self, frames: DataFrame, batch_number: int, identifier: str) -> None:
         """Take frames with their `people`. One without a count sends nothing, but still expires."""
@@ -39,6 +40,13 @@ class CameraOutbox:
             self.expired.append_once(judged.where("expired").drop("expired"), batch_number)
             self.retained.replace(judged.where("NOT expired").drop("expired"), batch_number)
 
+    def list_skipped(self, files: DataFrame) -> None:
+        """Replace the list of files that the loop does not take, each with a `reason` and `expired`."""
+        reason = F.when(F.col("size_bytes") == 0, "empty").otherwise("hidden").alias("reason")
+        frames = _as_frames(files, reason).unionByName(self.retained.read(), allowMissingColumns=True)
+        with cached(frames):
+            self.skipped.replace(with_expired(frames, self.retention).dropna(subset="reason"))
+
 
 def people_in_photos(
     files: DataFrame, classes: DataFrame, detector: Loader | str, decode: Decoder
@@ -48,11 +56,11 @@ def people_in_photos(
     A file's folder names its camera. Its name gives the time, or else its modification time does.
     """
     person_ids = [class_id for class_id, name in class_names(classes).items() if name == PERSON]
-    photos = files.select(
-        "path",
-        F.element_at("folders", -1).alias("device_id"),
-        F.coalesce("name_time", "modified_at").alias("captured_at"),
-        "content",
-    )
+    photos = _as_frames(files, F.col("content"))
     people = F.array_size(F.filter("class_ids", lambda class_id: class_id.isin(person_ids)))
     return with_class_ids(photos, detector, decode).withColumn("people", people).drop("class_ids")
+
+
+def _as_frames(files: DataFrame, also: Column) -> DataFrame:
+    device_id = F.element_at("folders", -1).alias("device_id")
+    return files.select("path", device_id, F.coalesce("name_time", "modified_at").alias("captured_at"), also)

@@ -5,6 +5,7 @@ table. Given `every`, it looks for new files at that interval until it is stoppe
 the same `output` again resumes where it left off.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -12,22 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.features.incremental import FeatureStore
-from airtally.ingest.messages import co2_messages
+from airtally.ingest.message_log import MessageLog
+from airtally.ingest.messages import co2_messages, head_count_messages
 from airtally.ingest.queries import DEFAULT_AS_OF
-from airtally.ingest.readings import is_recent
 from airtally.ingest.store import DerivedTable, MeasurementStore
 from airtally.models.occupancy import Estimator
+from airtally.models.saved import keep_newest
+from airtally.rooms.sessions import select_room
 from airtally.rooms.store import RoomStore
-from airtally.sources.inputs import DataDir, Inputs
+from airtally.sources.inputs import Arrivals, DataDir, Inputs
 from airtally.sources.scratch import cached, staged, tidy_staging
 from airtally.sources.tables import Table
 from airtally.streaming import devices
+from airtally.streaming.board import OccupancyBoard, RoomBoard
 from airtally.streaming.cameras import CameraOutbox, people_in_photos
-from airtally.streaming.rooms import LabelledReadings, OccupancyBoard, RoomWindows
-from airtally.streaming.runner import StreamJob
+from airtally.streaming.rooms import LabelledReadings, RoomWindows
+from airtally.streaming.runner import BatchHandler, Step, StreamJob
 from airtally.vision.frames import detected_people, with_people
-from airtally.vision.networks import Loader
-from airtally.vision.photos import PIXMAP_FILES, Decoder, decode_pixmap, watch_photo_files
+from airtally.vision.networks import Loader, stored_detector
+from airtally.vision.photos import PIXMAP_FILES, Decoder, decode_pixmap, overlooked_files, watch_photo_files
 
 
 def collect_measurements(
@@ -40,7 +44,7 @@ def collect_measurements(
     """The collector: store every good device message once and quarantine the bad ones."""
     job = StreamJob(spark, "collect_measurements", output, every)
     store = MeasurementStore(spark, job.output)
-    messages = Inputs(spark, data_dir).stream("messages", files_per_batch)
+    messages = Inputs(spark, data_dir).arrivals("messages", files_per_batch)
     job.run_batches(messages, lambda batch, _: store.merge(batch))
     return store.measurements.read()
 
@@ -74,7 +78,7 @@ def publish_people_counts(
     people = staged(detected_people(inputs["detections"], inputs["classes"]))
     outbox = CameraOutbox(spark, job.output)
     job.run_batches(
-        inputs.stream("frames", files_per_batch),
+        inputs.arrivals("frames", files_per_batch),
         lambda batch, number: outbox.publish(with_people(batch, people), number, "frame_id"),
     )
     return outbox.messages.read()
@@ -84,24 +88,30 @@ def count_people_in_images(
     spark: SparkSession,
     data_dir: DataDir,
     photo_dir: str,
-    detector: str | Loader,
+    detector: str | Loader | None = None,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
     pattern: str = PIXMAP_FILES,
     decode: Decoder = decode_pixmap,
 ) -> DataFrame:
-    """The camera loop over photo files in one folder per camera: detect, count and publish."""
-    job = StreamJob(spark, "count_people_in_images", output, every)
-    classes = Inputs(spark, data_dir)["classes"]
+    """The camera loop over photo files in one folder per camera: detect, count and publish.
+
+    Empty files and hidden ones, which may be uploads in progress, are listed in `skipped_files`.
+    """
+    job, inputs = StreamJob(spark, "count_people_in_images", output, every), Inputs(spark, data_dir)
+    classes, detector = inputs["classes"], detector or stored_detector(inputs["image_networks"])
     outbox, unreadable = CameraOutbox(spark, job.output), Table(spark, f"{job.output}/unreadable_files")
 
     def publish(files: DataFrame, number: int) -> None:
         with cached(people_in_photos(files, classes, detector, decode)) as frames:
             unreadable.append_once(frames.where("people IS NULL").drop("people"), number)
             outbox.publish(frames, number, "path")
+        if every:
+            outbox.list_skipped(overlooked_files(spark, photo_dir, pattern))
 
-    job.run_batches(watch_photo_files(spark, photo_dir, pattern, files_per_batch), publish)
+    job.run_batches(Arrivals(watch_photo_files(spark, photo_dir, pattern, files_per_batch)), publish)
+    outbox.list_skipped(overlooked_files(spark, photo_dir, pattern))
     return outbox.messages.read()
 
 
@@ -114,9 +124,9 @@ def display_last_value(
 ) -> DataFrame:
     """Keep the last payload of each topic, and the line that the CO2 display shows."""
     job = StreamJob(spark, "display_last_value", output, every)
-    table = Table(spark, f"{job.output}/last_values", ["topic"], self_compacting=True)
+    table = Table(spark, f"{job.output}/last_values", ["topic"])
     messages = Inputs(spark, data_dir).stream("messages", files_per_batch)
-    job.run_batches(devices.last_values(messages), lambda changed, _: table.upsert(changed))
+    job.run_batches(Arrivals(devices.last_values(messages)), lambda changed, _: table.upsert(changed))
     return table.read()
 
 
@@ -130,10 +140,10 @@ def stream_active_devices(
 ) -> DataFrame:
     """Keep the time at which each device was last heard, and tell whether it is active."""
     job = StreamJob(spark, "stream_active_devices", output, every)
-    table = Table(spark, f"{job.output}/last_seen", devices.DEVICE_KEY, self_compacting=True)
-    measurements = Inputs(spark, data_dir).stream("measurements", files_per_batch)
-    job.run_batches(devices.last_seen(measurements), lambda changed, _: table.upsert(changed))
-    return table.read().withColumn("active", is_recent(F.col("last_seen"), as_of))
+    table = Table(spark, f"{job.output}/last_seen", devices.DEVICE_KEY)
+    measurements = Inputs(spark, data_dir).arrivals("measurements", files_per_batch)
+    job.run_batches(measurements, partial(devices.record_devices, table))
+    return devices.device_list(table.read(), as_of).select(*devices.DEVICE_KEY, "last_seen", "active")
 
 
 def stream_device_uptime(
@@ -145,8 +155,8 @@ def stream_device_uptime(
 ) -> DataFrame:
     """Track the periods in which each device was active, and the outages between them."""
     job = StreamJob(spark, "stream_device_uptime", output, every)
-    periods = Table(spark, f"{job.output}/uptime", devices.PERIOD_KEY, self_compacting=True)
-    measurements = Inputs(spark, data_dir).stream("measurements", files_per_batch)
+    periods = Table(spark, f"{job.output}/uptime", devices.PERIOD_KEY)
+    measurements = Inputs(spark, data_dir).arrivals("measurements", files_per_batch)
     job.run_batches(measurements, partial(devices.record_uptime, periods))
     return periods.read()
 
@@ -162,7 +172,7 @@ def stream_room_changes(
     job, inputs = StreamJob(spark, "stream_room_changes", output, every), Inputs(spark, data_dir)
     store = RoomStore(spark, job.output)
     store.seed(inputs["rooms"])
-    job.run_batches(inputs.stream("room_changes", files_per_batch), lambda batch, _: store.merge(batch))
+    job.run_batches(inputs.arrivals("room_changes", files_per_batch), lambda batch, _: store.merge(batch))
     return store.rooms.read()
 
 
@@ -176,7 +186,7 @@ def stream_features(
     """Maintain the feature table from raw device messages."""
     job, inputs = StreamJob(spark, "stream_features", output, every), Inputs(spark, data_dir)
     derived = FeatureStore(MeasurementStore(spark, job.output), inputs["rooms"], job.output)
-    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
 
 
 def stream_occupancy(
@@ -192,7 +202,7 @@ def stream_occupancy(
     models_version = inputs.fingerprint("room_models", "general_model")
     store = MeasurementStore(spark, job.output)
     derived = OccupancyBoard(store, inputs["rooms"], estimator, models_version, job.output)
-    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
 
 
 def stream_labels(
@@ -205,7 +215,7 @@ def stream_labels(
     """Pair CO2 and camera messages, so that labelled readings build up while sessions run."""
     job, inputs = StreamJob(spark, "stream_labels", output, every), Inputs(spark, data_dir)
     derived = LabelledReadings(MeasurementStore(spark, job.output), inputs["rooms"], job.output)
-    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
 
 
 def stream_room_windows(
@@ -218,10 +228,108 @@ def stream_room_windows(
     """Feed live charts with five-minute summaries per room that move on every minute."""
     job, inputs = StreamJob(spark, "stream_room_windows", output, every), Inputs(spark, data_dir)
     derived = RoomWindows(MeasurementStore(spark, job.output), inputs["rooms"], job.output)
-    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
+
+
+def publish_device_logs(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Publish logged reads and head counts to one table `messages`, from which the collector can read."""
+    job = StreamJob(spark, "publish_device_logs", output, every)
+    log = MessageLog(spark, job.output)
+    job.run_steps(*_publishers(Inputs(spark, data_dir), log, files_per_batch))
+    return log.messages.read()
+
+
+def stream_devices_to_store(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """The device side from end to end: publish the logs, collect the messages and list the devices.
+
+    Each stage streams the table that the one before it wrote. Without `as_of`, devices are judged
+    by the newest stored time.
+    """
+    job = StreamJob(spark, "stream_devices_to_store", output, every)
+    written, store = Inputs(spark, job.output), MeasurementStore(spark, job.output)
+    listed = Table(spark, f"{job.output}/last_seen", devices.DEVICE_KEY)
+    job.run_steps(
+        *_publishers(Inputs(spark, data_dir), MessageLog(spark, job.output), files_per_batch),
+        _step(written, "messages", files_per_batch, lambda batch, _: store.merge(batch)),
+        _step(written, "measurements", files_per_batch, partial(devices.record_devices, listed)),
+    )
+    return devices.device_list(listed.read(), as_of)
+
+
+@tidy_staging()
+def stream_room_board(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Keep the live page right while readings, room changes and new models arrive.
+
+    The board is first written from `measurements`, `rooms` and `general_model` alone. After that it
+    follows four streams; of several models for one room, the one saved last counts.
+    """
+    job, inputs = StreamJob(spark, "stream_room_board", output, every), Inputs(spark, data_dir)
+    board = RoomBoard(spark, job.output)
+    board.seed(inputs["measurements"], inputs["rooms"], inputs["general_model"])
+    board.catch_up()
+
+    def following(name: str, take_in: Callable[[DataFrame], object]) -> Step:
+        def handle(batch: DataFrame, _: int) -> None:
+            take_in(batch)
+            board.catch_up()
+
+        return _step(inputs, name, files_per_batch, handle)
+
+    job.run_steps(
+        following("messages", board.store.merge),
+        following("room_changes", board.room_store.merge),
+        following("room_models", partial(keep_newest, board.room_models)),
+        following("general_model", partial(keep_newest, board.general_model)),
+    )
+    return read_room_board(spark, job.output)
+
+
+def read_room_board(spark: SparkSession, output: str, room_id: int | None = None) -> DataFrame:
+    """The board that `stream_room_board` keeps in `output`, running or not, for all rooms or one."""
+    return select_room(RoomBoard(spark, output).board.read(), room_id)
+
+
+def _step(inputs: Inputs, table: str, files_per_batch: int | None, handle: BatchHandler) -> Step:
+    return Step(table, partial(inputs.arrivals, table, files_per_batch), handle)
+
+
+def _publishers(inputs: Inputs, log: MessageLog, files_per_batch: int | None) -> list[Step]:
+    def publish_reads(reads: DataFrame, number: int) -> None:
+        log.publish("sensors", co2_messages(reads).withColumnRenamed("read_at", "received_at"), number)
+
+    def publish_counts(frames: DataFrame, number: int) -> None:
+        ids = map(F.lit, frames.agg(F.min("frame_id"), F.max("frame_id")).first())
+        detections = inputs["detections"].where(F.col("frame_id").between(*ids))
+        counts = with_people(frames, detected_people(detections, inputs["classes"]))
+        messages = head_count_messages(counts, "captured_at")
+        log.publish("cameras", messages.withColumnRenamed("captured_at", "received_at"), number)
+
+    return [
+        _step(inputs, "sensor_reads", files_per_batch, publish_reads),
+        _step(inputs, "frames", files_per_batch, publish_counts),
+    ]
 
 
-def _follow_messages(job: StreamJob, messages: DataFrame, derived: DerivedTable) -> DataFrame:
+def _follow_messages(job: StreamJob, messages: Arrivals, derived: DerivedTable) -> DataFrame:
     def take_in(batch: DataFrame, _: int) -> None:
         derived.store.merge(batch)
         derived.catch_up()

@@ -8,19 +8,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.features.changes import by_room, with_changes
-from airtally.features.incremental import HOUR_KEY, readings_per_hour, recompute_hours, session_days
 from airtally.features.labels import LABEL_TOLERANCE, label_within_tolerance, room_co2_readings
-from airtally.features.newest import latest_reading, newest_features
-from airtally.functions.times import HOUR, MINUTE, cell_of, cell_start, duration
+from airtally.functions.times import MINUTE, cell_of, cell_start, duration
 from airtally.functions.topics import CAMERA, CO2
 from airtally.ingest.readings import head_counts
 from airtally.ingest.store import MeasurementStore, content_fingerprint
-from airtally.models.occupancy import Estimator
 from airtally.operators.intervals import join_intervals, proper
 from airtally.reports.usage import reading_if
+from airtally.rooms.derived import measurements_during
 from airtally.rooms.sessions import clip_to_cells, sessions_of
-from airtally.rooms.slices import room_series, sensor_series
+from airtally.rooms.slices import room_series
 from airtally.sources.scratch import staged
 from airtally.sources.tables import Table
 
@@ -30,70 +27,6 @@ _LABEL_CELL = timedelta(minutes=15)
 _WINDOW_KEY = ["room_id", "window_start"]
 
 
-class OccupancyBoard:
-    """The table `current_occupancy`: each room's latest reading and estimates.
-
-    A late reading can make the newest feature row incomplete, and the next one may lie far back.
-    `room_hours` therefore keeps the newest rows of every hour, which also spares a restart any
-    warm-up.
-    """
-
-    def __init__(
-        self,
-        store: MeasurementStore,
-        rooms: DataFrame,
-        estimator: Estimator,
-        models_version: str,
-        folder: str,
-    ):
-        spark = rooms.sparkSession
-        self.store, self.rooms, self.estimator = store, rooms, estimator
-        self.basis, self.models_version = content_fingerprint(rooms), models_version
-        self.hours = Table(spark, f"{folder}/room_hours", HOUR_KEY, self_compacting=True)
-        self.current = Table(spark, f"{folder}/current_occupancy", ["room_id"], self_compacting=True)
-
-    def catch_up(self) -> None:
-        """Take in the measurements that were stored since the last call."""
-        self.store.keep_in_step(self.hours, self.basis, self._all_hours, self._changed_hours)
-        scored_by = f"{self.basis} {self.models_version}"
-        self.store.keep_in_step(self.current, scored_by, self._all_estimates, self._changed_estimates)
-
-    def read(self) -> DataFrame:
-        """The current estimates."""
-        return self.current.read()
-
-    def _all_hours(self, measurements: DataFrame) -> DataFrame:
-        readings = sensor_series(measurements, self.rooms)
-        return self._per_hour(with_changes(readings, by_room(readings)))
-
-    def _changed_hours(self, new: DataFrame) -> DataFrame:
-        added = staged(readings_per_hour(new, self.rooms)).withColumn("has_new", F.lit(True))
-        known = self.hours.read().join(added, "room_id", "left_semi").withColumn("has_new", F.lit(False))
-        hours = (
-            added.unionByName(known.select(*added.columns))
-            .groupBy(*HOUR_KEY)
-            .agg(F.sum("readings").alias("readings"), F.max("has_new").alias("has_new"))
-        )
-        return self._per_hour(recompute_hours(self.store, self.rooms, hours))
-
-    @staticmethod
-    def _per_hour(rows: DataFrame) -> DataFrame:
-        hour = cell_of(F.col("datetime"), HOUR).alias("cell")
-        readings = F.count("*").alias("readings")
-        return rows.groupBy("room_id", hour).agg(readings, latest_reading(), newest_features())
-
-    def _all_estimates(self, _: DataFrame) -> DataFrame:
-        return self._estimates(self.rooms)
-
-    def _changed_estimates(self, new: DataFrame) -> DataFrame:
-        return self._estimates(staged(sensor_series(new, self.rooms).select("room_id").distinct()))
-
-    def _estimates(self, rooms: DataFrame) -> DataFrame:
-        hours = self.hours.read().join(rooms, "room_id", "left_semi")
-        newest = hours.groupBy("room_id").agg(*(F.max(name).alias(name) for name in ("latest", "features")))
-        return self.estimator.current(newest, rooms)
-
-
 class LabelledReadings:
     """The table `labelled_readings`, equal to `label_within_tolerance` over the store."""
 
@@ -118,7 +51,7 @@ class LabelledReadings:
 
     def _changed_labels(self, new: DataFrame) -> DataFrame:
         pieces = staged(clip_to_cells(self.rooms, self._touched_cells(new), _LABEL_CELL))
-        nearby = self.store.measurements.read(session_days(pieces, self.tolerance))
+        nearby = measurements_during(self.store, pieces, self.tolerance)
         counts = head_counts(nearby).join(pieces, F.expr("device_id = camera_device_uuid"), "left_semi")
         return label_within_tolerance(room_co2_readings(nearby, pieces), counts, self.tolerance)
 
@@ -142,7 +75,7 @@ class RoomWindows:
 
     def __init__(self, store: MeasurementStore, rooms: DataFrame, folder: str):
         self.store, self.rooms, self.basis = store, rooms, content_fingerprint(rooms)
-        self.windows = Table(rooms.sparkSession, f"{folder}/room_windows", _WINDOW_KEY, self_compacting=True)
+        self.windows = Table(rooms.sparkSession, f"{folder}/room_windows", _WINDOW_KEY, "window_start")
 
     def catch_up(self) -> None:
         """Add the measurements that were stored since the last call."""
@@ -171,7 +104,9 @@ class RoomWindows:
 
     def _changed_windows(self, new: DataFrame) -> DataFrame:
         added = staged(self._windows_of(new))
-        return self._combined(self.windows.read().join(added, _WINDOW_KEY, "left_semi").unionByName(added))
+        days = [day for (day,) in added.select(F.col("window_start").cast("date")).distinct().collect()]
+        before = self.windows.read(days).join(added, _WINDOW_KEY, "left_semi")
+        return self._combined(before.unionByName(added))
 
     @staticmethod
     def _combined(parts: DataFrame) -> DataFrame:

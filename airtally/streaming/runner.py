@@ -1,23 +1,35 @@
-"""Starting a stream and waiting for it."""
+"""Starting streams and waiting for them."""
 
 from collections.abc import Callable
 from datetime import timedelta
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.sources.files import Location
-from airtally.sources.inputs import small_table
+from airtally.sources.inputs import Arrivals, small_table
 from airtally.sources.scratch import fresh_folder, tidy_staging
 
 # Takes a micro-batch and its number, which counts from 1 and survives restarts.
 BatchHandler = Callable[[DataFrame, int], object]
 
+_POLL_SECONDS = 0.5
+
+
+class Step(NamedTuple):
+    """One stream of a job. `open` is called once the steps before it have written their tables."""
+
+    name: str
+    open: Callable[[], Arrivals]
+    handle: BatchHandler
+
 
 class StreamJob:
-    """A stream that keeps its progress in its `output` folder, beside its tables.
+    """Streams that keep their progress in their `output` folder, beside their tables.
 
-    It works off the files that have landed or, given `every`, looks for new ones until stopped.
+    They work off the files that have landed or, given `every`, look for new ones until stopped.
     """
 
     def __init__(self, spark: SparkSession, name: str, output: str | None, every: timedelta | None):
@@ -25,26 +37,53 @@ class StreamJob:
         self.output = output or fresh_folder(spark, name)
         self.checkpoint = Location(spark, f"{self.output}/checkpoints/{name}")
         self.every = every
+        # A table takes one writer at a time, so the steps of a job take turns.
+        self._turn = Lock()
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Start the stream and wait for it."""
-        if self.every is None:
+        """Start one stream and wait for it."""
+        _await_first([self._start(writer, self.checkpoint, self.every)])
+
+    def run_batches(self, arrivals: Arrivals, handle: BatchHandler) -> None:
+        """Pass every micro-batch to `handle`; for an aggregation, the rows that changed."""
+        self.run_steps(Step("", lambda: arrivals, handle))
+
+    def run_steps(self, *steps: Step) -> None:
+        """Let the steps work off their input one after the other, then keep all running if asked to.
+
+        If no file has ever landed for a step, it gets an empty batch 0, so that its tables exist.
+        """
+        streams = [self._work_off(step) for step in steps]
+        if self.every is not None:
+            _await_first([self._start(writer, checkpoint, self.every) for writer, checkpoint in streams])
+
+    def _work_off(self, step: Step) -> tuple[DataStreamWriter, Location]:
+        arrivals, checkpoint = step.open(), self.checkpoint / step.name
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with self._turn, tidy_staging():
+                step.handle(arrivals.rows_of(batch), batch_id + 1)
+
+        writer = arrivals.stream.writeStream.outputMode("update").foreachBatch(handle)
+        _await_first([self._start(writer, checkpoint, None)])
+        if not (checkpoint / "commits").last_name("[0-9]*"):
+            handle(small_table(self.spark, [], arrivals.stream.schema.toDDL()), -1)
+        return writer, checkpoint
+
+    @staticmethod
+    def _start(writer: DataStreamWriter, checkpoint: Location, every: timedelta | None) -> StreamingQuery:
+        if every is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.every.total_seconds()} seconds")
-        query = writer.option("checkpointLocation", self.checkpoint.path).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+            writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+        return writer.option("checkpointLocation", checkpoint.path).start()
 
-    def run_batches(self, stream: DataFrame, handle: BatchHandler) -> None:
-        """Pass every micro-batch to `handle`; for an aggregation, the rows that changed.
 
-        If no file has ever landed, `handle` gets an empty batch 0, so that its tables exist.
-        """
-        handle = tidy_staging()(handle)
-        writer = stream.writeStream.outputMode("update")
-        self.run(writer.foreachBatch(lambda batch, batch_id: handle(batch, batch_id + 1)))
-        if not (self.checkpoint / "commits").last_name("[0-9]*"):
-            handle(small_table(self.spark, [], stream.schema.toDDL()), 0)
+def _await_first(queries: list[StreamingQuery]) -> None:
+    """Wait until one of the queries ends or fails, and stop the others."""
+    try:
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

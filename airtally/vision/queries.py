@@ -10,7 +10,13 @@ from airtally.sources.inputs import DataDir, read_tables
 from airtally.sources.scratch import cached, fresh_folder, staged
 from airtally.sources.tables import Table
 from airtally.vision import frames, geometry
-from airtally.vision.networks import Loader, with_class_ids, with_depth_maps
+from airtally.vision.networks import (
+    Loader,
+    stored_depth_network,
+    stored_detector,
+    with_class_ids,
+    with_depth_maps,
+)
 from airtally.vision.photos import (
     PIXMAP_FILES,
     Decoder,
@@ -22,6 +28,9 @@ from airtally.vision.preparation import channel_summaries
 
 log = logging.getLogger(__name__)
 
+# A full-size map takes 4 MB, and Spark reads up to 4,096 rows of a file at once.
+_MAPS_PER_FILE = 2
+
 
 def people_per_frame(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of people in every logged frame, zeros included."""
@@ -58,10 +67,18 @@ def expire_frames(
 
 
 def point_cloud(
-    spark: SparkSession, data_dir: DataDir, output: str | None = None, stride: int = 2
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    stride: int = 2,
+    focal_length: float = geometry.DEFAULT_FOCAL_LENGTH,
+    depth_scale: float = geometry.DEFAULT_DEPTH_SCALE,
+    centre_x: float = geometry.MIDDLE,
+    centre_y: float = geometry.MIDDLE,
 ) -> DataFrame:
     """Write the 3D points of all depth maps, thinned out by `stride`."""
-    points = geometry.point_cloud(*read_tables(spark, data_dir, "depth_maps"), stride)
+    camera = geometry.Camera(focal_length, depth_scale, centre_x, centre_y)
+    points = geometry.point_cloud(*read_tables(spark, data_dir, "depth_maps"), stride, camera)
     return Table(spark, f"{output or fresh_folder(spark, 'point_cloud')}/points").replace(points).read()
 
 
@@ -71,12 +88,14 @@ def room_extent(
     output: str | None = None,
     focal_length: float = geometry.DEFAULT_FOCAL_LENGTH,
     depth_scale: float = geometry.DEFAULT_DEPTH_SCALE,
+    centre_x: float = geometry.MIDDLE,
+    centre_y: float = geometry.MIDDLE,
 ) -> DataFrame:
     """The two farthest points of each depth map. Damaged maps are listed in `unsound_maps`."""
     (depth_maps,) = read_tables(spark, data_dir, "depth_maps")
     output = output or fresh_folder(spark, "room_extent")
     checked = depth_maps.withColumn("defect", geometry.defect())
-    measured = geometry.extents(checked, geometry.Camera(focal_length, depth_scale))
+    measured = geometry.extents(checked, geometry.Camera(focal_length, depth_scale, centre_x, centre_y))
     measured = Table(spark, f"{output}/extents").replace(measured).read()
     _set_aside(measured.dropna(subset="defect").select("frame_id", "defect"), f"{output}/unsound_maps")
     return measured.drop("defect")
@@ -103,19 +122,20 @@ def prepare_images(spark: SparkSession, data_dir: DataDir, output: str | None =
 
 
 def scan_image_files(spark: SparkSession, photo_dir: str) -> DataFrame:
-    """A catalogue of the pixmap files below a folder, damaged ones included."""
-    return with_pixmap_size(read_photo_files(spark, photo_dir)).drop("content")
+    """A catalogue of the non-empty pixmap files below a folder, damaged ones included."""
+    return with_pixmap_size(read_photo_files(spark, photo_dir).where("size_bytes > 0")).drop("content")
 
 
 def detect_objects(
     spark: SparkSession,
     data_dir: DataDir,
-    detector: str | Loader,
+    detector: str | Loader | None = None,
     output: str | None = None,
     decode: Decoder = decode_pixmap,
 ) -> DataFrame:
     """Write one row per object that a pretrained detector finds in the stored photos."""
     images, classes = read_tables(spark, data_dir, "images", "classes")
+    detector = detector or stored_detector(*read_tables(spark, data_dir, "image_networks"))
     output = output or fresh_folder(spark, "detect_objects")
     with cached(with_class_ids(images, detector, decode)) as analysed:
         found = analysed.select("*", F.posexplode("class_ids").alias("object_no", "class_id"))
@@ -131,15 +151,17 @@ def detect_objects(
 def estimate_depth(
     spark: SparkSession,
     data_dir: DataDir,
-    network: str | Loader,
+    network: str | Loader | None = None,
     output: str | None = None,
     decode: Decoder = decode_pixmap,
 ) -> DataFrame:
     """Write a `depth_maps` table from the stored photos, with `image_id` as `frame_id`."""
     (images,) = read_tables(spark, data_dir, "images")
+    network = network or stored_depth_network(*read_tables(spark, data_dir, "image_networks"))
     output = output or fresh_folder(spark, "estimate_depth")
     maps = with_depth_maps(images.select(F.col("image_id").alias("frame_id"), "content"), network, decode)
-    written = Table(spark, f"{output}/depth_maps").replace(maps.dropna(subset="height")).read()
+    table = Table(spark, f"{output}/depth_maps", rows_per_file=_MAPS_PER_FILE)
+    written = table.replace(maps.dropna(subset="height")).read()
     unreadable = images.join(written, F.expr("image_id = frame_id"), "left_anti")
     _set_aside(unreadable.select("image_id", "file_name"), f"{output}/unreadable_images")
     return written
@@ -152,13 +174,15 @@ def measure_room_from_images(
     output: str | None = None,
     focal_length: float = geometry.DEFAULT_FOCAL_LENGTH,
     depth_scale: float = geometry.DEFAULT_DEPTH_SCALE,
+    centre_x: float = geometry.MIDDLE,
+    centre_y: float = geometry.MIDDLE,
     pattern: str = PIXMAP_FILES,
     decode: Decoder = decode_pixmap,
 ) -> DataFrame:
     """Write the largest distance in each photo file below a folder; null if it is unreadable."""
     photos = read_photo_files(spark, photo_dir, pattern).drop("size_bytes", "modified_at")
     maps = with_depth_maps(photos, network, decode).withColumn("readable", F.col("height").isNotNull())
-    measured = geometry.extents(maps, geometry.Camera(focal_length, depth_scale))
+    measured = geometry.extents(maps, geometry.Camera(focal_length, depth_scale, centre_x, centre_y))
     output = output or fresh_folder(spark, "measure_room_from_images")
     return Table(spark, f"{output}/photo_extents").replace(measured).read()
 

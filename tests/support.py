@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally.definitions import definition
+from airtally.models.network import LAYER_SIZES
 from airtally.sources.inputs import small_table
 from airtally.sources.schemas import SCHEMAS
 
@@ -59,6 +61,14 @@ def room(room_id: int, start: float | None, end: float | None, sensor="s", camer
     return room_id, f"room {room_id}", sensor, camera, m3, 30.0, at(start), at(end)
 
 
+def co2_model(key: int | str, saved: float, bias: float) -> tuple:
+    """A saved model that estimates `bias` plus one person for every 100 ppm above 400."""
+    sizes = pairwise(LAYER_SIZES)
+    layers = [{"weights": np.eye(units, inputs).tolist(), "bias": [0.0] * units} for inputs, units in sizes]
+    layers[-1]["bias"] = [bias]
+    return key, at(saved), layers, [400.0] + [0.0] * 10, [100.0] * 11
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in sorted order."""
     chosen = rows.select(*columns) if columns else rows

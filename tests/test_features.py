@@ -4,6 +4,8 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from airtally.features import training
 from airtally.features.changes import FEATURES, serving_features
@@ -11,7 +13,15 @@ from airtally.features.incremental import FeatureStore
 from airtally.features.newest import latest_features
 from airtally.ingest.store import MeasurementStore
 from airtally.models.occupancy import Estimator
+from airtally.models.scoring import score_behind_models, with_models
+from airtally.operators import series
+from airtally.reports.air import high_co2_episodes
+from airtally.reports.usage import occupied_periods
+from airtally.rooms.recordings import recordings
+from airtally.rooms.slices import room_series
 from airtally.sources.inputs import read_tables
+from airtally.sources.scratch import staged
+from tests.learnable import training_rows
 from tests.support import assert_same, at, defined, physical_plan, room, sample_dir, table, tuples
 
 
@@ -76,6 +86,37 @@ def test_the_training_table_takes_one_shuffle_and_filters_in_the_scan(spark):
     assert sorted(re.findall(r"PushedFilters: \[[^\]]*EqualTo\(type,(\w+)\)", plan)) == ["camera", "co2"]
 
 
+@pytest.mark.parametrize(
+    "query, scans",
+    [
+        (training.training_set, 2),
+        (serving_features, 1),
+        (lambda *tables: high_co2_episodes(room_series(*tables)), 1),
+        (lambda *tables: occupied_periods(room_series(*tables)), 1),
+    ],
+)
+def test_slicing_adds_no_scan_of_the_measurements(strained, odd_dir, monkeypatch, query, scans):
+    plans = []
+    monkeypatch.setattr(series, "staged", lambda rows: plans.append(physical_plan(rows)) or staged(rows))
+    plans.append(physical_plan(query(*read_tables(strained, odd_dir, "measurements", "rooms"))))
+    assert len(plans) > 1
+    assert len(re.findall(r"FileScan parquet.*/measurements\.parquet", "\n".join(plans))) == scans
+
+
+def test_one_room_pushes_its_devices_and_its_session_into_the_scan(spark, odd_dir):
+    (pushed,) = re.findall("PushedFilters: (.*) ReadSchema", physical_plan(recordings(spark, odd_dir, 7)[0]))
+    for test in ("(device_id", "GreaterThanOrEqual(datetime", "LessThanOrEqual(datetime"):
+        assert test in pushed
+
+
+def test_a_model_behind_its_readings_is_an_error(spark, odd_dir):
+    estimator = Estimator(*read_tables(spark, odd_dir, "room_models", "general_model"))
+    model = estimator.room_models.limit(1).withColumn("room_id", F.lit(1))
+    rows = with_models(training_rows(spark, {1: 3}), series.Series(("room_id",), ()), model)
+    with pytest.raises(PythonException, match="room 1 did not arrive before"):
+        score_behind_models(rows.repartition(1).sortWithinPartitions("mean"), None, ["room_id"]).collect()
+
+
 def test_ordering_and_scoring_share_one_shuffle_and_one_sort(spark):
     names = "measurements", "rooms", "room_models", "general_model"
     measurements, rooms, *models = read_tables(spark, sample_dir("sf0.001"), *names)

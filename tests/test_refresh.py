@@ -7,14 +7,17 @@ import pytest
 
 from airtally import cli
 from airtally.models.occupancy import Estimator
+from airtally.models.queries import predict_occupancy
 from airtally.plans.refresh import refresh_occupancy
 from airtally.plans.stages import Stages
 from airtally.sources.inputs import SchemaError
 from airtally.sources.tables import Table
 from tests import odd_site
-from tests.support import assert_same, at, defined, land, tuples
+from tests.support import assert_same, at, defined, land, room, tuples
 
 WRITTEN = ("measurements", "rooms", "predictions", "current_occupancy")
+ONE_ROOM_JOBS = ["room_directory", "room_measurements", "room_series", "room_devices"]
+ONE_ROOM_JOBS += ["latest_features", "predict_occupancy", "live_occupancy"]
 
 
 def test_a_refresh_resumes_and_redoes_only_what_changed(spark, tmp_path, monkeypatch):
@@ -40,6 +43,33 @@ def test_a_refresh_resumes_and_redoes_only_what_changed(spark, tmp_path, monkeyp
 
     land(folder, "messages", [(2**50, at(3999), "iot/devices/co2/s", "1234")])
     assert rewritten_by_refresh() == ["measurements", "predictions", "current_occupancy"]
+    assert_same(Table(spark, f"{output}/predictions").read(), predict_occupancy(spark, [output, folder]))
+
+
+def test_a_refresh_rescores_only_affected_hours_and_changed_rooms(spark, tmp_path, caplog):
+    folder, output = str(tmp_path), str(tmp_path / "output")
+    readings = [(i, "stu"[i % 3], "co2", str(500 + i % 17), at(i // 3 * 10)) for i in range(3 * 1440)]
+    tables = {"measurements": readings, "messages": [], "room_changes": [], "room_models": []}
+    tables["rooms"] = [room(number, 0, 20_000, sensor) for number, sensor in enumerate("stu")]
+    for name, rows in (odd_site.tables() | tables).items():
+        land(folder, name, rows)
+    predictions = Table(spark, f"{output}/predictions")
+
+    def rows_written_by_refresh():
+        assert_same(refresh_occupancy(spark, folder, output), defined("refresh_occupancy", folder))
+        assert_same(predictions.read(), predict_occupancy(spark, [output, folder]))
+        written = spark.read.parquet(predictions.folder(predictions.version()))
+        return tuples(written.groupBy("room_id").count())
+
+    assert rows_written_by_refresh() == [(0, 1350), (1, 1350), (2, 1350)]
+    land(folder, "messages", [(9000, at(3605), "iot/devices/co2/s", "0")])
+    land(folder, "room_changes", [(1, at(0), "delete", 1, *[None] * 9)])
+    assert rows_written_by_refresh() == [(0, 2 * 360 + 1), (1, 1350)]
+    assert "have changed" not in caplog.text
+    land(folder, "room_models", [(2, *odd_site.tables()["room_models"][0][1:])])
+    land(folder, "rooms", [])
+    assert rows_written_by_refresh() == [(2, 1350)]
+    assert "have changed" in caplog.text
 
 
 def test_a_wrong_schema_stops_the_refresh_before_it_writes(spark, odd_dir, tmp_path):
@@ -59,6 +89,8 @@ def test_parameters_become_typed_options():
     assert (stream["every"], stream["as_of"]) == (timedelta(seconds=2.5), datetime(2025, 1, 1, 10))
     assert parse("detect_objects --data-dir a --detector model.onnx")["detector"] == "model.onnx"
     assert parse("publish_co2_readings --data-dir a --single-topic")["single_topic"]
+    assert parse("estimate_depth --data-dir a --decode pyarrow:array")["decode"] is pa.array
+    assert parse("estimate_depth --data-dir a")["decode"].__name__ == "decode_pixmap"
 
 
 def test_one_job_reads_what_another_wrote(spark, odd_dir, tmp_path):
@@ -69,7 +101,14 @@ def test_one_job_reads_what_another_wrote(spark, odd_dir, tmp_path):
     assert tuples(Table(spark, result).read(), "room_id") == [(room_id,) for room_id in remaining]
 
 
-@pytest.mark.parametrize("name", ["room_directory", "room_measurements", "room_series", "predict_occupancy"])
+def test_the_chart_of_one_device(spark, odd_dir):
+    own = (pa.compute.field("room_id") == 7) & (pa.compute.field("device_id") == "s")
+    expected = defined("device_series", odd_dir).filter(own)
+    assert expected.num_rows > 0
+    assert_same(cli.jobs()["device_series"](spark, odd_dir, room_id=7, device_id="s"), expected)
+
+
+@pytest.mark.parametrize("name", ONE_ROOM_JOBS)
 def test_a_job_for_one_room_gives_that_part_of_the_whole(spark, odd_dir, name):
     whole, job = defined(name, odd_dir), cli.jobs()[name]
     assert_same(job(spark, odd_dir, room_id=7), whole.filter(pa.compute.field("room_id") == 7))

@@ -1,12 +1,14 @@
 """Input lookup, output tables, staging and the JSON dump."""
 
 import json
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,11 +17,12 @@ from airtally.ingest.dump import read_dump, write_dump
 from airtally.ingest.queries import import_measurement_dump
 from airtally.ingest.store import MeasurementStore, measurement_table
 from airtally.plans.maintenance import compact_table
+from airtally.sources import tables
 from airtally.sources.inputs import Inputs, SchemaError, small_table
 from airtally.sources.scratch import shared_folder, staged, tidy_staging
-from airtally.sources.tables import COMPACT_AFTER, DELETED, Table
+from airtally.sources.tables import DELETED, Table
 from airtally.streaming.rooms import RoomWindows
-from tests.support import at, land, room, table, tuples
+from tests.support import arrow_table, at, land, room, table, tuples
 
 
 def pairs(spark, *rows):
@@ -88,12 +91,37 @@ def test_compacting_the_store_keeps_its_layout_and_counts_nothing_twice(spark, t
     assert store.measurements.read([at(0).date()]).count() == 3
 
 
-def test_a_self_compacting_table_folds_its_upserts(spark, tmp_path):
-    stored = Table(spark, str(tmp_path), ["id"], self_compacting=True)
-    for number in range(COMPACT_AFTER + 1):
+def folders_read(rows):
+    return {re.search(r"table_version=\d+", path)[0] for path in rows.inputFiles()}
+
+
+def test_small_upserts_are_merged_without_copying_the_rest(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 3)
+    stored = Table(spark, str(tmp_path), ["id"]).replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
+    stored.upsert(pairs(spark, (2, None)).withColumn(DELETED, F.lit(True)))
+    for number in range(8):
         stored.upsert(pairs(spark, (1, str(number))))
-    assert stored.oldest_version_in_use() == stored.version()
-    assert tuples(stored.read()) == [(1, str(COMPACT_AFTER))]
+    assert tuples(stored.read()) == [(1, "7"), (3, "c")]
+    assert folders_read(stored.read()) == {"table_version=1", "table_version=10"}
+    assert tuples(spark.read.parquet(stored.folder(10)), "id") == [(1,), (2,)]
+
+
+def test_a_hundred_small_batches_leave_few_folders_to_read(spark, tmp_path):
+    stored = Table(spark, str(tmp_path))
+    for number in range(1, 101):
+        stored.append(spark.range(number, number + 1, numPartitions=1))
+    assert len(folders_read(stored.read())) == 9
+    assert tuples(stored.read()) == [(number,) for number in range(1, 101)]
+    assert tuples(stored.appended(60, 70)) == [(number,) for number in range(61, 71)]
+    assert tuples(stored.compact().written_by([3, 100, 101])) == [(3,), (100,)]
+
+
+def test_only_unread_files_are_read(spark, tmp_path):
+    (tmp_path / "classes.parquet").mkdir()
+    for number in range(2):
+        pq.write_table(arrow_table("classes", [(number, "new")]), tmp_path / f"classes.parquet/a [{number}]")
+        with Inputs(spark, str(tmp_path)).unread("classes", Table(spark, str(tmp_path / "record"))) as rows:
+            assert tuples(rows) == [(number, "new")]
 
 
 def test_inputs_prefer_earlier_folders_and_notice_changes(spark, tmp_path):
@@ -137,6 +165,8 @@ def test_a_dump_round_trip_keeps_meaning_and_kind(any_session, tmp_path):
     kinds = {"612": "number", "1e999": "number", "0." + "1" * 50: "number", '"612"': "string", '""': "string"}
     kinds |= {'"a\\"\\n再\u2028"': "string", '"null"': "string", "true": "boolean", " null\n": "null"}
     kinds |= {'{"value":\r\n {"_id": 1}}': "object", "[1, null]": "array"}
+    kinds |= {'["a",1e999]': "array", '{"a":1,"type":"x"}': "object", "1" * 1200: "number"}
+    kinds |= {"[" * 1001 + "]" * 1001: "array", '{"' + "n" * 60_000 + '": 1}': "object"}
     kinds |= {"612 ppm": "missing", None: "missing"}
     rows = [
         (2**40 + number, ["", 'a"\n'][number % 2], "", value, at([None, 0.000001][number % 2]))
@@ -150,6 +180,13 @@ def test_a_dump_round_trip_keeps_meaning_and_kind(any_session, tmp_path):
         assert value is None if kind == "missing" else json.loads(value) == json.loads(original)
 
 
+def test_a_dump_may_order_its_members_freely_and_have_others(spark, tmp_path):
+    lines = ['{"_id": 1, "type": "value", "value": ["a", 1e999]}', "", '{"value": 2, "tags": [1], "_id": 2}']
+    (tmp_path / "dump.json").write_text("\n".join([*lines, '{"_id": 3, "meta": {"value": 3}}']))
+    values = tuples(read_dump(spark, str(tmp_path)), "measurement_id", "value")
+    assert values == [(1, '["a", 1e999]'), (2, "2"), (3, None)]
+
+
 def test_a_dump_with_a_bad_time_fails_clearly(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"_id": 7, "device_id": "s", "type": "co2", "datetime": "noon"}\n')
     with pytest.raises(PySparkException, match="Document 7 has a datetime that cannot be parsed: 'noon'"):

@@ -2,7 +2,8 @@
 
 import tempfile
 import time
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -13,7 +14,9 @@ from pyspark.errors import StreamingQueryException
 from airtally.sources.tables import Table, VersionedFolder
 from airtally.streaming import queries
 from tests import odd_site
-from tests.support import assert_same, at, defined, land, room, start_all, tuples
+from tests.support import assert_same, at, co2_model, defined, land, room, start_all, tuples
+
+ESTIMATES = ["predicted_occupancy_room_specific", "predicted_occupancy_general"]
 
 # Each job with the table that it streams and the table whose second write is made to fail.
 STREAMS = [
@@ -27,6 +30,8 @@ STREAMS = [
     ("stream_device_uptime", "measurements", "uptime"),
     ("stream_room_changes", "room_changes", "rooms"),
     ("publish_people_counts", "frames", "retained_frames"),
+    ("stream_devices_to_store", "sensor_reads", "messages"),
+    ("stream_room_board", "room_changes", "room_board"),
     ("publish_co2_readings", "sensor_reads", None),
 ]
 
@@ -111,26 +116,74 @@ def test_a_late_zero_moves_the_estimate_back_into_an_earlier_hour(spark, tmp_pat
     assert features_at([(975, "0")]) == at(990)
 
 
-def test_a_running_stream_keeps_its_table_readable(spark, tmp_path):
-    session, values = spark.newSession(), Table(spark, str(tmp_path / "output/last_values"))
-
-    def send_and_await(number):
-        land(tmp_path, "messages", [(number, at(0), "sensor/co2", str(number))])
-        deadline = time.monotonic() + 120
-        while values.version() < number and time.monotonic() < deadline:
-            time.sleep(0.1)
-        return tuples(values.read(), "display_text")
-
-    (tmp_path / "messages.parquet").mkdir()
+@contextmanager
+def running(job, spark, folder):
+    """Keep a job running on a folder within the block."""
+    session = spark.newSession()
     with ThreadPoolExecutor() as pool:
-        arguments = session, str(tmp_path), str(tmp_path / "output")
-        pool.submit(queries.display_last_value, *arguments, every=timedelta(seconds=0.2))
+        outcome = pool.submit(job, session, str(folder), f"{folder}/output", every=timedelta(seconds=0.2))
         try:
-            assert send_and_await(1) == [("CO2: 1 ppm",)]
-            assert send_and_await(2) == [("CO2: 2 ppm",)]
+            yield
         finally:
-            for query in session.streams.active:
-                query.stop()
+            while not wait([outcome], timeout=0.1).done:
+                for query in session.streams.active:
+                    query.stop()
+
+
+def eventually(table, columns, expected):
+    deadline = time.monotonic() + 120
+    while (found := table.version() and tuples(table.read(), *columns)) != expected:
+        assert time.monotonic() < deadline, found
+        time.sleep(0.5)
+
+
+def test_a_running_stream_keeps_its_table_readable(spark, tmp_path):
+    values = Table(spark, str(tmp_path / "output/last_values"))
+    (tmp_path / "messages.parquet").mkdir()
+    with running(queries.display_last_value, spark, tmp_path):
+        for number in (1, 2):
+            land(tmp_path, "messages", [(number, at(0), "sensor/co2", str(number))])
+            eventually(values, ["display_text"], [(f"CO2: {number} ppm",)])
+
+
+def test_a_running_board_takes_up_rooms_and_models(spark, tmp_path):
+    land(tmp_path, "measurements", [(i, "s", "co2", str(301 + i), at(i)) for i in range(100)])
+    land(tmp_path, "rooms", [room(1, 0, 50), room(3, 0, 50, "silent")])
+    land(tmp_path, "general_model", [co2_model("general", 0, 1.0)])
+    land(tmp_path, "room_models", [co2_model(2, 5, 7.0)])
+    for name in ("messages", "room_changes"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    board, columns = Table(spark, str(tmp_path / "output/room_board")), ["room_id", "latest_co2", *ESTIMATES]
+    with running(queries.stream_room_board, spark, tmp_path):
+        eventually(board, columns, [(1, 351, None, None), (3, None, None, None)])
+        added = (1, at(0), "add", 2, "new", "s", "c", 90.0, 30.0, *[None] * 4)
+        land(tmp_path, "room_changes", [added, (2, at(0), "delete", 1, *[None] * 9)])
+        eventually(board, columns, [(2, 400, 7, 1), (3, None, None, None)])
+        land(tmp_path, "room_models", [co2_model(2, 6, 8.0), co2_model(2, 4, 9.0)])
+        land(tmp_path, "general_model", [co2_model("general", 1, 2.0)])
+        eventually(board, columns, [(2, 400, 8, 2), (3, None, None, None)])
+    one_room = queries.read_room_board(spark, str(tmp_path / "output"), 2)
+    assert tuples(one_room, "room_name", "change_id", "model_saved_at") == [("new", 1, at(6))]
+
+
+def test_publisher_collector_and_device_list_run_on_each_others_folders(spark, tmp_path):
+    logs, outbox, store, devices = (str(tmp_path / name) for name in ("logs", "outbox", "store", "devices"))
+    land(logs, "frames", [(1, "c", "a.jpg", at(0))])
+    land(logs, "detections", [(1, 0), (1, 0)])
+    land(logs, "classes", [(0, "person")])
+
+    def active_after(reads):
+        land(logs, "sensor_reads", reads)
+        queries.publish_device_logs(spark, logs, outbox)
+        stored = queries.collect_measurements(spark, outbox, store)
+        listed = queries.stream_active_devices(spark, store, devices, as_of=at(900))
+        return tuples(stored, "value"), tuples(listed, "device_id", "active")
+
+    first = [("2",), ("612",), ("612",)]
+    assert active_after([("s", at(0), 612)] * 2) == (first, [("c", False), ("s", False)])
+    assert active_after([("s/1", at(600), 700)]) == ([*first, ("700",)], [("c", False), ("s", True)])
+    with pytest.raises(ValueError, match="another job writes"):
+        queries.display_last_value(spark, outbox)
 
 
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
