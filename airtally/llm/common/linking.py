@@ -13,9 +13,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.common.salting import join_salted, salted, used_salts, with_group_values
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import union_find
+from airtally.operators.salting import join_salted, salted, used_salts, with_group_values
 
 TILE_SIDE = 256
 # Leaders are chosen again while the members outside their bucket's main component could form more

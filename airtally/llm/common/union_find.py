@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.common.salting import look_up, with_group_values
 from airtally.llm.common.staging import stored
+from airtally.operators.salting import look_up, with_group_values
 
 LINKS_PER_TASK = 500_000
 

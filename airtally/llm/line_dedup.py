@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import WORD, document_key, join_decisions, keyed_rows, let, text_or_empty
 from airtally.llm.common.linking import link_buckets
-from airtally.llm.common.salting import join_salted, look_up, salted, used_salts, with_group_values
 from airtally.llm.common.shared_keys import Postings, shared_keys
 from airtally.llm.common.staging import stored
 from airtally.llm.minhash import MinHasher, bin_places, shingle_hashes
+from airtally.operators.salting import join_salted, look_up, salted, used_salts, with_group_values
 
 _BITMAP_WORDS = 16
 

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import document_key, join_decisions, keyed_rows, text_or_empty
 from airtally.llm.common.linking import link_buckets
-from airtally.llm.common.salting import join_salted, look_up, salted, used_salts
 from airtally.llm.common.shared_keys import Postings, pack_cells, shard_count, shared_keys, unpack_cells
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import with_component_ids
+from airtally.operators.salting import join_salted, look_up, salted, used_salts
 
 _POSTING_CELLS = "shard int, ids binary, keys binary, holders binary, buckets binary"
 _SEGMENTED_SETS = """id long, size long, n_shared long, segments array<array<long>>,

@@ -15,7 +15,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from airtally.llm.common.prefix_sums import with_totals_before
 from airtally.llm.common.staging import stored
 from airtally.llm.common.workers import PerWorker, WordCache
 from airtally.llm.token_files import TokenFile, TokenFileWriter, bits_for
-from airtally.sources.files import Location
+from airtally.sources.files import Location, open_in_task
 
 _WRITTEN = "task long, part long, file string, first_doc_id long, n_documents long, n_tokens long"
 _READ_IDS = 1 << 19
@@ -115,15 +114,10 @@ class _Encoder:
         return encoded
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop and PyArrow spell the scheme of S3 differently.
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _write(
     encoder: PerWorker, uri: str, bits: int, ids_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(uri)
+    files, folder = open_in_task(uri)
     files.create_dir(folder)
     task = TaskContext.get().partitionId()
     chunks = arrays.text_chunks(batches, min(2 * arrays.CHUNK_BYTES, ids_per_file))
@@ -141,7 +135,7 @@ def _write(
 
 
 def _read(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _open_folder(uri)
+    files, folder = open_in_task(uri)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with files.open_input_file(f"{folder}/{entry['file']}") as stream:
             file = TokenFile(stream)

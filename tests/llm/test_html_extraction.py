@@ -23,7 +23,8 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Title</h1>
         </header><div>{STORY}</div><aside>{REMARK}</aside></article></main><footer>{REMARK}</footer>""",
     "named": f"""<div id=cookieNotice>{REMARK}</div><div class="page with-sidebar"><div class=post>
-        <h1>Title</h1>{STORY}<div class=ad-slot>Buy now.</div></div><div class=sidebar>{REMARK}</div></div>""",
+        <h1>Title</h1>{STORY}<div class=ad-slot>Buy now.</div></div>
+        <div class=sidebar>{REMARK}</div></div>""",
     "nameless": f"""<div class=a><ul>{LINKS}</ul></div><div class=b><p>Welcome!</p></div>
         <div class=c><h1>Title</h1><div class=d>{STORY}</div></div><div class=e>Made in 2020.</div>""",
     "table": f"""<table><tr><td class=l><ul>{LINKS}</ul><td><h1>Title</h1>{STORY}
@@ -31,8 +32,9 @@ LAYOUTS = {
     "comments": f"""<article><h1>Title</h1>{STORY}<section id=comments>
         {f"<article><p>{REMARK}</p></article>" * 20}</section></article><form><p>{REMARK}</p></form>""",
     "one form": f"<form><div><ul>{LINKS}</ul></div><div class=x><h1>Title</h1>{STORY}</div></form>",
-    "unseen": f"""<head><title>Site</title><style>p {{}}</style><body><script>"</p>{REMARK}"</script><h1>Title</h1>
-        <!-- {REMARK} -->{STORY}<p hidden>{REMARK}<div style="display: none">{REMARK}</div><button>Go</button>""",
+    "unseen": f"""<head><title>Site</title><style>p {{}}</style><body><script>"</p>{REMARK}"</script>
+        <h1>Title</h1><!-- {REMARK} -->{STORY}<p hidden>{REMARK}
+        <div style="display: none">{REMARK}</div><button>Go</button>""",
 }
 
 
