@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # Texts are worked on in chunks of about this size, which bounds the arrays derived from them.
 CHUNK_BYTES = 2 << 20
+# For work in many passes, whose arrays should stay in the processor's cache.
+CACHED_CHUNK_BYTES = 256 << 10
 _ROW_BYTES = 64
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -27,6 +29,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> I
         yield from (batch[rows] for rows in chunk_slices(batch["text"], size))
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: list[str]
+) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Sorted batches recut so that no group of equal `keys` is split, each with its groups' bounds."""
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        starts = run_starts(*(batch[key].to_numpy() for key in keys)).tolist()
+        yield batch[: starts[-1]], starts
+        unfinished = [batch[starts[-1] :]]
+    yield from ((batch, [0, len(batch)]) for batch in unfinished)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -3,21 +3,21 @@
 Checking all pairs of a bucket would be quadratic in a group of near copies, and needless: components
 need only enough links to connect them. So each member is first checked against its bucket's leader,
 which joins such a group with one check per member. After that, only pairs from different components
-can change the result. They are filtered in tiles of bounded size and checked too, so that no
-connection is lost.
+can change the result. They are compared in tiles of bounded size, so that no connection is lost.
 """
 
 import math
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import union_find
 from airtally.operators.salting import join_salted, salted, used_salts, with_group_values
 
-TILE_SIDE = 256
+TILE = ["bucket", "low", "high"]
+TILE_SIDE = 512
 # Leaders are chosen again while the members outside their bucket's main component could form more
 # pairs than this per member, provided that the last leaders at least halved those pairs.
 _PAIRS_PER_MEMBER = 32
@@ -26,14 +26,11 @@ _PAIRS_PER_MEMBER = 32
 class Similarity(Protocol):
     """Decides which items link."""
 
-    def with_profiles(self, members: DataFrame) -> DataFrame:
-        """Add `profile`, a small summary of each bucket member."""
-
-    def may_link(self, one: Column, other: Column) -> Column:
-        """A test on two profiles that every linked pair passes in at least one bucket."""
-
     def links(self, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs of ids `a` and `b` that link."""
+        """Those of the distinct pairs of ids `a` and `b` that link."""
+
+    def links_in_tiles(self, members: DataFrame) -> DataFrame:
+        """Pairs of ids that connect all the components which link within the `tiles` of these members."""
 
 
 def link_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -44,23 +41,39 @@ def link_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
     members = members.withColumns({"component": F.col("id"), "outsider": F.lit(True)})
     roots = members.select(F.col("id").alias("node"), F.col("id").alias("root")).where("false")
 
-    def merged(roots: DataFrame, pairs: DataFrame) -> DataFrame:
-        return union_find(roots.union(stored(similarity.links(stored(pairs.distinct())))))
+    def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+        return union_find(roots.union(stored(links)))
 
     pairs_before = math.inf
     while True:
         followers = stored(_followers(members))
-        unlinked = followers.where("component != leader.component")
-        roots = merged(roots, unlinked.selectExpr("leader.id AS a", "id AS b"))
+        unlinked = followers.where("component != leader.component").selectExpr("leader.id AS a", "id AS b")
+        roots = merged(roots, similarity.links(unlinked.distinct()))
         members = stored(_in_mixed_buckets(followers.drop("leader"), roots))
         count, pairs = members.selectExpr("count(*)", "sum(IF(outsider, double(n_outsiders), 0))").first()
         if not count:
             return roots
         if pairs <= _PAIRS_PER_MEMBER * count or pairs > pairs_before / 2:
-            return merged(roots, _pairs_across_components(members, similarity))
+            return merged(roots, similarity.links_in_tiles(members))
         pairs_before = pairs
 
 
+def tiles(members: DataFrame) -> DataFrame:
+    """Cut each bucket into blocks, and copy each member to the tiles `low`, `high` of its `block`.
+
+    Every outsider meets every other member in exactly one tile: across its two blocks, or within its
+    one block if both are the same. Blocks of the main component never meet each other.
+    """
+    outer = F.ceil(F.col("n_outsiders") / TILE_SIDE)
+    insiders = F.col("n_members") - F.col("n_outsiders")
+    inner = F.when(F.col("n_members") > TILE_SIDE, F.ceil(insiders / TILE_SIDE)).otherwise(0)
+    is_outer, draw = F.col("outsider") | (inner == 0), F.xxhash64("id")
+    block = F.when(is_outer, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+    others = F.sequence(F.lit(0), F.when(is_outer, outer + inner).otherwise(outer) - 1)
+    copies = members.withColumn("block", block).withColumn("other", F.explode(others))
+    return copies.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
 def _followers(members: DataFrame) -> DataFrame:
     """Each bucket without its `leader`, who is compared with all the others and so is done with it."""
     leader = F.max(F.when(F.col("outsider"), F.struct("centrality", "id", "component"))).alias("leader")
@@ -81,28 +94,3 @@ def _in_mixed_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
     mixed = join_salted(rooted, buckets.where("n_outsiders > 0"), "bucket")
     return mixed.withColumn("outsider", F.col("component") != F.col("main")).drop("main")
-
-
-def _pairs_across_components(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of an outsider and a member of another component that their profiles do not rule out."""
-
-    def own_block(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / TILE_SIDE))
-
-    def every_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_SIDE) - 1))
-
-    members = similarity.with_profiles(members)
-    item = F.struct("id", "component", "outsider", "profile")
-    rows = members.where("outsider").select(
-        "bucket", own_block("n_outsiders").alias("i"), every_block("n_members").alias("j"), item.alias("one")
-    )
-    columns = members.select(
-        "bucket", every_block("n_outsiders").alias("i"), own_block("n_members").alias("j"), item.alias("two")
-    )
-    return (
-        rows.join(columns, ["bucket", "i", "j"])
-        .where("one.component != two.component AND (NOT two.outsider OR one.id < two.id)")
-        .where(similarity.may_link(F.col("one.profile"), F.col("two.profile")))
-        .selectExpr("least(one.id, two.id) AS a", "greatest(one.id, two.id) AS b")
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import WORD, document_key, join_decisions, keyed_rows, let, text_or_empty
-from airtally.llm.common.linking import link_buckets
+from airtally.llm.common.linking import TILE, link_buckets, tiles
 from airtally.llm.common.shared_keys import Postings, shared_keys
 from airtally.llm.common.staging import stored
 from airtally.llm.minhash import MinHasher, bin_places, shingle_hashes
@@ -115,16 +115,11 @@ class _LineJaccard:
     width: int
     threshold: float
 
-    def with_profiles(self, members: DataFrame) -> DataFrame:
-        wanted = self.lines.join(members.select("id"), "id", "left_semi")
-        profiles = wanted.mapInArrow(partial(_profiles, self.width), "id long, size int, bitmap array<long>")
-        return stored(members.join(profiles.select("id", F.struct("size", "bitmap").alias("profile")), "id"))
-
-    def may_link(self, one: Column, other: Column) -> Column:
-        """Each bit set in one bitmap only stands for a shingle that the other line lacks."""
-        words = (one.bitmap[word].bitwiseXOR(other.bitmap[word]) for word in range(_BITMAP_WORDS))
-        allowed = F.ceil((one.size + other.size) * (1 - self.threshold) / (1 + self.threshold))
-        return sum(map(F.bit_count, words)) <= allowed
+    def links_in_tiles(self, members: DataFrame) -> DataFrame:
+        """Lines that share a passage nearly all link or just fail to, so a tile never becomes pairs."""
+        tiled = tiles(members.join(self.lines, "id")).select(*TILE, "block", "component", "text")
+        in_order = tiled.repartition(*TILE).sortWithinPartitions(*TILE)
+        return in_order.mapInArrow(partial(_connect_tiles, self.width, self.threshold), "a long, b long")
 
     def links(self, pairs: DataFrame) -> DataFrame:
         first = look_up(pairs, self.lines.toDF("a", "text"), "a", "b")
@@ -133,16 +128,6 @@ class _LineJaccard:
         return first.join(second, ["a", "b"]).mapInArrow(verify, "a long, b long")
 
 
-def _profiles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = 64 * _BITMAP_WORDS
-    for chunk in arrays.text_chunks(batches):
-        hashes, counts = shingle_hashes(chunk["text"], width)
-        present = np.zeros(len(chunk) * bits, bool)
-        present[bin_places(hashes, counts, bits)] = True
-        bitmaps = arrays.list_array(np.packbits(present).view(np.int64), np.full(len(chunk), _BITMAP_WORDS))
-        yield pa.record_batch({"id": chunk["id"], "size": counts.astype(np.int32), "bitmap": bitmaps})
-
-
 def _verify(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def shingles(line: str) -> set[str]:
         return {line[start : start + width] for start in range(len(line) - width + 1)}
@@ -154,3 +139,20 @@ def _verify(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) ->
     for chunk in arrays.text_chunks(batches):
         sides = (map(shingles, chunk[name].to_pylist()) for name in ("text", "other"))
         yield chunk.select(["a", "b"]).filter(list(map(similar, *sides)))
+
+
+def _connect_tiles(
+    width: int, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One link for each component that a tile joins to a lower one."""
+    for batch, bounds in arrays.whole_groups(batches, TILE):
+        block, low, high, components = (batch[n].to_numpy() for n in ("block", "low", "high", "component"))
+        joined_to = components.copy()
+        for tile in map(slice, bounds, bounds[1:]):
+            rows, columns = (np.flatnonzero(block[tile] == side[tile]) for side in (low, high))
+            ones, twos = np.nonzero(similarity_matrix(batch["text"][tile], width, rows, columns) >= threshold)
+            left, right = components[tile][rows[ones]], components[tile][columns[twos]]
+            if (left != right).any():
+                names, own = np.unique(components[tile], return_inverse=True)
+                joined_to[tile] = names[find_roots(len(names), own[rows[ones]], own[columns[twos]])][own]
+        yield pa.record_batch({"a": components, "b": joined_to}).filter(components != joined_to)

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from airtally.llm.common import arrays
 
 _EMPTY = np.iinfo(np.uint32).max
+_SHINGLES_AT_ONCE = 2048
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -73,3 +74,34 @@ class MinHasher:
         """One row of 64-bit keys per text. Keys of different bands differ."""
         weighted = (self.signatures(texts) * self._weights).reshape(len(texts), self.rows, self.bands)
         return arrays.mix(weighted.sum(axis=1)).view(np.int64)
+
+
+def similarity_matrix(texts: pa.Array, width: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The Jaccard similarities between the texts at the places `rows` and those at `columns`."""
+    hashes, counts = _shingle_hashes(texts, width, arrays.GOLDEN)
+    entries = np.sort(arrays.dense_ids(hashes) << 32 | np.repeat(np.arange(len(texts)), counts))
+    entries = entries[arrays.changes(entries)]
+    owners, first = entries & 0xFFFFFFFF, arrays.changes(entries >> 32)
+    sizes = np.bincount(owners)
+    shared = ~(first & np.append(first[1:], True))
+    owners, shingles = owners[shared], np.cumsum(first[shared]) - 1
+    overlaps = np.zeros((len(rows), len(columns)))
+    cuts = arrays.run_starts(shingles // _SHINGLES_AT_ONCE).tolist()
+    for start, end in zip(cuts, [*cuts[1:], len(shingles)]):
+        holds = np.zeros((len(texts), shingles[end - 1] - shingles[start] + 1), np.float32)
+        holds[owners[start:end], shingles[start:end] - shingles[start]] = 1
+        overlaps += holds[rows] @ holds[columns].T
+    return np.where(rows[:, None] == columns, 1, overlaps / (sizes[rows, None] + sizes[columns] - overlaps))
+
+
+def _shingle_hashes(texts: pa.Array, width: int, factor: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray]:
+    """A polynomial hash, as wide as `factor`, of every run of `width` code points; and the runs per text."""
+    points = np.frombuffer(str(arrays.string_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(texts).to_numpy()
+    hashes = points[: len(points) - width + 1] * factor
+    for place in range(1, width):
+        hashes += points[place : place + len(hashes)]
+        hashes *= factor
+    within_text = np.ones(len(hashes), bool)
+    within_text[np.cumsum(lengths)[:-1, None] - np.arange(1, width)] = False
+    return hashes[within_text], lengths - width + 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import document_key, join_decisions, keyed_rows, text_or_empty
-from airtally.llm.common.linking import link_buckets
+from airtally.llm.common.linking import TILE, link_buckets, tiles
 from airtally.llm.common.shared_keys import Postings, pack_cells, shard_count, shared_keys, unpack_cells
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import with_component_ids
@@ -95,13 +95,21 @@ class _FragmentOverlap:
     segmented: DataFrame
     threshold: Fraction
 
-    def with_profiles(self, members: DataFrame) -> DataFrame:
-        return members.withColumn("profile", F.struct("size", "remaining"))
-
-    def may_link(self, one: Column, other: Column) -> Column:
-        return self._suffices(F.least(one.remaining, other.remaining), one.size + other.size)
+    def links_in_tiles(self, members: DataFrame) -> DataFrame:
+        tiled, item = tiles(members), F.struct("id", "component", "size", "remaining")
+        ones = tiled.where("block = low").select(*TILE, item.alias("one"))
+        twos = tiled.where("block = high").select(*TILE, item.alias("two"))
+        possible = (
+            ones.join(twos, TILE)
+            .where("one.component != two.component AND (low != high OR one.id < two.id)")
+            .where(self._suffices(F.least("one.remaining", "two.remaining"), F.expr("one.size + two.size")))
+            .selectExpr("least(one.id, two.id) AS a", "greatest(one.id, two.id) AS b")
+        )
+        return self.links(possible.distinct())
 
     def links(self, pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs)
+
         def side(name: str, other: str) -> DataFrame:
             segments = self.segmented.select(
                 F.col("id").alias(name),

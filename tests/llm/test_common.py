@@ -104,11 +104,11 @@ class _Close:
     def __init__(self, reach: int):
         self.reach, self.checked = reach, 0
 
-    def with_profiles(self, members):
-        return members.withColumn("profile", F.col("id"))
-
-    def may_link(self, one, other):
-        return F.abs(one - other) <= 2 * self.reach
+    def links_in_tiles(self, members):
+        tiled = linking.tiles(members)
+        ones = tiled.where("block = low").selectExpr(*linking.TILE, "id AS a")
+        twos = tiled.where("block = high").selectExpr(*linking.TILE, "id AS b")
+        return self.links(ones.join(twos, linking.TILE).select("a", "b"))
 
     def links(self, pairs):
         self.checked += pairs.count()
