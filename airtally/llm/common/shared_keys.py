@@ -9,6 +9,7 @@ spread over all shards and taken as shared without being counted.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.common.arrays import binary_array, changes, mix, run_starts, string_bytes, text_chunks
+from airtally.llm.common.arrays import binary_array, changes, mix, run_starts, string_bytes
 from airtally.llm.common.staging import stored
 from airtally.session import task_count
 
@@ -29,10 +30,9 @@ _PROBE_HITS = 16
 _MAX_FREQUENT_KEYS = 500_000
 # The copies of one item's frequent key go to this many shards.
 _COPY_SPREAD = 16
-_CHUNK_BYTES = 256 << 10
 
-# Gives, for a batch with a column `text`, parallel arrays of item ids and keys as 64-bit integers.
-KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+# Gives, for a batch of items, lots of parallel arrays of item ids and keys as 64-bit integers.
+KeysOf = Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 class Postings(NamedTuple):
@@ -123,8 +123,7 @@ def _gathered(
 ) -> Iterator[np.ndarray]:
     """The ids and keys of one pass, in lots of bounded size."""
     held, count = [], 0
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
-        ids, keys = keys_of(chunk)
+    for ids, keys in chain.from_iterable(map(keys_of, batches)):
         now = (keys & 0xFFFF) * passes >> 16 == turn
         held.append(np.stack([ids[now], keys[now]]))
         count += held[-1].shape[1]

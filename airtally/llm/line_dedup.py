@@ -11,18 +11,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.common import arrays
-from airtally.llm.common.columns import WORD, document_key, join_decisions, keyed_rows, let, text_or_empty
+from airtally.llm.common.columns import document_key, join_decisions, keyed_rows, let, text_or_empty
 from airtally.llm.common.linking import TILE, link_buckets, tiles
 from airtally.llm.common.shared_keys import Postings, shared_keys
 from airtally.llm.common.staging import stored
-from airtally.llm.minhash import MinHasher, bin_places, shingle_hashes
-from airtally.operators.salting import join_salted, look_up, salted, used_salts, with_group_values
-
-_BITMAP_WORDS = 16
+from airtally.llm.common.union_find import find_roots
+from airtally.llm.minhash import MinHasher, pair_similarities, similarity_matrix
+from airtally.operators.salting import join_salted, look_up, salted, used_salts
 
 
 def dedup_lines(
@@ -32,8 +32,8 @@ def dedup_lines(
 
     Lines end at "\\n". Two link if their sets of `width`-character shingles have a Jaccard similarity
     of `min_jaccard` or more; shorter lines link only if equal. The default `bands` of `rows` values
-    find 99.6 percent of the pairs at 0.8 and practically all above 0.85. Lines are identified by
-    64-bit hashes.
+    find 99.6 percent of the pairs at 0.8 and practically all above 0.85. Lines and shingles are
+    identified by 64-bit hashes.
 
     Returns every row with all its columns, `text` without the lost lines, and `n_removed_lines`,
     which replaces a column of that name. Lines without a word always stay, a null text stays null,
@@ -43,32 +43,54 @@ def dedup_lines(
     if not 0 < min_jaccard <= 1 or min(width, bands, rows) < 1:
         raise ValueError("min_jaccard must lie in (0, 1], and width, bands and rows be positive.")
     keyed = keyed_rows(documents, document_key())
-    lines = documents.select(
-        "doc_id", document_key().alias("doc_key"), F.split(text_or_empty(), "\n").alias("lines")
-    ).select("doc_id", "doc_key", F.posexplode_outer("lines").alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(WORD)).withColumn("id", F.xxhash64("text"))
-    places = stored(salted(lines.drop("text"), "doc_key"))
-    distinct = stored(
-        places.groupBy("id").agg(
-            F.count("*").alias("copies"),
-            F.min("doc_key").alias("doc_key"),
-            F.min_by("line_no", "doc_key").alias("line_no"),
-            used_salts(),
-        )
+    texts = documents.select("doc_id", document_key().alias("doc_key"), text_or_empty().alias("text"))
+    schema = texts.drop("text").schema.toDDL() + ", line_no int, id long, band_keys binary"
+    lines = stored(texts.mapInArrow(partial(_describe_lines, MinHasher(width, bands, rows)), schema))
+    banded, places = lines.select("id", "band_keys"), salted(lines.drop("band_keys"), "doc_key")
+
+    members = shared_keys(banded, _band_keys, lines.count() * bands, _members, "bucket long, id long")
+    counted = places.groupBy("id").agg(
+        F.count("*").alias("copies"),
+        F.min("doc_key").alias("doc_key"),
+        F.min_by("line_no", "doc_key").alias("line_no"),
+        used_salts(),
     )
-
-    long_lines = lines.where(F.length("text") >= width).select("id", "text")
-    band_keys = partial(_band_keys, MinHasher(width, bands, rows))
-    members = shared_keys(long_lines, band_keys, places.count() * bands, _members, "bucket long, id long")
-    members = stored(members.distinct().join(distinct, "id"))
-    similarity = _LineJaccard(stored(_fetch_lines(keyed, members)), width, min_jaccard)
-    roots = link_buckets(members.selectExpr("bucket", "id", "copies AS centrality"), similarity)
-    return _without_lines(keyed, stored(_lost_lines(places, distinct, roots)))
+    by_line = members.repartition("id").distinct().groupBy("id")
+    buckets = by_line.agg(F.collect_list("bucket").alias("buckets"))
+    suspects = stored(counted.join(buckets, "id", "left").where("copies > 1 OR buckets IS NOT NULL"))
+
+    proposed = suspects.where("buckets IS NOT NULL")
+    similarity = _LineJaccard(stored(_fetch_lines(keyed, proposed)), width, min_jaccard)
+    members = proposed.selectExpr("explode(buckets) AS bucket", "id", "copies AS centrality")
+    return _without_lines(keyed, stored(_lost_lines(places, suspects, link_buckets(members, similarity))))
+
+
+def _describe_lines(hasher: MinHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per line with a word. Of the equal lines in a chunk, only the first gets band keys."""
+    for chunk in arrays.text_chunks(batches, arrays.CACHED_CHUNK_BYTES):
+        split = pc.split_pattern(chunk["text"], "\n")
+        lines = split.flatten()
+        data, offsets = arrays.string_bytes(lines)
+        worded = np.flatnonzero(pc.binary_length(pc.ascii_trim_whitespace(lines)))
+        ids = arrays.span_hashes(data, offsets[worded], offsets[worded + 1]).view(np.int64)
+        signed = np.zeros(len(ids), bool)
+        signed[np.unique(ids, return_index=True)[1]] = True
+        signed &= pc.utf8_length(lines).to_numpy()[worded] >= hasher.width
+        keys = hasher.band_keys(lines.take(worded[signed])).ravel()
+        owners = pc.list_parent_indices(split).to_numpy()[worded]
+        yield pa.record_batch(
+            {
+                **{name: chunk[name].take(owners) for name in ("doc_id", "doc_key")},
+                "line_no": (worded - split.offsets.to_numpy()[owners]).astype(np.int32),
+                "id": ids,
+                "band_keys": arrays.binary_array(keys, arrays.offsets_of(signed) * hasher.bands),
+            }
+        )
 
 
-def _band_keys(hasher: MinHasher, lines: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    ids, firsts = np.unique(lines["id"].to_numpy(), return_index=True)
-    return np.repeat(ids, hasher.bands), hasher.band_keys(lines["text"].take(firsts)).ravel()
+def _band_keys(lines: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    keys, offsets = arrays.string_bytes(lines["band_keys"])
+    yield np.repeat(lines["id"].to_numpy(), np.diff(offsets) // 8), keys.view(np.int64)
 
 
 def _members(postings: Postings) -> pa.RecordBatch:
@@ -80,31 +102,37 @@ def _lines_at(text: Column, line_numbers: Column) -> Column:
 
 
 def _fetch_lines(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `id` and `text` of the lines named by `doc_key` and `line_no`."""
-    per_document = wanted.groupBy("doc_key").agg(F.collect_set("line_no").alias("line_numbers"))
-    line = F.explode_outer(_lines_at(text_or_empty("row.text"), F.col("line_numbers"))).alias("text")
-    lines = keyed.join(per_document, "doc_key").select(line).distinct()
-    return lines.select(F.xxhash64("text").alias("id"), "text")
+    """The `text` of each `id`, from the place that `doc_key` and `line_no` name."""
+    per_document = wanted.groupBy("doc_key").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted"))
+    texts = _lines_at(text_or_empty("row.text"), F.col("wanted.line_no")).alias("text")
+    lines = keyed.join(per_document.hint("shuffle_hash"), "doc_key")
+    return lines.select(F.inline_outer(F.arrays_zip(F.col("wanted.id").alias("id"), texts))).distinct()
 
 
-def _lost_lines(places: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+def _lost_lines(places: DataFrame, suspects: DataFrame, roots: DataFrame) -> DataFrame:
     """Per document, the numbers of its lines that are not the first of their group."""
     groups = roots.selectExpr("stack(2, node, root, root, root) AS (id, root)").distinct()
-    repeated = distinct.join(groups, "id", "left").where("copies > 1 OR root IS NOT NULL")
-    rivals = stored(join_salted(places, repeated.selectExpr("id", "salts", "nvl(root, id) AS root"), "id"))
+    repeated = suspects.join(groups, "id", "left").where("copies > 1 OR root IS NOT NULL")
+    repeated = repeated.selectExpr("id", "salts", "nvl(root, id) AS root").hint("shuffle_hash")
+    rivals = stored(join_salted(places, repeated, "id").drop("id"))
     position = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "doc_key", "line_no")
-    ranked = with_group_values(rivals, "root", "doc_key", F.min(position).alias("first"))
-    losers = ranked.where(position != F.col("first"))
-    return losers.groupBy("doc_id", "doc_key").agg(F.collect_set("line_no").alias("lost"))
+    firsts = rivals.groupBy("root").agg(F.min(position).alias("first"))
+    firsts = firsts.select("first.doc_id", "first.doc_key", F.col("first.line_no").alias("stays"))
+    lost = F.array_except(F.collect_set("line_no"), F.collect_set("stays")).alias("lost")
+    both = rivals.drop("root").unionByName(firsts, allowMissingColumns=True)
+    return both.groupBy("doc_id", "doc_key").agg(lost).where("size(lost) > 0")
 
 
 def _without_lines(keyed: DataFrame, lost: DataFrame) -> DataFrame:
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lost")
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
     text = F.col("row.text")
-    staying = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), "lost")
-    shortened = F.when(F.isnull("lost"), text).otherwise(F.array_join(_lines_at(text, staying), "\n"))
+    shortened = F.when(F.isnull("lost"), text).otherwise(let(F.split(text, "\n"), rejoined))
     n_removed = F.zeroifnull(F.array_size("lost")).cast("long")
     row = F.col("row").withField("text", shortened).withField("n_removed_lines", n_removed)
-    return join_decisions(keyed, lost, "left").select(row.alias("row")).select("row.*")
+    return join_decisions(keyed, lost.hint("shuffle_hash"), "left").select(row.alias("row")).select("row.*")
 
 
 @dataclass
@@ -122,23 +150,18 @@ class _LineJaccard:
         return in_order.mapInArrow(partial(_connect_tiles, self.width, self.threshold), "a long, b long")
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        first = look_up(pairs, self.lines.toDF("a", "text"), "a", "b")
-        second = look_up(pairs, self.lines.toDF("b", "other"), "b", "a")
-        verify = partial(_verify, self.width, self.threshold)
-        return first.join(second, ["a", "b"]).mapInArrow(verify, "a long, b long")
+        ends = pairs.selectExpr("a", "b", "a ^ b AS pair", "explode(array(a, b)) AS id")
+        texts = look_up(ends, self.lines.select("id", "text"), "id", "pair")
+        both = texts.repartition("a", "b").groupBy("a", "b").agg(F.collect_list("text").alias("texts"))
+        return both.mapInArrow(partial(_verify, self.width, self.threshold), "a long, b long")
 
 
 def _verify(width: int, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def shingles(line: str) -> set[str]:
-        return {line[start : start + width] for start in range(len(line) - width + 1)}
-
-    def similar(one: set[str], other: set[str]) -> bool:
-        common = len(one & other)
-        return common / (len(one) + len(other) - common) >= threshold
-
-    for chunk in arrays.text_chunks(batches):
-        sides = (map(shingles, chunk[name].to_pylist()) for name in ("text", "other"))
-        yield chunk.select(["a", "b"]).filter(list(map(similar, *sides)))
+    for batch in batches:
+        texts = batch["texts"].cast(pa.list_(pa.string()))
+        for rows in arrays.chunk_slices(pc.binary_join(texts, ""), arrays.CACHED_CHUNK_BYTES):
+            similar = pair_similarities(texts[rows].flatten(), width) >= threshold
+            yield batch[rows].select(["a", "b"]).filter(similar)
 
 
 def _connect_tiles(

@@ -1,9 +1,9 @@
-"""MinHash signatures of character shingles, for many short texts at once.
+"""MinHash signatures and exact similarities of character shingles, for many short texts at once.
 
 One hash function serves the whole signature: its range is cut into bins, each of which keeps its
 minimum (Li et al., 2012), and an empty bin borrows from a filled one that it picks at random, in the
 same way for every text (Shrivastava, 2017). Two texts agree in a bin with a probability equal to
-their Jaccard similarity.
+their Jaccard similarity. Every text must have at least `width` code points.
 """
 
 import numpy as np
@@ -13,31 +13,8 @@ import pyarrow.compute as pc
 from airtally.llm.common import arrays
 
 _EMPTY = np.iinfo(np.uint32).max
+_OFFERS_AT_ONCE = 1 << 17
 _SHINGLES_AT_ONCE = 2048
-_MULTIPLIER = np.uint32(0x9E3779B1)
-
-
-def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 32-bit hash of every run of `width` code points, and how many runs each text has.
-
-    Every text must have at least `width` code points.
-    """
-    points = np.frombuffer(str(arrays.string_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
-    lengths = pc.utf8_length(texts).to_numpy()
-    hashes = np.zeros(len(points) - width + 1, np.uint32)
-    for place in range(width):
-        hashes += points[place : place + len(hashes)]
-        hashes *= _MULTIPLIER
-        hashes ^= hashes >> 15
-    hashes *= _MULTIPLIER
-    within_text = np.ones(len(hashes), bool)
-    within_text[np.cumsum(lengths)[:-1, None] - np.arange(1, width)] = False
-    return hashes[within_text], lengths - width + 1
-
-
-def bin_places(hashes: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
-    """Where each of `shingle_hashes` falls in a table with `bins` cells per text."""
-    return np.repeat(np.arange(len(counts)) * bins, counts) + ((hashes >> 16) * np.uint32(bins) >> 16)
 
 
 class MinHasher:
@@ -50,30 +27,33 @@ class MinHasher:
         self.width, self.bands, self.rows = width, bands, rows
         bins = bands * rows
         draws = arrays.mix(np.arange(1, bins * bins + 1, dtype=np.uint64) * arrays.GOLDEN).reshape(bins, bins)
-        self._lender_steps = np.argsort(draws, axis=0) - np.arange(bins)
-        self._weights = draws[0] | 1
+        self._lenders = np.argsort(draws, axis=0)
+        self._weights = draws[:, :1] | 1
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
-        """One row of minima per text."""
-        bins = self.bands * self.rows
-        hashes, counts = shingle_hashes(texts, self.width)
-        minima = np.full(len(texts) * bins, _EMPTY, np.uint32)
-        np.minimum.at(minima, bin_places(hashes, counts, bins), hashes)
-        filled = minima.copy()
-        empty = np.flatnonzero(minima == _EMPTY)
-        own_bins = empty % bins
-        for steps in self._lender_steps:
-            if not len(empty):
-                break
-            filled[empty] = borrowed = minima[empty + steps[own_bins]]
-            unlucky = np.flatnonzero(borrowed == _EMPTY)
-            empty, own_bins = empty[unlucky], own_bins[unlucky]
-        return filled.reshape(len(texts), bins)
+        """One column of minima per text. Quickest if the short texts, which borrow most, come first."""
+        value_bits = _value_bits(len(self._lenders))
+        minima = _bin_minima(texts, self.width, len(self._lenders))
+        unfinished = signatures = minima.copy()
+        # A lender's place in the queue goes into the high bits, so the minimum is the first filled one.
+        places = np.arange(1, len(minima) + 1, dtype=np.uint32)[:, None, None] << value_bits
+        asked = slice(0, 0)
+        while len(gaps := np.flatnonzero(unfinished.max(axis=0) == _EMPTY)):
+            minima, unfinished = minima[:, : gaps[-1] + 1], unfinished[:, : gaps[-1] + 1]
+            asked = slice(asked.stop, asked.stop + 1 + _OFFERS_AT_ONCE // minima.size)
+            offered = minima.take(self._lenders[asked], axis=0)
+            offered |= places[asked]
+            np.minimum(unfinished, offered.min(axis=0), out=unfinished)
+        signatures &= (1 << value_bits) - 1
+        return signatures
 
     def band_keys(self, texts: pa.Array) -> np.ndarray:
         """One row of 64-bit keys per text. Keys of different bands differ."""
-        weighted = (self.signatures(texts) * self._weights).reshape(len(texts), self.rows, self.bands)
-        return arrays.mix(weighted.sum(axis=1)).view(np.int64)
+        order = np.argsort(pc.binary_length(texts))
+        weighted = (self.signatures(texts.take(order)) * self._weights).reshape(self.rows, self.bands, -1)
+        keys = np.empty((len(texts), self.bands), np.uint64)
+        keys[order] = arrays.mix(weighted.sum(axis=0)).T
+        return keys.view(np.int64)
 
 
 def similarity_matrix(texts: pa.Array, width: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -94,6 +74,23 @@ def similarity_matrix(texts: pa.Array, width: int, rows: np.ndarray, columns: np
     return np.where(rows[:, None] == columns, 1, overlaps / (sizes[rows, None] + sizes[columns] - overlaps))
 
 
+def pair_similarities(texts: pa.Array, width: int) -> np.ndarray:
+    """The Jaccard similarity of the first text and the second, of the third and the fourth, and so on."""
+    hashes, counts = _shingle_hashes(texts, width, arrays.GOLDEN)
+    marked = hashes << 1 | np.repeat(np.arange(len(texts), dtype=np.uint64) & 1, counts)
+    offsets = arrays.offsets_of(counts)[::2]
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        marked[start:end].sort()
+
+    def distinct(values: np.ndarray) -> np.ndarray:
+        first = arrays.changes(values)
+        first[offsets[:-1]] = True
+        return np.add.reduceat(first, offsets[:-1], dtype=np.int64)
+
+    union = distinct(marked >> 1)
+    return (distinct(marked) - union) / union
+
+
 def _shingle_hashes(texts: pa.Array, width: int, factor: np.unsignedinteger) -> tuple[np.ndarray, np.ndarray]:
     """A polynomial hash, as wide as `factor`, of every run of `width` code points; and the runs per text."""
     points = np.frombuffer(str(arrays.string_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
@@ -105,3 +102,21 @@ def _shingle_hashes(texts: pa.Array, width: int, factor: np.unsignedinteger) ->
     within_text = np.ones(len(hashes), bool)
     within_text[np.cumsum(lengths)[:-1, None] - np.arange(1, width)] = False
     return hashes[within_text], lengths - width + 1
+
+
+def _bin_minima(texts: pa.Array, width: int, bins: int) -> np.ndarray:
+    """One row per bin and one column per text."""
+    hashes, counts = _shingle_hashes(texts, width, np.uint32(0x9E3779B1))
+    hashes ^= hashes >> 15
+    hashes *= np.uint32(0x85EBCA6B)
+    cells = (hashes >> 16) * np.uint32(bins) >> 16
+    cells *= np.uint32(len(texts))
+    cells = np.repeat(np.arange(len(texts)), counts) + cells
+    hashes &= (1 << _value_bits(bins)) - 1
+    minima = np.full(bins * len(texts), _EMPTY, np.uint32)
+    np.minimum.at(minima, cells, hashes)
+    return minima.reshape(bins, len(texts))
+
+
+def _value_bits(bins: int) -> int:
+    return 32 - (bins + 1).bit_length()

@@ -156,17 +156,18 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _describe_sets(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.text_chunks(batches, 256 << 10):
+    for chunk in arrays.text_chunks(batches, arrays.CACHED_CHUNK_BYTES):
         nodes, sizes, _ = _shingle_sets(chunk["text"], words)
         described = chunk.drop_columns("text").append_column("node", pa.array(nodes))
         yield described.append_column("n_shingles", pa.array(sizes))
 
 
-def _distinct_sets(words: int, chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    nodes, sizes, shingles = _shingle_sets(chunk["text"], words)
-    nodes, firsts = np.unique(nodes, return_index=True)
-    places = arrays.ranges(arrays.offsets_of(sizes)[firsts], sizes[firsts])
-    return np.repeat(nodes, sizes[firsts]), shingles[places]
+def _distinct_sets(words: int, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for chunk in arrays.text_chunks([batch], arrays.CACHED_CHUNK_BYTES):
+        nodes, sizes, shingles = _shingle_sets(chunk["text"], words)
+        nodes, firsts = np.unique(nodes, return_index=True)
+        places = arrays.ranges(arrays.offsets_of(sizes)[firsts], sizes[firsts])
+        yield np.repeat(nodes, sizes[firsts]), shingles[places]
 
 
 def _cells_by_set(shards: int, postings: Postings) -> pa.RecordBatch:

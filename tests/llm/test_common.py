@@ -84,7 +84,7 @@ def test_shared_keys_are_all_found_and_a_frequent_one_is_spread(wide, passes):
     items = wide.range(6001).select("id", keys.alias("keys"), F.lit("").alias("text"))
 
     def keys_of(batch):
-        return np.repeat(batch["id"].to_numpy(), 3), batch["keys"].flatten().to_numpy()
+        yield np.repeat(batch["id"].to_numpy(), 3), batch["keys"].flatten().to_numpy()
 
     def report(postings):
         load = np.full(len(postings.ids), len(postings.ids))

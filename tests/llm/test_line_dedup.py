@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from airtally.llm.common import linking
 from airtally.llm.line_dedup import dedup_lines
-from airtally.llm.minhash import MinHasher
+from airtally.llm.minhash import MinHasher, pair_similarities, similarity_matrix
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, invented_words, jaccard, words_of
 
@@ -45,7 +46,16 @@ def test_signatures_estimate_similarity_and_bands_find_it(words):
     assert len(np.unique(keys)) == keys.size
 
 
-def test_one_line_of_each_component_stays(any_session):
+def test_exact_similarities_equal_those_of_sets():
+    texts = ["aaaaa", "aaaaaaa", "🙂漢字é" * 3, "🙂漢字é🙂"]
+    texts += [edited(line(900, 1), 30 * i, i + 2) for i in range(6)]
+    expected = np.array([[jaccard(shingles(one), shingles(other)) for other in texts] for one in texts])
+    assert (pair_similarities(pa.array(texts), 5) == expected[::2, 1::2].diagonal()).all()
+    assert (similarity_matrix(pa.array(texts), 5, np.arange(7), np.arange(2, 10)) == expected[:7, 2:]).all()
+
+
+def test_one_line_of_each_component_stays(strained, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_SIDE", 6)
     chain = [line(40, 1)]
     for step in range(6):
         chain.append(edited(chain[-1], 2, 100 + step))
@@ -54,7 +64,7 @@ def test_one_line_of_each_component_stays(any_session):
     texts += [f"{line(9, 10 + i)}\nAll rights kept.\n{edited(template, i % 3, 200 + i)}" for i in range(60)]
     rows = [*enumerate(texts), (None, f"{chain[0]}\nonly here")]
     assert jaccard(shingles(chain[0]), shingles(chain[-1])) < 0.8
-    result = dedup_lines(documents(any_session, rows[::-1]), bands=40, rows=4)
+    result = dedup_lines(documents(strained, rows[::-1]), bands=40, rows=4)
     assert bag(result, "doc_id", "text", "n_removed_lines") == bag(deduplicated(rows))
 
 
