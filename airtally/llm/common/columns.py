@@ -25,15 +25,19 @@ def document_key() -> Column:
 
 
 def keyed_rows(documents: DataFrame, key: Column) -> DataFrame:
-    """Each document as one struct `row` beside `doc_key`, so that its column names clash with nothing."""
-    return documents.select(F.struct("*").alias("row"), key.alias("doc_key"))
+    """Each document as one struct `row`, so that its column names clash with nothing.
+
+    Beside it stand `doc_key` and `identity`, which adds the id and is a join key even if that is null.
+    """
+    packed = documents.select(F.struct("*").alias("row"), key.alias("doc_key"))
+    return packed.withColumn("identity", F.struct("doc_key", "row.doc_id"))
 
 
 def join_decisions(rows: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join `keyed_rows` with a table that names documents by `doc_id` and `doc_key`."""
-    decisions = decisions.withColumnRenamed("doc_key", "decided_key")
-    same = (F.col("doc_key") == F.col("decided_key")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
-    return rows.join(decisions, same, how)
+    """Join `keyed_rows` with a narrow table that names documents by `doc_id` and `doc_key`."""
+    named = decisions.withColumn("identity", F.struct("doc_key", "doc_id")).drop("doc_key", "doc_id")
+    # A hash join spares sorting the texts.
+    return rows.join(named.hint("shuffle_hash"), "identity", how)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

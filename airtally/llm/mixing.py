@@ -71,7 +71,7 @@ def mix_sources(
     """
     plan = plan_mix(documents, weights, total_share, max_epochs, seed)
     chosen = stored(plan.where("taken > 0").select("doc_id", "doc_key", "size", "taken"))
-    rows = join_decisions(keyed_rows(documents, _mix_key(seed)).dropDuplicates(["doc_key"]), chosen)
+    rows = join_decisions(keyed_rows(documents, _mix_key(seed)).dropDuplicates(["identity"]), chosen)
     epochs = rows.withColumn("epoch", F.explode(F.expr("sequence(0, (taken - 1) DIV size)")))
     text, words = F.col("row.text"), F.col("taken") - F.col("epoch") * F.col("size")
     cut = F.when(words < F.col("size"), _first_words(text, words)).otherwise(text)

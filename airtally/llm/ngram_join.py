@@ -84,7 +84,7 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, min_jaccard: floa
     """
     components = ngram_components(documents, words, min_jaccard)
     firsts = stored(components.where("doc_id <=> component_id").select("doc_id", "doc_key"))
-    rows = keyed_rows(documents, document_key()).dropDuplicates(["doc_key"])
+    rows = keyed_rows(documents, document_key()).dropDuplicates(["identity"])
     return join_decisions(rows, firsts, "left_semi").select("row.*")
 
 
