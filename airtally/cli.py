@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pkgutil import resolve_name
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from airtally.plans import maintenance, refresh
 from airtally.reports import queries as reports
 from airtally.rooms import queries as rooms
 from airtally.session import build_session
+from airtally.sources.inputs import DataDir
 from airtally.sources.scratch import tidy_staging
 from airtally.sources.tables import Table
 from airtally.streaming import queries as streaming
@@ -27,6 +29,7 @@ from airtally.vision import queries as vision
 
 Job = Callable[..., DataFrame]
 
+_MODULES = (ingest, rooms, features, models, reports, vision, streaming, refresh, maintenance)
 _OPTION_HELP = {
     "as_of": "the time at which devices are judged, in ISO 8601",
     "at_least": "the share of the largest distance that is good enough",
@@ -61,15 +64,16 @@ _OPTION_HELP = {
     "spike_ppm": "how far from the local median a reading must be to be a spike",
     "stride": "keep every n-th row and column",
     "stuck_readings": "how many equal readings in a row mean that a sensor is stuck",
+    "tokenizer_dir": "the folder of vocabulary files, instead of $TOKENIZER_DIR",
     "tolerance": "how many seconds a head count may be from its reading",
 }
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """The jobs of the modules by name."""
     return {
         name: function
-        for module in (ingest, rooms, features, models, reports, vision, streaming, refresh, maintenance)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
     }
@@ -89,11 +93,11 @@ def timestamp(text: str) -> datetime:
 _READERS = {timedelta: seconds, datetime: timestamp}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="airtally", description="Room occupancy from CO2, on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in inspect.signature(job).parameters.values():
@@ -103,10 +107,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save_to = jobs()[options.pop("job")], options.pop("save")
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, save_to = jobs(modules)[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airtally").setLevel(logging.INFO)
     spark = build_session()
@@ -133,7 +137,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         settings = {"type": _READERS.get(kind, kind), "required": True}
     else:
         settings = {"type": _READERS.get(kind, kind), "default": default}
-    if parameter.name == "data_dir":
+    if parameter.annotation == DataDir:
         settings["nargs"] = "+"
     shown_default = "" if settings.get("default") is None else " (default: %(default)s)"
     command.add_argument(flag, help=_OPTION_HELP[parameter.name] + shown_default, **settings)

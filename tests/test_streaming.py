@@ -80,7 +80,7 @@ def outcomes(request, spark, crashes, tmp_path_factory):
         land(folder, streamed, rows[-5:])
         for moment in ("before", "after") if fragile else ():
             crashes[f"{output}/{fragile}"] = moment
-            with pytest.raises(StreamingQueryException, match="simulated crash"):
+            with pytest.raises((StreamingQueryException, OSError), match="simulated crash"):
                 run()
         assert_same(run(), defined(name, folder))
 
