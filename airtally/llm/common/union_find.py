@@ -44,8 +44,10 @@ def union_find(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     stars = stored(united(links.coalesce(tasks)))
     while tasks > 1 and not _is_forest_of_stars(stars):
         centres = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("centre"))
-        jumped = look_up(stars, centres, "root", "node", "left").select("node", F.coalesce("centre", "root"))
-        stars = stored(united(united(jumped).repartition(tasks, "node")))
+        jumped = look_up(stars, centres, "root", "node", "left")
+        jumped = jumped.select("node", F.coalesce("centre", "root").alias("root"))
+        # Sorted, so that a repeated task feeds the shuffle exactly what its lost attempt did.
+        stars = stored(united(united(jumped.sortWithinPartitions("node", "root")).repartition(tasks, "node")))
     return stars
 
 
