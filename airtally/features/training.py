@@ -1,5 +1,7 @@
 """Training tables: complete feature rows, each labelled with a head count."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +42,19 @@ class Preparation:
 
     def stage_counts(self, training_set: DataFrame) -> DataFrame:
         """How many rows are left after each stage on the way to `training_set`."""
-        is_clean = F.col("datetime").isNotNull() & reading_of().isNotNull()
-        stored = {"measurements": F.count("*")}
-        for device_type in (CO2, CAMERA):
-            has_type = F.col("type") == device_type
-            stored[f"{device_type}_stored"] = F.count_if(has_type)
-            stored[f"{device_type}_clean"] = F.count_if(has_type & is_clean)
+        is_clean = F.col("type").isin(CO2, CAMERA) & F.col("datetime").isNotNull() & reading_of().isNotNull()
+        by_device = self.measurements.groupBy("type", "device_id")
+        per_device = staged(by_device.agg(F.count("*").alias("stored"), F.count_if(is_clean).alias("clean")))
+        stored = {"measurements": F.sum("stored")}
+        for device_type, figure in product((CO2, CAMERA), ("stored", "clean")):
+            stored[f"{device_type}_{figure}"] = F.sum(F.when(F.col("type") == device_type, F.col(figure)))
         # A label may lie any distance away, so a reading has one if its camera ever reported.
-        cameras = self.head_counts.select("device_id").distinct()
+        cameras = per_device.where((F.col("type") == CAMERA) & (F.col("clean") > 0)).select("device_id")
         per_camera = self.in_room.groupBy("camera_device_uuid").count()
         per_camera = per_camera.join(cameras, F.expr("camera_device_uuid = device_id"), "left")
         labelled = F.expr("sum(count) FILTER (WHERE device_id IS NOT NULL)")
         return (
-            _counts(self.measurements, **stored)
+            _counts(per_device, **stored)
             .unionByName(_counts(self.rooms, rooms=F.count("*")))
             .unionByName(_counts(per_camera, in_room=F.sum("count"), labelled=labelled))
             .unionByName(_counts(training_set, complete=F.count("*")))
