@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from airtally.llm.common.arrays import offsets_of
+from airtally.llm.common.arrays import span_hashes, string_bytes
 
 
 class PerWorker:
@@ -26,26 +27,36 @@ class PerWorker:
 
 
 class WordCache:
-    """Remembers the 32-bit integers that `compute` gives for each of a list of words."""
+    """Remembers the 32-bit integers that `compute` gives for each of a list of words.
 
-    # What Python needs for an entry besides its content.
-    _ENTRY_BYTES = 140
+    Words and results lie in Arrow arrays, at a fifth of the size of Python objects. A word's hash names
+    the one slot that may point to it, and a newer word takes over a slot. A full cache starts again.
+    """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], max_bytes: int = 128 << 20):
+    _SLOTS = 1 << 22
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], max_bytes: int = 48 << 20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._clear()
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The integers of all the distinct words in one array, and each word's offsets in it."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(missing, self._compute([words[place] for place in missing])):
-            results[place] = self._known[words[place]] = result
-            self._bytes += self._ENTRY_BYTES + len(words[place]) + len(result)
-        lengths = np.fromiter(map(len, results), np.int64, len(results)) // 4
-        return np.frombuffer(b"".join(results), np.int32), offsets_of(lengths)
+        if self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._clear()
+        data, offsets = string_bytes(vocabulary)
+        slots = span_hashes(data, offsets[:-1], offsets[1:]) & (self._SLOTS - 1)
+        entries = self._entries[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), vocabulary).fill_null(True))
+        if len(missing):
+            words = vocabulary.take(missing).cast(pa.string())
+            results = pa.array(self._compute(words.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+            entries[missing] = self._entries[slots[missing]] = len(self._words) + np.arange(len(missing))
+            self._words = pa.concat_arrays([self._words, words])
+            self._results = pa.concat_arrays([self._results, results])
+        data, offsets = string_bytes(self._results.take(entries))
+        return data.view(np.int32), offsets // 4
+
+    def _clear(self) -> None:
+        self._entries = np.zeros(self._SLOTS, np.int32)
+        self._words, self._results = pa.array([None], pa.string()), pa.array([b""])

@@ -7,7 +7,14 @@ from collections.abc import Callable, Sequence
 from heapq import heappop, heappush
 from itertools import count
 
+import numpy as np
+import pandas as pd
+
+from airtally.llm.common.arrays import offsets_of
+
 NO_RIVAL = 2**31 - 1
+_NO_PIECE = 2**40
+_CODE_POINT_BITS = 21
 
 # A cost and the ids that it buys.
 Piece = tuple[int, tuple[int, ...]]
@@ -77,3 +84,54 @@ class PieceLattice:
             following.sort()
             so_far = following[0][0]
         return arrivals
+
+
+class BatchViterbi:
+    """`PieceLattice.best` for many short units at once, if each of their characters is a piece."""
+
+    def __init__(self, pieces: dict[str, Piece]):
+        prefixes = sorted({text[:end] for text in pieces for end in range(1, len(text) + 1)})
+        node = {"": -1} | {prefix: number for number, prefix in enumerate(prefixes)}
+        self._trie = pd.Index([node[text[:-1]] << _CODE_POINT_BITS | ord(text[-1]) for text in prefixes])
+        entries = [pieces.get(prefix, (_NO_PIECE, (-1,))) for prefix in [*prefixes, None]]
+        self._costs = np.array([cost for cost, _ in entries])
+        self._ids = np.array([ids[0] for _, ids in entries], np.int32)
+        self._longest = max(map(len, pieces))
+        self.characters = {text for text in pieces if len(text) == 1}
+
+    def best(self, units: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each unit's margin, the ids of all best paths in a row, and each path's offsets in those."""
+        lengths = np.fromiter(map(len, units), np.int64, len(units))
+        bounds = offsets_of(lengths)
+        ending = self._pieces_ending("".join(units), np.repeat(bounds[1:], lengths))
+        before, steps, margins = (np.zeros(bounds[-1] + 1, np.int64) for _ in range(3))
+        at, left = bounds[:-1], lengths
+        for depth in range(lengths.max()):
+            back = np.arange(min(depth, self._longest - 1), -1, -1)[:, None]
+            totals = before[at - back] + self._costs[ending[back, at]]
+            winner = totals.argmin(axis=0), np.arange(len(at))
+            cheapest, totals[winner] = totals[winner], 2 * _NO_PIECE
+            steps[at], margins[at] = back[winner[0], 0], totals.min(axis=0) - cheapest
+            at, cheapest, left = at[left > 1] + 1, cheapest[left > 1], left[left > 1] - 1
+            before[at] = cheapest
+
+        on_path = np.zeros(bounds[-1], bool)
+        at, firsts = bounds[1:] - 1, bounds[:-1]
+        while len(at):
+            on_path[at] = True
+            at = at - steps[at] - 1
+            at, firsts = at[at >= firsts], firsts[at >= firsts]
+        ends, offsets = np.flatnonzero(on_path), offsets_of(on_path)[bounds]
+        closest = np.minimum.reduceat(margins[ends], offsets[:-1]).clip(max=NO_RIVAL)
+        return closest, self._ids[ending[steps[ends], ends]], offsets
+
+    def _pieces_ending(self, text: str, limits: np.ndarray) -> np.ndarray:
+        """At [n, i], the trie's node for the n + 1 characters up to i, or -1."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        ending = np.full((self._longest, len(points)), -1, np.int32)
+        at, nodes = np.arange(len(points)), np.full(len(points), -1)
+        for row in ending:
+            row[at] = nodes = self._trie.get_indexer(nodes << _CODE_POINT_BITS | points[at])
+            going_on = np.flatnonzero((nodes >= 0) & (at + 1 < limits[at]))
+            at, nodes = at[going_on] + 1, nodes[going_on]
+        return ending

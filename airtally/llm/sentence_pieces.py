@@ -8,6 +8,7 @@ one only in the n - 1 units with the closest runner-up, and A* searches just tho
 from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,12 @@ from sentencepiece import SentencePieceProcessor
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import text_or_empty
 from airtally.llm.common.workers import PerWorker, WordCache
-from airtally.llm.piece_lattice import Piece, PieceLattice
+from airtally.llm.piece_lattice import BatchViterbi, Piece, PieceLattice
 
 COST_PER_NAT = 1 << 16
+# Units of up to this many characters take their forward pass together, this many at a time.
+_SHORT_UNIT = 64
+_LOT = 8192
 # How SentencePiece writes a space and an unknown piece, and how many nats it charges extra for that.
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
@@ -48,7 +52,7 @@ def encode_pieces(documents: DataFrame, model_file: str, n_best: int = 1) -> Dat
     model = _shared_model(documents.sparkSession, model_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches):
+        for chunk in arrays.text_chunks(batches, arrays.CHUNK_BYTES // n_best):
             yield pa.record_batch({"doc_id": chunk["doc_id"], **model.get().encode(chunk["text"], n_best)})
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -102,8 +106,8 @@ class PieceModel:
         self.costs = np.full(len(ids), round((nats.max() + _UNKNOWN_PENALTY) * COST_PER_NAT))
         self.costs[normal] = np.rint(nats * COST_PER_NAT)
         pieces = {text: (int(self.costs[i]), (i,)) for i, text in texts.items()}
-        self._lattice = PieceLattice(pieces, self._fallback)
-        self._cache = WordCache(self._best_paths)
+        self._lattice, self._viterbi = PieceLattice(pieces, self._fallback), BatchViterbi(pieces)
+        self._cache = WordCache(self._best_paths, max_bytes=16 << 20)
 
     def encode(self, texts: pa.Array, n_best: int) -> dict[str, pa.Array]:
         """The columns `segmentations`, `scores` and `round_trip` for texts without nulls."""
@@ -165,7 +169,17 @@ class PieceModel:
         return self._processor.normalize(text).replace(_SPACE_MARK, " ")
 
     def _best_paths(self, units: list[str]) -> list[bytes]:
-        return [array("i", [margin, *ids]).tobytes() for margin, ids in map(self._lattice.best, units)]
+        """Each unit's margin followed by the ids of its best path."""
+        is_plain, paths = self._viterbi.characters.issuperset, {}
+        for lot in batched((unit for unit in units if len(unit) <= _SHORT_UNIT and is_plain(unit)), _LOT):
+            margins, ids, offsets = self._viterbi.best(lot)
+            packed = arrays.binary_array(np.insert(ids, offsets[:-1], margins), offsets + range(len(offsets)))
+            paths.update(zip(lot, packed.to_numpy(zero_copy_only=False)))
+        return [paths.get(unit) or self._best_path(unit) for unit in units]
+
+    def _best_path(self, unit: str) -> bytes:
+        margin, ids = self._lattice.best(unit)
+        return array("i", [margin, *ids]).tobytes()
 
     def _fallback(self, character: str) -> Piece:
         if self._byte_ids:

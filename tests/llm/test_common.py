@@ -43,7 +43,7 @@ def test_words_and_their_hashes(texts):
 
 def test_a_full_word_cache_starts_again():
     asked = []
-    cache = WordCache(lambda words: [asked.append(word) or bytes(4 * len(word)) for word in words], 400)
+    cache = WordCache(lambda words: [asked.append(word) or bytes(4 * len(word)) for word in words], 50)
     for words in (["a", "bb"], ["bb", "ccc"], ["a"]):
         assert np.diff(cache.look_up(pa.array(words))[1]).tolist() == [len(word) for word in words]
     assert asked == ["a", "bb", "ccc", "a"]

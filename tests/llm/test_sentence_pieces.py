@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from airtally.llm import queries
-from airtally.llm.piece_lattice import NO_RIVAL, PieceLattice
+from airtally.llm.piece_lattice import NO_RIVAL, BatchViterbi, PieceLattice
 from airtally.llm.sentence_pieces import COST_PER_NAT, PieceModel, decode_pieces, encode_pieces
 from airtally.sources.inputs import small_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
@@ -58,6 +58,18 @@ def test_a_star_lists_the_cheapest_of_all_paths(costs, text, n):
     assert lattice.best(text) == (margin, list(found[0]))
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.text("aé", min_size=1, max_size=4), st.integers(1, 4)),
+    st.lists(st.text("aé", min_size=1, max_size=12), min_size=1),
+)
+def test_units_get_the_same_best_paths_together_as_alone(costs, units):
+    pieces = {piece: (cost, (i,)) for i, (piece, cost) in enumerate(({"a": 2, "é": 1} | costs).items())}
+    margins, ids, offsets = BatchViterbi(pieces).best(units)
+    together = [(margin, ids[low:high].tolist()) for margin, low, high in zip(margins, offsets, offsets[1:])]
+    assert together == [PieceLattice(pieces, None).best(unit) for unit in units]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"  ,.\né🦤▁", "the", "ing", "inter", "nation", "al", "xq"])).map("".join))
 def test_documents_get_the_best_paths_of_their_whole_lattice(model, library, text):
