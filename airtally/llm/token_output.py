@@ -5,12 +5,10 @@ counts only once the Parquet table `manifest` beside it names it, so what a fail
 leaves behind is never read.
 """
 
-import re
 import uuid
-from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,14 +22,13 @@ from airtally.llm.common import arrays
 from airtally.llm.common.columns import text_or_empty
 from airtally.llm.common.prefix_sums import with_totals_before
 from airtally.llm.common.staging import stored
-from airtally.llm.common.workers import PerWorker, WordCache
+from airtally.llm.common.workers import PerWorker
+from airtally.llm.text_encoder import TextEncoder
 from airtally.llm.token_files import TokenFile, TokenFileWriter, bits_for
 from airtally.sources.files import Location, open_in_task
 
 _WRITTEN = "task long, part long, file string, first_doc_id long, n_documents long, n_tokens long"
 _READ_IDS = 1 << 19
-_WORDS_PER_CALL = 256
-_SPACING_PROBE = " It's a  test,\tin\n\nten\r\n(10)\x0bor\x0cso wörds .\n"
 
 
 def write_token_files(
@@ -53,7 +50,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files.")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     bits = bits_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
-    encoder = PerWorker(spark, partial(_Encoder, definition, end_id))
+    encoder = PerWorker(spark, partial(TextEncoder, definition, end_id))
 
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -74,46 +71,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(partial(_read, source.uri()), schema)
 
 
-class _Encoder:
-    """Encodes texts. If the tokenizer drops white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end_id = end_id
-        (whole,), words = self._encode_each([_SPACING_PROBE]), self._encode_words(_SPACING_PROBE.split())
-        spans_words = any(re.search(r"\s", token, re.ASCII) for token in self._tokenizer.get_vocab())
-        self._cache = WordCache(self._encode_words) if whole == b"".join(words) and not spans_words else None
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of ids of each text, and all ids in a row."""
-        if self._cache is None:
-            ids, offsets = arrays.string_bytes(pa.array(self._encode_each(texts.to_pylist())))
-            ids, ends = ids.view(np.int32), offsets[1:] // 4
-        else:
-            words = arrays.split_words(texts)
-            known, offsets = self._cache.look_up(words.vocabulary)
-            ids, word_offsets = arrays.string_bytes(arrays.binary_array(known, offsets).take(words.ids))
-            last_words = np.cumsum(np.bincount(words.owners, minlength=len(texts)))
-            ids, ends = ids.view(np.int32), word_offsets[last_words] // 4
-        return np.diff(ends, prepend=0) + 1, np.insert(ids, ends, self._end_id)
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode
-        return [array("i", encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Like `_encode_each`, with one call of the tokenizer for many words."""
-        encoded = []
-        for lot in batched(words, _WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(lot, is_pretokenized=True, add_special_tokens=False)
-            data = array("i", encoding.ids).tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(lot) + 1))
-            encoded += [data[start:end] for start, end in pairwise(bounds.tolist())]
-        return encoded
-
-
 def _write(
     encoder: PerWorker, uri: str, bits: int, ids_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,17 @@
 """Bit-packed token files."""
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from airtally.llm import queries
+from airtally.llm.text_encoder import TextEncoder
 from airtally.llm.token_files import TokenFile, TokenFileWriter, bits_for, pack_ids, unpack_ids
 from airtally.llm.token_output import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
@@ -55,6 +59,20 @@ def test_random_access_across_blocks():
         TokenFile(pa.BufferReader(content[:-1]))
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text()
+    return TextEncoder(definition, end_id=2), Tokenizer.from_str(definition)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aAsZßÉéÿµ .,!'\n1\u0301") | st.text(), min_size=1))
+def test_the_shortcuts_change_no_id(encoders, texts):
+    expected = [[*encoders[1].encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    lengths, ids = encoders[0].encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+
+
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_files_hold_what_the_tokenizer_gives(strained, tmp_path, name):
     texts = [*ODD_TEXTS, "It 's ΟΔΟΣ ́x<|endoftext|>y \x1c\x85 12.5", prose(60_000, 1)]
