@@ -49,6 +49,11 @@ class TagPath:
     named_furniture: bool = False
     in_article: bool = False
     children: dict = field(default_factory=dict)
+    elements: int = 0
+
+    def holds_paragraphs(self) -> bool:
+        """Whether these elements are parts of a text, rather than one region of the page."""
+        return self.tag == "p" or self.tag in HEADINGS or (self.elements > 1 and not self.children)
 
 
 @dataclass(slots=True)
@@ -142,6 +147,7 @@ class _BlockReader(HTMLParser):
             in_article = parent.in_article or tag == "article"
             parent.children[step] = TagPath(tag, parent, furniture, in_article)
             self.paths.append(parent.children[step])
+        parent.children[step].elements += 1
         return parent.children[step]
 
     def _ends_innermost_block(self, tag: str) -> bool:

@@ -18,16 +18,20 @@ from airtally.llm.common.arrays import text_chunks
 from airtally.llm.common.columns import text_or_empty
 from airtally.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 
+THRESHOLD = 0.6
+
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？]")
 # What a score is still worth to the paths around the container that holds its text.
 _DECAY = 0.1
 # What a path outside the page's article elements is worth, if those hold any prose.
 _OUTSIDE_ARTICLE = 0.02
+# What a path is worth that is not in the container of a title.
+_AWAY_FROM_TITLE = 0.5
 # A path with more of its text in links than this is a menu.
 _MAX_LINKED_SHARE = 0.7
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row per input row, repeated or not: `page_id`, `url`, `text` and `n_chars`.
 
     `text` joins by "\\n", in page order, the blocks whose path scores at least `threshold` times the
@@ -46,7 +50,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
     return markup.mapInArrow(extract, markup.schema).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(html: str, threshold: float = 0.25) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     paths, blocks = read_blocks(html)
     furniture = _furniture(paths, blocks)
@@ -55,8 +59,7 @@ def main_text(html: str, threshold: float = 0.25) -> str:
         if block.path not in furniture:
             by_path[block.path].append(block)
     fused = {path: _fused_ratios(own) for path, own in by_path.items() if not _is_menu(path, own)}
-    if any(path.in_article and score for path, score in fused.items()):
-        fused = {path: score * (1 if path.in_article else _OUTSIDE_ARTICLE) for path, score in fused.items()}
+    fused = _weighted_by_place(paths, fused)
     scores = _smoothed(paths, fused)
     cut = threshold * max(fused.values(), default=0)
     return "\n".join(block.text for block in blocks if block.path in fused and scores[block.path] >= cut)
@@ -98,6 +101,20 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return math.prod([chars, chars / len(blocks), marks, marks / len(blocks)]) ** 0.25
 
 
+def _weighted_by_place(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
+    has_article = any(path.in_article and score for path, score in fused.items())
+    near_title = {path.parent for path in paths if path.tag == "h1"}
+    for path in paths:
+        if path.parent in near_title:
+            near_title.add(path)
+
+    def weight(path: TagPath) -> float:
+        outside = has_article and not path.in_article
+        return (_OUTSIDE_ARTICLE if outside else 1) * (1 if path in near_title else _AWAY_FROM_TITLE)
+
+    return {path: score * weight(path) for path, score in fused.items()}
+
+
 def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
     """Each path's score, or what a related path's is worth to it if that is more.
 
@@ -108,7 +125,7 @@ def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath
     for path in reversed(paths[1:]):
         own, below = fused.get(path, 0.0), held[path]
         if not path.parent.in_article:
-            own *= 1 if path.tag == "p" or path.tag in HEADINGS else _DECAY
+            own *= 1 if path.holds_paragraphs() else _DECAY
             below *= _DECAY
         held[path.parent] = max(held[path.parent], own, below)
     scores = {None: 0.0}

@@ -31,6 +31,10 @@ LAYOUTS = {
         <tr><td class=f>Contact us</table>""",
     "comments": f"""<article><h1>Title</h1>{STORY}<section id=comments>
         {f"<article><p>{REMARK}</p></article>" * 20}</section></article><form><p>{REMARK}</p></form>""",
+    "nameless comments": f"""<div class=a><p>This site stores cookies, as most do.</div>
+        <div class=b><h1>Title</h1>{STORY}</div><div class=c>{f"<div><p>{REMARK[:99]}</div>" * 6}</div>""",
+    "divs as paragraphs": f"""<div class=a><h1>Title</h1><div>{ONE}</div><h2>Part two</h2><div>{TWO}</div>
+        <ul><li>milk<li>tea</ul><div>So.</div><div>{THREE}</div></div><div class=b>Made in 2020.</div>""",
     "one form": f"<form><div><ul>{LINKS}</ul></div><div class=x><h1>Title</h1>{STORY}</div></form>",
     "unseen": f"""<head><title>Site</title><style>p {{}}</style><body><script>"</p>{REMARK}"</script>
         <h1>Title</h1><!-- {REMARK} -->{STORY}<p hidden>{REMARK}
