@@ -1,6 +1,7 @@
 """The whole back end in one job: take in what is new, score it and publish current occupancy."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,8 +43,12 @@ def refresh_occupancy(spark: SparkSession, data_dir: DataDir, output: str | None
         return {"rejected": room_store.rejects.read().count(), "rows": rooms.read().count()}
 
     stages = Stages(spark, f"{output}/stage_reports")
-    stages.run("measurements", merge_messages, inputs.fingerprint("messages"))
-    stages.run("rooms", merge_room_changes, inputs.fingerprint("room_changes"))
+    # The room table's small jobs would leave the cluster idle, so they run beside the large merge.
+    with ThreadPoolExecutor(1) as pool:
+        changes_version = inputs.fingerprint("room_changes")
+        rooms_merged = pool.submit(stages.run, "rooms", merge_room_changes, changes_version)
+        stages.run("measurements", merge_messages, inputs.fingerprint("messages"))
+        rooms_merged.result()
 
     estimator = Estimator(inputs["room_models"], inputs["general_model"])
     models_version = inputs.fingerprint("room_models", "general_model")

@@ -181,7 +181,7 @@ class Table(VersionedFolder):
             taken_in += [parts[kind].pop() for _ in range(MERGE_EVERY - 1)]
             writes *= MERGE_EVERY
         if taken_in:
-            rows = rows.unionByName(self._scan(previous, taken_in), allowMissingColumns=True)
+            rows = self._scan(previous, taken_in).unionByName(rows, allowMissingColumns=True)
             rows = (_newest(rows, self.key) if kind == "changes" else rows).hint("rebalance")
         if self.day_of:
             by_day = rows.withColumn(_DAY, F.col(self.day_of).cast("date")).hint("rebalance", _DAY)

@@ -21,6 +21,7 @@ from airtally.sources import tables
 from airtally.sources.inputs import Inputs, SchemaError, small_table
 from airtally.sources.scratch import shared_folder, staged, tidy_staging
 from airtally.sources.tables import DELETED, Table
+from airtally.streaming.queries import stream_device_uptime
 from airtally.streaming.rooms import RoomWindows
 from tests.support import arrow_table, at, land, room, table, tuples
 
@@ -106,6 +107,19 @@ def test_small_upserts_are_merged_without_copying_the_rest(spark, tmp_path, monk
     assert tuples(spark.read.parquet(stored.folder(10)), "id") == [(1,), (2,)]
 
 
+def test_merged_versions_keep_their_days_and_are_followed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_EVERY", 2)
+    store = MeasurementStore(spark, str(tmp_path))
+    for number in range(4):
+        store.merge(table(spark, "messages", [(number, at(number * 1800), "iot/devices/co2/s", "500")]))
+        if number in (0, 3):
+            uptime = stream_device_uptime(spark, str(tmp_path), str(tmp_path / "follower"))
+    assert tuples(store.measurements.read([at(0).date()]), "measurement_id") == [(0,), (1,)]
+    assert folders_read(store.measurements.read()) == {f"table_version={number}" for number in (1, 3, 4)}
+    assert store.rejects.version() == 1
+    assert tuples(uptime, "measurements") == [(1,)] * 4
+
+
 def test_a_hundred_small_batches_leave_few_folders_to_read(spark, tmp_path):
     stored = Table(spark, str(tmp_path))
     for number in range(1, 101):
