@@ -1,13 +1,12 @@
 """The corpus operators as jobs on a folder with the tables `documents`, `pages` and `embeddings`."""
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import secret_scan
 from airtally.llm.embedding_dedup import embedding_duplicates
 from airtally.llm.html_extraction import extract_main_text
+from airtally.llm.inputs import read_corpus, tokenizer_file
 from airtally.llm.line_dedup import dedup_lines
 from airtally.llm.mixing import plan_mix
 from airtally.llm.ngram_join import ngram_components
@@ -25,16 +24,6 @@ END_ID = 2
 N_BEST = 3
 
 
-def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """The Parquet file or folder `<data_dir>/<table>.parquet`."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """A file in `tokenizer_dir`, which defaults to the environment variable TOKENIZER_DIR."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, its probability of being good, and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -7,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airtally.llm import queries
+from airtally import cli
+from airtally.llm import inputs, queries
 from airtally.llm.html_extraction import extract_main_text, main_text
 from airtally.sources.inputs import small_table
+from airtally.sources.tables import Table
 from tests.llm.corpus import bag, prose, with_clashing_columns
 from tests.support import sample_dir
 
@@ -83,11 +85,12 @@ def test_odd_rows(spark):
     assert extract_main_text(small_table(spark, [], PAGES)).isEmpty()
 
 
-def test_the_sample_pages_give_their_article_elements(spark):
+def test_the_command_line_gives_the_article_elements_of_the_sample_pages(spark, tmp_path):
     folder = sample_dir("sf0.01")
     expected = []
-    for page in queries.read_corpus(spark, folder, "pages").collect():
+    for page in inputs.read_corpus(spark, folder, "pages").collect():
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
         lines = (" ".join(html.unescape(part).split()) for part in parts)
         expected.append((page.page_id, "\n".join(filter(None, lines))))
-    assert bag(queries.html_main_text(spark, folder), "page_id", "text") == bag(expected)
+    cli.main(["html_main_text", "--data-dir", folder, "--save", str(tmp_path)], [queries])
+    assert bag(Table(spark, str(tmp_path)).read(), "page_id", "text") == bag(expected)

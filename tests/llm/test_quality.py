@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.llm import queries
+from airtally.llm import inputs, queries
 from airtally.llm.label_model import fit_label_model
 from airtally.llm.quality_classifier import train_quality_classifier
 from airtally.llm.quality_rules import Rule, filter_quality, judge_quality
@@ -101,6 +101,6 @@ def test_empty_tables(spark):
 def test_verdicts_agree_with_labels_that_training_never_saw(spark, query):
     folder = sample_dir("sf0.01")
     judged = query(spark, folder).select("doc_id", "kept")
-    labelled = judged.join(queries.read_corpus(spark, folder, "labels"), "doc_id")
+    labelled = judged.join(inputs.read_corpus(spark, folder, "labels"), "doc_id")
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.95 and kept_share[0] < 0.1

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from airtally.llm import queries
+from airtally.llm import inputs, queries
 from airtally.llm.piece_lattice import NO_RIVAL, BatchViterbi, PieceLattice
 from airtally.llm.sentence_pieces import COST_PER_NAT, PieceModel, decode_pieces, encode_pieces
 from airtally.sources.inputs import small_table
@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_col
 
 @pytest.fixture(scope="module")
 def model_file() -> str:
-    return queries.tokenizer_file(queries.PIECE_MODEL)
+    return inputs.tokenizer_file(queries.PIECE_MODEL)
 
 
 @pytest.fixture(scope="module")

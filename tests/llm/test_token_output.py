@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from airtally.llm import queries
+from airtally.llm import inputs, queries
 from airtally.llm.text_encoder import TextEncoder
 from airtally.llm.token_files import TokenFile, TokenFileWriter, bits_for, pack_ids, unpack_ids
 from airtally.llm.token_output import read_token_files, write_token_files
@@ -19,7 +19,7 @@ from tests.support import sample_dir
 
 
 def encoded(name: str, rows: list[tuple]) -> list[tuple]:
-    tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
+    tokenizer = Tokenizer.from_file(inputs.tokenizer_file(name))
     result, start = [], 0
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
@@ -61,7 +61,7 @@ def test_random_access_across_blocks():
 
 @pytest.fixture(scope="module")
 def encoders():
-    definition = Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text()
+    definition = Path(inputs.tokenizer_file(queries.WORD_TOKENIZER)).read_text()
     return TextEncoder(definition, end_id=2), Tokenizer.from_str(definition)
 
 
@@ -79,21 +79,21 @@ def test_files_hold_what_the_tokenizer_gives(strained, tmp_path, name):
     rows = [*enumerate(texts), (None, "no id"), (3, "one"), (3, "another"), (-9, "first")]
     rows += [(1000 - i, prose(i, i)) for i in range(200)]
     table, folder = with_clashing_columns(documents(strained, rows)), tmp_path / "token files"
-    write_token_files(table, str(folder), queries.tokenizer_file(name), end_id=2, ids_per_file=5000)
+    write_token_files(table, str(folder), inputs.tokenizer_file(name), end_id=2, ids_per_file=5000)
     (folder / "tokens-000000-0000-lost-attempt.bin").write_bytes(b"cut off")
     assert bag(read_token_files(strained, str(folder))) == bag(encoded(name, rows))
     assert len(list(folder.glob("*.bin"))) > 8
     with pytest.raises(FileExistsError):
-        write_token_files(table, str(folder), queries.tokenizer_file(name), end_id=2)
+        write_token_files(table, str(folder), inputs.tokenizer_file(name), end_id=2)
 
 
 def test_the_query_on_the_sample_table(spark):
     folder = sample_dir("sf0.001")
-    expected = encoded(queries.WORD_TOKENIZER, bag(queries.read_corpus(spark, folder), "doc_id", "text"))
+    expected = encoded(queries.WORD_TOKENIZER, bag(inputs.read_corpus(spark, folder), "doc_id", "text"))
     digests = [(*row[:3], zlib.crc32(row[3])) for row in expected]
     assert bag(queries.packed_tokens(spark, folder)) == bag(digests)
 
 
 def test_an_empty_table(spark, tmp_path):
-    write_token_files(documents(spark, []), str(tmp_path), queries.tokenizer_file(queries.WORD_TOKENIZER), 2)
+    write_token_files(documents(spark, []), str(tmp_path), inputs.tokenizer_file(queries.WORD_TOKENIZER), 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
