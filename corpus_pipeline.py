@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm.common.columns import WORD
+from airtally.llm.inputs import read_corpus, tokenizer_file
 from airtally.llm.line_dedup import dedup_lines
 from airtally.llm.mixing import mix_sources
 from airtally.llm.ngram_join import drop_near_duplicates
 from airtally.llm.quality_rules import filter_quality
-from airtally.llm.queries import MIX, N_BEST, PIECE_MODEL, read_corpus, tokenizer_file
+from airtally.llm.queries import MIX, N_BEST, PIECE_MODEL
 from airtally.llm.sentence_pieces import encode_pieces
 from airtally.sources.scratch import fresh_folder, tidy_staging
 
