@@ -58,6 +58,13 @@ def link_buckets(members: DataFrame, similarity: Similarity) -> DataFrame:
         pairs_before = pairs
 
 
+def all_apart(members: DataFrame) -> DataFrame:
+    """Each member as a component of its own, so that `tiles` brings every two of a bucket together."""
+    counted = with_group_values(members, "bucket", "id", F.count("*").alias("n_members"))
+    apart = {"component": F.col("id"), "outsider": F.lit(True), "n_outsiders": F.col("n_members")}
+    return stored(counted.where("n_members > 1").withColumns(apart))
+
+
 def tiles(members: DataFrame) -> DataFrame:
     """Cut each bucket into blocks, and copy each member to the tiles `low`, `high` of its `block`.
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import document_key, join_decisions, keyed_rows, text_or_empty
-from airtally.llm.common.linking import TILE, link_buckets, tiles
+from airtally.llm.common.linking import TILE, all_apart, link_buckets, tiles
 from airtally.llm.common.shared_keys import Postings, pack_cells, shard_count, shared_keys, unpack_cells
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import with_component_ids
@@ -48,35 +49,50 @@ def ngram_components(
     copies like any others. A row without an id links as usual but gives no component its id. Other
     columns are ignored, and an empty table gives an empty one.
     """
-    if not 0 < min_jaccard <= 1 or min(words, fragments, passes) < 1:
-        raise ValueError("min_jaccard must lie in (0, 1], and words, fragments and passes be positive.")
-    threshold = Fraction(min_jaccard).limit_denominator(10_000)
-    texts = documents.select("doc_id", document_key().alias("doc_key"), text_or_empty().alias("text"))
-    described = texts.mapInArrow(
-        partial(_describe_sets, words), texts.drop("text").schema.toDDL() + ", node long, n_shingles long"
-    )
-    rows = stored(salted(described, "doc_key"))
-    sets = rows.where("n_shingles > 0").groupBy("node")
-    sets = sets.agg(F.max("n_shingles").alias("size"), F.min("doc_id").alias("first_id"), used_salts())
-
-    shingle_count = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    shards = shard_count(documents.sparkSession, shingle_count)
-    keys_of, by_set = partial(_distinct_sets, words), partial(_cells_by_set, shards)
-    cells = shared_keys(texts.select("text"), keys_of, shingle_count, by_set, _POSTING_CELLS, passes)
-    sizes = sets.select("node", "size", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
-    segmented = stored(
-        cells.groupBy("shard")
-        .cogroup(sizes.groupBy("shard"))
-        .applyInArrow(lambda shared, sized: _segment(shared, sized, threshold, fragments), _SEGMENTED_SETS)
-    )
-
-    members = segmented.selectExpr("id", "size", "n_shared / size AS centrality", "inline(prefix)")
-    roots = link_buckets(members, _FragmentOverlap(segmented, threshold))
-    labelled = join_salted(rows, with_component_ids(sets, roots), "node", "left")
+    index = _index_shingles(documents, words, min_jaccard, fragments, passes)
+    roots = link_buckets(index.members, index.overlap)
+    labelled = join_salted(index.rows, with_component_ids(index.sets, roots), "node", "left")
     component_id = F.coalesce("component_id", "doc_id").alias("component_id")
     return labelled.select("doc_id", "n_shingles", component_id, "doc_key")
 
 
+class SimilarPairs(NamedTuple):
+    """Every link of a corpus. The documents with one set of shingles are represented by their lowest id."""
+
+    # One row per link between different sets: the lower `doc_id`, `other_id`, `overlap` and `jaccard`.
+    pairs: DataFrame
+    # One row per input row: `doc_id`, `representative_id` and `n_links`, which counts copies too.
+    members: DataFrame
+
+
+def ngram_pairs(
+    documents: DataFrame, words: int = 5, min_jaccard: float = 0.8, fragments: int = 4, passes: int = 2
+) -> SimilarPairs:
+    """The links behind `ngram_components`, which says what becomes of odd rows, with their similarities.
+
+    Exact copies are never expanded into pairs. Links between different texts are all listed, so the
+    result grows with the square of a group of near copies, which `ngram_components` avoids. A set that
+    only rows without an id have is represented by null, which counts as the lowest id in a pair.
+    """
+    index = _index_shingles(documents, words, min_jaccard, fragments, passes)
+    sets = stored(index.sets)
+    links = index.overlap.measured(index.overlap.candidates(all_apart(index.members)))
+    for end, other in ("ab", "ba"):
+        described = sets.select(F.col("node").alias(end), F.struct("first_id", "copies").alias(f"set_{end}"))
+        links = look_up(stored(links), described, end, other)
+    links = stored(links)
+
+    ends = links.selectExpr("stack(2, a, set_b.copies, b, set_a.copies) AS (node, partners)")
+    counted = sets.join(ends.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+    members = join_salted(index.rows, counted, "node", "left").selectExpr(
+        "doc_id",
+        "nvl(first_id, doc_id) AS representative_id",
+        "nvl(partners, 0) + nvl(copies, 1) - 1 AS n_links",
+    )
+    ids = "least(set_a, set_b).first_id AS doc_id", "greatest(set_a, set_b).first_id AS other_id"
+    return SimilarPairs(links.selectExpr(*ids, "overlap", "jaccard"), members)
+
+
 def drop_near_duplicates(documents: DataFrame, words: int = 5, min_jaccard: float = 0.8) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each group of `ngram_components`.
 
@@ -95,7 +111,14 @@ class _FragmentOverlap:
     segmented: DataFrame
     threshold: Fraction
 
+    def links(self, pairs: DataFrame) -> DataFrame:
+        return self.measured(pairs).select("a", "b")
+
     def links_in_tiles(self, members: DataFrame) -> DataFrame:
+        return self.links(self.candidates(members))
+
+    def candidates(self, members: DataFrame) -> DataFrame:
+        """The pairs from different components that meet in a tile early enough to reach the threshold."""
         tiled, item = tiles(members), F.struct("id", "component", "size", "remaining")
         ones = tiled.where("block = low").select(*TILE, item.alias("one"))
         twos = tiled.where("block = high").select(*TILE, item.alias("two"))
@@ -105,9 +128,10 @@ class _FragmentOverlap:
             .where(self._suffices(F.least("one.remaining", "two.remaining"), F.expr("one.size + two.size")))
             .selectExpr("least(one.id, two.id) AS a", "greatest(one.id, two.id) AS b")
         )
-        return self.links(possible.distinct())
+        return possible.distinct()
 
-    def links(self, pairs: DataFrame) -> DataFrame:
+    def measured(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that link, with their `overlap` and `jaccard`."""
         pairs = stored(pairs)
 
         def side(name: str, other: str) -> DataFrame:
@@ -121,13 +145,62 @@ class _FragmentOverlap:
         both = side("a", "b").join(side("b", "a"), ["a", "b", "fragment"])
         partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
         summed = both.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial_overlap).alias("overlap"))
-        linked = self._suffices(F.col("overlap"), F.col("size_a") + F.col("size_b"))
-        return summed.where(linked).select("a", "b")
+        overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
+        jaccard = (overlap / (sizes - overlap)).alias("jaccard")
+        return summed.where(self._suffices(overlap, sizes)).select("a", "b", "overlap", jaccard)
 
     def _suffices(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator
 
 
+class _ShingleIndex(NamedTuple):
+    """A corpus as distinct sets of shingles, each named by its hash, `node`."""
+
+    # The `node` and `n_shingles` of each document.
+    rows: DataFrame
+    # The `size`, `first_id` and number of `copies` of each set.
+    sets: DataFrame
+    # The buckets in which each set meets all its partners.
+    members: DataFrame
+    overlap: _FragmentOverlap
+
+
+def _index_shingles(
+    documents: DataFrame, words: int, min_jaccard: float, fragments: int, passes: int
+) -> _ShingleIndex:
+    if not 0 < min_jaccard <= 1 or min(words, fragments, passes) < 1:
+        raise ValueError("min_jaccard must lie in (0, 1], and words, fragments and passes be positive.")
+    threshold = Fraction(min_jaccard).limit_denominator(10_000)
+    texts = documents.select("doc_id", document_key().alias("doc_key"), text_or_empty().alias("text"))
+    described = texts.mapInArrow(
+        partial(_describe_sets, words), texts.drop("text").schema.toDDL() + ", node long, n_shingles long"
+    )
+    rows = stored(salted(described, "doc_key"))
+    sets = (
+        rows.where("n_shingles > 0")
+        .groupBy("node")
+        .agg(
+            F.max("n_shingles").alias("size"),
+            F.min("doc_id").alias("first_id"),
+            F.count("*").alias("copies"),
+            used_salts(),
+        )
+    )
+
+    shingle_count = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    shards = shard_count(documents.sparkSession, shingle_count)
+    keys_of, by_set = partial(_distinct_sets, words), partial(_cells_by_set, shards)
+    cells = shared_keys(texts.select("text"), keys_of, shingle_count, by_set, _POSTING_CELLS, passes)
+    sizes = sets.select("node", "size", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
+    segmented = stored(
+        cells.groupBy("shard")
+        .cogroup(sizes.groupBy("shard"))
+        .applyInArrow(lambda shared, sized: _segment(shared, sized, threshold, fragments), _SEGMENTED_SETS)
+    )
+    members = segmented.selectExpr("id", "size", "n_shared / size AS centrality", "inline(prefix)")
+    return _ShingleIndex(rows, sets, members, _FragmentOverlap(segmented, threshold))
+
+
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text the hash of its set and the set's size, and the shingles of all sets in a row."""
     spaced = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")

@@ -1,10 +1,13 @@
 """The n-gram Jaccard join against a comparison of all pairs."""
 
+from itertools import combinations
+
 import pytest
 
 from airtally.definitions import definition
 from airtally.llm import queries
-from airtally.llm.ngram_join import drop_near_duplicates, ngram_components
+from airtally.llm.common import linking
+from airtally.llm.ngram_join import drop_near_duplicates, ngram_components, ngram_pairs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, invented_words, prose, words_of
 from tests.support import assert_same, run_sql, sample_dir
@@ -37,6 +40,29 @@ def test_components_equal_all_pairs(strained, size, percent, fragments):
     assert bag(found, "doc_id", "n_shingles", "component_id") == bag(expected)
 
 
+def test_pairs_and_link_counts_equal_all_pairs(strained, monkeypatch):
+    monkeypatch.setattr(linking, "TILE_SIDE", 16)
+    texts = tangled_texts()
+    sets = [shingles(text, 5) for text in texts]
+    firsts = [sets.index(own) if own else place for place, own in enumerate(sets)]
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), corpus.jaccard(sets[a], sets[b]))
+        for a, b in combinations(sorted(set(firsts)), 2)
+    ]
+    n_links = [sum(corpus.jaccard(own, other) >= 0.8 for other in sets) - bool(own) for own in sets]
+    found = ngram_pairs(documents(strained, enumerate(texts)))
+    assert bag(found.pairs) == bag(pair for pair in pairs if pair[3] >= 0.8)
+    assert bag(found.members) == bag(zip(range(len(texts)), firsts, n_links))
+
+
+def test_pairs_of_repeated_rows_and_rows_without_an_id(spark):
+    run = invented_words(9, 2)
+    rows = [(7, " ".join(run)), (7, " ".join(run)), (None, " ".join(run[:8])), (3, None), (4, "")]
+    found = ngram_pairs(corpus.with_clashing_columns(documents(spark, rows)))
+    assert bag(found.pairs) == [(None, 7, 4, 0.8)]
+    assert bag(found.members) == bag([(7, 7, 2), (7, 7, 2), (None, None, 2), (3, 3, 0), (4, 4, 0)])
+
+
 def test_the_query_equals_its_sql(spark):
     folder = sample_dir("sf0.01")
     assert_same(queries.ngram_jaccard_join(spark, folder), run_sql(definition("ngram_jaccard_join"), folder))
@@ -59,3 +85,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+    assert all(table.isEmpty() for table in ngram_pairs(documents(spark, [])))
