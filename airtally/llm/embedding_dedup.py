@@ -6,7 +6,8 @@ medoids, and what it finds is verified in double precision. An audit against bru
 recall, and the search is widened until that is high enough.
 
 A cluster too large for one task is cut into parts, and each two parts meet in a task of their own.
-Tasks return a count and one link per node, so a large group of near copies never becomes pairs.
+The vectors travel to those tasks once: building and searching read the same shuffle. Tasks return a
+count and one link per node, so a large group of near copies never becomes pairs.
 """
 
 import math
@@ -21,11 +22,12 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from airtally.llm.common.arrays import list_array
 from airtally.llm.common.staging import bounded_sample, stored
 from airtally.llm.common.union_find import find_roots, union_find, with_component_ids
-from airtally.llm.flat_graph import build_graph, range_search
+from airtally.llm.flat_graph import build_graph, range_search, unite_edges
 from airtally.llm.vector_clusters import Clusters, unit_vectors
 from airtally.operators.salting import join_salted, salted, used_salts
 
@@ -34,6 +36,12 @@ _SEARCH_SLACK = 1e-4
 _AUDIT_BLOCK = 4096
 _AUDIT_ROWS = 512
 
+# Two parts of a cluster, or one part with itself, which is a shard.
+_TILE = ["length", "cluster", "low", "high"]
+_LISTS = pa.schema(
+    {"length": pa.int32(), "cluster": pa.int64(), "node": pa.int64(), "neighbours": pa.list_(pa.int32())}
+)
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -103,7 +111,21 @@ def embedding_duplicates(
 
 
 def _search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
-    """Per task and linked `node`: the rows that it `links` with there, and a `root` that it reaches."""
+    """Per tile and linked `node`: the rows that it `links` with there, and a `root` that it reaches."""
+    placed = stored(_with_clusters(nodes, index)).withColumn("length", F.size("embedding"))
+    members = placed.withColumn("cluster", F.explode("clusters"))
+    parts = F.ceil(F.count("*") / index.shard_rows).alias("parts")
+    crowded = stored(salted(members, "node").groupBy("cluster").agg(parts, used_salts()).where("parts > 1"))
+
+    tiles = _in_tiles(members, crowded).repartition(*_TILE).groupBy(*_TILE)
+    lists = tiles.applyInArrow(lambda tile: _adjacency_lists(tile, index), from_arrow_schema(_LISTS))
+    return tiles.cogroup(_in_tiles(lists, crowded).groupBy(*_TILE)).applyInArrow(
+        lambda tile, own_lists: _search_tile(tile, own_lists, min_cosine, index.beam),
+        "node long, links long, root long",
+    )
+
+
+def _with_clusters(nodes: DataFrame, index: GraphIndex) -> DataFrame:
     sample = bounded_sample(nodes, "embedding", index.max_training_rows).toArrow()["embedding"]
     wanted = math.ceil(2 * nodes.count() * GraphIndex.overlap / index.shard_rows)
     model = nodes.sparkSession.sparkContext.broadcast(Clusters.fit(sample.combine_chunks(), wanted))
@@ -112,35 +134,39 @@ def _search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame
         nearest = model.value.nearest(embeddings, index.overlap)
         return list_array(nearest.ravel(), np.full(len(nearest), nearest.shape[1]))
 
-    placed = stored(nodes.withColumn("clusters", F.arrow_udf(assign, "array<long>")("embedding")))
-    sizes = _memberships(placed).groupBy("cluster")
-    sizes = stored(sizes.agg(F.ceil(F.count("*") / index.shard_rows).alias("parts"), used_salts()))
-
-    def in_parts(rows: DataFrame) -> DataFrame:
-        sized = join_salted(_memberships(rows), sizes, "cluster")
-        return sized.withColumns({"part": F.pmod("node", "parts"), "length": F.size("embedding")})
-
-    shards = in_parts(placed).groupBy("length", "cluster", "part")
-    lists = shards.applyInArrow(lambda shard: _build(shard, index), "node long, neighbours array<long>")
-    united = F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")
-    graph = placed.join(lists.groupBy("node").agg(united), "node")
-    tiles = in_parts(graph).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-    tiles = tiles.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    return tiles.groupBy("length", "cluster", "low", "high").applyInArrow(
-        lambda tile: _search_tile(tile, min_cosine, index.beam), "node long, links long, root long"
-    )
+    return nodes.withColumn("clusters", F.arrow_udf(assign, "array<long>")("embedding"))
 
 
-def _memberships(nodes: DataFrame) -> DataFrame:
-    return salted(nodes, "node").withColumn("cluster", F.explode("clusters"))
+def _in_tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Copy each row to the tiles of its node's `part`. Only a `crowded` cluster has more than one."""
+    sized = join_salted(salted(rows, "node"), crowded, "cluster", "left").fillna({"parts": 1})
+    copies = sized.selectExpr("*", "pmod(node, parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+    tile = {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
+    return copies.withColumns(tile).drop("parts", "other")
 
 
-def _build(shard: pa.Table, index: GraphIndex) -> pa.Table:
-    shard = shard.sort_by("node")
-    nodes = shard["node"].to_numpy()
+def _adjacency_lists(tile: pa.Table, index: GraphIndex) -> pa.Table:
+    """Build a shard's graph, and address each edge to every cluster that holds both its ends."""
+    if tile["low"][0] != tile["high"][0]:
+        return _LISTS.empty_table()
+    shard = tile.sort_by("node")
     adjacency = build_graph(unit_vectors(shard["embedding"]).astype(np.float32), index.degree, index.alpha)
-    neighbours = list_array(nodes[adjacency[adjacency >= 0]], (adjacency >= 0).sum(axis=1))
-    return pa.table({"node": nodes, "neighbours": neighbours})
+    clusters, names, lists = _clusters_of(shard), _short_names(shard), []
+    for receiver in clusters.T:
+        inside = (clusters[adjacency] == receiver[:, None, None]).any(axis=2) & (adjacency >= 0)
+        neighbours = list_array(names[adjacency[inside]], inside.sum(axis=1))
+        columns = [shard["length"], receiver, shard["node"], neighbours]
+        lists.append(pa.table(columns, schema=_LISTS).filter(inside.any(axis=1)))
+    return pa.concat_tables(lists)
+
+
+def _clusters_of(rows: pa.Table) -> np.ndarray:
+    return rows["clusters"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _short_names(rows: pa.Table) -> np.ndarray:
+    """How edges name nodes. A rare clash within a shard misleads an edge, but cannot make a false link."""
+    return rows["node"].to_numpy().astype(np.int32)
 
 
 class _Part(NamedTuple):
@@ -150,14 +176,13 @@ class _Part(NamedTuple):
     adjacency: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "_Part":
-        lists = rows["neighbours"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        adjacency = np.full((len(rows), lengths.max()), -1)
-        places = pc.index_in(lists.flatten(), rows["node"]).fill_null(-1)
-        adjacency[np.arange(lengths.max()) < lengths[:, None]] = places
-        adjacency = -np.sort(-adjacency, axis=1)
-        return cls(unit_vectors(rows["embedding"]), adjacency[:, (adjacency >= 0).any(axis=0)])
+    def of(cls, rows: pa.Table, lists: pa.Table) -> "_Part":
+        neighbours = lists["neighbours"].combine_chunks()
+        sources = pc.index_in(lists["node"], rows["node"]).take(neighbours.value_parent_indices())
+        targets = pc.index_in(neighbours.flatten(), pa.array(_short_names(rows)))
+        edges = pa.table({"source": sources, "target": targets}).drop_null()
+        adjacency = unite_edges(len(rows), edges["source"].to_numpy(), edges["target"].to_numpy())
+        return cls(unit_vectors(rows["embedding"]), adjacency)
 
     def found_by(self, other: "_Part", min_cosine: float, beam: int) -> np.ndarray:
         queries = None if other is self else other.points.astype(np.float32)
@@ -165,7 +190,7 @@ class _Part(NamedTuple):
         return range_search(points, self.adjacency, queries, min_cosine - _SEARCH_SLACK, beam)
 
 
-def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     """Search one part of a cluster for its own vectors, or two parts for each other's."""
     tile = tile.sort_by("node")
     nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
@@ -173,8 +198,8 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
     links = np.zeros((len(left), len(right)), bool)
     if links.size:
-        one = _Part.of(tile.take(left))
-        other = one if low == high else _Part.of(tile.take(right))
+        one = _Part.of(tile.take(left), lists)
+        other = one if low == high else _Part.of(tile.take(right), lists)
         links = other.found_by(one, min_cosine, beam)
         links = links | (links if low == high else one.found_by(other, min_cosine, beam)).T
         links &= left[:, None] != right
@@ -185,7 +210,7 @@ def _search_tile(tile: pa.Table, min_cosine: float, beam: int) -> pa.Table:
     ends = np.nonzero(links)
     roots = find_roots(len(nodes), left[ends[0]], right[ends[1]])
     # A pair counts only in the lowest cluster that it shares.
-    clusters = tile["clusters"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    clusters = _clusters_of(tile)
     for earlier in np.intersect1d(clusters[left][clusters[left] < cluster], clusters[right]):
         links[np.ix_(*((clusters[side] == earlier).any(axis=1) for side in (left, right)))] = False
     counts = np.zeros(len(nodes), np.int64)

@@ -38,6 +38,17 @@ def robust_prune(distances: np.ndarray, offered: np.ndarray, degree: int, alpha:
     return adjacency
 
 
+def unite_edges(count: int, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The adjacency table of `count` nodes with these edges, each once however many graphs had it."""
+    edges = np.zeros((count, count), bool)
+    edges[sources, targets] = True
+    sources, targets = np.divmod(np.flatnonzero(edges), count)
+    degrees = np.bincount(sources, minlength=count)
+    adjacency = np.full((count, degrees.max()), -1)
+    adjacency[np.arange(degrees.max()) < degrees[:, None]] = targets
+    return adjacency
+
+
 def range_search(
     points: np.ndarray, adjacency: np.ndarray, queries: np.ndarray | None, min_cosine: float, beam: int
 ) -> np.ndarray:

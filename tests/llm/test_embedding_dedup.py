@@ -3,11 +3,14 @@
 import numpy as np
 import pytest
 
+from airtally.llm import embedding_dedup
+from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import find_roots
 from airtally.llm.embedding_dedup import GraphIndex, embedding_duplicates
-from airtally.llm.flat_graph import build_graph, range_search, robust_prune
+from airtally.llm.flat_graph import build_graph, range_search, robust_prune, unite_edges
 from airtally.sources.inputs import small_table
 from tests.llm.corpus import bag, with_clashing_columns
+from tests.support import physical_plan
 
 VECTORS = "vec_id long, embedding array<float>"
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
@@ -37,6 +40,11 @@ def test_pruning_drops_neighbours_behind_a_nearer_one():
     assert robust_prune(distances, distances > 0, degree=4, alpha=1.2)[0].tolist() == [1, 3, 4, -1]
 
 
+def test_united_lists_hold_each_edge_once():
+    adjacency = unite_edges(3, np.array([2, 0, 0, 2, 0]), np.array([0, 2, 1, 0, 2]))
+    assert adjacency.tolist() == [[1, 2], [-1, -1], [0, -1]]
+
+
 def test_greedy_search_from_the_medoid_finds_outside_queries():
     chance = np.random.default_rng(0)
     points = unit(chance.normal(size=(1000, 64)))
@@ -72,6 +80,22 @@ def test_the_audit_measures_recall_and_widens_a_narrow_search(spark, overlap):
     assert found["recall"][0].as_py() == n_links.mean() >= 0.9
 
 
+def test_building_and_searching_share_one_shuffle_of_the_vectors(spark, monkeypatch):
+    written = {}
+
+    def noted(rows):
+        written[tuple(rows.columns)] = rows
+        return stored(rows)
+
+    monkeypatch.setattr(embedding_dedup, "stored", noted)
+    vectors = np.random.default_rng(3).normal(size=(200, 8))
+    embedding_duplicates(small_table(spark, list(enumerate(vectors.tolist())), VECTORS))
+    search = written["node", "links", "root"]
+    search.collect()
+    final_plan = physical_plan(search).partition("== Initial Plan ==")[0]
+    assert [step for step in final_plan.splitlines() if "ReusedExchange" in step and "embedding" in step]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [3e38, 0.0]), (21, [1e-44, 0.0])]
