@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -113,9 +113,10 @@ def _evenly_spaced(probes: DataFrame, per_slice: int) -> list[dict]:
     """The sorted places that lie about `per_slice` probes apart."""
     # Thinning leaves at most `_PROBES_PER_SLICE` per slice to be sorted, whatever the input's size.
     stride = min(per_slice, _PROBES_PER_SLICE)
-    thinned = probes.sample(stride / per_slice, seed=0)
-    chosen = F.filter(F.sort_array(F.collect_list("place")), lambda _, index: (index + 1) % stride == 0)
-    return json.loads(thinned.agg(F.to_json(chosen, EXACT_TIMES)).first()[0])
+    number = F.row_number().over(Window.partitionBy("place._key").orderBy("place"))
+    thinned = probes.sample(stride / per_slice, seed=0).withColumn("number", number)
+    chosen = thinned.where(F.col("number") % stride == 0)
+    return json.loads(chosen.agg(F.to_json(F.sort_array(F.collect_list("place")), EXACT_TIMES)).first()[0])
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
