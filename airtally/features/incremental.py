@@ -18,6 +18,7 @@ from airtally.features.changes import (
 )
 from airtally.functions.times import HOUR, cell_of
 from airtally.ingest.store import MeasurementStore
+from airtally.operators.pruning import matching
 from airtally.rooms.derived import keep_rooms_in_step, measurements_during
 from airtally.rooms.sessions import clip_to_cells
 from airtally.rooms.slices import sensor_series
@@ -57,7 +58,7 @@ def recompute_hours(store: MeasurementStore, rooms: DataFrame, hours: DataFrame)
 def rows_changed_by(new: DataFrame, store: MeasurementStore, rooms: DataFrame, hours: DataFrame) -> DataFrame:
     """`recompute_hours` for `new` measurements that the `readings` of `hours` already include."""
     added = staged(readings_per_hour(new, rooms).select(*HOUR_KEY, F.lit(True).alias("has_new")))
-    own = hours.select(*HOUR_KEY, "readings").join(added, "room_id", "left_semi")
+    own = matching(hours.select(*HOUR_KEY, "readings"), added, "room_id")
     return recompute_hours(store, rooms, own.join(added, HOUR_KEY, "left"))
 
 
@@ -82,8 +83,8 @@ class FeatureStore:
 
     def _changed_hours(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
         added = staged(readings_per_hour(new, rooms))
-        both = self.hours.read().join(added, HOUR_KEY, "left_semi").unionByName(added)
-        return both.groupBy(*HOUR_KEY).agg(F.sum("readings").alias("readings"))
+        known = matching(self.hours.read(), added, "cell").join(added, HOUR_KEY, "left_semi")
+        return known.unionByName(added).groupBy(*HOUR_KEY).agg(F.sum("readings").alias("readings"))
 
     def _changed_features(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
         return rows_changed_by(new, self.store, rooms, self.hours.read()).withColumn(DELETED, ~is_complete())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions.times import duration, instant
 from airtally.ingest.store import MeasurementStore, content_fingerprint, content_hash
 from airtally.operators.intervals import proper
+from airtally.operators.pruning import MAX_LISTED, matching
 from airtally.rooms.sessions import sessions_by_device
 from airtally.sources.scratch import staged
 from airtally.sources.tables import DELETED, Table, VersionedFolder
@@ -16,9 +17,6 @@ from airtally.sources.tables import DELETED, Table, VersionedFolder
 # Rows of a table from some measurements and the rooms that they are wanted for.
 RoomDerivation = Callable[[DataFrame, DataFrame], DataFrame]
 
-# A longer list of devices or days would cost more than it prunes, and is replaced by a wider filter.
-_MAX_LISTED = 366
-
 
 def measurements_during(
     store: MeasurementStore, rooms: DataFrame, margin: timedelta = timedelta(0)
@@ -30,13 +28,13 @@ def measurements_during(
     if first is None:
         return store.measurements.read([])
     days = None
-    if longest < _MAX_LISTED:
+    if longest < MAX_LISTED:
         touched = spans.select(F.explode(F.sequence(start.cast("date"), end.cast("date")))).distinct()
         days = [day for (day,) in touched.collect()]
     rows = store.measurements.read(days, first.date(), last.date())
     rows = rows.where(F.col("datetime").between(instant(first), instant(last)))
-    devices = [device for (device,) in spans.select("device_id").distinct().take(_MAX_LISTED + 1)]
-    return rows.where(F.col("device_id").isin(devices)) if len(devices) <= _MAX_LISTED else rows
+    devices = [device for (device,) in spans.select("device_id").distinct().take(MAX_LISTED + 1)]
+    return rows.where(F.col("device_id").isin(devices)) if len(devices) <= MAX_LISTED else rows
 
 
 def keep_rooms_in_step(
@@ -56,7 +54,7 @@ def keep_rooms_in_step(
         changed = staged(marks.subtract(before).union(before.subtract(marks)).select("room_id").distinct())
         redone, others = (staged(rooms.join(changed, "room_id", how)) for how in ("left_semi", "left_anti"))
         built = staged(build(measurements_during(store, redone), redone))
-        gone = table.read().join(changed, "room_id", "left_semi").join(built, table.key, "left_anti")
+        gone = matching(table.read(), changed, "room_id").join(built, table.key, "left_anti")
         upserts = built.unionByName(gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True)
         if not new.isEmpty():
             upserts = upserts.unionByName(update(new, others), allowMissingColumns=True)

@@ -182,7 +182,8 @@ class Table(VersionedFolder):
             writes *= MERGE_EVERY
         if taken_in:
             rows = self._scan(previous, taken_in).unionByName(rows, allowMissingColumns=True)
-            rows = (_newest(rows, self.key) if kind == "changes" else rows).hint("rebalance")
+            # In order of their keys, merged changes let a search for a few keys skip most files.
+            rows = _newest(rows, self.key).orderBy(*self.key) if kind == "changes" else rows.hint("rebalance")
         if self.day_of:
             by_day = rows.withColumn(_DAY, F.col(self.day_of).cast("date")).hint("rebalance", _DAY)
             writer = by_day.sortWithinPartitions(_DAY, *self.sort_by).write.partitionBy(_DAY)

@@ -11,6 +11,7 @@ from airtally.ingest.store import MeasurementStore
 from airtally.models.occupancy import ROW_KEYS, Estimator
 from airtally.models.saved import keep_newest, room_model_table
 from airtally.models.scoring import score_by_room
+from airtally.operators.pruning import matching
 from airtally.rooms.changes import replay
 from airtally.rooms.derived import keep_rooms_in_step
 from airtally.rooms.slices import sensor_series
@@ -74,7 +75,7 @@ class OccupancyBoard:
 
     def _changed_hours(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
         added = staged(readings_per_hour(new, rooms)).withColumn("has_new", F.lit(True))
-        known = self.hours.read().join(added, "room_id", "left_semi").withColumn("has_new", F.lit(False))
+        known = matching(self.hours.read(), added, "room_id").withColumn("has_new", F.lit(False))
         hours = (
             added.unionByName(known.select(*added.columns))
             .groupBy(*HOUR_KEY)
@@ -95,13 +96,13 @@ class OccupancyBoard:
         return score_by_room(rows, by_room(rows), own_models, self.estimator.general, [*ROW_KEYS, DELETED])
 
     def _all_estimates(self, _: DataFrame) -> DataFrame:
-        return self._estimates(self.rooms)
+        return self._estimates(self.hours.read().join(self.rooms, "room_id", "left_semi"), self.rooms)
 
     def _changed_estimates(self, new: DataFrame) -> DataFrame:
-        return self._estimates(staged(sensor_series(new, self.rooms).select("room_id").distinct()))
+        rooms = staged(sensor_series(new, self.rooms).select("room_id").distinct())
+        return self._estimates(matching(self.hours.read(), rooms, "room_id"), rooms)
 
-    def _estimates(self, rooms: DataFrame) -> DataFrame:
-        hours = self.hours.read().join(rooms, "room_id", "left_semi")
+    def _estimates(self, hours: DataFrame, rooms: DataFrame) -> DataFrame:
         newest = hours.groupBy("room_id").agg(*(F.max(name).alias(name) for name in ("latest", "features")))
         estimates = self.estimator.current(newest, rooms)
         shown = self.rooms.select("room_id", *self.shown)

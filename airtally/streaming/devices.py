@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.times import cell_of, duration, seconds_between
 from airtally.functions.topics import DISPLAY_TOPIC, is_subscribed
 from airtally.ingest.readings import ACTIVE_FOR, is_recent, reading_of, timed
+from airtally.operators.pruning import matching
 from airtally.sources.scratch import cached, staged
 from airtally.sources.tables import DELETED, Table
 
@@ -81,7 +82,7 @@ def record_uptime(
         periods.replace(_joined_up(pieces, max_gap), batch_number)
         return
     with cached(pieces):
-        before = periods.read().join(pieces, DEVICE_KEY, "left_semi")
+        before = matching(periods.read(), pieces, "device_id").join(pieces, DEVICE_KEY, "left_semi")
         after = _joined_up(pieces.unionByName(before.select(*pieces.columns)), max_gap)
         swallowed = before.join(after, PERIOD_KEY, "left_anti").withColumn(DELETED, F.lit(True))
         changed = after.subtract(before).withColumn(DELETED, F.lit(False))
