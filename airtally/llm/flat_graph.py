@@ -74,25 +74,28 @@ def _greedy_search(
     points: np.ndarray, adjacency: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
 ) -> np.ndarray:
     """The cosine of each query with the points that it met, and NaN for the others."""
-    # The extra last column stands for the neighbour -1 and counts as met.
+    # The extra first column stands for the neighbour -1 and counts as met.
     met = np.full((len(queries), len(points) + 1), np.nan, np.float32)
-    met[:, -1] = -np.inf
+    met[:, 0] = -np.inf
     active, offered = np.arange(len(queries)), entries
     held, expanded = np.empty((len(queries), 0), int), np.empty((len(queries), 0), bool)
+    # Tables are read by `take` at flat places, which is quicker than indexing by row and column.
     while len(active):
-        offered = np.where(np.isnan(met[active[:, None], offered]), offered, -1)
-        rows, slots = np.nonzero(offered >= 0)
-        askers, new = active[rows], offered[rows, slots]
-        met[askers, new] = np.einsum("ij,ij->i", queries[askers], points[new])
-        held, expanded = np.hstack([held, offered]), np.hstack([expanded, offered < 0])
-        best = _lowest(-met[active[:, None], held], beam)
-        held, expanded = (np.take_along_axis(table, best, axis=1) for table in (held, expanded))
-        going_on = ~expanded.all(axis=1)
-        active, held, expanded = active[going_on], held[going_on], expanded[going_on]
-        step = np.arange(len(active)), np.where(expanded, -np.inf, met[active[:, None], held]).argmax(axis=1)
+        own_row = active[:, None] * met.shape[1] + 1
+        is_new = np.isnan(met.take(own_row + offered))
+        places = np.flatnonzero(is_new)
+        askers, new = active.take(places // offered.shape[1]), offered.take(places)
+        met[askers, new + 1] = np.einsum("ij,ij->i", queries.take(askers, axis=0), points.take(new, axis=0))
+        held, expanded = np.hstack([held, np.where(is_new, offered, -1)]), np.hstack([expanded, ~is_new])
+        cosines = met.take(own_row + held)
+        best = _lowest(-cosines, beam) + np.arange(len(active))[:, None] * held.shape[1]
+        going_on = ~expanded.take(best).all(axis=1)
+        active = active[going_on]
+        held, expanded, cosines = (table.take(best[going_on]) for table in (held, expanded, cosines))
+        step = np.arange(len(active)), np.where(expanded, -np.inf, cosines).argmax(axis=1)
         expanded[step] = True
-        offered = adjacency[held[step]]
-    return met[:, :-1]
+        offered = adjacency.take(held[step], axis=0)
+    return met[:, 1:]
 
 
 def _expand_range(
