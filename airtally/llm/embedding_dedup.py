@@ -13,7 +13,7 @@ count and one link per node, so a large group of near copies never becomes pairs
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -67,8 +67,9 @@ def embedding_duplicates(
 ) -> DataFrame:
     """Link rows of `vec_id` and `embedding` whose cosine is `min_cosine` or more, and group them.
 
-    The audit takes every row whose id is divisible by `audit_every` against all rows. While less than
-    `min_recall` of those rows' links to different vectors is found, overlap and beam are doubled.
+    The audit takes every row whose id is divisible by `audit_every` against all rows. The share found
+    of those rows' links to different vectors is averaged per link, per vector and per group, and the
+    lowest of the three is the recall. While it is below `min_recall`, overlap and beam are doubled.
 
     Returns one row per input row: `vec_id`, `n_links`, `component_id` (the lowest id it reaches),
     `kept` (that is its own) and the `recall` measured, which is 1 if the audit has no link. A vector
@@ -96,7 +97,7 @@ def embedding_duplicates(
         found = stored(_search(nodes.select("node", "embedding", "copies"), min_cosine, index))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
         counted = nodes.drop("embedding").join(counts, "node", "left").fillna({"links": 0})
-        recall = counted.where("audited").agg(F.sum("links")).first()[0] / true_links if true_links else 1.0
+        recall = _recall(true_links.join(counts, "node", "left").fillna({"links": 0}))
         if recall >= min_recall:
             break
         if index.beam >= index.shard_rows:
@@ -219,19 +220,31 @@ def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, beam: int)
     return pa.table({"node": nodes, "links": counts, "root": nodes[roots]}).filter(linked)
 
 
-def _audited_links(nodes: DataFrame, min_cosine: float) -> int:
-    """The links of all audited nodes by brute force, with one scan per block of them."""
+def _recall(audit: DataFrame) -> float:
+    """The lowest of the mean shares of `true_links` found per link, per node and per group; 1 without any.
+
+    A group of n near copies outweighs ordinary pairs n * n times in the first mean and n times in the
+    second. In the third its nodes share one vote, so it cannot hide that those pairs are lost.
+    """
+    found, true = F.col("links"), F.col("true_links")
+    vote = 1 / (true + 1)
+    means = F.sum(found) / F.sum(true), F.avg(found / true), F.sum(vote * found / true) / F.sum(vote)
+    return audit.agg(F.coalesce(F.least(*means), F.lit(1.0))).first()[0]
+
+
+def _audited_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """The `true_links` of each audited `node` that has any, by brute force with one scan per block."""
     audited = nodes.where("audited").select("node", "embedding")
-    blocks = math.ceil(audited.count() / _AUDIT_BLOCK)
-    total = 0
+    blocks = max(1, math.ceil(audited.count() / _AUDIT_BLOCK))
+    totals = []
     for block in range(blocks):
         chosen = audited.where(F.pmod("node", F.lit(blocks)) == block).toArrow()
         queries = nodes.sparkSession.sparkContext.broadcast(chosen)
         everything = nodes.select("node", "embedding", "copies")
-        counts = everything.mapInArrow(partial(_count_exactly, queries, min_cosine), "links long")
-        total += counts.agg(F.sum("links")).first()[0]
+        counts = everything.mapInArrow(partial(_count_exactly, queries, min_cosine), "node long, links long")
+        totals.append(stored(counts.groupBy("node").agg(F.sum("links").alias("true_links"))))
         queries.destroy()
-    return total
+    return reduce(lambda one, other: one.union(other), totals)
 
 
 def _count_exactly(
@@ -241,12 +254,14 @@ def _count_exactly(
     lengths = pc.list_value_length(queries.value["embedding"]).unique().to_pylist()
     asked = {size: queries.value.filter(length == size) for size in lengths}
     points = {size: unit_vectors(rows["embedding"]) for size, rows in asked.items()}
-    total = 0
+    totals = {size: np.zeros(len(rows), np.int64) for size, rows in asked.items()}
     for batch in batches:
         for size in lengths:
             alike = pa.table(batch).filter(length == size)
             for rows in (alike.slice(start, _AUDIT_ROWS) for start in range(0, len(alike), _AUDIT_ROWS)):
                 links = unit_vectors(rows["embedding"]) @ points[size].T >= min_cosine
                 links &= rows["node"].to_numpy()[:, None] != asked[size]["node"].to_numpy()
-                total += int(links.sum(axis=1) @ rows["copies"].to_numpy())
-    yield pa.record_batch({"links": [total]})
+                linked = links.any(axis=1)
+                totals[size] += rows["copies"].to_numpy()[linked] @ links[linked]
+    for size, total in totals.items():
+        yield pa.record_batch({"node": asked[size]["node"].to_numpy(), "links": total}).filter(total > 0)

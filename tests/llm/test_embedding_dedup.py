@@ -80,6 +80,26 @@ def test_the_audit_measures_recall_and_widens_a_narrow_search(spark, overlap):
     assert found["recall"][0].as_py() == n_links.mean() >= 0.9
 
 
+def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
+    chance = np.random.default_rng(4)
+    points = unit(chance.normal(size=(1001, 64)))
+    crowd = near(np.repeat(points[:1], 200, axis=0), 0.9999, chance)
+    vectors = np.vstack([points[1:], near(points[1:], 0.9501, chance), crowd])
+    table = small_table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = GraphIndex(overlap=1, shard_rows=300)
+    found = embedding_duplicates(table, index=index, audit_every=1).orderBy("vec_id").toArrow()
+    paired = found["n_links"].to_numpy()[:2000]
+    assert paired.max() == 1
+    assert paired.mean() >= 0.9
+    assert found["recall"][0].as_py() == pytest.approx(paired.mean(), abs=0.01)
+    assert set(found["component_id"].to_pylist()[2000:]) == {2000}
+
+
+def test_a_group_with_most_of_the_linked_vectors_has_one_vote(spark):
+    audit = small_table(spark, [(999, 999)] * 1000 + [(0, 1)] * 6, "links long, true_links long")
+    assert embedding_dedup._recall(audit) == pytest.approx(1 / 4)
+
+
 def test_building_and_searching_share_one_shuffle_of_the_vectors(spark, monkeypatch):
     written = {}
 
