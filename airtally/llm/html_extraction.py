@@ -23,12 +23,13 @@ THRESHOLD = 0.6
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？]")
 # What a score is still worth to the paths around the container that holds its text.
 _DECAY = 0.1
-# What a path outside the page's article elements is worth, if those hold any prose.
+# What a path outside the page's article elements is worth, if those hold the story.
 _OUTSIDE_ARTICLE = 0.02
 # What a path is worth that is not in the container of a title.
 _AWAY_FROM_TITLE = 0.5
 # A path with more of its text in links than this is a menu.
 _MAX_LINKED_SHARE = 0.7
+_WHOLE_PAGE = {"", "html", "body"}
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -59,9 +60,10 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         if block.path not in furniture:
             by_path[block.path].append(block)
     fused = {path: _fused_ratios(own) for path, own in by_path.items() if not _is_menu(path, own)}
-    fused = _weighted_by_place(paths, fused)
-    scores = _smoothed(paths, fused)
-    cut = threshold * max(fused.values(), default=0)
+    fused = _weighted_by_place(paths, fused, by_path)
+    best = max(fused.values(), default=0)
+    scores = _smoothed(paths, fused) | dict.fromkeys(_story(paths, fused), best)
+    cut = threshold * best
     return "\n".join(block.text for block in blocks if block.path in fused and scores[block.path] >= cut)
 
 
@@ -101,12 +103,15 @@ def _fused_ratios(blocks: list[Block]) -> float:
     return math.prod([chars, chars / len(blocks), marks, marks / len(blocks)]) ** 0.25
 
 
-def _weighted_by_place(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
-    has_article = any(path.in_article and score for path, score in fused.items())
+def _weighted_by_place(
+    paths: list[TagPath], fused: dict[TagPath, float], by_path: dict[TagPath, list[Block]]
+) -> dict[TagPath, float]:
     near_title = {path.parent for path in paths if path.tag == "h1"}
     for path in paths:
         if path.parent in near_title:
             near_title.add(path)
+    chars = {path: sum(block.unlinked_chars for block in by_path[path]) for path in fused}
+    has_article = _story_is_in_article(paths, chars, near_title)
 
     def weight(path: TagPath) -> float:
         outside = has_article and not path.in_article
@@ -115,6 +120,68 @@ def _weighted_by_place(paths: list[TagPath], fused: dict[TagPath, float]) -> dic
     return {path: score * weight(path) for path, score in fused.items()}
 
 
+def _story_is_in_article(paths: list[TagPath], chars: dict[TagPath, int], near_title: set[TagPath]) -> bool:
+    """Whether an article element holds as much text as lies outside all of them, which a teaser does not.
+
+    An article with a title of its own has to match only the text that stands with another title.
+    """
+    titled = any(path.in_article and path.tag == "h1" for path in chars)
+    outside = sum(chars[path] for path in chars if not path.in_article and (path in near_title or not titled))
+    held = Counter(chars)
+    for path in reversed(paths[1:]):
+        held[path.parent] += held[path]
+    return any(held[path] >= max(1, outside * path.elements) for path in paths if path.tag == "article")
+
+
+def _story(paths: list[TagPath], fused: dict[TagPath, float]) -> set[TagPath]:
+    """The paths to which the best one's score counts in full, however short and deep they are.
+
+    They share the main element with it, or else the innermost container of a title. Article elements
+    stand for themselves: across their bounds only what lies between the title and the best path counts.
+    """
+    best = max(fused, key=fused.get, default=paths[0])
+    around, titled = [best], _title_holders(paths, fused)
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    containers = [path for path in around if path.tag == "main" and not best.in_article]
+    containers += [path for path in around[1:] if path in titled]
+    if not containers:
+        return set()
+    sections, holds_best = list(containers[0].children.values()), set(around)
+    own = next((at for at, section in enumerate(sections) if section in holds_best), 0)
+    title = next((at for at, section in enumerate(sections) if section in titled), own)
+    lead, rest = set(sections[title:own]), set() if best.in_article else set(sections)
+    if containers[0].tag in _WHOLE_PAGE:
+        # The page also holds what precedes the title, and closing lines that are no paragraphs.
+        rest &= _holders(paths, {best, *filter(TagPath.holds_paragraphs, fused)}) & set(sections[own:])
+    for path in paths:
+        for part in (lead, rest):
+            if path.parent in part:
+                part.add(path)
+    return lead | {path for path in rest if not path.in_article}
+
+
+def _title_holders(paths: list[TagPath], fused: dict[TagPath, float]) -> set[TagPath]:
+    """Titles and their containers, but the whole page only if a title stands directly in it.
+
+    On a page without an h1, the first of the highest headings is the title.
+    """
+    headings = sorted((path for path in fused if path.tag in HEADINGS), key=lambda path: path.tag)
+    titles = {path for path in headings if path.tag == "h1"} or set(headings[:1])
+    inner = {path for path in _holders(paths, titles) if path.tag not in _WHOLE_PAGE}
+    titles |= {path for path in paths if path.tag == "h1"}
+    return inner | titles | {path.parent for path in titles}
+
+
+def _holders(paths: list[TagPath], held: set[TagPath]) -> set[TagPath]:
+    """The `held` paths and all that contain one."""
+    holders = set(held)
+    for path in reversed(paths[1:]):
+        if path in holders:
+            holders.add(path.parent)
+    return holders
+
+
 def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
     """Each path's score, or what a related path's is worth to it if that is more.
 
@@ -132,4 +199,5 @@ def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath
     for path in paths:
         scores[path] = max(fused.get(path, 0.0), held[path], scores[path.parent])
     # A title often stands beside the container of the paragraphs rather than in it.
-    return {path: scores[path] / (_DECAY if path.tag == "h1" else 1) for path in paths}
+    titles = {path for path in paths if path.tag == "h1" and not path.in_article}
+    return {path: scores[path] / (_DECAY if path in titles else 1) for path in paths}

@@ -49,6 +49,48 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+PARAGRAPHS = [prose(36, seed) for seed in range(10, 20)]
+BODY = f"<div class=body><p>{'<p>'.join(PARAGRAPHS)}</div>"
+SECTIONS = f"<div class=lead><p>{ONE}</div>{BODY}<section><div class=end><p>So.</div></section>"
+TEASER = f"<article><p>{REMARK}</article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><h1>Title</h1>{SECTIONS}</main>",
+        f"<main><div class=top>Title</div>{SECTIONS}</main>",
+        f"<div class=post><h1>Title</h1>{SECTIONS}</div>",
+        f"<div class=post><h2>Title</h2>{SECTIONS}</div>",
+        f"<div class=post><div class=top><h1>Title</h1></div><div>{SECTIONS}</div></div>",
+        f"<h1>Title</h1>{SECTIONS}",
+    ],
+    ids=["main", "main without heading", "div", "lower heading", "wrapped title", "no container"],
+)
+def test_short_sections_beside_a_long_one_are_kept(page):
+    framed = f"<body><div class=a><p>Welcome!</div>{page}<div class=e>Made in 2020.</div></body>"
+    assert main_text(framed).split("\n") == ["Title", ONE, *PARAGRAPHS, "So."]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"{TEASER}<div><h1>Title</h1>{BODY}</div>",
+        f"<h1>Title</h1>{BODY}{TEASER}",
+        f"<main>{TEASER}<h1>Title</h1>{BODY}</main>",
+        f"<div><h1>Title</h1>{BODY}</div>{TEASER * 12}",
+        f"<div><h1>Title</h1>{BODY}</div><article><h1>More</h1><p>{REMARK}</article>",
+    ],
+    ids=["before", "after", "in main", "many", "titled"],
+)
+def test_a_teaser_does_not_displace_the_story(page):
+    assert main_text(page).split("\n") == ["Title", *PARAGRAPHS]
+
+
+def test_a_short_article_with_the_title_outweighs_longer_text_beside_it():
+    assert main_text(f"<main><article><h1>Title</h1><p>{ONE}</article>{BODY}</main>") == f"Title\n{ONE}"
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
