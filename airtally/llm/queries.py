@@ -4,21 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.llm import secret_scan
+from airtally.llm.bpe_coding import encode_bpe
 from airtally.llm.embedding_dedup import embedding_duplicates
 from airtally.llm.html_extraction import extract_main_text
 from airtally.llm.inputs import read_corpus, tokenizer_file
 from airtally.llm.line_dedup import dedup_lines
 from airtally.llm.mixing import plan_mix
 from airtally.llm.ngram_join import ngram_components
+from airtally.llm.periodic_runs import collapse_runs
 from airtally.llm.quality_classifier import train_quality_classifier
 from airtally.llm.quality_rules import judge_quality
 from airtally.llm.sentence_pieces import encode_pieces
 from airtally.llm.token_output import read_token_files, write_token_files
+from airtally.llm.whitening import COMPONENTS, whiten
 from airtally.sources.scratch import fresh_folder
 
 # Sources weigh 3, 1, 2 in turn and share one and a half times all words, in two epochs at most.
 MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_epochs": 2}
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 2
 N_BEST = 3
@@ -95,3 +99,26 @@ def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 85 percent of their four-word shingles."""
     return ngram_components(read_corpus(spark, data_dir), words=4, min_jaccard=0.85).drop("doc_key")
+
+
+def bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's byte-level BPE ids."""
+    return encode_bpe(read_corpus(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE ids, with digests of them and of the text they decode to."""
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
+    coded = encode_bpe(read_corpus(spark, data_dir), tokenizer, with_decoded=True)
+    digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    return coded.select("doc_id", "n_tokens", *digests)
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of repeated words, and its text with each of them cut to one period."""
+    return collapse_runs(read_corpus(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = COMPONENTS) -> DataFrame:
+    """Each vector's coordinates on the leading principal axes, scaled to unit variance."""
+    return whiten(read_corpus(spark, data_dir, "embeddings"), components).rows
