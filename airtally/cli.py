@@ -31,7 +31,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (ingest, rooms, features, models, reports, vision, streaming, refresh, maintenance)
 _OPTION_HELP = {
-    "as_of": "the time at which devices are judged, in ISO 8601",
+    "as_of": "the time at which devices and rows are judged, in ISO 8601",
     "at_least": "the share of the largest distance that is good enough",
     "centre_x": "where the camera's axis meets the picture, as a share of its width",
     "centre_y": "where the camera's axis meets the picture, as a share of its height",
@@ -56,9 +56,10 @@ _OPTION_HELP = {
     "pattern": "the names of the photo files",
     "per_room": "how many readings to show for each room",
     "photo_dir": "the folder below which the photos lie",
-    "retention": "how many seconds a picture is kept",
+    "retention": "how many seconds a picture or a measurement is kept",
     "room_id": "restrict the job to this room",
     "seed": "the seed of the job's random choices",
+    "seeded_as_of": "archive a new store as of this time before it takes messages, in ISO 8601",
     "shard_rows": "how many train rows one task learns from",
     "single_topic": "publish on the display's topic instead of each sensor's own",
     "spike_ppm": "how far from the local median a reading must be to be a spike",
@@ -127,7 +128,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     default = parameter.default
     if parameter.name == "as_of":
-        # A scheduled job should judge devices by the present.
+        # The library never reads the clock for this, but a scheduled job should judge by the present.
         default = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     if parameter.name == "decode":
         kind, default = resolve_name, f"{default.__module__}:{default.__name__}"

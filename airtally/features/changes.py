@@ -10,6 +10,8 @@ from airtally.sources.schemas import TIME_ORDER
 # How many rows each change looks back. The names assume a reading every ten seconds.
 ROWS_BACK = {"co2_change_30s": 3, "co2_change_60s": 6, "co2_change_300s": 30, "co2_change_900s": 90}
 WARM_UP_ROWS = max(ROWS_BACK.values())
+# The helper columns that hold the values which the changes look back to.
+EARLIER = {name: f"_{name}" for name in ROWS_BACK}
 
 # The inputs of every model, in the order in which saved models expect them.
 FEATURES = ("co2_value", "m3", "m2", *ROWS_BACK, *(f"{name}_rel" for name in ROWS_BACK))
@@ -30,13 +32,16 @@ def with_changes(rows: DataFrame, series: Series) -> DataFrame:
 def with_changes_of_padded(padded: DataFrame, series: Series) -> DataFrame:
     """`with_changes` for rows that are already padded by `WARM_UP_ROWS`."""
     window = series.window
-    earlier = {f"_{name}": F.lag("co2_value", rows).over(window) for name, rows in ROWS_BACK.items()}
-    return series.unpad(
-        padded.withColumns(earlier).selectExpr(
-            *padded.columns,
-            *(f"co2_value - _{name} AS {name}" for name in ROWS_BACK),
-            *(f"try_divide(co2_value - _{name}, _{name}) AS {name}_rel" for name in ROWS_BACK),
-        )
+    earlier = {EARLIER[name]: F.lag("co2_value", rows).over(window) for name, rows in ROWS_BACK.items()}
+    return series.unpad(with_changes_from_earlier(padded.withColumns(earlier)))
+
+
+def with_changes_from_earlier(rows: DataFrame) -> DataFrame:
+    """Replace the `EARLIER` values by the changes from them to `co2_value`."""
+    return rows.selectExpr(
+        *(name for name in rows.columns if name not in EARLIER.values()),
+        *(f"co2_value - {value} AS {name}" for name, value in EARLIER.items()),
+        *(f"try_divide(co2_value - {value}, {value}) AS {name}_rel" for name, value in EARLIER.items()),
     )
 
 

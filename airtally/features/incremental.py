@@ -5,61 +5,112 @@ room and hour follows which hours hold those rows, and which hours they look bac
 are read and recomputed, so the work follows the new data rather than the length of a session.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.features.changes import (
     SERVING_COLUMNS,
     WARM_UP_ROWS,
-    by_room,
     is_complete,
     serving_features,
     with_changes,
 )
 from airtally.functions.times import HOUR, cell_of
-from airtally.ingest.store import MeasurementStore
-from airtally.operators.pruning import matching
-from airtally.rooms.derived import keep_rooms_in_step, measurements_during
+from airtally.ingest.store import MeasurementStore, content_fingerprint
+from airtally.operators.cuts import min_slice_rows
+from airtally.operators.pruning import KeyFilter, key_filter
+from airtally.operators.series import Series
+from airtally.rooms.derived import RoomDerivation, keep_rooms_in_step, measurements_during
 from airtally.rooms.sessions import clip_to_cells
 from airtally.rooms.slices import sensor_series
-from airtally.sources.scratch import staged
+from airtally.sources.schemas import TIME_ORDER
+from airtally.sources.scratch import staged, staged_with, tidy_staging
 from airtally.sources.tables import DELETED, Table
 
 HOUR_KEY = ["room_id", "cell"]
 
 
-def readings_per_hour(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The number of `readings` in each room's sensor series per one-hour `cell`."""
-    hour = cell_of(F.col("datetime"), HOUR).alias("cell")
-    return sensor_series(measurements, rooms).groupBy("room_id", hour).agg(F.count("*").alias("readings"))
+class Recomputed(NamedTuple):
+    """All `rows`, complete or not, of the hours that new readings affect, and the `series` that they form.
+
+    `own` selects the rooms concerned from any table. For each of them, `unaffected` holds the greatest values
+    that the further columns of the table of hours have in its other hours.
+    """
+
+    rows: DataFrame
+    series: Series
+    own: KeyFilter
+    unaffected: DataFrame
+    fits_one_task: bool
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Put what derives from few rows into one partition, where it can be grouped without a shuffle."""
+        return rows.coalesce(1) if self.fits_one_task else rows
 
-def recompute_hours(store: MeasurementStore, rooms: DataFrame, hours: DataFrame) -> DataFrame:
-    """All series rows, complete or not, of the hours that new readings affect.
 
-    `hours` lists every hour of the rooms concerned with its total `readings` and with `has_new`.
+class HourlyUpdate:
+    """Recomputes the affected hours once for all tables that are equally far behind the store.
+
+    `hours` has the number of `readings` per room and hour, and is the first of them to be brought up to date.
     """
-    in_order = Window.partitionBy("room_id").orderBy("cell")
-    in_reverse = Window.partitionBy("room_id").orderBy(F.desc("cell"))
-    first, last = F.col("last") - F.col("readings") + 1, F.col("last")
-    last_new = F.max(F.when(F.col("has_new"), last)).over(in_order)
-    next_affected = F.min(F.when(F.col("affected"), first)).over(in_reverse)
-    needed = (
-        hours.withColumn("last", F.sum("readings").over(in_order))
-        .withColumn("affected", first <= last_new + WARM_UP_ROWS)
-        .withColumn("needed", last >= next_affected - WARM_UP_ROWS)
-        .where("needed")
-    )
-    pieces = staged(clip_to_cells(rooms, needed.select(*HOUR_KEY, "affected"), HOUR))
-    rows = sensor_series(measurements_during(store, pieces), pieces, "affected")
-    return with_changes(rows, by_room(rows)).where("affected").select(*SERVING_COLUMNS)
+
+    def __init__(self, store: MeasurementStore, hours: Table):
+        self.store, self.hours = store, hours
+        self._shared: dict[tuple[int, int], Recomputed] = {}
+
+    def keep_in_step(
+        self,
+        table: Table,
+        rooms: DataFrame,
+        rooms_version: str,
+        build: RoomDerivation,
+        upserts: Callable[[Recomputed], DataFrame],
+    ) -> None:
+        """`keep_rooms_in_step` for a table whose changes follow from the recomputed hours."""
+
+        def update(new: DataFrame, wanted: DataFrame) -> DataFrame:
+            # If some rooms have changed, only the others are wanted, and which those are differs by table.
+            shared = self._shared if wanted is rooms else {}
+            versions = table.position()["through"], self.store.measurements.version()
+            if versions not in shared:
+                shared[versions] = self._recompute(new, wanted, is_counted=table is not self.hours)
+            return upserts(shared[versions])
+
+        keep_rooms_in_step(self.store, table, rooms, rooms_version, build, update)
+
+    def _recompute(self, new: DataFrame, rooms: DataFrame, is_counted: bool) -> Recomputed:
+        added = staged(readings_per_hour(new, rooms))
+        own, added = key_filter(added, "room_id"), added.withColumn("has_new", F.lit(True))
+        known = own(self.hours.read())
+        further = known.drop(*HOUR_KEY, "readings").columns
+        hours = (
+            known.unionByName(added.drop("readings") if is_counted else added, allowMissingColumns=True)
+            .repartition("room_id")
+            .groupBy(*HOUR_KEY)
+            .agg(F.sum("readings").alias("readings"), *(F.max(it).alias(it) for it in ["has_new", *further]))
+        )
+        pieces = clip_to_cells(own(rooms), _needed_hours(hours, further), HOUR)
+        pieces, totals = staged_with(pieces, readings=F.sum("readings"))
+        size = totals["readings"] or 0
+        readings = sensor_series(measurements_during(self.store, pieces), pieces, "affected")
+        series = Series.of(readings, ["room_id"], TIME_ORDER, at_most=size)
+        rows = staged(with_changes(readings, series).where("affected").select(*SERVING_COLUMNS))
+        fits_one_task = size <= min_slice_rows(rooms.sparkSession)
+        return Recomputed(rows, series, own, pieces.select("room_id", *further), fits_one_task)
 
 
-def rows_changed_by(new: DataFrame, store: MeasurementStore, rooms: DataFrame, hours: DataFrame) -> DataFrame:
-    """`recompute_hours` for `new` measurements that the `readings` of `hours` already include."""
-    added = staged(readings_per_hour(new, rooms).select(*HOUR_KEY, F.lit(True).alias("has_new")))
-    own = matching(hours.select(*HOUR_KEY, "readings"), added, "room_id")
-    return recompute_hours(store, rooms, own.join(added, HOUR_KEY, "left"))
+def readings_per_hour(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The number of `readings` in each room's sensor series per one-hour `cell`."""
+    return per_hour(sensor_series(measurements, rooms))
+
+
+def per_hour(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """The number of `readings` among series rows per room and hour, and any further aggregates."""
+    hour = cell_of(F.col("datetime"), HOUR).alias("cell")
+    return rows.groupBy("room_id", hour).agg(F.count("*").alias("readings"), *aggregates)
 
 
 class FeatureStore:
@@ -67,24 +118,42 @@ class FeatureStore:
 
     def __init__(self, store: MeasurementStore, rooms: DataFrame, folder: str):
         spark = rooms.sparkSession
-        self.store = store
-        self.rooms = rooms
+        self.store, self.rooms, self._rooms_version = store, rooms, content_fingerprint(rooms)
         self.hours = Table(spark, f"{folder}/readings_per_hour", HOUR_KEY)
         self.features = Table(spark, f"{folder}/features", ["room_id", "measurement_id"])
 
+    @tidy_staging()
     def catch_up(self) -> None:
         """Take in the measurements that were stored since the last call."""
-        keep_rooms_in_step(self.store, self.hours, self.rooms, readings_per_hour, self._changed_hours)
-        keep_rooms_in_step(self.store, self.features, self.rooms, serving_features, self._changed_features)
+        update, rooms = HourlyUpdate(self.store, self.hours), (self.rooms, self._rooms_version)
+        update.keep_in_step(self.hours, *rooms, readings_per_hour, _changed_counts)
+        update.keep_in_step(self.features, *rooms, serving_features, changed_features)
 
     def read(self) -> DataFrame:
         """The current features."""
         return self.features.read()
 
-    def _changed_hours(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
-        added = staged(readings_per_hour(new, rooms))
-        known = matching(self.hours.read(), added, "cell").join(added, HOUR_KEY, "left_semi")
-        return known.unionByName(added).groupBy(*HOUR_KEY).agg(F.sum("readings").alias("readings"))
 
-    def _changed_features(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
-        return rows_changed_by(new, self.store, rooms, self.hours.read()).withColumn(DELETED, ~is_complete())
+def changed_features(changed: Recomputed) -> DataFrame:
+    """The recomputed rows as upserts, in which a row that is no longer complete is deleted."""
+    return changed.rows.withColumn(DELETED, ~is_complete())
+
+
+def _changed_counts(changed: Recomputed) -> DataFrame:
+    return per_hour(changed.gathered(changed.rows))
+
+
+def _needed_hours(hours: DataFrame, further: list[str]) -> DataFrame:
+    """From all hours of some rooms: those that are `affected`, and those that these look back into."""
+    room = Window.partitionBy("room_id")
+    in_order, in_reverse = room.orderBy("cell"), room.orderBy(F.desc("cell"))
+    first, last, affected = F.col("last") - F.col("readings") + 1, F.col("last"), F.col("affected")
+    last_new = F.max(F.when(F.col("has_new"), last)).over(in_order)
+    elsewhere = {name: F.max(F.when(~affected, F.col(name))).over(room) for name in further}
+    return (
+        hours.withColumn("last", F.sum("readings").over(in_order))
+        .withColumn("affected", F.coalesce(first <= last_new + WARM_UP_ROWS, F.lit(False)))
+        .withColumns(elsewhere)
+        .withColumn("needed", last >= F.min(F.when(affected, first)).over(in_reverse) - WARM_UP_ROWS)
+        .where("needed")
+    )

@@ -24,9 +24,14 @@ def latest_reading() -> Column:
     return F.max(F.struct(*TIME_ORDER, "co2_value")).alias("latest")
 
 
+def features_if_complete() -> Column:
+    """A row's time, id and features, or null unless it has them all."""
+    return F.when(is_complete(), F.struct(*TIME_ORDER, *FEATURES))
+
+
 def newest_features() -> Column:
     """The aggregate `features`: time, id and features of the newest row that has them all."""
-    return F.max(F.when(is_complete(), F.struct(*TIME_ORDER, *FEATURES))).alias("features")
+    return F.max(features_if_complete()).alias("features")
 
 
 def newest_per_room(measurements: DataFrame, rooms: DataFrame) -> DataFrame:

@@ -42,8 +42,7 @@ def room_training_sets(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows left after each stage of training preparation, showing where data is lost."""
-    preparation = training.Preparation(*recordings(spark, data_dir))
-    return preparation.stage_counts(preparation.training_set())
+    return training.Preparation(*recordings(spark, data_dir)).stage_counts()
 
 
 def serving_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -1,7 +1,5 @@
 """Training tables: complete feature rows, each labelled with a head count."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +15,11 @@ from airtally.features.labels import camera_timeline, room_co2_readings
 from airtally.functions.json_values import is_json_object
 from airtally.functions.topics import CAMERA, CO2, device_or_unknown
 from airtally.ingest.messages import usable_reads
-from airtally.ingest.readings import co2_readings, head_counts, reading_of
+from airtally.ingest.readings import co2_readings, head_counts, with_reading
 from airtally.operators.asof import Timeline
 from airtally.rooms.slices import assign_by_device, assign_by_time
+from airtally.sources.inputs import small_table
+from airtally.sources.metrics import measured, observed
 from airtally.sources.schemas import TIME_ORDER
 from airtally.sources.scratch import staged
 
@@ -30,35 +30,36 @@ class Preparation:
     """The way from stored measurements to the general model's training table."""
 
     def __init__(self, measurements: DataFrame, rooms: DataFrame):
-        self.measurements = measurements
-        self.rooms = rooms
-        self.in_room = co2_readings(assign_by_device(measurements, rooms))
-        self.head_counts = head_counts(measurements)
+        self.measurements, self.rooms = measurements, rooms
+        in_room = co2_readings(assign_by_device(measurements, rooms))
+        timeline = camera_timeline(in_room, head_counts(measurements))
+        self._candidates = _with_label_and_changes(timeline, "room_id").select(*TRAINING_COLUMNS)
 
     def training_set(self) -> DataFrame:
         """Each CO2 reading once, in the lowest room that claims it."""
-        timeline = camera_timeline(self.in_room, self.head_counts)
-        return _labelled_features(timeline, "room_id").select(*TRAINING_COLUMNS)
+        return self._candidates.where(_is_example())
 
-    def stage_counts(self, training_set: DataFrame) -> DataFrame:
+    def stage_counts(self) -> DataFrame:
         """How many rows are left after each stage on the way to `training_set`."""
-        is_clean = F.col("type").isin(CO2, CAMERA) & F.col("datetime").isNotNull() & reading_of().isNotNull()
-        by_device = self.measurements.groupBy("type", "device_id")
-        per_device = staged(by_device.agg(F.count("*").alias("stored"), F.count_if(is_clean).alias("clean")))
-        stored = {"measurements": F.sum("stored")}
-        for device_type, figure in product((CO2, CAMERA), ("stored", "clean")):
-            stored[f"{device_type}_{figure}"] = F.sum(F.when(F.col("type") == device_type, F.col(figure)))
-        # A label may lie any distance away, so a reading has one if its camera ever reported.
-        cameras = per_device.where((F.col("type") == CAMERA) & (F.col("clean") > 0)).select("device_id")
-        per_camera = self.in_room.groupBy("camera_device_uuid").count()
-        per_camera = per_camera.join(cameras, F.expr("camera_device_uuid = device_id"), "left")
-        labelled = F.expr("sum(count) FILTER (WHERE device_id IS NOT NULL)")
-        return (
-            _counts(per_device, **stored)
-            .unionByName(_counts(self.rooms, rooms=F.count("*")))
-            .unionByName(_counts(per_camera, in_room=F.sum("count"), labelled=labelled))
-            .unionByName(_counts(training_set, complete=F.count("*")))
-        )
+        return self._with_input_counts(measured(self._candidates, **_later_stages()))
+
+    def staged_with_counts(self) -> tuple[DataFrame, DataFrame]:
+        """`training_set`, written down, and `stage_counts` at the price of one more scan."""
+        candidates, counts = observed(self._candidates, **_later_stages())
+        return staged(candidates.where(_is_example())), self._with_input_counts(counts())
+
+    def _with_input_counts(self, later_stages: dict) -> DataFrame:
+        # The preparation's own scans skip other types, and a lost executor would have them counted twice.
+        stored = {"measurements": F.count("*")}
+        for device_type in (CO2, CAMERA):
+            has_type = F.col("type") == device_type
+            stored[f"{device_type}_stored"] = F.count_if(has_type)
+            stored[f"{device_type}_clean"] = F.count_if(has_type & F.col("is_clean"))
+        parsed = with_reading(self.measurements, "reading")
+        judged = parsed.selectExpr("type", "datetime IS NOT NULL AND reading IS NOT NULL AS is_clean")
+        counts = measured(judged, **stored) | {"rooms": self.rooms.count()} | later_stages
+        rows = [(stage, count or 0) for stage, count in counts.items()]
+        return small_table(self.rooms.sparkSession, rows, "stage string, row_count bigint")
 
 
 def training_set(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -111,6 +112,10 @@ def device_log_training_set(
 
 
 def _labelled_features(timeline: Timeline, *series_keys: str) -> DataFrame:
+    return _with_label_and_changes(timeline, *series_keys).where(_is_example())
+
+
+def _with_label_and_changes(timeline: Timeline, *series_keys: str) -> DataFrame:
     """Labels and changes from a single shuffle.
 
     Either all readings of a series find a label or none does, so it makes no difference that the
@@ -118,9 +123,12 @@ def _labelled_features(timeline: Timeline, *series_keys: str) -> DataFrame:
     """
     timeline, series = timeline.with_history(WARM_UP_ROWS, *series_keys)
     labelled = timeline.nearest("label").withColumn(LABEL, F.col("label")[LABEL]).drop("label")
-    return with_changes_of_padded(labelled, series).where(is_complete() & F.col(LABEL).isNotNull())
+    return with_changes_of_padded(labelled, series)
+
+
+def _is_example() -> Column:
+    return is_complete() & F.col(LABEL).isNotNull()
 
 
-def _counts(rows: DataFrame, **stages: Column) -> DataFrame:
-    totals = rows.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in stages.items()))
-    return totals.unpivot([], list(stages), "stage", "row_count")
+def _later_stages() -> dict[str, Column]:
+    return {"in_room": F.count("*"), "labelled": F.count(LABEL), "complete": F.count_if(_is_example())}

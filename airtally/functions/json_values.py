@@ -42,7 +42,7 @@ def json_number(text: Column, unwrap: Column | bool = False) -> Column:
     """The finite number in a JSON value, or null if it has none.
 
     Numbers, booleans (1 and 0) and strings holding a decimal have one. Where `unwrap` is true,
-    an object stands for its member `value`.
+    an object stands for its member `value`; pass objects through `without_bulk` first.
     """
     unwrap = F.lit(unwrap)
     is_wrapped = text.startswith(_WRAPPER) & text.rlike(_WRAPPED_NUMBER)
@@ -55,6 +55,20 @@ def json_number(text: Column, unwrap: Column | bool = False) -> Column:
     )
 
 
+def without_bulk(text: Column, unwrap: Column) -> Column:
+    """Where `unwrap` is true, replace a long object by the number of its member `value`, or by null.
+
+    The other members of such an object may be too large or too deep for `json_number`. The parser used here
+    has no limits but cannot be compiled, so apply this in a projection of its own. All other rows then
+    pass it after one comparison, and are parsed in generated code.
+    """
+    spelled, flag = (parse_members(text, f"value {kind}")["value"] for kind in ("string", "boolean"))
+    decimals = F.regexp_extract_all(F.trim(spelled), F.lit(rf"\A{_DECIMAL}\z"), 0)
+    number = F.coalesce(flag.cast("double"), _finite(decimals)).cast("string")
+    is_bulky = (F.octet_length(text) >= _PARSER_LIMIT) & unwrap & is_json_object(text)
+    return F.when(is_bulky, F.when(_parses_without_limits(text), number)).otherwise(text)
+
+
 def is_json_object(text: Column) -> Column:
     """Whether valid JSON text is an object."""
     return text.rlike(r"\A\s*+\{")

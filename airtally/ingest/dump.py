@@ -11,7 +11,11 @@ DOCUMENT_SCHEMA = "_id bigint, device_id string, type string, datetime string"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _OTHER_MEMBER = rf'\s*+(?!"value"){_STRING}\s*+:\s*+(?:{_STRING}|[\w.+-]++)\s*+'
-_VALUE = rf'(?s)\A\s*+\{{(?:{_OTHER_MEMBER},)*+\s*+"value"\s*+:\s*+(.+?)(?:,{_OTHER_MEMBER}){{0,4}}+\}}\s*+\z'
+_FROM_VALUE_ON = rf'(?s)\A\s*+\{{(?:{_OTHER_MEMBER},)*+\s*+"value"\s*+:\s*+(.*)'
+# The members after the value are matched backwards. Trying every comma would take quadratic time.
+_STRING_BACKWARDS = r'"(?:[^"]++|"(?=\\))*+"'
+_MEMBER_BACKWARDS = rf"(?:{_STRING_BACKWARDS}|[\w.+-]++)\s*+:\s*+{_STRING_BACKWARDS}\s*+,\s*+"
+_END_BACKWARDS = rf"\A\s*+\}}\s*+(?:{_MEMBER_BACKWARDS})*+"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|\+00:00)?\z"
 # The kind of a JSON value by its first character.
 _KINDS = {'"': "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array", "n": "null"}
@@ -35,13 +39,14 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """
     line, spelled = F.col("line"), F.col("spelled")
     lines = spark.read.text(folder).toDF("line").where(F.trim(line) != "")
+    backwards = F.reverse(F.regexp_extract(line, _FROM_VALUE_ON, 1))
     documents = lines.withColumns(
         {
             "members": parse_members(line, DOCUMENT_SCHEMA, mode="FAILFAST"),
-            "spelled": F.regexp_extract(line, _VALUE, 1),
+            "spelled": F.reverse(F.regexp_replace(backwards, _END_BACKWARDS, "")),
         }
     )
-    # Further members can hide where the value ends, and then it is parsed and written out again.
+    # Other arrays and objects hide where the value lies, and then it is parsed and written out again.
     rewritten = F.to_json(F.variant_get(F.parse_json(line), "$.value", "variant"))
     valued = documents.withColumn("value", F.when(is_json(spelled), spelled).otherwise(rewritten))
     kind = F.try_element_at(literal(_KINDS, "map<string, string>"), F.substring("value", 1, 1))

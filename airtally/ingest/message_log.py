@@ -19,7 +19,8 @@ class MessageLog:
     def publish(self, sender: str, messages: DataFrame, batch_number: int) -> None:
         """Append rows of `received_at`, `topic` and `payload`, unless this batch is there already.
 
-        Every row, repeated or not, gets an id above all those of earlier batches.
+        Every row, repeated or not, gets an id above all those of earlier batches. If `messages` are sorted,
+        the ids follow their order.
         """
         position = self.messages.position() or {"next_id": 0, "batches": {}}
         if position["batches"].get(sender, -1) >= batch_number:
@@ -27,7 +28,7 @@ class MessageLog:
         place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
         placed = staged(messages.withColumns({"task": F.spark_partition_id(), "place": place}))
         tasks, places = placed.selectExpr("nvl(max(task), 0) + 1", "nvl(max(place), 0) + 1").first()
-        message_id = (F.col("place") * tasks + F.col("task") + position["next_id"]).alias("message_id")
+        message_id = F.expr(f"{position['next_id']}L + task * {places}L + place AS message_id")
         position["next_id"] += tasks * places
         position["batches"][sender] = batch_number
         self.messages.append(placed.select(message_id, "received_at", "topic", "payload"), position)

@@ -1,16 +1,14 @@
 """Ingest queries over a folder of tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.ingest import dump, messages, readings
+from airtally.ingest import archive, dump, messages, readings
 from airtally.ingest.store import MeasurementStore, measurement_table
-from airtally.sources.inputs import DataDir, Inputs, read_tables
-from airtally.sources.scratch import fresh_folder
-
-# Queries never read the clock, so that reruns agree. The command line passes the present time.
-DEFAULT_AS_OF = datetime(2025, 6, 17, 15)
+from airtally.sources.inputs import DataDir, Inputs, read_tables, small_table
+from airtally.sources.scratch import fresh_folder, tidy_staging
+from airtally.sources.tables import Table
 
 
 def message_rejects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -28,6 +26,37 @@ def merge_new_messages(spark: SparkSession, data_dir: DataDir, output: str | Non
     return store.measurements.read()
 
 
+@tidy_staging()
+def archive_measurements(
+    spark: SparkSession,
+    data_dir: DataDir,
+    as_of: datetime,
+    output: str | None = None,
+    retention: timedelta = archive.RETENTION,
+    seeded_as_of: datetime | None = None,
+) -> DataFrame:
+    """Take in new messages, then move the old rows that no recent session needs to the archive.
+
+    A new store starts from `measurements`; given `seeded_as_of`, it is archived as of that time before it
+    takes any message. Returns store and archive together. `archive_runs` lists what each run moved and kept.
+    """
+    inputs, output = Inputs(spark, data_dir), output or fresh_folder(spark, "archive_measurements")
+    store, runs = MeasurementStore(spark, output), Table(spark, f"{output}/archive_runs")
+
+    def archive_as_of(time: datetime) -> None:
+        run = archive.archive_old(store, inputs["rooms"], time, retention)
+        runs.append(small_table(spark, [run], "as_of timestamp_ntz, moved bigint, kept bigint"))
+
+    if not store.measurements.version():
+        store.seed(inputs["measurements"])
+    if seeded_as_of and not runs.version():
+        archive_as_of(seeded_as_of)
+    with inputs.unread("messages", Table(spark, f"{output}/messages_read")) as unread:
+        store.merge(unread)
+    archive_as_of(as_of)
+    return archive.with_archived(store)
+
+
 def import_measurement_dump(spark: SparkSession, dump_dir: str, output: str | None = None) -> DataFrame:
     """Replace the table `measurements` by a document store's JSON dump, whose values have no fixed type."""
     table = measurement_table(spark, output or fresh_folder(spark, "import_measurement_dump"))
@@ -39,7 +68,7 @@ def clean_readings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return readings.clean_readings(*read_tables(spark, data_dir, "measurements"))
 
 
-def recent_devices(spark: SparkSession, data_dir: DataDir, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def recent_devices(spark: SparkSession, data_dir: DataDir, as_of: datetime) -> DataFrame:
     """The sensors and cameras heard in the last five minutes, which can be put in a room."""
     measurements = Inputs(spark, data_dir).read("measurements", since=(as_of - readings.ACTIVE_FOR).date())
     return readings.recent_devices(measurements, as_of)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.json_values import json_number
+from airtally.functions.json_values import json_number, without_bulk
 from airtally.functions.times import instant
 from airtally.functions.topics import CAMERA, CO2
 
@@ -19,32 +19,38 @@ def timed(measurements: DataFrame, *types: str) -> DataFrame:
     return measurements.where(has_type & F.col("datetime").isNotNull())
 
 
-def reading_of() -> Column:
-    """A measurement's number, or null. Only cameras may wrap theirs in an object."""
-    return json_number(F.col("value"), unwrap=F.col("type") == CAMERA)
+def with_reading(measurements: DataFrame, name: str) -> DataFrame:
+    """Replace `value` by its number, or null, under the given name. Only cameras may wrap it in an object."""
+    is_camera = F.col("type") == CAMERA
+    slim = measurements.withColumn("value", without_bulk(F.col("value"), is_camera))
+    return slim.withColumn(name, json_number(F.col("value"), is_camera)).drop("value")
 
 
-def keep_numeric(measurements: DataFrame, number: Column, name: str) -> DataFrame:
-    """Replace `value` by `number` under the given name, and drop the rows that have none."""
+def keep_numeric(parsed: DataFrame, name: str) -> DataFrame:
+    """Drop the rows in which this freshly parsed column is null."""
     # A filter cannot be pushed through `explode`, so each value is parsed once instead of twice.
-    parsed = measurements.withColumn(name, number).withColumn(name, F.explode(F.array(name)))
-    return parsed.where(F.col(name).isNotNull()).drop("value")
+    return parsed.withColumn(name, F.explode(F.array(name))).where(F.col(name).isNotNull())
 
 
 def clean_readings(measurements: DataFrame, *types: str) -> DataFrame:
     """The CO2 and camera measurements that have a time and a number, as `reading`."""
-    return keep_numeric(timed(measurements, *types), reading_of(), "reading")
+    return keep_numeric(with_reading(timed(measurements, *types), "reading"), "reading")
+
+
+def sensor_numbers(measurements: DataFrame) -> DataFrame:
+    """The measurements whose value is a number by itself, as `co2_value`."""
+    parsed = measurements.withColumn("co2_value", json_number(F.col("value"))).drop("value")
+    return keep_numeric(parsed, "co2_value")
 
 
 def co2_readings(measurements: DataFrame) -> DataFrame:
     """The clean CO2 readings, as `co2_value`."""
-    return keep_numeric(timed(measurements, CO2), json_number(F.col("value")), "co2_value").drop("type")
+    return sensor_numbers(timed(measurements, CO2)).drop("type")
 
 
 def head_counts(measurements: DataFrame) -> DataFrame:
     """The clean camera readings, as `camera_value`."""
-    number = json_number(F.col("value"), unwrap=True)
-    return keep_numeric(timed(measurements, CAMERA), number, "camera_value").drop("type")
+    return clean_readings(measurements, CAMERA).withColumnRenamed("reading", "camera_value").drop("type")
 
 
 def is_recent(time: Column, as_of: datetime, lookback: timedelta = ACTIVE_FOR) -> Column:

@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.ingest.messages import accepted, rejected, with_reject_reason
-from airtally.sources.scratch import cached, tidy_staging
+from airtally.operators.pruning import around_ids
+from airtally.sources.metrics import measured
+from airtally.sources.scratch import cached
 from airtally.sources.tables import Position, Table
 
 log = logging.getLogger(__name__)
@@ -16,6 +19,11 @@ log = logging.getLogger(__name__)
 Derivation = Callable[[DataFrame], DataFrame]
 Rebase = Callable[[DataFrame, Position], DataFrame]
 
+# Sorted readings take a few bytes each, so a busy day would otherwise be read by very few tasks.
+_ROWS_PER_FILE = 1_000_000
+
+_BELOW_ALL_IDS = -(2**63)
+
 
 class MergeCounts(NamedTuple):
     """What became of the distinct messages of one merge."""
@@ -25,10 +33,11 @@ class MergeCounts(NamedTuple):
     rejected: int
 
 
-def measurement_table(spark: SparkSession, folder: str) -> Table:
-    """Measurements laid out so that filters on day, type and device skip most of the files."""
-    layout = ["type", "device_id", "datetime"]
-    return Table(spark, f"{folder}/measurements", ["measurement_id"], "datetime", layout)
+def measurement_table(spark: SparkSession, folder: str, name: str = "measurements") -> Table:
+    """Measurements laid out so that filters on day, type, device and id skip most of the files."""
+    order = ["type", "device_id", "datetime"]
+    options = {"maxRecordsPerFile": _ROWS_PER_FILE, **_bloom_filter("measurement_id")}
+    return Table(spark, f"{folder}/{name}", ["measurement_id"], "datetime", order, options)
 
 
 def content_hash(rows: DataFrame) -> Column:
@@ -39,19 +48,33 @@ def content_hash(rows: DataFrame) -> Column:
 
 def content_fingerprint(rows: DataFrame) -> str:
     """A short text that changes whenever the set of distinct `rows` does."""
-    return str(rows.agg(F.bit_xor(content_hash(rows))).first()[0])
+    return str(measured(rows.select(content_hash(rows).alias("hash")), hash=F.bit_xor("hash"))["hash"])
+
+
+def position_of(table: Table) -> dict:
+    """The position of one of the store's tables, in which `highest` is an id that none in it exceeds.
+
+    The ids are scanned only if no merge has written to the table yet.
+    """
+    if position := table.position():
+        return position
+    highest = table.read().agg(F.max(*table.key)).first()[0] if table.version() else None
+    return {"highest": _BELOW_ALL_IDS if highest is None else highest}
 
 
 class MeasurementStore:
-    """The tables `measurements` and `rejected_messages` in a folder. Both only ever grow.
+    """The tables `measurements`, `archived_measurements` and `rejected_messages` in a folder.
 
     A message is recognised by its id in the tables themselves. Any merge can therefore be repeated,
-    and a stream needs neither a watermark nor state that grows with every message.
+    and a stream needs neither a watermark nor state that grows with every message. Ids rise with
+    arrival, so only those up to the highest stored one are looked for, and most batches read nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.measurements = measurement_table(spark, folder)
-        self.rejects = Table(spark, f"{folder}/rejected_messages", ["message_id"])
+        self.archive = measurement_table(spark, folder, "archived_measurements")
+        options = _bloom_filter("message_id")
+        self.rejects = Table(spark, f"{folder}/rejected_messages", ["message_id"], options=options)
 
     def seed(self, measurements: DataFrame) -> None:
         """Start from existing measurements, unless the store has been started already."""
@@ -59,24 +82,22 @@ class MeasurementStore:
             self.measurements.replace(measurements)
 
     def merge(self, messages: DataFrame) -> MergeCounts:
-        """Store each good message that is not stored yet, and quarantine the bad ones."""
-        before = self.measurements.version()
+        """Store each good message that is neither stored nor archived yet, and quarantine the bad ones."""
+
+        def span(condition: Column) -> Column:
+            ids = F.when(condition, F.col("message_id"))
+            return F.array(F.count(ids), F.min(ids), F.max(ids))
+
         with cached(with_reject_reason(messages.distinct())) as judged:
-            total, refused, lowest, highest = judged.agg(
-                F.count("*"), F.count("reason"), F.min("message_id"), F.max("message_id")
-            ).first()
-            # Ids rise with arrival, so file statistics rule out nearly all stored rows.
-            ids = F.lit(lowest), F.lit(highest)
-            if refused or not self.rejects.version():
-                self.rejects.append_new(rejected(judged), F.col("message_id").between(*ids))
-            if total > refused or not before:
-                self.measurements.append_new(accepted(judged), F.col("measurement_id").between(*ids))
-        inserted = self.measurements.appended(before, self.measurements.version()).count()
-        counts = MergeCounts(inserted, total - refused - inserted, refused)
+            is_good = F.col("reason").isNull()
+            spans = measured(judged.select("message_id", "reason"), good=span(is_good), bad=span(~is_good))
+            good, bad = (spans[name] or [0, None, None] for name in ("good", "bad"))
+            _append_unseen([self.rejects], rejected(judged), *bad)
+            inserted = _append_unseen([self.measurements, self.archive], accepted(judged), *good)
+        counts = MergeCounts(inserted, good[0] - inserted, bad[0])
         log.info("Messages: %d inserted, %d already stored, %d rejected", *counts)
         return counts
 
-    @tidy_staging()
     def keep_in_step(
         self,
         table: Table,
@@ -89,8 +110,8 @@ class MeasurementStore:
 
         `update` turns the measurements that the table has not seen into upserts. `build` derives
         the whole table from all of them; it runs the first time and after the store has been
-        replaced or compacted. `basis` identifies the table's other inputs. If it has changed, `rebase`
-        takes the place of `update` and also gets the old basis; without one, the table is built anew.
+        replaced, compacted or archived. `basis` identifies the table's other inputs. If it has changed,
+        `rebase` takes the place of `update` and also gets the old basis; without one, `build` runs.
         """
         source = self.measurements
         seen, now = table.position(), {"basis": basis, "through": source.version()}
@@ -112,3 +133,25 @@ class DerivedTable(Protocol):
 
     def read(self) -> DataFrame:
         """The current result."""
+
+
+def _append_unseen(tables: list[Table], rows: DataFrame, count: int, lowest: int, highest: int) -> int:
+    """Append to the first table those of `count` rows whose id is in none of them. Returns their number."""
+    table = tables[0]
+    if not count and table.version():
+        return 0
+    position = position_of(table)
+    if table.version() and lowest <= position["highest"]:
+        stored = reduce(DataFrame.union, (each.read().select(table.key) for each in tables if each.version()))
+        doubtful = rows.where(F.col(*table.key) <= position["highest"])
+        rows = rows.join(around_ids(stored, doubtful, *table.key), table.key, "left_anti")
+    if count:
+        position["highest"] = max(position["highest"], highest)
+    return table.append(rows, position).written().last
+
+
+def _bloom_filter(column: str) -> dict:
+    # Parquet fills filters of ten sizes and keeps the smallest that will do, so small files stay small.
+    settings = {"enabled": True, "fpp": 0.001, "candidates.number": 10}
+    shared = {"parquet.bloom.filter.adaptive.enabled": True, "parquet.bloom.filter.max.bytes": 2 << 20}
+    return shared | {f"parquet.bloom.filter.{name}#{column}": value for name, value in settings.items()}

@@ -12,6 +12,8 @@ therefore does not depend on the size of the cluster or the layout of the input
 
 import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -34,12 +36,12 @@ from airtally.models.scaling import scaling_aggregates, standardized
 from airtally.models.splits import SEED
 from airtally.operators.salting import join_salted, salted, used_salts
 from airtally.session import task_count
-from airtally.sources.scratch import staged
+from airtally.sources.scratch import staged, staged_in_buckets
 
 _SHARD_SETTINGS = ("model_id", "shard", "shards", "learning_rate", "dropout", "mean_label")
 _SHARD_SCHEMA = (
     "model_id bigint, shard bigint, shards bigint, learning_rate double, dropout double, "
-    "mean_label double, examples binary"
+    "mean_label double, lane int, examples binary"
 )
 _PROGRESS_SCHEMA = (
     "model_id bigint, shard bigint, epochs bigint, row_count bigint, steps double, train_loss double, "
@@ -49,6 +51,8 @@ _COPIES_PER_AVERAGE = 256
 
 # A model in training takes 81 kB. More models than this are joined through a shuffle.
 _MAX_BROADCAST_MODELS = 256
+_LANE = ("model_id", "lane")
+_LANES_PER_TASK = 4
 
 SHARD_ROWS = 32_768
 EPOCHS_PER_AVERAGE = 10
@@ -130,13 +134,16 @@ def fit_networks(
         return _train(shards, epochs, schedule.seed, start, every_epoch)
 
     described = join_salted(salted(rows, "measurement_id"), _sized(models, model_count), "model_id")
-    shards = staged(_packed(standardized(described)))
-    progress = [train(shards.where("shards = 1"), range(schedule.epochs))]
-    work = sharded = shards.where("shards > 1")
-    for epochs in schedule.intervals() if sharded_count else ():
-        progress.append(staged(_average(train(work, epochs), most_shards)))
-        states = progress[-1].where(F.col("epochs") == epochs.stop).select("model_id", "steps", "state")
-        work = sharded.join(_sized(states, sharded_count), "model_id")
+    shards = _Shards(standardized(described), sharded_count)
+    progress, work = [], shards.rows.where("shards > 1")
+    whole = train(shards.rows.where("shards = 1"), range(schedule.epochs))
+    with ThreadPoolExecutor(1) as pool:
+        # The models with one shard use the cores that the others leave idle between their intervals.
+        alongside = 0 < sharded_count < model_count and pool.submit(copy_context().run, staged, whole)
+        for epochs in schedule.intervals() if sharded_count else ():
+            progress.append(staged(_average(train(work, epochs), most_shards)))
+            work = shards.with_states(progress[-1].where(F.col("epochs") == epochs.stop), schedule.shard_rows)
+        progress.append(alongside.result() if alongside else whole)
 
     first_wanted = 1 if every_epoch else schedule.epochs
     wanted = reduce(DataFrame.union, progress).where(F.col("epochs") >= first_wanted)
@@ -155,24 +162,45 @@ def _steady(value: Column) -> Column:
     return F.format_string("%.9e", value).cast("double")
 
 
-def _packed(scaled: DataFrame) -> DataFrame:
-    """One row per shard, holding its features and labels as a matrix ordered by id."""
+class _Shards:
+    """The examples, shuffled once and written down as `rows`: one per shard, with a matrix ordered by id.
 
+    Only states move after that. Those of a few models are broadcast. For more, the shards lie in buckets by
+    model and lane, and each state is shuffled to the lanes of its model. A model has as many lanes as shards,
+    up to a few per task, so even the largest keeps all tasks busy and is not copied without bound.
+    """
+
+    def __init__(self, scaled: DataFrame, sharded_models: int):
+        tasks = task_count(scaled.sparkSession)
+        self._lanes = _LANES_PER_TASK * tasks if sharded_models > _MAX_BROADCAST_MODELS else None
+        scaled = scaled.withColumn("shard", F.pmod(F.xxhash64("measurement_id"), F.col("shards")))
+        example = F.array(*FEATURES, LABEL).alias("example")
+        examples = scaled.select(*_SHARD_SETTINGS, "measurement_id", example)
+        if self._lanes:
+            examples = examples.withColumn("lane", F.expr(f"int(shard % {self._lanes})"))
+            self.rows = staged_in_buckets(_packed(examples.repartition(tasks, *_LANE)), tasks, *_LANE)
+        else:
+            # Shards are small but slow to train, so few of them are dealt out in turn rather than by chance.
+            examples = examples.withColumn("lane", F.expr(f"int(pmod(hash(model_id) + shard, {tasks}))"))
+            self.rows = staged(_packed(examples.repartitionById(tasks, "lane")))
+
+    def with_states(self, averaged: DataFrame, shard_rows: int) -> DataFrame:
+        """The shards of the `averaged` models, each with its model's `steps` and `state`."""
+        sharded, state = self.rows.where("shards > 1"), ("model_id", "steps", "state")
+        if not self._lanes:
+            return sharded.join(F.broadcast(averaged.select(*state)), "model_id")
+        lanes = f"sequence(0, int(least(ceil(row_count / {shard_rows}), {self._lanes})) - 1)"
+        copies = averaged.selectExpr(*state, f"explode({lanes}) AS lane")
+        return sharded.join(copies.hint("shuffle_hash"), list(_LANE))
+
+
+def _packed(examples: DataFrame) -> DataFrame:
     def pack(shard: pa.Table) -> pa.Table:
         in_order = shard.sort_by("measurement_id")["example"].combine_chunks().flatten().to_numpy()
-        return shard.select(_SHARD_SETTINGS).slice(0, 1).append_column("examples", [[in_order.tobytes()]])
-
-    example = F.array(*FEATURES, LABEL)
-    # Shards are small but slow to train, so they are dealt out in turn rather than merged by size.
-    tasks = task_count(scaled.sparkSession)
-    return (
-        scaled.withColumn("shard", F.pmod(F.xxhash64("measurement_id"), F.col("shards")))
-        .withColumn("task", F.expr(f"int(pmod(hash(model_id) + shard, {tasks}))"))
-        .select("task", *_SHARD_SETTINGS, "measurement_id", example.alias("example"))
-        .repartitionById(tasks, "task")
-        .groupBy("shard", "model_id", "task")
-        .applyInArrow(pack, _SHARD_SCHEMA)
-    )
+        settings = shard.select([*_SHARD_SETTINGS, "lane"]).slice(0, 1)
+        return settings.append_column("examples", [[in_order.tobytes()]])
+
+    return examples.groupBy("shard", "model_id", "lane").applyInArrow(pack, _SHARD_SCHEMA)
 
 
 def _train(

@@ -18,6 +18,7 @@ from airtally.models.scoring import (
     score_by_room,
     with_models,
 )
+from airtally.operators.pruning import KeyFilter
 from airtally.operators.series import Series
 from airtally.rooms.slices import sensor_series
 
@@ -58,16 +59,16 @@ class Estimator:
 
     def live(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         """Each room's latest reading and current estimates. Only one row per room is scored."""
-        return self.current(newest_per_room(measurements, rooms), rooms)
+        newest = newest_per_room(measurements, rooms)
+        return self.current(newest, lambda models: models.join(rooms, "room_id", "left_semi"))
 
-    def current(self, newest: DataFrame, rooms: DataFrame) -> DataFrame:
-        """`live` from `newest_per_room` of some `rooms`. The other rooms' models are not moved."""
+    def current(self, newest: DataFrame, own: KeyFilter) -> DataFrame:
+        """`live` from `newest_per_room` of some rooms. Only the models that `own` selects are moved."""
         features_at = F.col("features.datetime").alias("features_at")
         rows = newest.select("room_id", *_latest_columns(), features_at, "features.*")
-        models = self.room_models.join(rooms.select("room_id"), "room_id", "left_semi")
         keep = ["room_id", "latest_at", "latest_co2", "features_at"]
         one_per_room = Series(keys=("room_id",), order=("latest_at",))
-        return score_by_room(rows, one_per_room, models, self.general, keep)
+        return score_by_room(rows, one_per_room, own(self.room_models), self.general, keep)
 
 
 def smooth(predictions: DataFrame, span: timedelta = FIVE_MINUTES) -> DataFrame:

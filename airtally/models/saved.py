@@ -49,11 +49,18 @@ def room_model_table(spark: SparkSession, folder: str) -> Table:
 
 
 def keep_newest(table: Table, models: DataFrame) -> None:
-    """Store those `models` that were saved later than the stored one, in whatever order they arrive."""
+    """Store those `models` that were not saved before the stored one, in whatever order they arrive.
+
+    A model dated by its data has the time of the one that it replaces, so a tie goes to the later call.
+    Within one call, a hash of the models decides it.
+    """
+    both = models.withColumn("is_stored", F.lit(False))
     if table.version():
-        models = models.unionByName(table.read().join(models, table.key, "left_semi").select(models.columns))
-    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("saved_at"), F.xxhash64(*models.columns))
-    table.upsert(models.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age"))
+        stored = table.read().join(models, table.key, "left_semi").select(models.columns)
+        both = both.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    order = F.desc("saved_at"), "is_stored", F.xxhash64(*models.columns)
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(*order))
+    table.upsert(both.withColumn("age", age).where("age = 1").select(models.columns))
 
 
 def save_room_models(fitted: DataFrame, folder: str) -> DataFrame:

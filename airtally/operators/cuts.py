@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
@@ -83,6 +83,11 @@ class Cuts:
         return [literal(self.places[step - 1 :: 2 * step], ArrayType(self.place_type)) for step in steps]
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The size of the smallest slice that is worth making."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[Cuts | None, int]:
     """The cuts that `rows` need, if any, and the approximate length of their longest series.
 
@@ -91,7 +96,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tup
     """
     spark = rows.sparkSession
     slices = _SLICES_PER_TASK * task_count(spark)
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    min_rows = min_slice_rows(spark)
     rows_per_probe = max(1, min_rows // _PROBES_PER_SLICE)
     min_probes = min_rows // rows_per_probe if keys else _PROBES_PER_KEYLESS_SLICE
 

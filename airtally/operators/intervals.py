@@ -25,14 +25,16 @@ def proper(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     return intervals.dropna(subset=[*keys, "start"]).where(F.col("start") <= F.col("end"))
 
 
-def join_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def join_intervals(
+    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str, how: str = "inner"
+) -> DataFrame:
     """Pair each row with every interval that has its `keys` and covers its `time`.
 
     The hour of the cycle is part of the join key. A row thus meets few other intervals, and the rows
     of a busy key spread over many tasks however long its interval is.
     """
     columns = [*rows.columns, *(name for name in intervals.columns if name not in keys)]
-    return rows.join(*_by_hour(intervals, keys, time)).select(*columns)
+    return rows.join(*_by_hour(intervals, keys, time), how).select(*columns)
 
 
 def outside_intervals(rows: DataFrame, intervals: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

@@ -1,20 +1,64 @@
 """Looking up a few keys in a large table without reading all of it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from airtally.sources.metrics import measured
+
 # A longer list of values would cost more than it prunes, and is replaced by a wider filter.
 MAX_LISTED = 366
 
+_ID_CELLS = 128
+
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def if_few(rows: DataFrame) -> list[Row] | None:
+    """All rows of a stored table if there are at most `MAX_LISTED`, from a single task that stops early."""
+    listed = rows.coalesce(1).take(MAX_LISTED + 1)
+    return listed if len(listed) <= MAX_LISTED else None
+
+
+def key_filter(wanted: DataFrame, column: str) -> KeyFilter:
+    """A semi-join on `column` for any tables, with filters that let a Parquet scan skip files and pages.
+
+    `wanted` is read several times, so pass a stored or cached table.
+    """
+    values = wanted.select(column).dropna()
+    listed = if_few(values)
+    if listed is None:
+        listed = if_few(values.distinct())
+    if listed is not None:
+        return lambda rows: rows.where(F.col(column).isin(sorted({value for (value,) in listed})))
+    in_range = F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first())
+    return lambda rows: rows.where(in_range).join(values.distinct(), column, "left_semi")[rows.columns]
+
 
 def matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """A semi-join on `column`, with filters that let a Parquet scan of `rows` skip files and pages.
+    """`key_filter` for one table."""
+    return key_filter(wanted, column)(rows)
+
+
+def around_ids(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least the rows whose integer `column` occurs in `wanted`, and none from wide gaps between those.
 
-    `wanted` is read up to three times, so pass a stored or cached table.
+    Crowds of ids become ranges, which file statistics answer. Stray ids become a list, which Bloom filters
+    answer too. Parquet cannot use the latter in an OR with a range, so each has its own scan.
     """
-    values = wanted.select(column).dropna().distinct()
-    listed = [value for (value,) in values.take(MAX_LISTED + 1)]
-    if len(listed) <= MAX_LISTED:
-        return rows.where(F.col(column).isin(listed))
-    lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
-    return rows.where(F.col(column).between(lowest, highest)).join(values, column, "left_semi")[rows.columns]
+    ids, number = wanted.select(column).dropna(), F.col(column)
+    span = measured(ids, count=F.count("*"), lowest=F.min(number), highest=F.max(number))
+    if (span["count"] or 0) <= MAX_LISTED:
+        return rows.where(number.isin([value for (value,) in ids.collect()]))
+    width = (span["highest"] - span["lowest"]) // _ID_CELLS + 1
+    cells = ids.groupBy(F.expr(f"{column} div {width}")).agg(F.count("*"), F.min(number), F.max(number))
+    strays, crowds = [], []
+    for _, count, lowest, highest in cells.collect():
+        if count <= 2:
+            strays += [lowest, highest]
+        else:
+            crowds.append(number.between(lowest, highest))
+    return rows.where(number.isin(strays)).union(rows.where(reduce(or_, crowds)))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airtally.operators.cuts import Cuts, find_cuts
+from airtally.operators.cuts import Cuts, find_cuts, min_slice_rows
 from airtally.sources.scratch import staged
 
 _BORROWED = "_borrowed"
@@ -42,8 +42,12 @@ class Series:
     cuts: Cuts | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
-        """Look at `rows`, which runs a small job, and cut the series that need it."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> "Series":
+        """Cut the series that need it. A small job looks at `rows`, unless they are `at_most` a slice."""
+        if at_most is not None and at_most <= min_slice_rows(rows.sparkSession):
+            return cls(tuple(keys), tuple(order), at_most)
         cuts, longest = find_cuts(rows, keys, order)
         return cls(tuple(keys), tuple(order), longest, cuts)
 

@@ -16,6 +16,8 @@ from airtally.streaming.board import OccupancyBoard
 
 log = logging.getLogger(__name__)
 
+_INPUTS = ("messages", "measurements", "rooms", "room_changes", "room_models", "general_model")
+
 
 @tidy_staging()
 def refresh_occupancy(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
@@ -25,44 +27,45 @@ def refresh_occupancy(spark: SparkSession, data_dir: DataDir, output: str | None
     Later runs read only new message files, and rescore only the hours that those affect and the
     rooms whose settings or models changed. A stage whose inputs are unchanged is not run again.
     """
-    inputs = Inputs(spark, data_dir)
-    inputs.check("messages", "measurements", "rooms", "room_changes", "room_models", "general_model")
-    output = output or fresh_folder(spark, "refresh_occupancy")
+    inputs, output = Inputs(spark, data_dir), output or fresh_folder(spark, "refresh_occupancy")
+    reports, marks = f"{output}/stage_reports", inputs.fingerprints(*_INPUTS)
+    _check_changed_inputs(inputs, marks, VersionedFolder(spark, f"{reports}/inputs"))
     store, room_store = MeasurementStore(spark, output), RoomStore(spark, output)
     measurements, rooms = store.measurements, room_store.rooms
-    _warn_if_seeds_changed(inputs, VersionedFolder(spark, f"{output}/stage_reports/seeds"))
 
     def merge_messages() -> dict[str, int]:
-        store.seed(inputs["measurements"])
+        if not measurements.version():
+            store.seed(inputs["measurements"])
         with inputs.unread("messages", Table(spark, f"{output}/messages_read")) as messages:
-            return {**store.merge(messages)._asdict(), "rows": measurements.read().count()}
+            return {**store.merge(messages)._asdict(), "rows": measurements.written().total}
 
     def merge_room_changes() -> dict[str, int]:
         room_store.seed(inputs["rooms"])
         room_store.merge(inputs["room_changes"])
-        return {"rejected": room_store.rejects.read().count(), "rows": rooms.read().count()}
-
-    stages = Stages(spark, f"{output}/stage_reports")
-    # The room table's small jobs would leave the cluster idle, so they run beside the large merge.
-    with ThreadPoolExecutor(1) as pool:
-        changes_version = inputs.fingerprint("room_changes")
-        rooms_merged = pool.submit(stages.run, "rooms", merge_room_changes, changes_version)
-        stages.run("measurements", merge_messages, inputs.fingerprint("messages"))
+        # Rooms change seldom and are joined often, so their changes are merged once rather than on each read.
+        return {"rejected": room_store.rejects.written().total, "rows": rooms.compact().written().total}
+
+    stages = Stages(spark, reports)
+    # The small jobs on rooms and models would leave the cluster idle, so they run beside the large merge.
+    with ThreadPoolExecutor(2) as pool:
+        rooms_merged = pool.submit(stages.run, "rooms", merge_room_changes, marks["room_changes"])
+        estimator = pool.submit(lambda: Estimator(inputs["room_models"], inputs["general_model"]))
+        stages.run("measurements", merge_messages, marks["messages"])
         rooms_merged.result()
 
-    estimator = Estimator(inputs["room_models"], inputs["general_model"])
-    models_version = inputs.fingerprint("room_models", "general_model")
-    board = OccupancyBoard(store, rooms.read(), estimator, models_version, output, shown=("room_name",))
+    models_version = f"{marks['room_models']} {marks['general_model']}"
+    board = OccupancyBoard(
+        store, rooms.read(), str(rooms.version()), estimator.result(), models_version, output, ("room_name",)
+    )
 
     def predict() -> dict[str, int]:
-        before = board.predictions.version()
         board.catch_up_hours()
         board.catch_up_predictions()
-        return {"rescored": board.predictions.appended(before, board.predictions.version()).count()}
+        return {"rescored": board.predictions.written().last}
 
     def publish() -> dict[str, int]:
         board.catch_up_current()
-        return {"rows": board.read().count()}
+        return {"rescored": board.current.written().last}
 
     versions = measurements.version(), rooms.version(), models_version
     stages.run("predictions", predict, *versions)
@@ -70,9 +73,10 @@ def refresh_occupancy(spark: SparkSession, data_dir: DataDir, output: str | None
     return board.read()
 
 
-def _warn_if_seeds_changed(inputs: Inputs, record: VersionedFolder) -> None:
-    fingerprint = inputs.fingerprint("measurements", "rooms")
-    if not record.version():
-        record.publish(fingerprint=fingerprint)
-    elif record.manifest()["fingerprint"] != fingerprint:
+def _check_changed_inputs(inputs: Inputs, marks: dict[str, str], record: VersionedFolder) -> None:
+    last, seeds = record.manifest(), [marks["measurements"], marks["rooms"]]
+    if changed := [name for name in marks if marks[name] != last.get("marks", {}).get(name)]:
+        inputs.check(*changed)
+        record.publish(marks=marks, seeds=last.get("seeds", seeds))
+    if last.get("seeds", seeds) != seeds:
         log.warning("The given measurements or rooms have changed since the first run copied them. Ignored.")

@@ -29,10 +29,8 @@ def build_general_model(
 
     Returns the test rows with the predictions of the saved and reloaded model.
     """
-    preparation = Preparation(*recordings(spark, data_dir))
-    rows = staged(preparation.training_set())
-    report = Table(spark, f"{output}/reports/general_model/stage_counts")
-    counts = report.replace(preparation.stage_counts(rows)).read()
+    rows, counts = Preparation(*recordings(spark, data_dir)).staged_with_counts()
+    Table(spark, f"{output}/reports/general_model/stage_counts").replace(counts.coalesce(1))
     log.info("Rows per preparation stage: %s", dict(counts.collect()))
     return train_general(rows, output, schedule)
 

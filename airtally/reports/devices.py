@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import seconds_between
 from airtally.functions.topics import CO2
-from airtally.ingest.readings import clean_readings, reading_of, timed
+from airtally.ingest.readings import clean_readings, timed, with_reading
 from airtally.operators.intervals import outside_intervals
 from airtally.operators.series import Series
 from airtally.rooms.sessions import sessions_by_role
@@ -26,9 +26,8 @@ def daily_health(measurements: DataFrame) -> DataFrame:
     """Per device and day: rows stored, unusable, repeated and late, and the longest silence."""
     rows = timed(measurements).withColumn("day", _day())
     time = F.col("datetime")
-    previous = Series.of(rows, _DEVICE_DAY, TIME_ORDER).shifted(
-        rows.withColumn("unusable", reading_of().isNull()), {"previous": ("datetime", 1)}
-    )
+    judged = with_reading(rows, "unusable").withColumn("unusable", F.isnull("unusable"))
+    previous = Series.of(rows, _DEVICE_DAY, TIME_ORDER).shifted(judged, {"previous": ("datetime", 1)})
     by_arrival = Series.of(rows, _DEVICE_DAY, ["measurement_id"])
     return (
         by_arrival.running(previous, maxima={"newest_so_far": time})

@@ -1,15 +1,15 @@
 """Per-room tables that follow both a measurement store and changes to the rooms."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import duration, instant
-from airtally.ingest.store import MeasurementStore, content_fingerprint, content_hash
+from airtally.ingest.store import MeasurementStore, content_hash
 from airtally.operators.intervals import proper
-from airtally.operators.pruning import MAX_LISTED, matching
+from airtally.operators.pruning import MAX_LISTED, if_few, matching
 from airtally.rooms.sessions import sessions_by_device
 from airtally.sources.scratch import staged
 from airtally.sources.tables import DELETED, Table, VersionedFolder
@@ -24,30 +24,30 @@ def measurements_during(
     """At least the measurements of these sessions, widened by `margin`, from as few files as possible."""
     spans = proper(sessions_by_device(rooms), ["device_id"])
     start, end = F.col("start") - duration(margin), F.col("end") + duration(margin)
-    first, last, longest = spans.agg(F.min(start), F.max(end), F.max(F.datediff(end, start))).first()
-    if first is None:
-        return store.measurements.read([])
-    days = None
-    if longest < MAX_LISTED:
-        touched = spans.select(F.explode(F.sequence(start.cast("date"), end.cast("date")))).distinct()
-        days = [day for (day,) in touched.collect()]
-    rows = store.measurements.read(days, first.date(), last.date())
-    rows = rows.where(F.col("datetime").between(instant(first), instant(last)))
-    devices = [device for (device,) in spans.select("device_id").distinct().take(MAX_LISTED + 1)]
-    return rows.where(F.col("device_id").isin(devices)) if len(devices) <= MAX_LISTED else rows
+    if (listed := if_few(spans.select("device_id", start, end))) is not None:
+        devices = sorted({device for device, _, _ in listed})
+        return _stored_during(store, [span for _, *span in listed]).where(F.col("device_id").isin(devices))
+    by_first_day = spans.groupBy(start.cast("date")).agg(F.min(start), F.max(end))
+    return matching(_stored_during(store, [span for _, *span in by_first_day.collect()]), spans, "device_id")
 
 
 def keep_rooms_in_step(
-    store: MeasurementStore, table: Table, rooms: DataFrame, build: RoomDerivation, update: RoomDerivation
+    store: MeasurementStore,
+    table: Table,
+    rooms: DataFrame,
+    rooms_version: str,
+    build: RoomDerivation,
+    update: RoomDerivation,
 ) -> None:
     """`keep_in_step` for a table with a `room_id`, building anew only the rooms whose row has changed.
 
-    Any column of `rooms` counts, so it may carry a mark of each room's model as well.
+    Any column of `rooms` counts, so it may carry a mark of each room's model as well. The rows are compared
+    only if `rooms_version` has changed.
     """
     history = VersionedFolder(rooms.sparkSession, f"{table.root.path}/_rooms")
     marks = rooms.select("room_id", content_hash(rooms).alias("mark"))
-    if history.manifest().get("fingerprint") != (fingerprint := content_fingerprint(rooms)):
-        history.publish(marks.write.parquet, fingerprint=fingerprint)
+    if history.manifest().get("rooms_version") != rooms_version:
+        history.publish(marks.write.parquet, rooms_version=rooms_version)
 
     def rebase(new: DataFrame, seen: int) -> DataFrame:
         before = rooms.sparkSession.read.schema(marks.schema).parquet(history.folder(seen))
@@ -63,3 +63,14 @@ def keep_rooms_in_step(
     store.keep_in_step(
         table, history.version(), lambda rows: build(rows, rooms), lambda new: update(new, rooms), rebase
     )
+
+
+def _stored_during(store: MeasurementStore, spans: list[list[datetime]]) -> DataFrame:
+    if not spans:
+        return store.measurements.read([])
+    first, last, days = min(start for start, _ in spans), max(end for _, end in spans), None
+    ranges = [range(start.toordinal(), end.toordinal() + 1) for start, end in spans]
+    if max(map(len, ranges)) <= MAX_LISTED:
+        days = sorted(map(date.fromordinal, set().union(*ranges)))
+    rows = store.measurements.read(days, first.date(), last.date())
+    return rows.where(F.col("datetime").between(instant(first), instant(last)))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.json_values import json_number
 from airtally.functions.topics import CO2
-from airtally.ingest.readings import clean_readings, keep_numeric, reading_of
+from airtally.ingest.readings import clean_readings, keep_numeric, sensor_numbers, with_reading
 from airtally.operators.asof import Timeline
 from airtally.operators.intervals import join_intervals, lowest_cover
 from airtally.operators.salting import first_per_key
@@ -50,7 +49,7 @@ def room_devices(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
 
 def device_series(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
     """The numbers behind each pair of `room_devices`, temperature and humidity included."""
-    return keep_numeric(sent_in_sessions(measurements, rooms), reading_of(), "reading")
+    return keep_numeric(with_reading(sent_in_sessions(measurements, rooms), "reading"), "reading")
 
 
 def room_series(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
@@ -63,7 +62,7 @@ def sensor_series(measurements: DataFrame, rooms: DataFrame, *room_columns: str)
     """Every number that a room's sensor sent under any type, as `co2_value`, with the room's size."""
     booked = sessions_of(rooms, CO2, "m3", "m2", *room_columns)
     sent = join_intervals(measurements, booked, ["device_id"], "datetime")
-    return keep_numeric(sent, json_number(F.col("value")), "co2_value").select(
+    return sensor_numbers(sent).select(
         "room_id", "measurement_id", "datetime", "co2_value", "m3", "m2", *room_columns
     )
 

@@ -30,8 +30,9 @@ class RoomStore:
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are not logged yet, and quarantine the inapplicable ones."""
         with cached(changes.distinct()) as distinct:
-            self.rejects.append_new(rejected(distinct))
-            self.events.append_new(change_events(distinct))
+            for log, rows in ((self.rejects, rejected(distinct)), (self.events, change_events(distinct))):
+                new = rows.join(log.read(), "change_id", "left_anti") if log.version() else rows
+                log.append(new.select(rows.columns))
         logged = self.events.version()
         touched = self.events.appended(self.rooms.position(), logged).select("room_id").distinct()
         remaining = replay(self.events.read().join(touched, "room_id", "left_semi"))

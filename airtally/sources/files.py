@@ -32,10 +32,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last entry of this folder that matches a glob pattern, if any does."""
+    def names(self, pattern: str) -> list[str]:
+        """The entries of this small folder that match a glob pattern."""
         entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+        return [entry.getPath().getName() for entry in entries or ()]
 
     def read_bytes(self) -> bytes:
         """The content of a small file."""

@@ -1,19 +1,20 @@
 """The input tables of a job, as batches or as file streams."""
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from typing import NamedTuple
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from airtally.sources.files import Location
+from airtally.sources.following import follow
+from airtally.sources.metrics import measured
 from airtally.sources.schemas import SCHEMAS
 from airtally.sources.scratch import staged
 from airtally.sources.tables import Table
@@ -22,6 +23,8 @@ from airtally.sources.tables import Table
 DataDir = str | Sequence[str]
 
 _FILE_LIST = "path string, modificationTime timestamp, length bigint"
+# More new files than this are not named one by one; their whole table is read instead.
+_MAX_NAMED_FILES = 100_000
 _GLOB_CHARACTER = r"[\\{}\[\]*?]"
 
 
@@ -29,13 +32,6 @@ class SchemaError(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
 
-class Arrivals(NamedTuple):
-    """A stream, and the way from one of its micro-batches to the rows that have arrived."""
-
-    stream: DataFrame
-    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
-
-
 class Inputs:
     """Finds tables by name and reads them with their declared schemas.
 
@@ -60,44 +56,37 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[name]).parquet(source)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table's plain Parquet files as a stream, including those that land later."""
+        """What lands in a table of plain files, or what another job writes to its table, as a stream."""
         source = self._find(name)
         if isinstance(source, Table):
-            raise ValueError(f"This job streams plain files, but another job writes {source.root.path}.")
+            return follow(source, SCHEMAS[name])
         folder, _, file_name = source.rpartition("/")
-        reader = taking_all_files(self.spark.readStream.schema(SCHEMAS[name]), files_per_batch)
+        # By default a stream would skip late uploads whose files are over a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a single file only when it is spelled as a pattern.
         return reader.parquet(f"{folder}/{{{file_name}}}")
 
-    def arrivals(self, name: str, files_per_batch: int | None = None) -> Arrivals:
-        """What lands in a table of plain files, or what another job writes to its table."""
-        source = self._find(name)
-        if not isinstance(source, Table):
-            return Arrivals(self.stream(name, files_per_batch))
-
-        def written(announced: DataFrame) -> DataFrame:
-            version = F.get_json_object("value", "$.version").cast("long")
-            versions = [number for (number,) in announced.select(version).collect()]
-            return _declared(source.written_by(versions), name)
-
-        reader = taking_all_files(self.spark.readStream, files_per_batch)
-        return Arrivals(reader.text(source.announcements()), written)
-
     @contextmanager
     def unread(self, name: str, record: Table) -> Iterator[DataFrame]:
-        """The part of a growing table that `record` does not list. It does once the block has succeeded."""
+        """At least the part of a growing table that `record` does not list, as it does after the block."""
         source = self._find(name)
         if isinstance(source, Table):
             through = source.version()
             yield _declared(source.appended(record.position(), through), name)
             record.replace(small_table(self.spark, [], _FILE_LIST), through)
             return
-        if not record.version():
-            files = staged(self._files([source]))
+        files, new = self._files(source), None
+        if record.version():
+            files = files.join(record.read(), files.columns, "left_anti")
+            new = files.coalesce(1).limit(_MAX_NAMED_FILES + 1).toArrow()
+        if new is None or len(new) > _MAX_NAMED_FILES:
+            files = staged(files)
             yield self.read(name)
         else:
-            files = staged(self._files([source]).subtract(record.read()))
-            paths = (re.sub(_GLOB_CHARACTER, r"\\\g<0>", row.path) for row in files.collect())
+            files = self.spark.createDataFrame(new, files.schema).coalesce(1)
+            paths = (re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in new["path"].to_pylist())
             yield self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
         record.append(files)
 
@@ -117,14 +106,20 @@ class Inputs:
 
     def fingerprint(self, *names: str) -> str:
         """A short text that changes whenever a file of these tables does. No content is read."""
-        sources = [self._find(name) for name in names]
-        marks = [source.folder(source.version()) for source in sources if isinstance(source, Table)]
-        if paths := [source for source in sources if isinstance(source, str)]:
-            marks += self._files(paths).selectExpr("string(bit_xor(xxhash64(*)))").first()
-        return " ".join(map(str, marks))
+        return " ".join(self.fingerprints(*names).values())
+
+    def fingerprints(self, *names: str) -> dict[str, str]:
+        """The `fingerprint` of each table, all from one job."""
+        sources = {name: self._find(name) for name in names}
+        marks = {name: it.folder(it.version()) for name, it in sources.items() if isinstance(it, Table)}
+        if plain := [name for name in names if name not in marks]:
+            files = (self._files(sources[name]).select(F.lit(name), F.xxhash64("*")) for name in plain)
+            hashes = {name: F.bit_xor(F.when(F.col("name") == name, F.col("hash"))) for name in plain}
+            marks |= measured(reduce(DataFrame.union, files).toDF("name", "hash"), **hashes)
+        return {name: str(marks[name]) for name in names}
 
-    def _files(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True).drop("content")
+    def _files(self, path: str) -> DataFrame:
+        return self.spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
 
     def _find(self, name: str) -> Table | str:
         for folder in self.folders:
@@ -149,11 +144,5 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_struct_array(records), fields)
 
 
-def taking_all_files(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
-    """Make a file stream take late uploads too; by default it skips files over a week old."""
-    reader = reader.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def _declared(rows: DataFrame, name: str) -> DataFrame:
     return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)

@@ -5,10 +5,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from airtally.sources.files import Location
+from airtally.sources.metrics import observed
+
+# Plain encoding is quicker to write, and keeps the size on disk close to that in memory.
+_PLAIN = {"parquet.enable.dictionary": "false"}
 
 
 class _StagingFolder(Location):
@@ -48,13 +53,30 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also tells Spark the true
     size of the rows, from which Spark decides whether a later join may broadcast them.
     """
-    folder = _StagingFolder(rows.sparkSession)
-    made = _staged_in_job.get()
-    if made is not None:
-        made.append(folder)
-    # Plain encoding is quicker to write, and keeps the size on disk close to that in memory.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    path = _staging_folder(rows.sparkSession).path
+    rows.write.options(**_PLAIN).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged_in_buckets(rows: DataFrame, buckets: int, *keys: str) -> DataFrame:
+    """`staged`, after which any number of joins on `keys` shuffle only their other side.
+
+    Rows that come from `repartition(buckets, *keys)` make one file per bucket.
+    """
+    spark, name = rows.sparkSession, f"airtally_staged_{uuid.uuid4().hex}"
+    # Only a catalog can describe buckets. Dropping the entry leaves the files, and plans that use them.
+    writer = rows.write.options(**_PLAIN, path=unquote(_staging_folder(spark).uri()))
+    writer.bucketBy(buckets, *keys).saveAsTable(name, "parquet")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def staged_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`staged`, with aggregates that are `observed` while the rows are written."""
+    rows, figures = observed(rows, **aggregates)
+    return staged(rows), figures()
 
 
 @contextmanager
@@ -77,3 +99,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _staging_folder(spark: SparkSession) -> _StagingFolder:
+    folder, made = _StagingFolder(spark), _staged_in_job.get()
+    if made is not None:
+        made.append(folder)
+    return folder

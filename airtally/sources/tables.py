@@ -1,36 +1,27 @@
-"""Output folders in which a failed job never damages the previous result.
-
-Every write goes to a new Parquet folder, `table_version=<n>`, and counts only once a small
-manifest names it. Nothing is overwritten or removed, so readers can work while a job or stream
-writes. A folder takes one writer at a time.
+"""Parquet tables in versioned folders, whose rows become visible together with the job's progress.
 
 A stream writes thousands of small versions, so every eighth write takes in the seven before it, every
 eighth of those the seven of that size, and so on. A read thus opens few folders, and no write copies
 the whole history.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airtally.sources.files import Location
+from airtally.sources.metrics import observed
+from airtally.sources.versions import VERSION, VersionedFolder
 
 DELETED = "_deleted"
-
+# The version that first wrote a row, if a later one has taken it in.
+ORIGIN = "table_origin"
 MERGE_EVERY = 8
 
-_VERSION = "table_version"
-# The version that first wrote a row, if a later one has taken it in.
-_ORIGIN = "table_origin"
 _DAY = "table_day"
-_MANIFESTS = "_manifests"
-
-# Sorted readings take a few bytes each, so a busy day would otherwise be read by very few tasks.
-_MAX_ROWS_PER_DAY_FILE = 1_000_000
 
 Position = int | str | dict
 
@@ -38,66 +29,37 @@ Position = int | str | dict
 _Part = tuple[int, int]
 
 
-class VersionedFolder:
-    """Numbered versions of anything that can be written to a folder."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.root = Location(spark, path)
+class Layout(NamedTuple):
+    """With `day_of`, files are partitioned by that time's day and sorted. `options` go to Parquet."""
 
-    def manifest(self) -> dict:
-        """The description of the newest finished version; empty if there is none."""
-        folder = self.root / _MANIFESTS
-        newest = folder.last_name("*.json")
-        return json.loads((folder / newest).read_bytes()) if newest else {}
+    key: Sequence[str] = ()
+    day_of: str | None = None
+    sort_by: Sequence[str] = ()
+    options: dict = {}
 
-    def version(self) -> int:
-        """The number of the newest finished version; 0 if there is none."""
-        return self.manifest().get("version", 0)
 
-    def folder(self, version: int) -> str:
-        """Where a version's files lie."""
-        return f"{self.root.path}/{_VERSION}={version}"
+class Written(NamedTuple):
+    """The rows of the `last` write, and the `total` since the content was replaced."""
 
-    def announcements(self) -> str:
-        """A glob pattern with one file, named by its number, for each finished version."""
-        return f"{self.root.path}/{_MANIFESTS}/*.json"
-
-    def publish(self, write: Callable[[str], None] | None = None, **description) -> int:
-        """Let `write` fill a new folder, then make that the newest version."""
-        version = self.version() + 1
-        while (self.root / f"{_VERSION}={version}").exists():
-            version += 1
-        if write:
-            write(self.folder(version))
-        manifest = self.root / f"{_MANIFESTS}/{version:012d}.json"
-        manifest.create_text(json.dumps({"version": version, **description}))
-        return version
+    last: int = 0
+    total: int = 0
 
 
 class Table(VersionedFolder):
-    """A Parquet table that is replaced, appended to or changed by key.
+    """A table with a `Layout` that is replaced, appended to or changed by key.
 
-    A write may record a `position`: how far into its input the job had got. The position becomes
-    visible together with the rows, which lets a restarted job carry on exactly once.
-    With `day_of`, files are partitioned by the day of that time column and sorted by `sort_by`.
-    `rows_per_file` keeps files of very large rows small enough to read.
+    A write may record a `position`: how far into its input the job had got. That lets a restarted job
+    carry on exactly once.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = (),
-        day_of: str | None = None,
-        sort_by: Sequence[str] = (),
-        rows_per_file: int = 0,
-    ):
+    def __init__(self, spark: SparkSession, path: str, *layout, **named_layout):
         super().__init__(spark, path)
-        self.key = list(key)
-        self.day_of = day_of
-        self.sort_by = list(sort_by)
-        self.rows_per_file = rows_per_file
+        self.layout = Layout(*layout, **named_layout)
+
+    @property
+    def key(self) -> list[str]:
+        """The columns that identify a row."""
+        return list(self.layout.key)
 
     def position(self) -> Position:
         """The position recorded by the last write; 0 if nothing was written."""
@@ -107,75 +69,64 @@ class Table(VersionedFolder):
         """Whether a write with this rising position, or a later one, has finished."""
         return self.manifest().get("position", -1) >= position
 
+    def written(self) -> Written:
+        """How many rows were written, as counted on their way into the files."""
+        return Written(*self.manifest().get("written", ()))
+
     def oldest_version_in_use(self) -> int:
         """The version that last replaced the content. Older folders may be removed by hand."""
         return _parts(self._required_manifest(), "rows")[0][0]
 
-    def replace(self, rows: DataFrame, position: Position = 0) -> "Table":
+    def replace(self, rows: DataFrame, position: Position = 0) -> Self:
         """Make `rows` the table's whole content."""
+        self.manifest()
         return self._write(rows, "rows", {}, position)
 
-    def append(self, rows: DataFrame, position: Position = 0) -> "Table":
+    def append(self, rows: DataFrame, position: Position = 0) -> Self:
         """Add `rows`, whose keys must be new."""
         return self._write(rows, "rows", self.manifest(), position)
 
-    def append_once(self, rows: DataFrame, position: int) -> "Table":
+    def append_once(self, rows: DataFrame, position: int) -> Self:
         """Add `rows`, unless the table has reached this rising `position` already."""
         return self if self.has_reached(position) else self.append(rows, position)
 
-    def append_new(self, rows: DataFrame, among: Column | None = None) -> "Table":
-        """Add the `rows` whose key is not stored yet. `among` narrows the search for stored keys."""
-        if self.version():
-            stored = self.read() if among is None else self.read().where(among)
-            rows = rows.join(stored, self.key, "left_anti").select(*rows.columns)
-        return self.append(rows)
-
-    def upsert(self, rows: DataFrame, position: Position = 0) -> "Table":
+    def upsert(self, rows: DataFrame, position: Position = 0) -> Self:
         """Insert or replace one row per key. A true `DELETED` column removes the key instead."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        manifest = self.manifest()
-        if not manifest:
-            return self.replace(rows.where(~F.col(DELETED)).drop(DELETED), position)
-        return self._write(rows, "changes", manifest, position)
-
-    def compact(self) -> "Table":
-        """Rewrite the content as one version, with the layout and position that it has."""
+        rows = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        if manifest := self.manifest():
+            return self._write(rows, "changes", manifest, position)
+        return self.replace(rows.where(~F.col(DELETED)).drop(DELETED), position)
+
+    def compact(self, without: DataFrame | None = None, position: Position | None = None) -> Self:
+        """Rewrite the content as one version in the layout that it has, leaving out the keys `without`."""
         manifest = self._required_manifest()
-        rewriter = Table(self.spark, self.root.path, **manifest["layout"])
-        return rewriter._write(self._current(manifest, F.lit(True)), "rows", {}, manifest["position"])
+        self.layout, rows = Layout(**manifest["layout"]), self._current(manifest)
+        rows = rows if without is None else rows.join(without, self.key, "left_anti")[rows.columns]
+        return self._write(rows, "rows", {}, position or manifest["position"])
 
     def read(
         self, days: Sequence[date] | None = None, since: date | None = None, until: date | None = None
     ) -> DataFrame:
         """The current rows. A table with `day_of` skips the files of days that are not asked for."""
         manifest = self._required_manifest()
-        wanted = _day_filter(days, since, until) if manifest["layout"]["day_of"] else F.lit(True)
-        return self._current(manifest, wanted).drop(_ORIGIN)
+        wanted = _day_filter(days, since, until) if manifest["layout"]["day_of"] else "true"
+        return self._current(manifest, wanted).drop(ORIGIN)
 
     def appended(self, after: int, through: int) -> DataFrame:
         """The rows first written by the versions above `after`, up to and including `through`."""
-        return self._written(after + 1, F.col(_ORIGIN) <= through)
-
-    def written_by(self, versions: Sequence[int]) -> DataFrame:
-        """The rows first written by these versions."""
-        return self._written(min(versions, default=0), F.col(_ORIGIN).isin(list(versions)))
-
-    def _written(self, first: int, wanted: Column) -> DataFrame:
         manifest = self._required_manifest()
-        parts = [part for kind in ("rows", "changes") for part in _parts(manifest, kind) if part[0] >= first]
-        written = self._scan(manifest, parts).where((F.col(_ORIGIN) >= first) & wanted)
-        return written.where(f"{DELETED} IS NOT TRUE").drop(DELETED, _ORIGIN)
+        rows = self._scan(manifest, parts_after(manifest, after)).where(f"{DELETED} IS NOT TRUE")
+        return rows.where(F.col(ORIGIN).between(after + 1, through)).drop(DELETED, ORIGIN)
 
-    def _current(self, manifest: dict, wanted: Column) -> DataFrame:
+    def _current(self, manifest: dict, wanted: Column | str = "true") -> DataFrame:
         rows = self._scan(manifest, _parts(manifest, "rows"), wanted)
         if changed := _parts(manifest, "changes"):
             key, changes = manifest["layout"]["key"], self._scan(manifest, changed, wanted)
             newest = _newest(changes, key) if len(changed) > 1 else changes
             rows = rows.join(changes, key, "left_anti").unionByName(newest.where(f"NOT {DELETED}"))
-        return rows.select(*_schema(manifest).names, _ORIGIN)
+        return rows.select(*_schema(manifest).names, ORIGIN)
 
-    def _write(self, rows: DataFrame, kind: str, previous: dict, position: Position) -> "Table":
+    def _write(self, rows: DataFrame, kind: str, previous: dict, position: Position) -> Self:
         parts, taken_in, writes = {name: _parts(previous, name) for name in ("rows", "changes")}, [], 1
         while [count for _, count in parts[kind][1 - MERGE_EVERY :]] == [writes] * (MERGE_EVERY - 1):
             taken_in += [parts[kind].pop() for _ in range(MERGE_EVERY - 1)]
@@ -184,28 +135,25 @@ class Table(VersionedFolder):
             rows = self._scan(previous, taken_in).unionByName(rows, allowMissingColumns=True)
             # In order of their keys, merged changes let a search for a few keys skip most files.
             rows = _newest(rows, self.key).orderBy(*self.key) if kind == "changes" else rows.hint("rebalance")
-        if self.day_of:
-            by_day = rows.withColumn(_DAY, F.col(self.day_of).cast("date")).hint("rebalance", _DAY)
-            writer = by_day.sortWithinPartitions(_DAY, *self.sort_by).write.partitionBy(_DAY)
-            writer = writer.option("maxRecordsPerFile", _MAX_ROWS_PER_DAY_FILE)
-        else:
-            writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
-        self.publish(
-            writer.parquet,
-            kind=kind,
-            writes=writes if previous else 0,
-            builds_on=parts,
-            position=position,
-            layout={"key": self.key, "day_of": self.day_of, "sort_by": self.sort_by},
-            schema=rows.drop(DELETED, _ORIGIN).schema.jsonValue(),
-        )
+        if self.layout.day_of:
+            rows = rows.withColumn(_DAY, F.col(self.layout.day_of).cast("date")).hint("rebalance", _DAY)
+        counted, figures = observed(rows, new=F.count_if(F.isnull(ORIGIN)) if taken_in else F.count("*"))
+
+        def write(folder: str) -> dict:
+            _writer(counted, self.layout).parquet(folder)
+            new = figures()["new"] or 0
+            return {"written": Written(new, Written(*previous.get("written", ())).total + new)}
+
+        described = {"kind": kind, "writes": writes if previous else 0, "builds_on": parts}
+        schema = rows.drop(DELETED, ORIGIN, _DAY).schema.jsonValue()
+        self.publish(write, **described, position=position, layout=self.layout._asdict(), schema=schema)
         return self
 
     def _scan(self, manifest: dict, parts: list[_Part], wanted: Column | str = "true") -> DataFrame:
-        schema = _schema(manifest).add(DELETED, "boolean").add(_ORIGIN, "long")
-        reader = self.spark.read.schema(schema.add(_VERSION, "long").add(_DAY, "date"))
+        schema = _schema(manifest).add(DELETED, "boolean").add(ORIGIN, "long")
+        reader = self.spark.read.schema(schema.add(VERSION, "long").add(_DAY, "date"))
         rows = reader.option("basePath", self.root.path).parquet(*(self.folder(part[0]) for part in parts))
-        return rows.where(wanted).withColumn(_ORIGIN, F.coalesce(_ORIGIN, _VERSION)).drop(_VERSION, _DAY)
+        return rows.where(wanted).withColumn(ORIGIN, F.coalesce(ORIGIN, VERSION)).drop(VERSION, _DAY)
 
     def _required_manifest(self) -> dict:
         if manifest := self.manifest():
@@ -213,20 +161,30 @@ class Table(VersionedFolder):
         raise FileNotFoundError(f"No table has been written to {self.root.path}.")
 
 
-def _day_filter(days: Sequence[date] | None, since: date | None, until: date | None) -> Column:
-    listed = F.lit(True) if days is None else F.col(_DAY).isin(list(days))
-    return listed & F.col(_DAY).between(since or date.min, until or date.max) if since or until else listed
+def parts_after(manifest: dict, version: int) -> list[_Part]:
+    """The parts that hold all rows first written after a version."""
+    return [part for kind in ("rows", "changes") for part in _parts(manifest, kind) if part[0] > version]
 
 
 def _parts(manifest: dict, kind: str) -> list[_Part]:
-    if not manifest:
-        return []
-    own = [(manifest["version"], manifest["writes"])] if manifest["kind"] == kind else []
-    return manifest["builds_on"][kind] + own
+    own = [(manifest["version"], manifest["writes"])] if manifest.get("kind") == kind else []
+    return manifest["builds_on"][kind] + own if manifest else []
+
+
+def _writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
+    if not layout.day_of:
+        return rows.write.options(**layout.options)
+    return rows.sortWithinPartitions(_DAY, *layout.sort_by).write.partitionBy(_DAY).options(**layout.options)
+
+
+def _day_filter(days: Sequence[date] | None, since: date | None, until: date | None) -> Column:
+    listed = F.lit(True) if days is None else F.col(_DAY).isin(list(days))
+    in_range = F.col(_DAY).between(str(since or date.min), str(until or date.max))
+    return listed & in_range if since or until else listed
 
 
 def _newest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc_nulls_first(_ORIGIN)))
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc_nulls_first(ORIGIN)))
     return changes.withColumn("_age", age).where("_age = 1").drop("_age")
 
 

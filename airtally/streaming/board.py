@@ -1,111 +1,89 @@
-"""Occupancy estimates that are kept current at the cost of what has changed."""
+"""Occupancy estimates that follow a store, its rooms and their models at the cost of what has changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.features.changes import by_room, is_complete, with_changes
-from airtally.features.incremental import HOUR_KEY, readings_per_hour, recompute_hours, rows_changed_by
+from airtally.features.changes import by_room, with_changes
+from airtally.features.incremental import HOUR_KEY, HourlyUpdate, Recomputed, changed_features, per_hour
 from airtally.features.newest import latest_reading, newest_features
-from airtally.functions.times import HOUR, cell_of
 from airtally.ingest.store import MeasurementStore
 from airtally.models.occupancy import ROW_KEYS, Estimator
 from airtally.models.saved import keep_newest, room_model_table
 from airtally.models.scoring import score_by_room
-from airtally.operators.pruning import matching
+from airtally.operators.pruning import KeyFilter, key_filter
 from airtally.rooms.changes import replay
-from airtally.rooms.derived import keep_rooms_in_step
 from airtally.rooms.slices import sensor_series
 from airtally.rooms.store import RoomStore
 from airtally.sources.inputs import small_table
 from airtally.sources.schemas import SCHEMAS
-from airtally.sources.scratch import staged
+from airtally.sources.scratch import tidy_staging
 from airtally.sources.tables import DELETED, Table
 
 
 class OccupancyBoard:
-    """The table `current_occupancy`: each room's latest reading and estimates.
+    """One update of the tables `current_occupancy` and `predictions`, within a `tidy_staging` block.
 
     A late reading can make the newest feature row incomplete, and the next one may lie far back.
     `room_hours` therefore keeps the newest rows of every hour, which also spares a restart any
-    warm-up. The `shown` columns of `rooms` follow the estimates.
+    warm-up. The `shown` columns of `rooms` follow the estimates. The two versions are texts that change
+    whenever the rooms or the models do.
     """
 
     def __init__(
         self,
         store: MeasurementStore,
         rooms: DataFrame,
+        rooms_version: str,
         estimator: Estimator,
         models_version: str,
         folder: str,
         shown: tuple[str, ...] = (),
     ):
         spark = rooms.sparkSession
-        self.store, self.rooms, self.estimator = store, rooms, estimator
-        self.models_version, self.shown = models_version, shown
+        self.estimator, self.shown = estimator, shown
         self.hours = Table(spark, f"{folder}/room_hours", HOUR_KEY)
         self.current = Table(spark, f"{folder}/current_occupancy", ["room_id"])
         self.predictions = Table(spark, f"{folder}/predictions", ["room_id", "measurement_id"])
-
-    def catch_up(self) -> None:
-        """Take in the measurements, rooms and models that have changed since the last call."""
-        self.catch_up_hours()
-        self.catch_up_current()
+        self._update = HourlyUpdate(store, self.hours)
+        self._rooms = rooms, rooms_version
+        self._rooms_and_models = estimator.with_model_marks(rooms), f"{rooms_version} {models_version}"
 
     def catch_up_hours(self) -> None:
         """Bring `room_hours` up to date. The other two tables rest on it."""
-        keep_rooms_in_step(self.store, self.hours, self.rooms, self._all_hours, self._changed_hours)
+        self._update.keep_in_step(self.hours, *self._rooms, _all_hours, _changed_hours)
 
     def catch_up_current(self) -> None:
-        """Score the newest hour of the rooms that have new readings, or of all if rooms or models changed."""
-        scored_by = f"{self.hours.position()['basis']} {self.models_version}"
-        self.store.keep_in_step(self.current, scored_by, self._all_estimates, self._changed_estimates)
+        """Score the newest row of the rooms that have new readings, new settings or a new model."""
+        build, update = self._all_estimates, self._changed_estimates
+        self._update.keep_in_step(self.current, *self._rooms_and_models, build, update)
 
     def catch_up_predictions(self) -> None:
         """Rescore, in `predictions`, the hours that new readings affect and the rooms that changed."""
-        marked = self.estimator.with_model_marks(self.rooms)
-        keep_rooms_in_step(self.store, self.predictions, marked, self.estimator.predict, self._rescored)
+        build, update = self.estimator.predict, self._rescored
+        self._update.keep_in_step(self.predictions, *self._rooms_and_models, build, update)
 
     def read(self) -> DataFrame:
         """The current estimates."""
         return self.current.read()
 
-    def _all_hours(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
-        readings = sensor_series(measurements, rooms)
-        return self._per_hour(with_changes(readings, by_room(readings)))
-
-    def _changed_hours(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
-        added = staged(readings_per_hour(new, rooms)).withColumn("has_new", F.lit(True))
-        known = matching(self.hours.read(), added, "room_id").withColumn("has_new", F.lit(False))
-        hours = (
-            added.unionByName(known.select(*added.columns))
-            .groupBy(*HOUR_KEY)
-            .agg(F.sum("readings").alias("readings"), F.max("has_new").alias("has_new"))
-        )
-        return self._per_hour(recompute_hours(self.store, rooms, hours))
-
-    @staticmethod
-    def _per_hour(rows: DataFrame) -> DataFrame:
-        hour = cell_of(F.col("datetime"), HOUR).alias("cell")
-        readings = F.count("*").alias("readings")
-        return rows.groupBy("room_id", hour).agg(readings, latest_reading(), newest_features())
-
-    def _rescored(self, new: DataFrame, rooms: DataFrame) -> DataFrame:
-        rows = rows_changed_by(new, self.store, rooms, self.hours.read())
-        rows, models = staged(rows.withColumn(DELETED, ~is_complete())), self.estimator.room_models
-        own_models = models.join(rows.select("room_id").distinct(), "room_id", "left_semi")
-        return score_by_room(rows, by_room(rows), own_models, self.estimator.general, [*ROW_KEYS, DELETED])
-
-    def _all_estimates(self, _: DataFrame) -> DataFrame:
-        return self._estimates(self.hours.read().join(self.rooms, "room_id", "left_semi"), self.rooms)
-
-    def _changed_estimates(self, new: DataFrame) -> DataFrame:
-        rooms = staged(sensor_series(new, self.rooms).select("room_id").distinct())
-        return self._estimates(matching(self.hours.read(), rooms, "room_id"), rooms)
-
-    def _estimates(self, hours: DataFrame, rooms: DataFrame) -> DataFrame:
+    def _rescored(self, changed: Recomputed) -> DataFrame:
+        models, keep = changed.own(self.estimator.room_models), [*ROW_KEYS, DELETED]
+        return score_by_room(changed_features(changed), changed.series, models, self.estimator.general, keep)
+
+    def _all_estimates(self, _: DataFrame, rooms: DataFrame) -> DataFrame:
+        def own(rows: DataFrame) -> DataFrame:
+            return rows.join(rooms.select("room_id").distinct(), "room_id", "left_semi")
+
+        return self._estimates(own(self.hours.read()), own)
+
+    def _changed_estimates(self, changed: Recomputed) -> DataFrame:
+        hours = changed.unaffected.unionByName(_changed_hours(changed).select(changed.unaffected.columns))
+        return self._estimates(changed.gathered(hours), changed.own)
+
+    def _estimates(self, hours: DataFrame, own: KeyFilter) -> DataFrame:
         newest = hours.groupBy("room_id").agg(*(F.max(name).alias(name) for name in ("latest", "features")))
-        estimates = self.estimator.current(newest, rooms)
-        shown = self.rooms.select("room_id", *self.shown)
+        estimates = self.estimator.current(newest, own)
+        shown = self._rooms[0].select("room_id", *self.shown)
         return estimates.join(shown, "room_id") if self.shown else estimates
 
 
@@ -117,7 +95,8 @@ class RoomBoard:
         self.store, self.room_store = MeasurementStore(spark, folder), RoomStore(spark, folder)
         self.room_models = room_model_table(spark, folder)
         self.general_model = Table(spark, f"{folder}/general_model", ["model_key"])
-        self.board = Table(spark, f"{folder}/room_board")
+        self.listed = Table(spark, f"{folder}/listed_rooms")
+        self.board = Table(spark, f"{folder}/room_board", ["room_id"])
 
     def seed(self, measurements: DataFrame, rooms: DataFrame, general_model: DataFrame) -> None:
         """Start each store that has not been started yet; that of the room models starts empty."""
@@ -128,16 +107,44 @@ class RoomBoard:
         if not self.room_models.version():
             self.room_models.replace(small_table(self.spark, [], SCHEMAS["room_models"]))
 
+    @tidy_staging()
     def catch_up(self) -> None:
-        """Rewrite the board, one row per room, if any store has changed."""
-        sources = self.store.measurements, self.room_store.events, self.room_models, self.general_model
-        versions = [table.version() for table in sources]
-        if self.board.position() == str(versions):
+        """Update the rooms that have new readings. Only new settings and models rewrite the whole board."""
+        sources = self.room_store.events, self.room_models, self.general_model
+        settings, seen = str([table.version() for table in sources]), self.board.position() or {}
+        now = {"settings": settings, "measurements": self.store.measurements.version()}
+        if now.items() <= seen.items():
             return
-        rooms, models = staged(replay(self.room_store.events.read(), "change_id")), self.room_models.read()
-        estimator = Estimator(models, self.general_model.read().orderBy(F.desc("saved_at")).limit(1))
-        estimates = OccupancyBoard(self.store, rooms, estimator, str(versions[2:]), self.folder)
-        estimates.catch_up()
-        saved = models.select("room_id", F.col("saved_at").alias("model_saved_at"))
-        listed = rooms.select("room_id", "room_name", "change_id").join(saved, "room_id", "left")
-        self.board.replace(listed.join(estimates.read(), "room_id", "left"), str(versions))
+        rooms = self._listed_rooms(settings)
+        current = self._current(rooms.drop("model_saved_at"), settings)
+        shown = rooms.select("room_id", "room_name", "change_id", "model_saved_at")
+        now["estimates"] = current.version()
+        if seen.get("settings") != settings or seen["estimates"] < current.oldest_version_in_use():
+            self.board.replace(shown.join(current.read(), "room_id", "left"), now)
+        else:
+            touched = key_filter(current.appended(seen["estimates"], now["estimates"]), "room_id")
+            self.board.upsert(touched(shown).join(touched(current.read()), "room_id"), now)
+
+    def _listed_rooms(self, settings: str) -> DataFrame:
+        if self.listed.position() != settings:
+            saved = self.room_models.read().select("room_id", F.col("saved_at").alias("model_saved_at"))
+            rooms = replay(self.room_store.events.read(), "change_id")
+            self.listed.replace(rooms.join(saved, "room_id", "left"), settings)
+        return self.listed.read()
+
+    def _current(self, rooms: DataFrame, settings: str) -> Table:
+        general = self.general_model.read().orderBy(F.desc("saved_at")).limit(1)
+        estimator, events = Estimator(self.room_models.read(), general), self.room_store.events
+        estimates = OccupancyBoard(self.store, rooms, str(events.version()), estimator, settings, self.folder)
+        estimates.catch_up_hours()
+        estimates.catch_up_current()
+        return estimates.current
+
+
+def _all_hours(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+    readings = sensor_series(measurements, rooms)
+    return per_hour(with_changes(readings, by_room(readings)), latest_reading(), newest_features())
+
+
+def _changed_hours(changed: Recomputed) -> DataFrame:
+    return per_hour(changed.gathered(changed.rows), latest_reading(), newest_features())

@@ -1,16 +1,18 @@
 """The camera loop: publish each frame's head count and track which pictures are due for removal."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.ingest.messages import head_count_messages
-from airtally.sources.scratch import cached
+from airtally.sources.scratch import cached, staged
 from airtally.sources.tables import Table
-from airtally.vision.frames import PERSON, RETENTION, class_names, with_expired
-from airtally.vision.networks import Loader, with_class_ids
-from airtally.vision.photos import Decoder
+from airtally.streaming.uploads import Uploads
+from airtally.vision.frames import RETENTION, with_expired
+
+_DAY_FOLDER = r"\A\d{4}-\d\d-\d\d\z"
 
 
 class CameraOutbox:
@@ -40,27 +42,47 @@ class CameraOutbox:
             self.expired.append_once(judged.where("expired").drop("expired"), batch_number)
             self.retained.replace(judged.where("NOT expired").drop("expired"), batch_number)
 
-    def list_skipped(self, files: DataFrame) -> None:
+    def list_skipped(self, files: DataFrame, position: int) -> None:
         """Replace the list of files that the loop does not take, each with a `reason` and `expired`."""
         reason = F.when(F.col("size_bytes") == 0, "empty").otherwise("hidden").alias("reason")
         frames = _as_frames(files, reason).unionByName(self.retained.read(), allowMissingColumns=True)
         with cached(frames):
-            self.skipped.replace(with_expired(frames, self.retention).dropna(subset="reason"))
+            self.skipped.replace(with_expired(frames, self.retention).dropna(subset="reason"), position)
 
 
-def people_in_photos(
-    files: DataFrame, classes: DataFrame, detector: Loader | str, decode: Decoder
-) -> DataFrame:
-    """Photo files as frames with `people`, which is null for an unreadable file.
+class PhotoLoop:
+    """The camera loop over uploaded files. `count` replaces the `content` of photos by their `people`.
 
-    A file's folder names its camera. Its name gives the time, or else its modification time does.
+    A file's folder names its camera, or the folder above if it is a day such as `2025-06-17`. The file's name
+    gives the time, or else its modification time does. Unreadable files are listed in `unreadable_files`.
     """
-    person_ids = [class_id for class_id, name in class_names(classes).items() if name == PERSON]
-    photos = _as_frames(files, F.col("content"))
-    people = F.array_size(F.filter("class_ids", lambda class_id: class_id.isin(person_ids)))
-    return with_class_ids(photos, detector, decode).withColumn("people", people).drop("class_ids")
+
+    def __init__(
+        self, uploads: Uploads, count: Callable[[DataFrame], DataFrame], folder: str, batch_size: int | None
+    ):
+        self.uploads, self.count, self.batch_size = uploads, count, batch_size
+        self.outbox = CameraOutbox(uploads.spark, folder)
+        self.unreadable = Table(uploads.spark, f"{folder}/unreadable_files")
+
+    def turn(self, number: int) -> None:
+        """Finish the batch that a stop has interrupted, if any, then take the photos that are new."""
+        if (last := self.uploads.files.version()) and not self.outbox.retained.has_reached(last):
+            self._publish(*self.uploads.last_batch())
+        findings = self.uploads.look(number)
+        if findings is not None:
+            for files, batch_number in self.uploads.new_batches(findings, self.batch_size):
+                self._publish(files, batch_number)
+            self.uploads.advance(findings)
+        if not self.outbox.skipped.has_reached(listing := self.uploads.folders.version()):
+            self.outbox.list_skipped(self.uploads.skipped(), listing)
+
+    def _publish(self, files: DataFrame, batch_number: int) -> None:
+        frames = staged(self.count(_as_frames(files, F.col("content"))))
+        self.unreadable.append_once(frames.where("people IS NULL").drop("people"), batch_number)
+        self.outbox.publish(frames, batch_number, "path")
 
 
 def _as_frames(files: DataFrame, also: Column) -> DataFrame:
-    device_id = F.element_at("folders", -1).alias("device_id")
+    folder, above = (F.try_element_at("folders", F.lit(place)) for place in (-1, -2))
+    device_id = F.when(folder.rlike(_DAY_FOLDER), above).otherwise(folder).alias("device_id")
     return files.select("path", device_id, F.coalesce("name_time", "modified_at").alias("captured_at"), also)

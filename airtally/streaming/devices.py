@@ -2,24 +2,29 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.times import cell_of, duration, seconds_between
 from airtally.functions.topics import DISPLAY_TOPIC, is_subscribed
-from airtally.ingest.readings import ACTIVE_FOR, is_recent, reading_of, timed
+from airtally.ingest.readings import ACTIVE_FOR, is_recent, timed, with_reading
 from airtally.operators.pruning import matching
-from airtally.sources.scratch import cached, staged
+from airtally.sources.scratch import cached
 from airtally.sources.tables import DELETED, Table
 
 DEVICE_KEY = ["type", "device_id"]
 PERIOD_KEY = [*DEVICE_KEY, "started_at"]
 
 
+def display_text(payload: Column) -> Column:
+    """The line that the CO2 display makes of a payload."""
+    return F.concat(F.lit("CO2: "), payload, F.lit(" ppm"))
+
+
 def last_values(messages: DataFrame) -> DataFrame:
     """The last message on each topic, and the line that the CO2 display shows for it."""
     is_displayed = is_subscribed(F.col("topic"), DISPLAY_TOPIC)
-    shown = F.concat(F.lit("CO2: "), F.col("last.payload"), F.lit(" ppm"))
+    shown = display_text(F.col("last.payload"))
     return (
         messages.dropna(subset="topic")
         .groupBy("topic")
@@ -28,30 +33,20 @@ def last_values(messages: DataFrame) -> DataFrame:
     )
 
 
-def record_devices(devices: Table, batch: DataFrame, batch_number: int) -> None:
-    """Add a batch of measurements to each device's count, sum of numbers, and first and last time."""
-    if devices.has_reached(batch_number):
-        return
-    parsed = batch.dropna(subset="datetime").withColumn("number", reading_of())
-    added = staged(
-        parsed.groupBy(*DEVICE_KEY).agg(
-            F.count("*").alias("measurements"),
-            F.count("number").alias("numbers"),
-            F.sum("number").alias("total"),
-            F.min("datetime").alias("first_seen"),
-            F.max("datetime").alias("last_seen"),
-        )
+def device_totals(measurements: DataFrame) -> DataFrame:
+    """Each device's count, sum of numbers, and first and last time. As a stream, those that changed."""
+    parsed = with_reading(measurements.dropna(subset="datetime"), "number")
+    return parsed.groupBy(*DEVICE_KEY).agg(
+        F.count("*").alias("measurements"),
+        F.count("number").alias("numbers"),
+        F.sum("number").alias("total"),
+        F.min("datetime").alias("first_seen"),
+        F.max("datetime").alias("last_seen"),
     )
-    if devices.version():
-        both = devices.read().join(added, DEVICE_KEY, "left_semi").unionByName(added)
-        sums = (F.sum(name).alias(name) for name in ("measurements", "numbers", "total"))
-        ends = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-        added = both.groupBy(*DEVICE_KEY).agg(*sums, *ends)
-    devices.upsert(added, batch_number)
 
 
 def device_list(devices: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The rows of `record_devices` with `mean_value`, and `active` as of a time or of the newest row."""
+    """The rows of `device_totals` with `mean_value`, and `active` as of a time or of the newest row."""
     as_of = as_of or devices.agg(F.max("last_seen")).first()[0] or datetime.max
     mean_value = F.try_divide("total", "numbers").alias("mean_value")
     active = is_recent(F.col("last_seen"), as_of).alias("active")

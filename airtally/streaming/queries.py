@@ -15,23 +15,26 @@ from pyspark.sql import functions as F
 from airtally.features.incremental import FeatureStore
 from airtally.ingest.message_log import MessageLog
 from airtally.ingest.messages import co2_messages, head_count_messages
-from airtally.ingest.queries import DEFAULT_AS_OF
 from airtally.ingest.store import DerivedTable, MeasurementStore
 from airtally.models.occupancy import Estimator
 from airtally.models.saved import keep_newest
 from airtally.rooms.sessions import select_room
 from airtally.rooms.store import RoomStore
-from airtally.sources.inputs import Arrivals, DataDir, Inputs
-from airtally.sources.scratch import cached, staged, tidy_staging
+from airtally.sources.inputs import DataDir, Inputs
+from airtally.sources.scratch import staged, tidy_staging
 from airtally.sources.tables import Table
 from airtally.streaming import devices
-from airtally.streaming.board import OccupancyBoard, RoomBoard
-from airtally.streaming.cameras import CameraOutbox, people_in_photos
+from airtally.streaming.board import RoomBoard
+from airtally.streaming.cameras import CameraOutbox, PhotoLoop
+from airtally.streaming.display import Display
+from airtally.streaming.estimates import EstimatePublisher
+from airtally.streaming.live import LiveOccupancy
 from airtally.streaming.rooms import LabelledReadings, RoomWindows
 from airtally.streaming.runner import BatchHandler, Step, StreamJob
+from airtally.streaming.uploads import Uploads
 from airtally.vision.frames import detected_people, with_people
-from airtally.vision.networks import Loader, stored_detector
-from airtally.vision.photos import PIXMAP_FILES, Decoder, decode_pixmap, overlooked_files, watch_photo_files
+from airtally.vision.networks import Loader, stored_detector, with_people_counted
+from airtally.vision.photos import PIXMAP_FILES, Decoder, decode_pixmap
 
 
 def collect_measurements(
@@ -44,7 +47,7 @@ def collect_measurements(
     """The collector: store every good device message once and quarantine the bad ones."""
     job = StreamJob(spark, "collect_measurements", output, every)
     store = MeasurementStore(spark, job.output)
-    messages = Inputs(spark, data_dir).arrivals("messages", files_per_batch)
+    messages = Inputs(spark, data_dir).stream("messages", files_per_batch)
     job.run_batches(messages, lambda batch, _: store.merge(batch))
     return store.measurements.read()
 
@@ -78,7 +81,7 @@ def publish_people_counts(
     people = staged(detected_people(inputs["detections"], inputs["classes"]))
     outbox = CameraOutbox(spark, job.output)
     job.run_batches(
-        inputs.arrivals("frames", files_per_batch),
+        inputs.stream("frames", files_per_batch),
         lambda batch, number: outbox.publish(with_people(batch, people), number, "frame_id"),
     )
     return outbox.messages.read()
@@ -95,24 +98,16 @@ def count_people_in_images(
     pattern: str = PIXMAP_FILES,
     decode: Decoder = decode_pixmap,
 ) -> DataFrame:
-    """The camera loop over photo files in one folder per camera: detect, count and publish.
+    """The camera loop over photo files in a folder per camera, or per camera and day: detect, count, publish.
 
     Empty files and hidden ones, which may be uploads in progress, are listed in `skipped_files`.
     """
     job, inputs = StreamJob(spark, "count_people_in_images", output, every), Inputs(spark, data_dir)
-    classes, detector = inputs["classes"], detector or stored_detector(inputs["image_networks"])
-    outbox, unreadable = CameraOutbox(spark, job.output), Table(spark, f"{job.output}/unreadable_files")
-
-    def publish(files: DataFrame, number: int) -> None:
-        with cached(people_in_photos(files, classes, detector, decode)) as frames:
-            unreadable.append_once(frames.where("people IS NULL").drop("people"), number)
-            outbox.publish(frames, number, "path")
-        if every:
-            outbox.list_skipped(overlooked_files(spark, photo_dir, pattern))
-
-    job.run_batches(Arrivals(watch_photo_files(spark, photo_dir, pattern, files_per_batch)), publish)
-    outbox.list_skipped(overlooked_files(spark, photo_dir, pattern))
-    return outbox.messages.read()
+    detector = detector or stored_detector(inputs["image_networks"])
+    count = partial(with_people_counted, classes=inputs["classes"], detector=detector, decode=decode)
+    loop = PhotoLoop(Uploads(spark, photo_dir, pattern, job.output), count, job.output, files_per_batch)
+    job.run_turns(loop.turn)
+    return loop.outbox.messages.read()
 
 
 def display_last_value(
@@ -126,23 +121,48 @@ def display_last_value(
     job = StreamJob(spark, "display_last_value", output, every)
     table = Table(spark, f"{job.output}/last_values", ["topic"])
     messages = Inputs(spark, data_dir).stream("messages", files_per_batch)
-    job.run_batches(Arrivals(devices.last_values(messages)), lambda changed, _: table.upsert(changed))
+    job.run_batches(devices.last_values(messages), lambda changed, _: table.upsert(changed))
     return table.read()
 
 
+def stream_sensor_to_display(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """The CO2 display from end to end: publish all reads on its topic, and let it follow those messages.
+
+    Returns the display's log. The line that it shows can be read from `last_values` at any time.
+    """
+    job = StreamJob(spark, "stream_sensor_to_display", output, every)
+    log, display = MessageLog(spark, job.output), Display(spark, job.output)
+
+    def publish(reads: DataFrame, number: int) -> None:
+        messages = co2_messages(reads.orderBy("read_at", "co2"), single_topic=True)
+        log.publish("sensor", messages.withColumnRenamed("read_at", "received_at"), number)
+
+    job.run_steps(
+        _step(Inputs(spark, data_dir), "sensor_reads", files_per_batch, publish),
+        _step(Inputs(spark, job.output), "messages", files_per_batch, display.receive),
+    )
+    return display.history()
+
+
 def stream_active_devices(
     spark: SparkSession,
     data_dir: DataDir,
     output: str | None = None,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
+    *,
+    as_of: datetime,
 ) -> DataFrame:
     """Keep the time at which each device was last heard, and tell whether it is active."""
     job = StreamJob(spark, "stream_active_devices", output, every)
     table = Table(spark, f"{job.output}/last_seen", devices.DEVICE_KEY)
-    measurements = Inputs(spark, data_dir).arrivals("measurements", files_per_batch)
-    job.run_batches(measurements, partial(devices.record_devices, table))
+    job.run_steps(_device_step(Inputs(spark, data_dir), table, files_per_batch))
     return devices.device_list(table.read(), as_of).select(*devices.DEVICE_KEY, "last_seen", "active")
 
 
@@ -156,7 +176,7 @@ def stream_device_uptime(
     """Track the periods in which each device was active, and the outages between them."""
     job = StreamJob(spark, "stream_device_uptime", output, every)
     periods = Table(spark, f"{job.output}/uptime", devices.PERIOD_KEY)
-    measurements = Inputs(spark, data_dir).arrivals("measurements", files_per_batch)
+    measurements = Inputs(spark, data_dir).stream("measurements", files_per_batch)
     job.run_batches(measurements, partial(devices.record_uptime, periods))
     return periods.read()
 
@@ -172,7 +192,7 @@ def stream_room_changes(
     job, inputs = StreamJob(spark, "stream_room_changes", output, every), Inputs(spark, data_dir)
     store = RoomStore(spark, job.output)
     store.seed(inputs["rooms"])
-    job.run_batches(inputs.arrivals("room_changes", files_per_batch), lambda batch, _: store.merge(batch))
+    job.run_batches(inputs.stream("room_changes", files_per_batch), lambda batch, _: store.merge(batch))
     return store.rooms.read()
 
 
@@ -186,7 +206,7 @@ def stream_features(
     """Maintain the feature table from raw device messages."""
     job, inputs = StreamJob(spark, "stream_features", output, every), Inputs(spark, data_dir)
     derived = FeatureStore(MeasurementStore(spark, job.output), inputs["rooms"], job.output)
-    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
 
 
 def stream_occupancy(
@@ -199,10 +219,26 @@ def stream_occupancy(
     """Keep each room's current occupancy estimates up to date from raw device messages."""
     job, inputs = StreamJob(spark, "stream_occupancy", output, every), Inputs(spark, data_dir)
     estimator = Estimator(inputs["room_models"], inputs["general_model"])
-    models_version = inputs.fingerprint("room_models", "general_model")
-    store = MeasurementStore(spark, job.output)
-    derived = OccupancyBoard(store, inputs["rooms"], estimator, models_version, job.output)
-    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
+    live = LiveOccupancy(job, inputs["rooms"], estimator, inputs.fingerprint("room_models", "general_model"))
+    return live.follow(inputs.stream("messages", files_per_batch))
+
+
+def publish_live_estimates(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Answer each new CO2 reading with both models' estimates, and keep what was published at the time.
+
+    Messages must land in the order of their ids, apart from copies. A late reading gets no estimate.
+    """
+    job, inputs = StreamJob(spark, "publish_live_estimates", output, every), Inputs(spark, data_dir)
+    estimator = Estimator(inputs["room_models"], inputs["general_model"])
+    publisher = EstimatePublisher(inputs["rooms"], estimator, job.output)
+    job.run_batches(publisher.with_history(inputs.stream("messages", files_per_batch)), publisher.publish)
+    return publisher.estimates.read()
 
 
 def stream_labels(
@@ -215,7 +251,7 @@ def stream_labels(
     """Pair CO2 and camera messages, so that labelled readings build up while sessions run."""
     job, inputs = StreamJob(spark, "stream_labels", output, every), Inputs(spark, data_dir)
     derived = LabelledReadings(MeasurementStore(spark, job.output), inputs["rooms"], job.output)
-    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
 
 
 def stream_room_windows(
@@ -228,7 +264,7 @@ def stream_room_windows(
     """Feed live charts with five-minute summaries per room that move on every minute."""
     job, inputs = StreamJob(spark, "stream_room_windows", output, every), Inputs(spark, data_dir)
     derived = RoomWindows(MeasurementStore(spark, job.output), inputs["rooms"], job.output)
-    return _follow_messages(job, inputs.arrivals("messages", files_per_batch), derived)
+    return _follow_messages(job, inputs.stream("messages", files_per_batch), derived)
 
 
 def publish_device_logs(
@@ -264,7 +300,7 @@ def stream_devices_to_store(
     job.run_steps(
         *_publishers(Inputs(spark, data_dir), MessageLog(spark, job.output), files_per_batch),
         _step(written, "messages", files_per_batch, lambda batch, _: store.merge(batch)),
-        _step(written, "measurements", files_per_batch, partial(devices.record_devices, listed)),
+        _device_step(written, listed, files_per_batch),
     )
     return devices.device_list(listed.read(), as_of)
 
@@ -309,7 +345,14 @@ def read_room_board(spark: SparkSession, output: str, room_id: int | None = None
 
 
 def _step(inputs: Inputs, table: str, files_per_batch: int | None, handle: BatchHandler) -> Step:
-    return Step(table, partial(inputs.arrivals, table, files_per_batch), handle)
+    return Step(table, partial(inputs.stream, table, files_per_batch), handle)
+
+
+def _device_step(inputs: Inputs, listed: Table, files_per_batch: int | None) -> Step:
+    def totals() -> DataFrame:
+        return devices.device_totals(inputs.stream("measurements", files_per_batch))
+
+    return Step("devices", totals, lambda changed, _: listed.upsert(changed))
 
 
 def _publishers(inputs: Inputs, log: MessageLog, files_per_batch: int | None) -> list[Step]:
@@ -329,7 +372,7 @@ def _publishers(inputs: Inputs, log: MessageLog, files_per_batch: int | None) ->
     ]
 
 
-def _follow_messages(job: StreamJob, messages: Arrivals, derived: DerivedTable) -> DataFrame:
+def _follow_messages(job: StreamJob, messages: DataFrame, derived: DerivedTable) -> DataFrame:
     def take_in(batch: DataFrame, _: int) -> None:
         derived.store.merge(batch)
         derived.catch_up()

@@ -1,7 +1,9 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from itertools import count
 from threading import Lock
 from typing import NamedTuple
 
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airtally.sources.files import Location
-from airtally.sources.inputs import Arrivals, small_table
+from airtally.sources.inputs import small_table
 from airtally.sources.scratch import fresh_folder, tidy_staging
 
 # Takes a micro-batch and its number, which counts from 1 and survives restarts.
@@ -17,12 +19,21 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 _POLL_SECONDS = 0.5
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB keeps the keys outside the heap, and with a changelog a batch saves only those that it changed.
+_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": _ROCKSDB,
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
 
 class Step(NamedTuple):
     """One stream of a job. `open` is called once the steps before it have written their tables."""
 
     name: str
-    open: Callable[[], Arrivals]
+    open: Callable[[], DataFrame]
     handle: BatchHandler
 
 
@@ -40,43 +51,76 @@ class StreamJob:
         # A table takes one writer at a time, so the steps of a job take turns.
         self._turn = Lock()
 
+    def has_begun(self, step: str) -> bool:
+        """Whether the step of this name has ever finished a batch."""
+        return self._last_batch(step, "commits") >= 0
+
     def run(self, writer: DataStreamWriter) -> None:
         """Start one stream and wait for it."""
-        _await_first([self._start(writer, self.checkpoint, self.every)])
+        _await_first([self._start(writer, "", self.every)])
 
-    def run_batches(self, arrivals: Arrivals, handle: BatchHandler) -> None:
+    def run_batches(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Pass every micro-batch to `handle`; for an aggregation, the rows that changed."""
-        self.run_steps(Step("", lambda: arrivals, handle))
+        self.run_steps(Step("", lambda: stream, handle))
 
     def run_steps(self, *steps: Step) -> None:
         """Let the steps work off their input one after the other, then keep all running if asked to.
 
         If no file has ever landed for a step, it gets an empty batch 0, so that its tables exist.
+        A step with state must compute every batch in full, even one whose rows it has written already.
         """
-        streams = [self._work_off(step) for step in steps]
+        writers = {step.name: self._work_off(step) for step in steps}
         if self.every is not None:
-            _await_first([self._start(writer, checkpoint, self.every) for writer, checkpoint in streams])
+            _await_first([self._start(writer, name, self.every) for name, writer in writers.items()])
 
-    def _work_off(self, step: Step) -> tuple[DataStreamWriter, Location]:
-        arrivals, checkpoint = step.open(), self.checkpoint / step.name
+    def run_turns(self, turn: Callable[[int], object]) -> None:
+        """For a job that finds its own input: call `turn` with 0, and with 1, 2, ... if asked to go on."""
+        numbers, tidy_turn = count(), tidy_staging()(turn)
+        tidy_turn(next(numbers))
+        if self.every is not None:
+            clock = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            writer = clock.writeStream.foreachBatch(lambda *_: tidy_turn(next(numbers)))
+            _await_first([self._start(writer, "clock", self.every)])
 
+    def _work_off(self, step: Step) -> DataStreamWriter:
         def handle(batch: DataFrame, batch_id: int) -> None:
             with self._turn, tidy_staging():
-                step.handle(arrivals.rows_of(batch), batch_id + 1)
-
-        writer = arrivals.stream.writeStream.outputMode("update").foreachBatch(handle)
-        _await_first([self._start(writer, checkpoint, None)])
-        if not (checkpoint / "commits").last_name("[0-9]*"):
-            handle(small_table(self.spark, [], arrivals.stream.schema.toDDL()), -1)
-        return writer, checkpoint
-
-    @staticmethod
-    def _start(writer: DataStreamWriter, checkpoint: Location, every: timedelta | None) -> StreamingQuery:
+                step.handle(batch, batch_id + 1)
+
+        stream = step.open()
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
+        # A run over another job's table ends after one batch, even if that only repeats an unfinished one.
+        was_interrupted = self._last_batch(step.name, "offsets") > self._last_batch(step.name, "commits")
+        for _ in range(1 + was_interrupted):
+            _await_first([self._start(writer, step.name, None)])
+        if not self.has_begun(step.name):
+            handle(small_table(self.spark, [], stream.schema.toDDL()), -1)
+        return writer
+
+    def _last_batch(self, step: str, log: str) -> int:
+        return max(map(int, (self.checkpoint / step / log).names("[0-9]*")), default=-1)
+
+    def _start(self, writer: DataStreamWriter, step: str, every: timedelta | None) -> StreamingQuery:
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        return writer.option("checkpointLocation", checkpoint.path).start()
+        with _state_settings(self.spark):
+            return writer.option("checkpointLocation", (self.checkpoint / step).path).start()
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts. Those that the user has made stay."""
+    with _starting:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def _await_first(queries: list[StreamingQuery]) -> None:

@@ -6,16 +6,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.sources.inputs import DataDir, read_tables
-from airtally.sources.scratch import cached, fresh_folder, staged
+from airtally.features.labels import LABEL_TOLERANCE
+from airtally.functions.times import duration
+from airtally.sources.inputs import DataDir, Inputs, read_tables
+from airtally.sources.scratch import cached, fresh_folder, staged, staged_with, tidy_staging
 from airtally.sources.tables import Table
 from airtally.vision import frames, geometry
+from airtally.vision.audit import compare_head_counts
 from airtally.vision.networks import (
     Loader,
     stored_depth_network,
     stored_detector,
     with_class_ids,
     with_depth_maps,
+    with_people_counted,
 )
 from airtally.vision.photos import (
     PIXMAP_FILES,
@@ -148,6 +152,30 @@ def detect_objects(
     return table.read()
 
 
+@tidy_staging()
+def audit_head_counts(
+    spark: SparkSession,
+    data_dir: DataDir,
+    detector: str | Loader | None = None,
+    output: str | None = None,
+    tolerance: timedelta = LABEL_TOLERANCE,
+    decode: Decoder = decode_pixmap,
+) -> DataFrame:
+    """Recount the people in every stored photo, and write that beside the count that its camera published."""
+    inputs, output = Inputs(spark, data_dir), output or fresh_folder(spark, "audit_head_counts")
+    detector = detector or stored_detector(inputs["image_networks"])
+    recounted, days = staged_with(
+        with_people_counted(inputs["images"], inputs["classes"], detector, decode),
+        since=(F.min("captured_at") - duration(tolerance)).cast("date"),
+        until=(F.max("captured_at") + duration(tolerance)).cast("date"),
+    )
+    unreadable = recounted.where("people IS NULL").select("image_id", "file_name")
+    _set_aside(unreadable, f"{output}/unreadable_images")
+    readable, measurements = recounted.dropna(subset="people"), inputs.read("measurements", **days)
+    compared = compare_head_counts(readable, measurements, inputs["rooms"], tolerance)
+    return Table(spark, f"{output}/head_count_audit").replace(compared).read()
+
+
 def estimate_depth(
     spark: SparkSession,
     data_dir: DataDir,
@@ -160,7 +188,7 @@ def estimate_depth(
     network = network or stored_depth_network(*read_tables(spark, data_dir, "image_networks"))
     output = output or fresh_folder(spark, "estimate_depth")
     maps = with_depth_maps(images.select(F.col("image_id").alias("frame_id"), "content"), network, decode)
-    table = Table(spark, f"{output}/depth_maps", rows_per_file=_MAPS_PER_FILE)
+    table = Table(spark, f"{output}/depth_maps", options={"maxRecordsPerFile": _MAPS_PER_FILE})
     written = table.replace(maps.dropna(subset="height")).read()
     unreadable = images.join(written, F.expr("image_id = frame_id"), "left_anti")
     _set_aside(unreadable.select("image_id", "file_name"), f"{output}/unreadable_images")

@@ -4,6 +4,8 @@ import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
@@ -13,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,9 +24,18 @@ from airtally.definitions import definition
 from airtally.models.network import LAYER_SIZES
 from airtally.sources.inputs import small_table
 from airtally.sources.schemas import SCHEMAS
+from airtally.sources.versions import VersionedFolder
 
 START = datetime(2025, 6, 16, 23)
 
+# The times for which the SQL definitions are written.
+_STORE_FILLED_AT = datetime(2025, 6, 17, 15)
+DEFINED_TIMES = {
+    "recent_devices": {"as_of": _STORE_FILLED_AT},
+    "stream_active_devices": {"as_of": _STORE_FILLED_AT},
+    "archive_measurements": {"seeded_as_of": _STORE_FILLED_AT, "as_of": datetime(2025, 7, 5)},
+}
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as `sf0.001`."""
@@ -80,6 +92,58 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@dataclass
+class Work:
+    """What Spark did within a block."""
+
+    jobs: int = 0
+    rows_read: int = 0
+    bytes_shuffled: int = 0
+
+
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Work]:
+    """Fill in the figures of all jobs that start within the block, on whichever thread."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    first = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first, context.dagScheduler().numTotalJobs())
+    tracker, work.jobs = spark.sparkContext.statusTracker(), len(jobs)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        figures = context.statusStore().lastStageAttempt(stage)
+        work.rows_read += figures.inputRecords()
+        work.bytes_shuffled += figures.shuffleWriteBytes()
+
+
+@contextmanager
+def crash_at(path: str) -> Iterator[None]:
+    """Expect the block to fail, because the first write to this table stops before it becomes visible."""
+    publish = VersionedFolder.publish
+
+    def crashing(folder: VersionedFolder, write=None, **description) -> int:
+        def write_and_crash(target: str) -> None:
+            write(target)
+            raise OSError("simulated crash")
+
+        return publish(folder, write_and_crash if folder.root.path == path else write, **description)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(VersionedFolder, "publish", crashing)
+        yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has delivered them all."""
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if not TaskContext.get().attemptNumber():
+            raise OSError("simulated loss of a task")
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:

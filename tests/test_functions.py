@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from airtally.functions import times, topics
 from airtally.functions.file_names import frame_name, name_time
 from airtally.functions.json_values import is_json, json_number
-from airtally.sources.inputs import small_table
+from airtally.ingest.readings import clean_readings
+from airtally.sources.inputs import Inputs, small_table
+from tests.support import at, physical_plan, table, tuples
 
 
 def evaluate(spark, function, inputs, kind="string"):
@@ -124,3 +126,22 @@ def test_names_without_a_possible_time_give_null(spark):
     stamps = ["20250230_120000", "20251301_120000", "20250101_240000", "20250101_120060", "00000101_000000"]
     names = [f"image_{stamp}.ppm" for stamp in stamps] + ["2025-01-01", "ximage_20250101_120000.ppm"]
     assert evaluate(spark, name_time, names) == dict.fromkeys(names)
+
+
+def test_a_head_count_survives_members_of_any_size(any_session):
+    bulky = ['"deep": ' + "[" * 1001 + "]" * 1001, '"long": ' + "7" * 1200, f'"{"n" * 60_000}": 1']
+    values = {"3": 3, "true": 1, '" 2.5e0 "': 2.5, "0." + "5" * 1200: 5 / 9}
+    values |= dict.fromkeys(['"true"', "1e999", "null", "[3]", '{"value": 3}', "03"])
+    expected = {f'{{"value": 3, {member}}}': 3 for member in bulky}
+    expected |= {f'{{{member}, "value": {value}}}': values[value] for member in bulky for value in values}
+    expected |= {f'{{"inner": {{"value": 3}}, {bulky[0]}}}': None, f'{{"value": 3, {bulky[1]}}} 4': None}
+    rows = [(i, "d", kind, text, at(0)) for i, text in enumerate(expected) for kind in ("camera", "co2")]
+    readings = clean_readings(table(any_session, "measurements", rows))
+    found = tuples(readings, "measurement_id", "type", "reading")
+    assert found == [(i, "camera", number) for i, number in enumerate(expected.values()) if number]
+
+
+def test_ordinary_values_are_parsed_in_generated_code(spark, odd_dir):
+    steps = physical_plan(clean_readings(Inputs(spark, odd_dir)["measurements"])).splitlines()
+    parsing = [step for step in steps if "parseJson" in step]
+    assert len(parsing) == 1 and "*(" in parsing[0][:20] and "from_json" not in parsing[0]

@@ -13,7 +13,7 @@ from airtally.plans.stages import Stages
 from airtally.sources.inputs import SchemaError
 from airtally.sources.tables import Table
 from tests import odd_site
-from tests.support import assert_same, at, defined, land, room, tuples
+from tests.support import assert_same, at, defined, land, room, tuples, work_of
 
 WRITTEN = ("measurements", "rooms", "predictions", "current_occupancy")
 ONE_ROOM_JOBS = ["room_directory", "room_measurements", "room_series", "room_devices"]
@@ -113,3 +113,16 @@ def test_a_job_for_one_room_gives_that_part_of_the_whole(spark, odd_dir, name):
     whole, job = defined(name, odd_dir), cli.jobs()[name]
     assert_same(job(spark, odd_dir, room_id=7), whole.filter(pa.compute.field("room_id") == 7))
     assert job(spark, odd_dir, room_id=-1).count() == 0
+
+
+def test_one_new_message_takes_few_jobs_and_reads_only_its_hours(spark, tmp_path):
+    readings = [(i, "s", "co2", str(500 + i % 17), at(i * 30)) for i in range(30_000)]
+    tables = {"measurements": readings, "messages": [], "room_changes": [], "rooms": [room(1, 0, 10**7)]}
+    for name, rows in (odd_site.tables() | tables).items():
+        land(tmp_path, name, rows)
+    for number in range(30_000, 30_004):
+        land(tmp_path, "messages", [(number, at(number * 30), "iot/devices/co2/s", "700")])
+        with work_of(spark) as work:
+            current = refresh_occupancy(spark, str(tmp_path), str(tmp_path / "output"))
+        assert number == 30_000 or (work.jobs <= 30 and work.rows_read < 5000)
+    assert_same(current, defined("refresh_occupancy", tmp_path))

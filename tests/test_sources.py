@@ -127,7 +127,7 @@ def test_a_hundred_small_batches_leave_few_folders_to_read(spark, tmp_path):
     assert len(folders_read(stored.read())) == 9
     assert tuples(stored.read()) == [(number,) for number in range(1, 101)]
     assert tuples(stored.appended(60, 70)) == [(number,) for number in range(61, 71)]
-    assert tuples(stored.compact().written_by([3, 100, 101])) == [(3,), (100,)]
+    assert tuples(stored.compact().appended(2, 3).union(stored.appended(99, 101))) == [(3,), (100,)]
 
 
 def test_only_unread_files_are_read(spark, tmp_path):
@@ -205,3 +205,12 @@ def test_a_dump_with_a_bad_time_fails_clearly(spark, tmp_path):
     (tmp_path / "dump.json").write_text('{"_id": 7, "device_id": "s", "type": "co2", "datetime": "noon"}\n')
     with pytest.raises(PySparkException, match="Document 7 has a datetime that cannot be parsed: 'noon'"):
         read_dump(spark, str(tmp_path)).collect()
+
+
+def test_a_dump_keeps_the_spelling_of_a_value_before_any_number_of_members(spark, tmp_path):
+    scalars = [1, "null", r'"\\"', r'"\",\"x\":"'] * 2
+    others = "".join(f', "{name}": {value}' for name, value in zip("abcdefgh", scalars))
+    values = ['["a",1e999]', r'"\\\",\"b\":\"c"', json.dumps(dict.fromkeys(map(str, range(50_000)), 1))]
+    lines = (f'{{"value": {value}{others}, "_id": {number}}}' for number, value in enumerate(values))
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    assert tuples(read_dump(spark, str(tmp_path)), "measurement_id", "value") == list(enumerate(values))

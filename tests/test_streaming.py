@@ -11,10 +11,11 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airtally.sources.tables import Table, VersionedFolder
+from airtally.sources.tables import Table
+from airtally.sources.versions import VersionedFolder
 from airtally.streaming import queries
 from tests import odd_site
-from tests.support import assert_same, at, co2_model, defined, land, room, start_all, tuples
+from tests.support import DEFINED_TIMES, assert_same, at, co2_model, defined, land, room, start_all, tuples
 
 ESTIMATES = ["predicted_occupancy_room_specific", "predicted_occupancy_general"]
 
@@ -71,7 +72,8 @@ def outcomes(request, spark, crashes, tmp_path_factory):
             land(folder, other, content)
 
         def run():
-            return getattr(queries, name)(spark, folder, output, files_per_batch=1)
+            times = DEFINED_TIMES.get(name, {})
+            return getattr(queries, name)(spark, folder, output, files_per_batch=1, **times)
 
         half = len(rows) // 2
         land(folder, streamed, rows[:half])
@@ -182,8 +184,7 @@ def test_publisher_collector_and_device_list_run_on_each_others_folders(spark, t
     first = [("2",), ("612",), ("612",)]
     assert active_after([("s", at(0), 612)] * 2) == (first, [("c", False), ("s", False)])
     assert active_after([("s/1", at(600), 700)]) == ([*first, ("700",)], [("c", False), ("s", True)])
-    with pytest.raises(ValueError, match="another job writes"):
-        queries.display_last_value(spark, outbox)
+    assert tuples(queries.display_last_value(spark, outbox), "payload") == [("2",), ("612",), ("700",)]
 
 
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path):

@@ -5,14 +5,17 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.features import training
 from airtally.features.changes import LABEL
-from airtally.models import baselines, validation
-from airtally.models.fitting import Schedule
+from airtally.models import baselines, fitting, validation
+from airtally.models.fitting import Schedule, describe_models, fit_networks
+from airtally.models.saved import keep_newest, room_model_table
 from airtally.models.splits import split_at_random
 from airtally.models.training import train_general, train_rooms
+from airtally.sources.inputs import read_tables
 from airtally.sources.tables import Table
 from tests.learnable import training_rows
-from tests.support import tuples
+from tests.support import assert_same, co2_model, defined, failing_once, physical_plan, table, tuples
 
 BRIEF = Schedule(epochs=1)
 
@@ -109,3 +112,39 @@ def test_training_fails_clearly_if_the_weights_overflow(spark, tmp_path):
 def test_copies_are_averaged_often_at_first():
     assert [epochs.stop for epochs in Schedule(epochs=40).intervals()] == [1, 2, 4, 8, 16, 26, 36, 40]
     assert Schedule(epochs=2, epochs_per_average=1).intervals() == [range(1), range(1, 2)]
+
+
+def test_with_many_sharded_models_only_their_states_are_shuffled(strained, monkeypatch):
+    rows = training_rows(strained, {0: 200} | dict.fromkeys(range(1, 300), 12) | {300: 3})
+    rows, schedule = rows.withColumn("model_id", F.col("room_id")), Schedule(epochs=2, shard_rows=8)
+    trained_on, train = [], fitting._train
+    monkeypatch.setattr(fitting, "_train", lambda work, *rest: trained_on.append(work) or train(work, *rest))
+
+    def fitted():
+        models = fit_networks(rows, describe_models(rows), schedule)
+        return tuples(models.selectExpr("model_id", "xxhash64(parameters) AS weights"))
+
+    in_buckets, second_interval = fitted(), trained_on[-1]
+    plan = physical_plan(second_interval)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1 and "Broadcast" not in plan
+    assert "examples" not in plan.partition("Exchange")[2]
+    tasks = second_interval.select("model_id", F.spark_partition_id()).distinct()
+    assert tasks.where("model_id = 0").count() > 4
+    monkeypatch.setattr(fitting, "_MAX_BROADCAST_MODELS", 1000)
+    assert len(in_buckets) == 301 and fitted() == in_buckets
+
+
+def test_stage_counts_from_the_write_are_exact_if_its_tasks_are_retried(any_session, odd_dir, monkeypatch):
+    staged = training.staged
+    monkeypatch.setattr(training, "staged", lambda rows: staged(failing_once(rows)))
+    preparation = training.Preparation(*read_tables(any_session, odd_dir, "measurements", "rooms"))
+    rows, counts = preparation.staged_with_counts()
+    assert_same(rows, defined("training_set", odd_dir))
+    assert_same(counts, defined("stage_counts", odd_dir))
+
+
+def test_a_model_replaces_one_that_was_saved_at_the_same_time(spark, tmp_path):
+    models = room_model_table(spark, str(tmp_path))
+    for saved, bias, expected in ((5, 1.0, 1.0), (5, 2.0, 2.0), (5, 1.0, 1.0), (4, 3.0, 1.0)):
+        keep_newest(models, table(spark, "room_models", [co2_model(1, saved, bias)]))
+        assert models.read().selectExpr("layers[3].bias[0]").collect() == [(expected,)]
