@@ -1,7 +1,7 @@
 """A web page as a list of text blocks, each with the path of tags that leads to it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -11,13 +11,11 @@ _UNREAD = set(
     """audio button canvas datalist iframe math noscript object script select style svg template
     textarea title video""".split()
 )
-_FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_BLOCKS = _FURNITURE | HEADINGS
-_BLOCKS |= set(
-    """address article blockquote body caption center dd details div dl dt fieldset figcaption figure
-    form header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr
-    ul""".split()
+_BLOCKS = HEADINGS | set(
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
+    figure footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
+    tfoot th thead tr ul""".split()
 )
 # Start tags that end an element whose end tag may be left out. Any block also ends a paragraph.
 _ENDS = {
@@ -28,32 +26,34 @@ _ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that announce something other than the article.
-_FURNITURE_WORDS = set(
-    """ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    foot footer login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The block elements of a page that have the same tags and classes all the way from the root."""
+    """The block elements of a page that have the same tags and names, numbers apart, all the way down.
+
+    Plain divs differ only in what they hold, so for them the tag of their first block counts as well.
+    """
 
     tag: str
+    classes: str = ""
+    anchor: str = ""
     parent: "TagPath | None" = None
-    named_furniture: bool = False
+    # How many blocks of the page precede the first of these elements.
+    place: int = 0
     in_article: bool = False
-    children: dict = field(default_factory=dict)
     elements: int = 0
+    children: dict = field(default_factory=dict)
+    blocks: list["Block"] = field(default_factory=list)
 
-    def holds_paragraphs(self) -> bool:
-        """Whether these elements are parts of a text, rather than one region of the page."""
-        return self.tag == "p" or self.tag in HEADINGS or (self.elements > 1 and not self.children)
+    def lineage(self) -> list["TagPath"]:
+        """This path and those that contain it, from the inside out."""
+        paths = [self]
+        while paths[-1].parent:
+            paths.append(paths[-1].parent)
+        return paths
 
 
 @dataclass(slots=True)
@@ -61,97 +61,100 @@ class Block:
     """Text between two block boundaries, with single spaces, and how much of it lies outside links."""
 
     path: TagPath
+    place: int
     text: str
     unlinked_chars: int
 
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """All paths, parents first, and the blocks in page order.
-
-    Text that a reader does not see, and that of menus, asides and footers, is left out.
-    """
+    """All paths, parents first, and the blocks in page order. Only what no reader sees is left out."""
     reader = _BlockReader()
     # Browsers read a marked section as a comment; the standard parser rejects those it does not know.
     reader.feed(html.replace("<![", "<!_["))
     reader.close()
-    return reader.paths, reader.blocks
+    paths = [TagPath("")]
+    path_of = paths.copy()
+    for box in reader.boxes[1:]:
+        parent, step = path_of[box.parent], (*box.names, box.names[0] == "div" and box.first_block)
+        if step not in parent.children:
+            in_article = parent.in_article or box.names[0] == "article"
+            parent.children[step] = TagPath(*box.names, parent, box.place, in_article)
+            paths.append(parent.children[step])
+        path_of.append(parent.children[step])
+        path_of[-1].elements += 1
+    blocks = [Block(path_of[box], place, *content) for place, (box, *content) in enumerate(reader.texts)]
+    for block in blocks:
+        block.path.blocks.append(block)
+    return paths, blocks
 
 
 @dataclass(slots=True)
-class _Element:
+class _Box:
+    """A block element: its tag, classes and id, and the number of the one around it."""
+
+    names: tuple[str, str, str]
+    parent: int = 0
+    place: int = 0
+    first_block: str = ""
+
+
+@dataclass(slots=True)
+class _OpenElement:
     tag: str
-    path: TagPath
-    # The place in the stack of the innermost block element, which may be this one.
-    block_depth: int = 0
+    # The number and the place in the stack of the innermost block element, which may be this one.
+    box: int = 0
+    box_depth: int = 0
     unread: bool = False
-    linked: bool = False
+    is_link: bool = False
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.paths, self.blocks = [TagPath("")], []
-        self._stack, self._open = [_Element("", self.paths[0])], Counter()
-        self._texts, self._unlinked_chars = [], 0
+        self.boxes, self.texts = [_Box(("", "", ""))], []
+        self._stack, self._depths, self._open_links = [_OpenElement("")], defaultdict(list), 0
+        self._parts, self._unlinked_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if (tag in _BLOCKS or tag == "br") and not self._stack[-1].unread:
             self._end_block()
         while tag in _BLOCKS and self._ends_innermost_block(tag):
-            self._pop_to(self._stack[-1].block_depth)
+            self._pop_to(self._stack[-1].box_depth)
         if tag in _VOID:
             return
         outer, attributes = self._stack[-1], {name: value or "" for name, value in attrs}
-        names = {*_name_words(attributes, "class", "id", "role")} if attrs else set()
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-        unread = outer.unread or hidden or tag in _UNREAD or tag in _FURNITURE
-        element = _Element(tag, outer.path, outer.block_depth, unread, outer.linked or "href" in attributes)
+        unread = outer.unread or hidden or tag in _UNREAD
+        element = _OpenElement(tag, outer.box, outer.box_depth, unread, "href" in attributes)
         if tag in _BLOCKS:
-            element.path = self._path(outer.path, tag, attributes, names)
-            element.block_depth = len(self._stack)
+            element.box, element.box_depth = len(self.boxes), len(self._stack)
+            self.boxes[outer.box].first_block = self.boxes[outer.box].first_block or tag
+            self.boxes.append(_Box(_names(tag, attributes), outer.box, len(self.texts)))
+        self._depths[tag].append(len(self._stack))
         self._stack.append(element)
-        self._open[tag] += 1
+        self._open_links += element.is_link
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
+        if not self._depths[tag]:
             return
-        depth = len(self._stack) - 1
-        while self._stack[depth].tag != tag:
-            depth -= 1
-        if tag in _BLOCKS or self._stack[depth].unread or depth > self._stack[-1].block_depth:
+        depth = self._depths[tag][-1]
+        if tag in _BLOCKS or self._stack[depth].unread or depth > self._stack[-1].box_depth:
             self._pop_to(depth)
-            return
-        # Formatting that ends inside a block which it contains leaves that block open.
-        self._open[tag] -= 1
-        self._stack[depth].tag = ""
-        for element in self._stack[depth:]:
-            element.linked &= tag != "a"
+        else:
+            # Formatting that ends inside a block which it contains leaves that block open.
+            self._end_element(self._stack[depth])
 
     def handle_data(self, data: str) -> None:
-        element = self._stack[-1]
-        if not element.unread:
-            self._texts.append(data)
-            self._unlinked_chars += 0 if element.linked else len(data.strip())
+        if not self._stack[-1].unread:
+            self._parts.append(data)
+            self._unlinked_chars += 0 if self._open_links else len(data.strip())
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
-    def _path(self, parent: TagPath, tag: str, attributes: dict[str, str], names: set[str]) -> TagPath:
-        tag = attributes["role"] if attributes.get("role") in ("main", "article") else tag
-        page_header = (tag == "header" or "header" in names) and not parent.in_article
-        furniture = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_WORDS)
-        furniture &= tag not in ("html", "body", "main")
-        step = tag, furniture, *_name_words(attributes, "class", "id")
-        if step not in parent.children:
-            in_article = parent.in_article or tag == "article"
-            parent.children[step] = TagPath(tag, parent, furniture, in_article)
-            self.paths.append(parent.children[step])
-        parent.children[step].elements += 1
-        return parent.children[step]
-
     def _ends_innermost_block(self, tag: str) -> bool:
-        innermost = self._stack[self._stack[-1].block_depth]
+        innermost = self._stack[self._stack[-1].box_depth]
         if self._stack[-1].unread and not innermost.unread:
             return False
         return innermost.tag == "p" or innermost.tag in _ENDS.get(tag, ())
@@ -160,13 +163,22 @@ class _BlockReader(HTMLParser):
         while len(self._stack) > depth:
             if self._stack[-1].tag in _BLOCKS and not self._stack[-1].unread:
                 self._end_block()
-            self._open[self._stack.pop().tag] -= 1
+            self._end_element(self._stack.pop())
+
+    def _end_element(self, element: _OpenElement) -> None:
+        if element.tag:
+            self._depths[element.tag].pop()
+            self._open_links -= element.is_link
+            element.tag = ""
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._stack[-1].path, text, min(self._unlinked_chars, len(text))))
-        self._texts, self._unlinked_chars = [], 0
+        if text := " ".join("".join(self._parts).split()):
+            self.texts.append((self._stack[-1].box, text, min(self._unlinked_chars, len(text))))
+        self._parts, self._unlinked_chars = [], 0
 
 
-def _name_words(attributes: dict[str, str], *names: str) -> list[str]:
-    return [word.lower() for name in names for word in _NAME_WORD.findall(attributes.get(name, ""))]
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, str, str]:
+    role = attributes.get("role", "")
+    classes = f"{role} {attributes.get('class', '')}".translate(_WITHOUT_DIGITS)
+    anchor = attributes.get("id", "").translate(_WITHOUT_DIGITS)
+    return role if role in ("main", "article") else tag, classes, anchor

@@ -3,17 +3,18 @@
 The paragraphs of an article share their path of tags, and they are longer and more punctuated than
 menus and teasers. So text and punctuation are added up per path, fused into one score, smoothed over
 related paths so that headings and lists count with the paragraphs around them, and thresholded.
+Names such as "sidebar" only weigh a score: every visible block is scored, and the threshold alone drops one.
 """
 
 import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.llm import html_hints as hints
 from airtally.llm.common.arrays import text_chunks
 from airtally.llm.common.columns import text_or_empty
 from airtally.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
@@ -21,15 +22,14 @@ from airtally.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 THRESHOLD = 0.6
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？]")
-# What a score is still worth to the paths around the container that holds its text.
+# What a score is still worth beyond the bounds of its region.
 _DECAY = 0.1
-# What a path outside the page's article elements is worth, if those hold the story.
-_OUTSIDE_ARTICLE = 0.02
-# What a path is worth that is not in the container of a title.
-_AWAY_FROM_TITLE = 0.5
-# A path with more of its text in links than this is a menu.
-_MAX_LINKED_SHARE = 0.7
-_WHOLE_PAGE = {"", "html", "body"}
+# A title vouches for the text beside it as much as a further paragraph and a half would.
+_TITLE_SCORE = 40
+# How much less likely a heading is to be the title for each wrapper around it, and for each rank below h1.
+_PER_WRAPPER, _PER_RANK = 0.5, 0.2
+
+Scores = dict[TagPath, float]
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -54,150 +54,118 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     paths, blocks = read_blocks(html)
-    furniture = _furniture(paths, blocks)
-    by_path = defaultdict(list)
-    for block in blocks:
-        if block.path not in furniture:
-            by_path[block.path].append(block)
-    fused = {path: _fused_ratios(own) for path, own in by_path.items() if not _is_menu(path, own)}
-    fused = _weighted_by_place(paths, fused, by_path)
-    best = max(fused.values(), default=0)
-    scores = _smoothed(paths, fused) | dict.fromkeys(_story(paths, fused), best)
-    cut = threshold * best
-    return "\n".join(block.text for block in blocks if block.path in fused and scores[block.path] >= cut)
-
-
-def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
-    """The paths in or below an element whose name marks it as a form, advert, comment or the like.
-
-    A wrapper such as "page-with-sidebar" is exempt: it holds the main element, or the title together
-    with most of the text.
-    """
-    chars = Counter()
-    for block in blocks:
-        chars[block.path] += 0 if block.path.tag in HEADINGS else block.unlinked_chars
-    titled, with_main = ({path for path in paths if path.tag == tag} for tag in ("h1", "main"))
-    for path in reversed(paths[1:]):
-        chars[path.parent] += chars[path]
-        for holders in (titled, with_main):
-            if path in holders:
-                holders.add(path.parent)
-    furniture = set()
-    for path in paths:
-        wrapper = path in with_main or (path in titled and 2 * chars[path] > chars[paths[0]])
-        if path.parent in furniture or (path.named_furniture and not (wrapper and path.tag != "header")):
-            furniture.add(path)
-    return furniture
-
-
-def _is_menu(path: TagPath, blocks: list[Block]) -> bool:
-    chars = sum(len(block.text) for block in blocks)
-    linked = chars - sum(block.unlinked_chars for block in blocks)
-    return linked > _MAX_LINKED_SHARE * chars and not (path.in_article and path.tag in HEADINGS)
-
-
-def _fused_ratios(blocks: list[Block]) -> float:
-    """The geometric mean of text and punctuation, each in total and per block."""
-    chars = sum(block.unlinked_chars for block in blocks)
-    marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    return math.prod([chars, chars / len(blocks), marks, marks / len(blocks)]) ** 0.25
-
-
-def _weighted_by_place(
-    paths: list[TagPath], fused: dict[TagPath, float], by_path: dict[TagPath, list[Block]]
-) -> dict[TagPath, float]:
-    near_title = {path.parent for path in paths if path.tag == "h1"}
+    steps, weights = _step_weights(paths), {None: 1.0}
     for path in paths:
-        if path.parent in near_title:
-            near_title.add(path)
-    chars = {path: sum(block.unlinked_chars for block in by_path[path]) for path in fused}
-    has_article = _story_is_in_article(paths, chars, near_title)
-
-    def weight(path: TagPath) -> float:
-        outside = has_article and not path.in_article
-        return (_OUTSIDE_ARTICLE if outside else 1) * (1 if path in near_title else _AWAY_FROM_TITLE)
-
-    return {path: score * weight(path) for path, score in fused.items()}
-
-
-def _story_is_in_article(paths: list[TagPath], chars: dict[TagPath, int], near_title: set[TagPath]) -> bool:
-    """Whether an article element holds as much text as lies outside all of them, which a teaser does not.
-
-    An article with a title of its own has to match only the text that stands with another title.
-    """
-    titled = any(path.in_article and path.tag == "h1" for path in chars)
-    outside = sum(chars[path] for path in chars if not path.in_article and (path in near_title or not titled))
-    held = Counter(chars)
+        weights[path] = weights[path.parent] * steps[path]
+    fused = {path: weights[path] * fused_ratios(path.blocks) for path in paths}
+    title = _title(paths, blocks, fused, weights)
+    if title:
+        fused = _vouched_for(paths, fused, title)
+    scores = _smoothed(paths, fused, steps, title)
+    cut = threshold * max(fused.values())
+    return "\n".join(block.text for block in blocks if scores[block.path] >= cut)
+
+
+def fused_ratios(blocks: list[Block]) -> float:
+    """The geometric mean of a path's unlinked text and its punctuation, each in total and per block."""
+    chars = 1 + sum(block.unlinked_chars for block in blocks)
+    marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) for block in blocks if block.unlinked_chars)
+    count = len(blocks) or 1
+    return math.prod([chars, chars / count, marks, marks / count]) ** 0.25
+
+
+def _step_weights(paths: list[TagPath]) -> Scores:
+    """The factor for each path's last step. The name of a wrapper around the whole story says nothing."""
+    chars = {path: sum(block.unlinked_chars for block in path.blocks) for path in paths}
     for path in reversed(paths[1:]):
-        held[path.parent] += held[path]
-    return any(held[path] >= max(1, outside * path.elements) for path in paths if path.tag == "article")
-
-
-def _story(paths: list[TagPath], fused: dict[TagPath, float]) -> set[TagPath]:
-    """The paths to which the best one's score counts in full, however short and deep they are.
-
-    They share the main element with it, or else the innermost container of a title. Article elements
-    stand for themselves: across their bounds only what lies between the title and the best path counts.
+        chars[path.parent] += 0 if path.tag in HEADINGS else chars[path]
+    first = min((path for path in paths if path.tag in HEADINGS), key=lambda path: path.tag, default=None)
+    titled = _greatest_within(paths, {path: path is first or path.tag == "h1" for path in paths})
+    wrappers = {path for path in paths if titled[path] and 2 * chars[path] > chars[paths[0]]}
+    wrappers -= {path for path in wrappers if path.tag == "header"}
+    return {path: hints.shape_weight(path) * (path in wrappers or hints.name_weight(path)) for path in paths}
+
+
+def _title(paths: list[TagPath], blocks: list[Block], fused: Scores, weights: Scores) -> TagPath | None:
+    """The heading closest to much text, or else the start of the article or main element with the most."""
+    held, nearby = _greatest_within(paths, fused), {paths[0]: 0.0}
+    for path in paths[1:]:
+        # A heading in a region of its own, such as the site's name, has no claim on the rest of the page.
+        is_apart = hints.is_whole_page(path.parent) and path.tag not in HEADINGS
+        nearby[path] = 0 if is_apart else max(held[path.parent], _PER_WRAPPER * nearby[path.parent])
+    if headings := [path for path in paths if path.tag in HEADINGS and path.blocks]:
+        title = max(headings, key=lambda path: nearby[path] * weights[path] * _PER_RANK ** int(path.tag[1]))
+        if weights[title] > hints.FURNITURE:
+            return title
+    texts = {it: fused[it] * (hints.DOUBTFUL if hints.is_whole_page(it) else 1) for it in paths if it.blocks}
+    around = max(texts, key=texts.get, default=paths[0]).lineage()
+    marked = [path for path in around if path.tag in ("article", "main")]
+    return blocks[marked[0].place].path if marked else None
+
+
+def _vouched_for(paths: list[TagPath], fused: Scores, title: TagPath) -> Scores:
+    """Raise the strongest text beside the title. If both are in an article element, lower all outside it."""
+    texts = {path: (bool(path.blocks) and path.tag not in HEADINGS, fused[path]) for path in paths}
+    strongest = _greatest_within(paths, {path: (*texts[path], -at) for at, path in enumerate(paths)})
+    around = [path for path in title.lineage() if path is title.parent or not hints.is_whole_page(path)]
+    story = next((paths[-at] for is_text, _, at in map(strongest.get, around) if is_text), None)
+    if not story:
+        return fused
+    article = next((path for path in _shared_lineage(story, title) if path.tag == "article"), paths[0])
+    inside = _below(paths, article) | {article}
+    lowered = {path: score if path in inside else _DECAY * score for path, score in fused.items()}
+    return lowered | {story: fused[story] + _TITLE_SCORE}
+
+
+def _smoothed(paths: list[TagPath], fused: Scores, steps: Scores, title: TagPath | None) -> Scores:
+    """Let every score spread up the tree of paths and down again.
+
+    On the way up it fades at the bounds of each region, except within the one that holds the best path and
+    the title. On the way down a path gets a share of its parent's score by its weight and its place, and
+    makes up for the rest with the score of its own text.
     """
-    best = max(fused, key=fused.get, default=paths[0])
-    around, titled = [best], _title_holders(paths, fused)
-    while around[-1].parent:
-        around.append(around[-1].parent)
-    containers = [path for path in around if path.tag == "main" and not best.in_article]
-    containers += [path for path in around[1:] if path in titled]
-    if not containers:
-        return set()
-    sections, holds_best = list(containers[0].children.values()), set(around)
-    own = next((at for at, section in enumerate(sections) if section in holds_best), 0)
-    title = next((at for at, section in enumerate(sections) if section in titled), own)
-    lead, rest = set(sections[title:own]), set() if best.in_article else set(sections)
-    if containers[0].tag in _WHOLE_PAGE:
-        # The page also holds what precedes the title, and closing lines that are no paragraphs.
-        rest &= _holders(paths, {best, *filter(TagPath.holds_paragraphs, fused)}) & set(sections[own:])
-    for path in paths:
-        for part in (lead, rest):
-            if path.parent in part:
-                part.add(path)
-    return lead | {path for path in rest if not path.in_article}
+    best = max(fused, key=fused.get)
+    shared = _shared_lineage(best, title or best)
+    region = next((path for path in shared if path.tag == "article"), shared[0])
+    inside, spine = _below(paths, region), {*best.lineage(), *(title or best).lineage()}
+    held = _greatest_within(paths, fused, lambda path: path in inside or hints.are_paragraphs(path) or _DECAY)
+
+    def stands_apart(path: TagPath) -> bool:
+        precedes = title and path.place < title.place and not path.in_article
+        trails = best.blocks and path.place > best.blocks[-1].place and hints.are_records(path)
+        is_page_menu = hints.is_whole_page(region) and _is_mostly_links(path)
+        return bool(precedes or trails or is_page_menu or path.tag == "article")
 
+    scores = {None: 0.0}
+    for path in paths:
+        share = 1 if path in spine else steps[path] * (_DECAY if stands_apart(path) else 1)
+        above = scores[path.parent]
+        scores[path] = max(held[path], min(above, share * above + held[path]))
+    return scores
 
-def _title_holders(paths: list[TagPath], fused: dict[TagPath, float]) -> set[TagPath]:
-    """Titles and their containers, but the whole page only if a title stands directly in it.
 
-    On a page without an h1, the first of the highest headings is the title.
-    """
-    headings = sorted((path for path in fused if path.tag in HEADINGS), key=lambda path: path.tag)
-    titles = {path for path in headings if path.tag == "h1"} or set(headings[:1])
-    inner = {path for path in _holders(paths, titles) if path.tag not in _WHOLE_PAGE}
-    titles |= {path for path in paths if path.tag == "h1"}
-    return inner | titles | {path.parent for path in titles}
+def _is_mostly_links(path: TagPath) -> bool:
+    return sum(len(block.text) - 3 * block.unlinked_chars for block in path.blocks) > 0
 
 
-def _holders(paths: list[TagPath], held: set[TagPath]) -> set[TagPath]:
-    """The `held` paths and all that contain one."""
-    holders = set(held)
+def _greatest_within(
+    paths: list[TagPath], values: dict, fade: Callable[[TagPath], float] | None = None
+) -> dict:
+    """For each path, the greatest value in or below it. A value shrinks by `fade` as it leaves a path."""
+    greatest = dict(values)
     for path in reversed(paths[1:]):
-        if path in holders:
-            holders.add(path.parent)
-    return holders
+        passed_on = greatest[path] * fade(path) if fade else greatest[path]
+        greatest[path.parent] = max(greatest[path.parent], passed_on)
+    return greatest
 
 
-def _smoothed(paths: list[TagPath], fused: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Each path's score, or what a related path's is worth to it if that is more.
+def _shared_lineage(one: TagPath, other: TagPath) -> list[TagPath]:
+    return list(filter(set(other.lineage()).__contains__, one.lineage()))
 
-    A score counts in full for everything in the same container or the same article, and fades with
-    each further level that it has to climb.
-    """
-    held = dict.fromkeys(paths, 0.0)
-    for path in reversed(paths[1:]):
-        own, below = fused.get(path, 0.0), held[path]
-        if not path.parent.in_article:
-            own *= 1 if path.holds_paragraphs() else _DECAY
-            below *= _DECAY
-        held[path.parent] = max(held[path.parent], own, below)
-    scores = {None: 0.0}
+
+def _below(paths: list[TagPath], container: TagPath) -> set[TagPath]:
+    below = set()
     for path in paths:
-        scores[path] = max(fused.get(path, 0.0), held[path], scores[path.parent])
-    # A title often stands beside the container of the paragraphs rather than in it.
-    titles = {path for path in paths if path.tag == "h1" and not path.in_article}
-    return {path: scores[path] / (_DECAY if path in titles else 1) for path in paths}
+        if path.parent is container or path.parent in below:
+            below.add(path)
+    return below

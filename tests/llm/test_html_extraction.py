@@ -2,13 +2,16 @@
 
 import html
 import re
+import time
+import zlib
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from airtally import cli
-from airtally.llm import inputs, queries
+from airtally.llm import html_extraction, inputs, queries
 from airtally.llm.html_extraction import extract_main_text, main_text
 from airtally.sources.inputs import small_table
 from airtally.sources.tables import Table
@@ -127,12 +130,72 @@ def test_odd_rows(spark):
     assert extract_main_text(small_table(spark, [], PAGES)).isEmpty()
 
 
+def article_of(page):
+    parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
+
+
+def without_meaning(page):
+    """The page with divs for its semantic elements, and with scrambled classes and ids."""
+
+    def scrambled(found):
+        letters = ("qxzjkvwyfb"[int(digit)] for digit in str(zlib.crc32(found[2].encode())))
+        return f"{found[1]}={''.join(letters)}"
+
+    page = re.sub(r"(?<=[</])(article|aside|footer|header|main|nav|section)\b", "div", page)
+    return re.sub(r'\b(class|id)=("[^"]*"|[\w-]+)', scrambled, page)
+
+
+def test_the_sample_pages_need_no_meaningful_markup():
+    for page in pq.read_table(f"{sample_dir('sf0.01')}/pages.parquet")["html"].to_pylist():
+        assert main_text(without_meaning(page)) == article_of(page) != main_text(page, threshold=0)
+
+
+SUBJECTS = ["side-effects", "discussion", "related-work"]
+PARTS = "".join(f"<section id={name}><h2>{name}</h2><p>So.</section>" for name in SUBJECTS)
+SOURCES = "<ul><li><a href=/a>First source</a><li><a href=/b>Second source</a></ul>"
+UNNAMED = f"<div class=x>Buy two, get one free!</div><div class=y>{f'<div><p>{REMARK[:99]}</div>' * 4}</div>"
+MISLEADING = {
+    "class of an article": (f'<article class="post has-comments"><h2>Title</h2>{BODY}</article>', []),
+    "class of a wrapper": (f'<div class="layout sidebar"><article><h2>Title</h2>{BODY}</article></div>', []),
+    "title above": (f'<h1>Title</h1><article class="post tag-social">{BODY}</article>', []),
+    "sections and sources": (
+        f"<article><h1>Title</h1>{BODY}{PARTS}{SOURCES}</article>",
+        [*(line for name in SUBJECTS for line in (name, "So.")), "First source", "Second source"],
+    ),
+    "unnamed, after": (f"<main><h1>Title</h1><p>{'<p>'.join(PARAGRAPHS)}{UNNAMED}</main>", []),
+    "unnamed, beside": (f"<main><div class=w><h1>Title</h1>{BODY}</div>{UNNAMED}</main>", []),
+}
+
+
+@pytest.mark.parametrize("disguise", [str, without_meaning])
+@pytest.mark.parametrize("layout", MISLEADING)
+def test_names_neither_lose_the_story_nor_are_needed(layout, disguise):
+    page, ending = MISLEADING[layout]
+    framed = f"<body><nav><ul>{LINKS}</ul></nav>{page}<footer>Made in 2020.</footer></body>"
+    assert main_text(disguise(framed)).split("\n") == ["Title", *PARAGRAPHS, *ending]
+
+
+def test_text_and_punctuation_decide(monkeypatch):
+    keywords = f"<div class=k><p>{'<p>'.join(PARAGRAPHS).replace('.', '')}</div>"
+    page = f"<div class=a><p>Hello!<p>Bye!</div>{keywords}{BODY}"
+    named = f"<article><h1>Title</h1>{BODY}<div class=share>Share</div><div class=discussion>{ONE} {TWO}"
+    assert main_text(page).split("\n") == PARAGRAPHS
+    assert main_text(named).split("\n") == ["Title", *PARAGRAPHS, f"{ONE} {TWO}"]
+    monkeypatch.setattr(html_extraction, "fused_ratios", lambda blocks: 1)
+    assert main_text(page).split("\n") != PARAGRAPHS
+
+
+def test_misnested_tags_take_linear_time():
+    started = time.process_time()
+    assert main_text("<b>" * 20_000 + "<div>" * 20_000 + "</b>" * 20_000 + "Deep.") == "Deep."
+    assert time.process_time() - started < 10
+
+
 def test_the_command_line_gives_the_article_elements_of_the_sample_pages(spark, tmp_path):
     folder = sample_dir("sf0.01")
     expected = []
     for page in inputs.read_corpus(spark, folder, "pages").collect():
-        parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page.html)[1])
-        lines = (" ".join(html.unescape(part).split()) for part in parts)
-        expected.append((page.page_id, "\n".join(filter(None, lines))))
+        expected.append((page.page_id, article_of(page.html)))
     cli.main(["html_main_text", "--data-dir", folder, "--save", str(tmp_path)], [queries])
     assert bag(Table(spark, str(tmp_path)).read(), "page_id", "text") == bag(expected)
