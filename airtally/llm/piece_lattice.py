@@ -3,8 +3,9 @@
 Costs are integers, so that equal paths tie exactly and always come out in the same order.
 """
 
+from array import array
+from bisect import insort
 from collections.abc import Callable, Sequence
-from heapq import heappop, heappush
 from itertools import count
 
 import numpy as np
@@ -14,6 +15,7 @@ from airtally.llm.common.arrays import offsets_of
 
 NO_RIVAL = 2**31 - 1
 _NO_PIECE = 2**40
+_UNREACHED = 2**62
 _CODE_POINT_BITS = 21
 
 # A cost and the ids that it buys.
@@ -26,64 +28,72 @@ class PieceLattice:
     """Searches over `pieces`. A character that is no piece itself is given by `fallback`."""
 
     def __init__(self, pieces: dict[str, Piece], fallback: Callable[[str], Piece]):
-        prefixes = {text[:end]: () for text in pieces for end in range(1, len(text))}
-        self._pieces = prefixes | pieces
+        cuts = [(text[:at], text[at:]) for text in pieces for at in range(1, len(text))]
+        # A search in either direction goes on as long as it finds the start or the end of a piece.
+        self._pieces = {part: () for parts in cuts for part in parts} | pieces
         self._fallback = fallback
 
     def best(self, unit: str) -> tuple[int, list[int]]:
         """How much more the second-best path costs (`NO_RIVAL` without one), and the best path's ids."""
-        arrivals = self._forward(unit)
+        scores = self._forward(unit)
         margin, ids, end = NO_RIVAL, [], len(unit)
         while end:
-            rivals = arrivals[end]
-            cost, end, piece = rivals[0]
+            (cost, end, piece), *rivals = self._arrivals(unit, scores, end)
             ids += piece[::-1]
-            if len(rivals) > 1 and rivals[1][0] - cost < margin:
-                margin = rivals[1][0] - cost
+            if rivals:
+                margin = min(margin, rivals[0][0] - cost)
         return margin, ids[::-1]
 
     def n_best(self, units: Sequence[str], n: int) -> list[list[list[int]]]:
         """The `n` cheapest paths through non-empty units in a row, each as the ids of every unit.
 
         A hypothesis is a path from some position to the end. The forward pass knows exactly what the
-        rest costs at best, so complete paths leave the queue in order and no detour is expanded in vain.
+        rest costs at best, so the cheapest hypothesis stays the cheapest all the way to the start, and
+        the queue never needs more of its detours than there are paths left to find.
         """
-        lattices = [self._forward(unit) for unit in units]
-        turns = count()
-        paths, queue = [], [(0, len(units), 0, next(turns), None)]
-        while queue and len(paths) < n:
-            excess, unit, end, _, tail = heappop(queue)
-            if (unit, end) == (0, 0):
-                paths.append([[] for _ in units])
-                while tail:
-                    unit, piece, tail = tail
-                    paths[-1][unit] += piece
-                continue
-            if end == 0:
-                unit, end = unit - 1, len(units[unit - 1])
-            arrivals = lattices[unit][end]
-            for cost, start, piece in arrivals[:n]:
-                detour = cost - arrivals[0][0]
-                heappush(queue, (excess + detour, unit, start, next(turns), (unit, piece, tail)))
+        scores, turns, paths = [self._forward(unit) for unit in units], count(), []
+        # The excess cost, the position reached, and the earlier path whose end it shares up to a piece.
+        queue = [(0, len(units), 0, next(turns), [[]] * (len(units) + 1), 0, ())]
+        while queue:
+            excess, unit, end, _, earlier, shared, piece = queue.pop(0)
+            backwards = [*([] for _ in range(unit)), [*earlier[unit][:shared], *piece[::-1]]]
+            backwards += earlier[unit + 1 :]
+            wanted = n - len(paths) - 1
+            while unit or end:
+                if not end:
+                    unit, end = unit - 1, len(units[unit - 1])
+                (cheapest, end, piece), *rivals = self._arrivals(units[unit], scores[unit], end)
+                for cost, start, other in rivals[:wanted]:
+                    detour = backwards, len(backwards[unit]), other
+                    insort(queue, (excess + cost - cheapest, unit, start, next(turns), *detour))
+                del queue[wanted:]
+                backwards[unit] += piece[::-1]
+            paths.append([ids[::-1] for ids in backwards[:-1]])
         return paths
 
-    def _forward(self, unit: str) -> list[list[Arrival]]:
-        """For each position, the pieces that end there, cheapest path first."""
+    def _forward(self, unit: str) -> array:
+        """The best path's cost at each position. These eight bytes a character are all that is kept."""
         find, length = self._pieces.get, len(unit)
-        arrivals = [[] for _ in range(length + 1)]
-        so_far = 0
+        scores = array("q", [0]) + array("q", [_UNREACHED]) * length
         for start, character in enumerate(unit):
-            cost, ids = find(character) or self._fallback(character)
-            following = arrivals[start + 1]
-            following.append((so_far + cost, start, ids))
-            end = start + 2
-            while end <= length and (piece := find(unit[start:end])) is not None:
-                if piece:
-                    arrivals[end].append((so_far + piece[0], start, piece[1]))
+            so_far, end, piece = scores[start], start + 1, find(character) or self._fallback(character)
+            while piece is not None:
+                if piece and so_far + piece[0] < scores[end]:
+                    scores[end] = so_far + piece[0]
                 end += 1
-            following.sort()
-            so_far = following[0][0]
-        return arrivals
+                piece = find(unit[start:end]) if end <= length else None
+        return scores
+
+    def _arrivals(self, unit: str, scores: array, end: int) -> list[Arrival]:
+        """The pieces that end at a position, cheapest path first."""
+        find, arrivals, start = self._pieces.get, [], end - 1
+        piece = find(unit[start]) or self._fallback(unit[start])
+        while piece is not None:
+            if piece:
+                arrivals.append((scores[start] + piece[0], start, piece[1]))
+            start -= 1
+            piece = find(unit[start:end]) if start >= 0 else None
+        return sorted(arrivals)
 
 
 class BatchViterbi:

@@ -1,5 +1,6 @@
 """N-best segmentation against exhaustive search, and decoding against the SentencePiece library."""
 
+import tracemalloc
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from airtally.llm.piece_lattice import NO_RIVAL, BatchViterbi, PieceLattice
 from airtally.llm.sentence_pieces import COST_PER_NAT, PieceModel, decode_pieces, encode_pieces
 from airtally.sources.inputs import small_table
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
+from tests.support import sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +120,17 @@ def test_decoding(spark, model_file, library):
 
 def test_an_empty_table(spark, model_file):
     assert encode_pieces(documents(spark, []), model_file, 2).isEmpty()
+
+
+def test_one_long_unit_takes_a_few_bytes_a_character(model):
+    texts = pa.array(["-" * 30_000])
+    tracemalloc.start()
+    encoded = model.encode(texts, 3)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert encoded["round_trip"][0].as_py() and len(encoded["scores"][0]) == 3
+    assert peak < 40 * 30_000
+
+
+def test_the_sample_corpus_decodes_back(spark):
+    assert queries.sentence_pieces(spark, sample_dir("sf0.001")).selectExpr("bool_and(round_trip)").first()[0]
