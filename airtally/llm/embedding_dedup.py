@@ -11,30 +11,26 @@ count and one link per node, so a large group of near copies never becomes pairs
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from airtally.llm import recall_audit
 from airtally.llm.common.arrays import list_array
 from airtally.llm.common.staging import bounded_sample, stored
 from airtally.llm.common.union_find import find_roots, union_find, with_component_ids
 from airtally.llm.flat_graph import build_graph, range_search, unite_edges
-from airtally.llm.vector_clusters import Clusters, unit_vectors
+from airtally.llm.vector_clusters import ClustersByLength, unit_vectors
 from airtally.operators.salting import join_salted, salted, used_salts
 
 # The search runs in single precision and so looks a little further than the verification.
 _SEARCH_SLACK = 1e-4
-_AUDIT_BLOCK = 4096
-_AUDIT_ROWS = 512
 
 # Two parts of a cluster, or one part with itself, which is a shard.
 _TILE = ["length", "cluster", "low", "high"]
@@ -56,6 +52,13 @@ class GraphIndex:
     degree: int = 16
     alpha: float = 1.2
     beam: int = 16
+    # Compare all vectors with each other, tile by tile. That is exact, and takes quadratic time.
+    exhaustive: bool = False
+
+    def widened(self) -> Self:
+        """Twice the overlap and beam, or the exact way once the beam covers a whole shard."""
+        is_widest = self.beam >= self.shard_rows
+        return replace(self, overlap=2 * self.overlap, beam=2 * self.beam, exhaustive=is_widest)
 
 
 def embedding_duplicates(
@@ -69,14 +72,17 @@ def embedding_duplicates(
 
     The audit takes every row whose id is divisible by `audit_every` against all rows. The share found
     of those rows' links to different vectors is averaged per link, per vector and per group, and the
-    lowest of the three is the recall. While it is below `min_recall`, overlap and beam are doubled.
+    lowest of the three is the recall. If few audited rows have a link, neighbours are planted and audited as
+    well; they change no link or group. While the recall is below `min_recall`, the index is `widened`.
 
     Returns one row per input row: `vec_id`, `n_links`, `component_id` (the lowest id it reaches),
-    `kept` (that is its own) and the `recall` measured, which is 1 if the audit has no link. A vector
-    that is null, empty or zero, or holds a null or non-finite value, links with nothing, and vectors
-    of different lengths never link. Equal vectors, recognised by a 64-bit hash, always do, repeated
-    rows too. A row without an id links as usual but gives no component its id. Other columns are
-    ignored, and an empty table gives an empty one.
+    `kept` (that is its own), the `recall` measured, which is null if nothing could be, and the number of
+    true `audited_links`, planted ones apart.
+
+    A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, and
+    vectors of different lengths never link. Equal vectors, recognised by a 64-bit hash, always do, repeated
+    rows too. A row without an id links as usual but gives no component its id. Other columns are ignored,
+    and an empty table gives an empty one.
     """
     usable = F.expr("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
     node = F.when(usable, F.xxhash64("embedding")).alias("node")
@@ -92,23 +98,29 @@ def embedding_duplicates(
             used_salts(),
         )
     )
-    true_links = _audited_links(nodes, min_cosine)
+    searched = nodes.select("node", "embedding", "copies", "audited")
+    audits = [recall_audit.true_links(searched, min_cosine)]
+    linked, audited_links = audits[0].selectExpr("count(*)", "nvl(sum(true_links), 0)").first()
+    if linked < recall_audit.MIN_LINKED:
+        planted = stored(recall_audit.planted_neighbours(nodes, min_cosine))
+        searched = searched.withColumn("audited", F.lit(False)).unionByName(planted)
+        audits.append(recall_audit.true_links(searched, min_cosine))
     while True:
-        found = stored(_search(nodes.select("node", "embedding", "copies"), min_cosine, index))
+        found = stored(_search(searched.drop("audited"), min_cosine, index))
         counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        counted = nodes.drop("embedding").join(counts, "node", "left").fillna({"links": 0})
-        recall = _recall(true_links.join(counts, "node", "left").fillna({"links": 0}))
-        if recall >= min_recall:
+        recalls = (recall_audit.recall(audit.join(counts, "node", "left").fillna(0)) for audit in audits)
+        recall = min((share for share in recalls if share is not None), default=None)
+        if recall is None or recall >= min_recall or index.exhaustive:
             break
-        if index.beam >= index.shard_rows:
-            raise RuntimeError(f"The recall stays at {recall:.3f}, below {min_recall}.")
-        index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
+        index = index.widened()
 
+    counted = nodes.drop("embedding").join(counts, "node", "left").fillna({"links": 0})
     components = with_component_ids(counted, union_find(found.select("node", "root")))
     labelled = join_salted(rows, components, "node", "left").selectExpr(
         "vec_id", "nvl(links + copies - 1, 0) AS n_links", "nvl(component_id, vec_id) AS component_id"
     )
-    return labelled.withColumns({"kept": F.expr("vec_id <=> component_id"), "recall": F.lit(recall)})
+    audit = {"recall": F.lit(recall).cast("double"), "audited_links": F.lit(audited_links).cast("long")}
+    return labelled.withColumns({"kept": F.expr("vec_id <=> component_id"), **audit})
 
 
 def _search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
@@ -121,19 +133,18 @@ def _search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame
     tiles = _in_tiles(members, crowded).repartition(*_TILE).groupBy(*_TILE)
     lists = tiles.applyInArrow(lambda tile: _adjacency_lists(tile, index), from_arrow_schema(_LISTS))
     return tiles.cogroup(_in_tiles(lists, crowded).groupBy(*_TILE)).applyInArrow(
-        lambda tile, own_lists: _search_tile(tile, own_lists, min_cosine, index.beam),
+        lambda tile, own_lists: _search_tile(tile, own_lists, min_cosine, index),
         "node long, links long, root long",
     )
 
 
 def _with_clusters(nodes: DataFrame, index: GraphIndex) -> DataFrame:
     sample = bounded_sample(nodes, "embedding", index.max_training_rows).toArrow()["embedding"]
-    wanted = math.ceil(2 * nodes.count() * GraphIndex.overlap / index.shard_rows)
-    model = nodes.sparkSession.sparkContext.broadcast(Clusters.fit(sample.combine_chunks(), wanted))
+    wanted = 1 if index.exhaustive else math.ceil(2 * nodes.count() * GraphIndex.overlap / index.shard_rows)
+    model = nodes.sparkSession.sparkContext.broadcast(ClustersByLength.fit(sample.combine_chunks(), wanted))
 
     def assign(embeddings: pa.Array) -> pa.Array:
-        nearest = model.value.nearest(embeddings, index.overlap)
-        return list_array(nearest.ravel(), np.full(len(nearest), nearest.shape[1]))
+        return model.value.nearest(embeddings, index.overlap)
 
     return nodes.withColumn("clusters", F.arrow_udf(assign, "array<long>")("embedding"))
 
@@ -185,13 +196,15 @@ class _Part(NamedTuple):
         adjacency = unite_edges(len(rows), edges["source"].to_numpy(), edges["target"].to_numpy())
         return cls(unit_vectors(rows["embedding"]), adjacency)
 
-    def found_by(self, other: "_Part", min_cosine: float, beam: int) -> np.ndarray:
+    def found_by(self, other: "_Part", min_cosine: float, index: GraphIndex) -> np.ndarray:
+        if index.exhaustive:
+            return np.ones((len(other.points), len(self.points)), bool)
         queries = None if other is self else other.points.astype(np.float32)
         points = self.points.astype(np.float32)
-        return range_search(points, self.adjacency, queries, min_cosine - _SEARCH_SLACK, beam)
+        return range_search(points, self.adjacency, queries, min_cosine - _SEARCH_SLACK, index.beam)
 
 
-def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, beam: int) -> pa.Table:
+def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, index: GraphIndex) -> pa.Table:
     """Search one part of a cluster for its own vectors, or two parts for each other's."""
     tile = tile.sort_by("node")
     nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
@@ -201,14 +214,15 @@ def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, beam: int)
     if links.size:
         one = _Part.of(tile.take(left), lists)
         other = one if low == high else _Part.of(tile.take(right), lists)
-        links = other.found_by(one, min_cosine, beam)
-        links = links | (links if low == high else one.found_by(other, min_cosine, beam)).T
+        links = other.found_by(one, min_cosine, index)
+        links = links | (links if low == high else one.found_by(other, min_cosine, index)).T
         links &= left[:, None] != right
         rows, columns = links.any(axis=1), links.any(axis=0)
         left, right, links = left[rows], right[columns], links[np.ix_(rows, columns)]
         links &= one.points[rows] @ other.points[columns].T >= min_cosine
 
-    ends = np.nonzero(links)
+    # A planted node has no copies, and must not join the groups on either side of it.
+    ends = np.nonzero(links & np.outer(copies[left] > 0, copies[right] > 0))
     roots = find_roots(len(nodes), left[ends[0]], right[ends[1]])
     # A pair counts only in the lowest cluster that it shares.
     clusters = _clusters_of(tile)
@@ -218,50 +232,3 @@ def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, beam: int)
     counts[left], counts[right] = links @ copies[right], copies[left] @ links
     linked = (counts > 0) | (nodes[roots] != nodes)
     return pa.table({"node": nodes, "links": counts, "root": nodes[roots]}).filter(linked)
-
-
-def _recall(audit: DataFrame) -> float:
-    """The lowest of the mean shares of `true_links` found per link, per node and per group; 1 without any.
-
-    A group of n near copies outweighs ordinary pairs n * n times in the first mean and n times in the
-    second. In the third its nodes share one vote, so it cannot hide that those pairs are lost.
-    """
-    found, true = F.col("links"), F.col("true_links")
-    vote = 1 / (true + 1)
-    means = F.sum(found) / F.sum(true), F.avg(found / true), F.sum(vote * found / true) / F.sum(vote)
-    return audit.agg(F.coalesce(F.least(*means), F.lit(1.0))).first()[0]
-
-
-def _audited_links(nodes: DataFrame, min_cosine: float) -> DataFrame:
-    """The `true_links` of each audited `node` that has any, by brute force with one scan per block."""
-    audited = nodes.where("audited").select("node", "embedding")
-    blocks = max(1, math.ceil(audited.count() / _AUDIT_BLOCK))
-    totals = []
-    for block in range(blocks):
-        chosen = audited.where(F.pmod("node", F.lit(blocks)) == block).toArrow()
-        queries = nodes.sparkSession.sparkContext.broadcast(chosen)
-        everything = nodes.select("node", "embedding", "copies")
-        counts = everything.mapInArrow(partial(_count_exactly, queries, min_cosine), "node long, links long")
-        totals.append(stored(counts.groupBy("node").agg(F.sum("links").alias("true_links"))))
-        queries.destroy()
-    return reduce(lambda one, other: one.union(other), totals)
-
-
-def _count_exactly(
-    queries: Broadcast, min_cosine: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    length = pc.list_value_length(pc.field("embedding"))
-    lengths = pc.list_value_length(queries.value["embedding"]).unique().to_pylist()
-    asked = {size: queries.value.filter(length == size) for size in lengths}
-    points = {size: unit_vectors(rows["embedding"]) for size, rows in asked.items()}
-    totals = {size: np.zeros(len(rows), np.int64) for size, rows in asked.items()}
-    for batch in batches:
-        for size in lengths:
-            alike = pa.table(batch).filter(length == size)
-            for rows in (alike.slice(start, _AUDIT_ROWS) for start in range(0, len(alike), _AUDIT_ROWS)):
-                links = unit_vectors(rows["embedding"]) @ points[size].T >= min_cosine
-                links &= rows["node"].to_numpy()[:, None] != asked[size]["node"].to_numpy()
-                linked = links.any(axis=1)
-                totals[size] += rows["copies"].to_numpy()[linked] @ links[linked]
-    for size, total in totals.items():
-        yield pa.record_batch({"node": asked[size]["node"].to_numpy(), "links": total}).filter(total > 0)

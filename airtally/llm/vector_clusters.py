@@ -5,26 +5,23 @@ Each half of the dimensions has its own k-means centres, and a cluster is one ce
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from airtally.llm.common.arrays import list_array
 
 _ITERATIONS = 8
 _ROWS_PER_CENTRE = 8
 _ROWS_AT_ONCE = 2048
 
 
-def unit_vectors(embeddings: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
-    """Finite vectors at unit length in double precision, cut or padded to `dimensions` if given."""
-    if isinstance(embeddings, pa.ChunkedArray):
-        embeddings = embeddings.combine_chunks()
-    lengths = embeddings.value_lengths().to_numpy()
-    columns = np.arange(dimensions or lengths.max())
-    present = columns < lengths[:, None]
-    vectors = np.zeros(present.shape)
-    places = (np.cumsum(lengths) - lengths)[:, None] + columns
-    vectors[present] = embeddings.flatten().to_numpy()[places[present]]
+def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Finite vectors with equally many entries, at unit length in double precision."""
+    vectors = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1).astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     norms = np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -40,9 +37,7 @@ class Clusters:
     @classmethod
     def fit(cls, sample: pa.Array, count: int) -> "Clusters":
         """About `count` clusters, or as many as a sample in random order supports."""
-        if not len(sample):
-            return cls((np.zeros((1, 1)), np.zeros((1, 1))))
-        points = unit_vectors(sample, int(np.median(sample.value_lengths()))).astype(np.float32)
+        points = unit_vectors(sample).astype(np.float32)
         centres = max(1, min(math.ceil(math.sqrt(count)), len(points) // _ROWS_PER_CENTRE))
         return cls(tuple(_k_means(half, centres) for half in np.array_split(points, 2, axis=1)))
 
@@ -51,7 +46,7 @@ class Clusters:
 
     def nearest(self, embeddings: pa.Array, count: int) -> np.ndarray:
         """The numbers of each vector's `count` nearest clusters, or of all if there are fewer."""
-        points = unit_vectors(embeddings, sum(centres.shape[1] for centres in self.halves))
+        points = unit_vectors(embeddings)
         halves = zip(np.array_split(points, 2, axis=1), self.halves)
         (first, first_gaps), (second, second_gaps) = (_nearest(*half, count) for half in halves)
         numbers = (first[:, :, None] * len(self.halves[1]) + second[:, None, :]).reshape(len(points), -1)
@@ -59,6 +54,36 @@ class Clusters:
         return np.take_along_axis(numbers, gaps.argsort(axis=1, kind="stable")[:, :count], axis=1)
 
 
+@dataclass(frozen=True)
+class ClustersByLength:
+    """Clusters for each length of vector. A length too rare to be in the sample has a single one."""
+
+    models: dict[int, Clusters]
+
+    @classmethod
+    def fit(cls, sample: pa.Array, count: int) -> "ClustersByLength":
+        """About `count` clusters in all, shared out as the lengths are in the sample."""
+        models = {}
+        for length, rows in _by_length(sample):
+            models[length] = Clusters.fit(sample.take(rows), math.ceil(count * len(rows) / len(sample)))
+        return cls(models)
+
+    def nearest(self, embeddings: pa.Array, count: int) -> pa.Array:
+        """A list of at most `count` clusters for each vector. No two lengths share a number."""
+        lists, places = [], []
+        for length, rows in _by_length(embeddings):
+            model = self.models.get(length)
+            numbers = model.nearest(embeddings.take(rows), count) if model else np.zeros((len(rows), 1), int)
+            lists.append(list_array(length << 32 | numbers.ravel(), np.full(len(rows), numbers.shape[1])))
+            places.append(rows)
+        return pa.concat_arrays(lists).take(np.argsort(np.concatenate(places)))
+
+
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    lengths = embeddings.value_lengths().to_numpy()
+    return ((length, np.flatnonzero(lengths == length)) for length in np.unique(lengths).tolist())
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centres, and its squared distances to them up to a constant."""
     numbers, gaps = [], []

@@ -3,14 +3,14 @@
 import numpy as np
 import pytest
 
-from airtally.llm import embedding_dedup
+from airtally.llm import embedding_dedup, inputs, queries, recall_audit
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import find_roots
 from airtally.llm.embedding_dedup import GraphIndex, embedding_duplicates
 from airtally.llm.flat_graph import build_graph, range_search, robust_prune, unite_edges
 from airtally.sources.inputs import small_table
 from tests.llm.corpus import bag, with_clashing_columns
-from tests.support import physical_plan
+from tests.support import physical_plan, sample_dir
 
 VECTORS = "vec_id long, embedding array<float>"
 RESULT = ["vec_id", "n_links", "component_id", "kept"]
@@ -48,9 +48,9 @@ def test_united_lists_hold_each_edge_once():
 def test_greedy_search_from_the_medoid_finds_outside_queries():
     chance = np.random.default_rng(0)
     points = unit(chance.normal(size=(1000, 64)))
-    queries = near(points[:300], 0.96, chance).astype(np.float32)
+    asked = near(points[:300], 0.96, chance).astype(np.float32)
     points = points.astype(np.float32)
-    found = range_search(points, build_graph(points, 16, 1.2), queries, 0.95, beam=16)
+    found = range_search(points, build_graph(points, 16, 1.2), asked, 0.95, beam=16)
     assert found.sum() == found.diagonal().sum() >= 270
 
 
@@ -68,7 +68,8 @@ def test_groups_chains_and_near_misses(any_session):
 
 
 @pytest.mark.parametrize("overlap", [1, 3])
-def test_the_audit_measures_recall_and_widens_a_narrow_search(spark, overlap):
+def test_the_audit_measures_recall_and_widens_a_narrow_search(spark, overlap, monkeypatch):
+    monkeypatch.setattr(recall_audit, "_QUERIES_PER_BLOCK", 1000)
     chance = np.random.default_rng(2)
     points = unit(chance.normal(size=(1500, 64)))
     vectors = np.vstack([points, near(points, 0.9501, chance)])
@@ -97,7 +98,7 @@ def test_a_large_group_does_not_hide_lost_pairs_from_the_audit(spark):
 
 def test_a_group_with_most_of_the_linked_vectors_has_one_vote(spark):
     audit = small_table(spark, [(999, 999)] * 1000 + [(0, 1)] * 6, "links long, true_links long")
-    assert embedding_dedup._recall(audit) == pytest.approx(1 / 4)
+    assert recall_audit.recall(audit) == pytest.approx(1 / 4)
 
 
 def test_building_and_searching_share_one_shuffle_of_the_vectors(spark, monkeypatch):
@@ -128,3 +129,29 @@ def test_odd_vectors(spark):
 
 def test_an_empty_table(spark):
     assert embedding_duplicates(small_table(spark, [], VECTORS)).isEmpty()
+
+
+def test_an_audit_without_links_is_made_on_planted_neighbours(spark):
+    chance = np.random.default_rng(5)
+    points = unit(chance.normal(size=(1000, 64)))
+    vectors = np.vstack([points, near(points, 0.98, chance)])
+    table = small_table(spark, [(2 * i + 1, vector) for i, vector in enumerate(vectors.tolist())], VECTORS)
+    found = embedding_duplicates(table, index=GraphIndex(overlap=1, shard_rows=200), min_recall=0).toArrow()
+    assert found["audited_links"][0].as_py() == 0 and found["n_links"].to_numpy().max() == 1
+    assert 0.9 > found["recall"][0].as_py() == pytest.approx(found["n_links"].to_numpy().mean(), abs=0.15)
+
+
+def test_a_search_that_cannot_be_widened_becomes_exact(spark):
+    chance = np.random.default_rng(6)
+    points = unit(chance.normal(size=(150, 64)))
+    vectors = np.vstack([points, near(points, 0.9501, chance)])
+    table = small_table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    index = GraphIndex(overlap=1, shard_rows=64, beam=64)
+    found = embedding_duplicates(table, index=index, min_recall=1, audit_every=1)
+    assert bag(found, *RESULT) == bag(brute_force(vectors))
+
+
+def test_the_sample_embeddings_equal_brute_force(spark):
+    given = inputs.read_corpus(spark, sample_dir("sf0.001"), "embeddings").orderBy("vec_id").collect()
+    expected = brute_force(np.array([row.embedding for row in given]))
+    assert bag(queries.embedding_dedup(spark, sample_dir("sf0.001")), *RESULT) == bag(expected)
