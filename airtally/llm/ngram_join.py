@@ -2,7 +2,7 @@
 
 As in FS-Join (Rong et al., 2017), all n-grams are put in one order, here that of their hashes, and
 the order is cut into fragments. A document is split into one segment per fragment, each fragment
-counts the overlap of two segments on its own, and the partial overlaps are summed per pair.
+counts the overlaps of its segments on its own, and the partial overlaps are summed per pair.
 
 Two filters that lose no link keep this from growing with the square of the corpus. N-grams that only
 one text has are dropped from the segments, and overlaps are counted only for pairs that share one of
@@ -10,7 +10,6 @@ their rarest n-grams early enough to reach the threshold (Xiao et al., 2008).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -18,19 +17,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.common import arrays
 from airtally.llm.common.columns import document_key, join_decisions, keyed_rows, text_or_empty
-from airtally.llm.common.linking import TILE, all_apart, link_buckets, tiles
+from airtally.llm.common.linking import all_apart, link_buckets
 from airtally.llm.common.shared_keys import Postings, pack_cells, shard_count, shared_keys, unpack_cells
 from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import with_component_ids
+from airtally.llm.fragment_overlap import FragmentOverlap
 from airtally.operators.salting import join_salted, look_up, salted, used_salts
 
 _POSTING_CELLS = "shard int, ids binary, keys binary, holders binary, buckets binary"
-_SEGMENTED_SETS = """id long, size long, n_shared long, segments array<array<long>>,
+_SEGMENTED_SETS = """id long, size long, n_shared long,
+    segments array<struct<classes array<long>, counts array<int>>>,
     prefix array<struct<bucket long, remaining long>>"""
 
 
@@ -76,7 +77,7 @@ def ngram_pairs(
     """
     index = _index_shingles(documents, words, min_jaccard, fragments, passes)
     sets = stored(index.sets)
-    links = index.overlap.measured(index.overlap.candidates(all_apart(index.members)))
+    links = index.overlap.measured(all_apart(index.members))
     for end, other in ("ab", "ba"):
         described = sets.select(F.col("node").alias(end), F.struct("first_id", "copies").alias(f"set_{end}"))
         links = look_up(stored(links), described, end, other)
@@ -93,66 +94,30 @@ def ngram_pairs(
     return SimilarPairs(links.selectExpr(*ids, "overlap", "jaccard"), members)
 
 
-def drop_near_duplicates(documents: DataFrame, words: int = 5, min_jaccard: float = 0.8) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, words: int = 5, min_jaccard: float = 0.8, earlier: DataFrame | None = None
+) -> DataFrame:
     """Keep, with all its columns, the document with the lowest id of each group of `ngram_components`.
 
     A row repeated in id and text stays once. A row without an id stays only if its group has no id.
+
+    `earlier` holds texts that some of the documents had before they were shortened, by `doc_id`. They take
+    part in the join, and a document also goes if its earlier text is not the first of its group.
     """
-    components = ngram_components(documents, words, min_jaccard)
-    firsts = stored(components.where("doc_id <=> component_id").select("doc_id", "doc_key"))
+    texts = documents.select("doc_id", "text")
+    if earlier is not None:
+        earlier = stored(earlier.select("doc_id", "text", document_key().alias("doc_key")))
+        texts = texts.union(earlier.drop("doc_key"))
+    components = ngram_components(texts, words, min_jaccard)
+    judged = stored(components.selectExpr("doc_id", "doc_key", "doc_id <=> component_id AS is_first"))
+    firsts = judged.where("is_first").drop("is_first")
+    if earlier is not None:
+        gutted = judged.where("NOT is_first").join(earlier, ["doc_id", "doc_key"], "left_semi")
+        firsts = stored(firsts.join(gutted, "doc_id", "left_anti"))
     rows = keyed_rows(documents, document_key()).dropDuplicates(["identity"])
     return join_decisions(rows, firsts, "left_semi").select("row.*")
 
 
-@dataclass
-class _FragmentOverlap:
-    """Jaccard similarity as a sum of overlaps that the fragments count separately."""
-
-    segmented: DataFrame
-    threshold: Fraction
-
-    def links(self, pairs: DataFrame) -> DataFrame:
-        return self.measured(pairs).select("a", "b")
-
-    def links_in_tiles(self, members: DataFrame) -> DataFrame:
-        return self.links(self.candidates(members))
-
-    def candidates(self, members: DataFrame) -> DataFrame:
-        """The pairs from different components that meet in a tile early enough to reach the threshold."""
-        tiled, item = tiles(members), F.struct("id", "component", "size", "remaining")
-        ones = tiled.where("block = low").select(*TILE, item.alias("one"))
-        twos = tiled.where("block = high").select(*TILE, item.alias("two"))
-        possible = (
-            ones.join(twos, TILE)
-            .where("one.component != two.component AND (low != high OR one.id < two.id)")
-            .where(self._suffices(F.least("one.remaining", "two.remaining"), F.expr("one.size + two.size")))
-            .selectExpr("least(one.id, two.id) AS a", "greatest(one.id, two.id) AS b")
-        )
-        return possible.distinct()
-
-    def measured(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link, with their `overlap` and `jaccard`."""
-        pairs = stored(pairs)
-
-        def side(name: str, other: str) -> DataFrame:
-            segments = self.segmented.select(
-                F.col("id").alias(name),
-                F.col("size").alias(f"size_{name}"),
-                F.posexplode("segments").alias("fragment", f"segment_{name}"),
-            )
-            return look_up(pairs, segments, name, other)
-
-        both = side("a", "b").join(side("b", "a"), ["a", "b", "fragment"])
-        partial_overlap = F.size(F.array_intersect("segment_a", "segment_b"))
-        summed = both.groupBy("a", "b", "size_a", "size_b").agg(F.sum(partial_overlap).alias("overlap"))
-        overlap, sizes = F.col("overlap"), F.col("size_a") + F.col("size_b")
-        jaccard = (overlap / (sizes - overlap)).alias("jaccard")
-        return summed.where(self._suffices(overlap, sizes)).select("a", "b", "overlap", jaccard)
-
-    def _suffices(self, overlap: Column, sizes: Column) -> Column:
-        return overlap * self.threshold.denominator >= (sizes - overlap) * self.threshold.numerator
-
-
 class _ShingleIndex(NamedTuple):
     """A corpus as distinct sets of shingles, each named by its hash, `node`."""
 
@@ -162,7 +127,7 @@ class _ShingleIndex(NamedTuple):
     sets: DataFrame
     # The buckets in which each set meets all its partners.
     members: DataFrame
-    overlap: _FragmentOverlap
+    overlap: FragmentOverlap
 
 
 def _index_shingles(
@@ -192,13 +157,15 @@ def _index_shingles(
     keys_of, by_set = partial(_distinct_sets, words), partial(_cells_by_set, shards)
     cells = shared_keys(texts.select("text"), keys_of, shingle_count, by_set, _POSTING_CELLS, passes)
     sizes = sets.select("node", "size", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
-    segmented = stored(
-        cells.groupBy("shard")
-        .cogroup(sizes.groupBy("shard"))
-        .applyInArrow(lambda shared, sized: _segment(shared, sized, threshold, fragments), _SEGMENTED_SETS)
-    )
-    members = segmented.selectExpr("id", "size", "n_shared / size AS centrality", "inline(prefix)")
-    return _ShingleIndex(rows, sets, members, _FragmentOverlap(segmented, threshold))
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_classes(cells))
+
+    def segment(shared: pa.Table, sized: pa.Table) -> pa.Table:
+        return _segment(_with_classes(_postings_in(shared), frequent.value), sized, threshold, fragments)
+
+    by_shard = cells.groupBy("shard").cogroup(sizes.groupBy("shard"))
+    segmented = stored(by_shard.applyInArrow(segment, _SEGMENTED_SETS))
+    members = segmented.selectExpr("id", "n_shared / size AS centrality", "inline(prefix)")
+    return _ShingleIndex(rows, sets, members, FragmentOverlap(segmented.drop("prefix"), threshold, fragments))
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -247,35 +214,82 @@ def _cells_by_set(shards: int, postings: Postings) -> pa.RecordBatch:
     return pack_cells(postings.ids % shards, **postings._asdict())
 
 
-def _segment(cells: pa.Table, sets: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
+def _postings_in(cells: pa.Table) -> Postings:
+    return Postings(*unpack_cells(cells.to_batches(), *Postings._fields))
+
+
+def _frequent_classes(cells: DataFrame) -> pa.Table:
+    """The exact `holders` and class of each frequent `key`, of which `shared_keys` takes a bounded number."""
+
+    def frequent_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = _postings_in(pa.table(batch))
+            shards = np.repeat(batch["shard"].to_numpy(), pc.binary_length(batch["ids"]).to_numpy() // 8)
+            if len(wanted := np.flatnonzero(shared.buckets == shared.keys)):
+                yield pack_cells(shards[wanted], ids=shared.ids[wanted], keys=shared.keys[wanted])
+
+    def tally(shard: pa.Table) -> pa.Table:
+        ids, keys = unpack_cells(shard.to_batches(), "ids", "keys")
+        order = np.lexsort((ids, keys))
+        order = order[arrays.changes(keys[order], ids[order])]
+        starts = arrays.run_starts(keys[order])
+        marks = np.bitwise_xor.reduceat(arrays.mix(ids[order].view(np.uint64)), starts).view(np.int64)
+        holders = np.diff(starts, append=len(order))
+        return pa.table({"key": keys[order[starts]], "sets": holders, "mark": marks})
+
+    by_shard = cells.mapInArrow(frequent_only, "shard int, ids binary, keys binary").groupBy("shard")
+    per_key = by_shard.applyInArrow(tally, "key long, sets long, mark long").groupBy("key")
+    return per_key.agg(F.sum("sets").alias("holders"), F.bit_xor("mark").alias("buckets")).toArrow()
+
+
+def _with_classes(shared: Postings, frequent: pa.Table) -> Postings:
+    """Make `holders` and `buckets` as exact for the frequent keys as they are for the others."""
+    places = pc.index_in(shared.keys, frequent["key"].combine_chunks())
+    holders = np.asarray(pc.coalesce(frequent["holders"].take(places), shared.holders))
+    buckets = np.asarray(pc.coalesce(frequent["buckets"].take(places), shared.buckets))
+    return Postings(*(column[holders > 1] for column in (shared.ids, shared.keys, holders, buckets)))
+
+
+def _segment(shared: Postings, sets: pa.Table, threshold: Fraction, fragments: int) -> pa.Table:
     """The segments and the prefix of each set that shares enough shingles to link at all."""
-    shared = Postings(*unpack_cells(cells.to_batches(), *Postings._fields))
     nodes, sizes = sets["node"].to_numpy(), sets["size"].to_numpy()
     needed = -(-sizes * threshold.numerator // threshold.denominator)
     owners = pc.index_in(shared.ids, pa.array(nodes)).to_numpy().astype(np.int64)
     order = np.flatnonzero((np.bincount(owners, minlength=len(nodes)) >= needed)[owners])
-    order = order[np.lexsort((shared.keys[order].view(np.uint64), owners[order]))]
+    order = order[np.lexsort([it[order] for it in (shared.keys, shared.buckets, shared.holders, owners)])]
     order = order[arrays.changes(owners[order], shared.keys[order])]
-    owners, shared = owners[order], Postings(*(column[order] for column in shared))
+    owners, keys, classes = owners[order], shared.keys[order], shared.buckets[order]
     n_shared = np.bincount(owners, minlength=len(nodes))
-
-    fragment = ((shared.keys.view(np.uint64) >> 32) * fragments >> 32).view(np.int64)
-    lengths = np.bincount(owners * fragments + fragment, minlength=len(nodes) * fragments)
-    segments = arrays.list_array(arrays.list_array(shared.keys, lengths), np.full(len(nodes), fragments))
-    prefixes = _prefixes(shared, owners, n_shared, needed)
-    columns = {"id": nodes, "size": sizes, "n_shared": n_shared, "segments": segments, "prefix": prefixes}
+    columns = {
+        "id": nodes,
+        "size": sizes,
+        "n_shared": n_shared,
+        "segments": _segments(owners, keys, classes, len(nodes), fragments),
+        "prefix": _prefixes(owners, classes, n_shared, needed),
+    }
     return pa.table(columns).filter(n_shared >= needed)
 
 
-def _prefixes(shared: Postings, owners: np.ndarray, n_shared: np.ndarray, needed: np.ndarray) -> pa.Array:
-    """Per set, the buckets of the shingles that can be the rarest one it has in common with a partner.
+def _segments(
+    owners: np.ndarray, keys: np.ndarray, classes: np.ndarray, sets: int, fragments: int
+) -> pa.Array:
+    """Per set and fragment, the classes of its shingles with their numbers."""
+    segment = owners * fragments + ((keys.view(np.uint64) >> 32) * fragments >> 32).view(np.int64)
+    order = np.argsort(segment, kind="stable")
+    starts = arrays.run_starts(segment[order], classes[order])
+    lengths = np.bincount(segment[order[starts]], minlength=sets * fragments)
+    entries = classes[order[starts]], np.diff(starts, append=len(order)).astype(np.int32)
+    lists = [arrays.list_array(column, lengths) for column in entries]
+    segments = pa.StructArray.from_arrays(lists, ["classes", "counts"])
+    return arrays.list_array(segments, np.full(sets, fragments))
+
+
+def _prefixes(owners: np.ndarray, classes: np.ndarray, n_shared: np.ndarray, needed: np.ndarray) -> pa.Array:
+    """Per set, whose shingles come rarest first: the classes that can be the first it shares with a partner.
 
-    `remaining` counts that shingle and the more common ones, and so bounds the overlap.
+    `remaining` counts the shingles of that class and of the more common ones, and so bounds the overlap.
     """
-    buckets = shared.buckets[np.lexsort((shared.holders, owners))]
     remaining = np.cumsum(n_shared)[owners] - np.arange(len(owners))
-    early = np.flatnonzero(remaining >= needed[owners])
-    early = early[np.lexsort((buckets[early], owners[early]))]
-    early = early[arrays.changes(owners[early], buckets[early])]
-    entries = pa.StructArray.from_arrays([buckets[early], remaining[early]], ["bucket", "remaining"])
+    early = arrays.changes(owners, classes) & (remaining >= needed[owners])
+    entries = pa.StructArray.from_arrays([classes[early], remaining[early]], ["bucket", "remaining"])
     return arrays.list_array(entries, np.bincount(owners[early], minlength=len(n_shared)))

@@ -56,7 +56,8 @@ RULES = (
 )
 
 # A text this short or repetitive is of no use, however the votes fall.
-FLOOR = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+MIN_WORDS = 50
+FLOOR = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words"
 
 
 def fit_rules(documents: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:

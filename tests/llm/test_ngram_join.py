@@ -1,12 +1,13 @@
 """The n-gram Jaccard join against a comparison of all pairs."""
 
 from itertools import combinations
+from random import Random
 
 import pytest
 
 from airtally.definitions import definition
 from airtally.llm import queries
-from airtally.llm.common import linking
+from airtally.llm.common import linking, shared_keys
 from airtally.llm.ngram_join import drop_near_duplicates, ngram_components, ngram_pairs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, bag, documents, edited, invented_words, prose, words_of
@@ -86,3 +87,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
     assert all(table.isEmpty() for table in ngram_pairs(documents(spark, [])))
+
+
+def test_texts_made_of_stock_paragraphs(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "_PROBE_HITS", 3)
+    monkeypatch.setattr(linking, "TILE_SIDE", 64)
+    stock, chance = [prose(40, seed) for seed in range(11)], Random(0)
+    texts = [" ".join(chance.sample(stock, chance.randint(4, 6))) for _ in range(600)]
+    sets = [shingles(text, 4) for text in texts]
+    labels = corpus.components(sets, lambda a, b: 185 * len(a & b) >= 85 * (len(a) + len(b)))
+    found = ngram_components(documents(spark, enumerate(texts)), 4, 0.85)
+    assert bag(found, "doc_id", "component_id") == bag(enumerate(labels))
