@@ -3,44 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.llm.common.columns import WORD
+from airtally.llm.common.columns import word_count
 from airtally.llm.inputs import read_corpus, tokenizer_file
 from airtally.llm.line_dedup import dedup_lines
 from airtally.llm.mixing import mix_sources
 from airtally.llm.ngram_join import drop_near_duplicates
-from airtally.llm.quality_rules import filter_quality
+from airtally.llm.quality_rules import MIN_WORDS, filter_quality
 from airtally.llm.queries import MIX, N_BEST, PIECE_MODEL
 from airtally.llm.sentence_pieces import encode_pieces
 from airtally.sources.scratch import fresh_folder, tidy_staging
 
-# Every stage but the last returns these columns and ignores any others. Nulls, empty and very long
-# texts, ties, repeated rows and empty tables are treated as the stage's operator describes.
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Texts of any length are judged whole, and a tie with the least quality is kept. Repeated rows share their
+    verdict and other nulls are passed on. Extra columns are dropped, and an empty table gives an empty one.
+    """
     return filter_quality(docs.select(COLUMNS))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of similar lines. A document that so loses all its words goes."""
+    """Keep one of each group of similar lines. A document that this leaves under `MIN_WORDS` words goes.
+
+    Of tied lines, the first in the document with the lowest id stays; a null id comes last. Null and empty
+    texts are passed on, texts of any length are taken whole, and repeated rows get the same result. Extra
+    columns are dropped, and an empty table gives an empty one.
+    """
     shortened = dedup_lines(docs.select(COLUMNS))
-    return _recounted(shortened.where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)))
+    is_no_scrap = (F.col("n_removed_lines") == 0) | (word_count(F.col("text")) >= MIN_WORDS)
+    return _recounted(shortened.where(is_no_scrap))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80 percent of their five-word shingles."""
-    return drop_near_duplicates(docs.select(COLUMNS), words=5, min_jaccard=0.8)
+    """Keep the first of each group of documents that share 80 percent of their five-word shingles.
+
+    Line dedup leaves of a near copy just what differs. A shortened document is therefore also compared by
+    the whole text that its id has in `sf_dir`. A pair that ties with the threshold links. Null and empty
+    texts link with nothing, texts of any length are taken whole, a repeated row stays once, and a null id
+    comes last. Extra columns are dropped, and an empty table gives an empty one.
+    """
+    now = docs.select("doc_id", F.xxhash64("text").alias("mark")).dropna(subset="doc_id").distinct()
+    both = read_corpus(spark, sf_dir).select("doc_id", "text").join(now.hint("shuffle_hash"), "doc_id")
+    whole = both.where(F.xxhash64("text") != F.col("mark"))
+    return drop_near_duplicates(docs.select(COLUMNS), words=5, min_jaccard=0.8, earlier=whole)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until every source has its share of the words."""
+    """Repeat or leave out documents until every source has its share of the words.
+
+    A null source is one more source, and a null or empty text has no words. A hash of id and text orders the
+    documents, so ties and repeated rows give the same mix on every run. Only the text in which a source's
+    budget ends is cut, however long. Extra columns are dropped, and an empty table gives an empty one.
+    """
     return _recounted(mix_sources(docs.select(COLUMNS), **MIX))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document of the mix its best SentencePiece segmentations."""
+    """Give each row of the mix, repeated or not, its best SentencePiece segmentations.
+
+    A null or empty text has one empty segmentation, texts of any length are encoded whole, and tied paths
+    come in a fixed order. A null id is passed on. Extra columns are dropped; an empty table gives no rows.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), N_BEST)
 
 
