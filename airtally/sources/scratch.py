@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,6 +93,24 @@ def tidy_staging() -> Iterator[None]:
             folder.remove()
 
 
+def tidy_but_for_result[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """`tidy_staging` for a function whose result is lazy. The folders that the result reads stay."""
+
+    @wraps(step)
+    def tidy_step(*arguments: Arguments.args, **named: Arguments.kwargs) -> DataFrame:
+        outer = _staged_in_job.get()
+        with tidy_staging():
+            result, made = step(*arguments, **named), _staged_in_job.get()
+            read = {path.split("/")[-2] for path in result.inputFiles()}
+            for folder in [folder for folder in made if folder.path.split("/")[-1] in read]:
+                made.remove(folder)
+                if outer is not None:
+                    outer.append(folder)
+        return result
+
+    return tidy_step
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors within a block. Lost partitions are recomputed."""

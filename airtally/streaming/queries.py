@@ -372,6 +372,7 @@ def _publishers(inputs: Inputs, log: MessageLog, files_per_batch: int | None) ->
     ]
 
 
+@tidy_staging()
 def _follow_messages(job: StreamJob, messages: DataFrame, derived: DerivedTable) -> DataFrame:
     def take_in(batch: DataFrame, _: int) -> None:
         derived.store.merge(batch)

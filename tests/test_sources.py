@@ -19,7 +19,7 @@ from airtally.ingest.store import MeasurementStore, measurement_table
 from airtally.plans.maintenance import compact_table
 from airtally.sources import tables
 from airtally.sources.inputs import Inputs, SchemaError, small_table
-from airtally.sources.scratch import shared_folder, staged, tidy_staging
+from airtally.sources.scratch import shared_folder, staged, tidy_but_for_result, tidy_staging
 from airtally.sources.tables import DELETED, Table
 from airtally.streaming.queries import stream_device_uptime
 from airtally.streaming.rooms import RoomWindows
@@ -158,10 +158,26 @@ def test_the_schema_check_names_every_problem(spark, tmp_path):
         Inputs(spark, str(tmp_path)).check("classes")
 
 
-def test_staging_is_shared_and_a_job_removes_only_its_own(spark):
-    def path_of(rows):
-        return Path(urlsplit(rows.inputFiles()[0]).path)
+def path_of(rows):
+    return Path(urlsplit(rows.inputFiles()[0]).path)
+
+
+def test_a_step_leaves_only_what_its_result_reads(spark):
+    steps = []
+
+    @tidy_but_for_result
+    def doubled():
+        steps.append(staged(spark.range(2)))
+        steps.append(staged(steps[0].selectExpr("2 * id AS id")))
+        return steps[1].where("id > 0")
 
+    with tidy_staging():
+        assert tuples(doubled()) == [(2,)]
+        assert [path_of(step).exists() for step in steps] == [False, True]
+    assert not path_of(steps[1]).exists()
+
+
+def test_staging_is_shared_and_a_job_removes_only_its_own(spark):
     earlier = path_of(staged(spark.range(1)))
     with tidy_staging():
         own = path_of(staged(spark.range(1)))
