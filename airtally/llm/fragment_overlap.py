@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,10 +24,12 @@ from airtally.llm.common.linking import TILE, tiles
 from airtally.llm.common.staging import stored
 from airtally.operators.salting import salted
 
+_MEMBER = [*TILE, "block", "id", "component", "outsider", "size", "remaining"]
 _STAR = ["a", "salt", "fragment"]
 _TILE = [*TILE, "fragment"]
 _PARTIAL_OVERLAPS = "a long, b long, sizes long, fragment int, overlap long"
 _CLASSES_AT_ONCE = 4096
+_CROWDED_PAIRS_PER_MEMBER = 16
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -44,27 +47,41 @@ class FragmentOverlap:
     fragments: int
 
     def links(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that link. All partners of one set `a` meet a few copies of its segments."""
-        pairs = stored(salted(pairs, "b"))
-        centres = pairs.selectExpr("a", "salt", "a AS id").distinct()
-        stars = centres.union(pairs.select("a", "salt", "b")).join(self.segmented, "id")
-        return self._summed(stars, _STAR, [F.expr("a != id")], _count_in_stars).select("a", "b")
+        """Those of the pairs `a`, `b` that link."""
+        return self._summed(self._in_stars(pairs)).select("a", "b")
 
     def links_in_tiles(self, members: DataFrame) -> DataFrame:
         """The pairs from different components that link within a tile."""
         return self.measured(members).select("a", "b")
 
     def measured(self, members: DataFrame) -> DataFrame:
-        """`links_in_tiles` with their `overlap` and `jaccard`."""
-        tiled = tiles(members.join(self.segmented, "id"))
-        tiled = tiled.select(*TILE, "block", "component", "remaining", *self.segmented.columns)
-        return self._summed(tiled, _TILE, [], _count_in_tiles)
+        """`links_in_tiles` with their `overlap` and `jaccard`.
+
+        The tiles are first judged without segments. One with few possible pairs hands those on, since other
+        buckets propose the same ones. Only a crowded tile is sent the segments of its members.
+        """
+        narrow = tiles(members).select(*_MEMBER).withColumn("partner", F.lit(None).cast("long"))
+        in_order = narrow.repartition(*TILE).sortWithinPartitions(*TILE, F.desc("outsider"), "id")
+        needed = stored(in_order.mapInArrow(partial(_needed_members, self.threshold), narrow.schema))
+        pairs = needed.selectExpr("id AS a", "partner AS b").dropna().distinct()
+        crowded = needed.where("partner IS NULL").drop("size", "partner")
+        return self._summed(self._in_stars(pairs).union(self._counted(crowded, _TILE, [], _count_in_tiles)))
+
+    def _in_stars(self, pairs: DataFrame) -> DataFrame:
+        """All partners of one set `a` meet a few copies of its segments."""
+        pairs = stored(salted(pairs, "b"))
+        centres = pairs.selectExpr("a", "salt", "a AS id").distinct()
+        stars = centres.union(pairs.select("a", "salt", "b"))
+        return self._counted(stars, _STAR, [F.expr("a != id")], _count_in_stars)
 
-    def _summed(self, sets: DataFrame, group: list[str], order: list[Column], count: Callable) -> DataFrame:
+    def _counted(self, ids: DataFrame, group: list[str], order: list[Column], count: Callable) -> DataFrame:
+        sets = ids.join(self.segmented, "id")
         segments = sets.select("*", F.posexplode("segments").alias("fragment", "segment"))
         segments = segments.select(*sets.drop("segments").columns, "fragment", "segment.*")
         grouped = segments.repartition(*group).sortWithinPartitions(*group, *order)
-        counted = grouped.mapInArrow(partial(count, self.threshold), _PARTIAL_OVERLAPS)
+        return grouped.mapInArrow(partial(count, self.threshold), _PARTIAL_OVERLAPS)
+
+    def _summed(self, counted: DataFrame) -> DataFrame:
         # A pair may meet in several tiles, and each of them then reports the same count.
         once = (F.max(F.when(F.col("fragment") == at, F.col("overlap"))) for at in range(self.fragments))
         summed = counted.groupBy("a", "b", "sizes").agg(sum(map(F.zeroifnull, once)).alias("overlap"))
@@ -121,26 +138,50 @@ def _count_in_stars(threshold: Fraction, batches: Batches) -> Batches:
         last_centre = [batch.slice(centres[-1], 1)]
 
 
+def _possible_pairs(
+    batch: pa.RecordBatch, bounds: list[int], threshold: Fraction
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per tile, the rows of its two blocks that have a possible partner, and a matrix of those pairs."""
+    names = "block", "low", "high", "component", "size", "remaining"
+    block, low, high, component, size, remaining = (batch[name].to_numpy() for name in names)
+    for start, stop in pairwise(bounds):
+        ones, twos = (start + np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
+        # Where a pair's rarest common n-gram is this bucket's, `remaining` bounds its overlap.
+        bound = np.minimum.outer(remaining[ones], remaining[twos])
+        possible = _suffices(bound, np.add.outer(size[ones], size[twos]), threshold)
+        possible &= np.not_equal.outer(component[ones], component[twos])
+        if low[start] == high[start]:
+            possible &= np.less.outer(ones, twos)
+        rows, columns = possible.any(axis=1), possible.any(axis=0)
+        if rows.any():
+            yield ones[rows], twos[columns], possible[rows][:, columns]
+
+
+def _needed_members(threshold: Fraction, batches: Batches) -> Batches:
+    """The members of crowded tiles that have a possible partner, and the other tiles' pairs themselves."""
+    for batch, bounds in arrays.whole_groups(batches, TILE):
+        needed = []
+        for ones, twos, possible in _possible_pairs(batch, bounds, threshold):
+            members = np.union1d(ones, twos)
+            if np.count_nonzero(possible) > _CROWDED_PAIRS_PER_MEMBER * len(members):
+                needed.append(np.stack([members, members]))
+            else:
+                row, column = np.nonzero(possible)
+                needed.append(np.sort([ones[row], twos[column]], axis=0))
+        if needed:
+            own, other = np.hstack(needed)
+            partners = batch["id"].take(pa.array(other, mask=own == other))
+            yield batch.drop_columns("partner").take(own).append_column("partner", partners)
+
+
 def _count_in_tiles(threshold: Fraction, batches: Batches) -> Batches:
     for batch, bounds in arrays.whole_groups(batches, _TILE):
         segments = _Segments.of(batch)
-        names = "block", "low", "high", "component", "remaining"
-        block, low, high, component, remaining = (batch[name].to_numpy() for name in names)
-        for start, stop in zip(bounds, bounds[1:]):
-            ones, twos = (start + np.flatnonzero(block[start:stop] == side[start]) for side in (low, high))
-            # Where a pair's rarest common n-gram is this bucket's, `remaining` bounds its overlap.
-            sizes = np.add.outer(segments.size[ones], segments.size[twos])
-            wanted = _suffices(np.minimum.outer(remaining[ones], remaining[twos]), sizes, threshold)
-            wanted &= np.not_equal.outer(component[ones], component[twos])
-            if low[start] == high[start]:
-                wanted &= np.less.outer(ones, twos)
-            rows, columns = wanted.any(axis=1), wanted.any(axis=0)
-            if rows.any():
-                ones, twos, wanted = ones[rows], twos[columns], wanted[rows][:, columns]
-                overlap = _overlap_matrix(segments, ones, twos)
-                row, column = np.nonzero(wanted & segments.may_link(ones[:, None], twos, overlap, threshold))
-                if len(row):
-                    yield segments.report(ones[row], twos[column], overlap[row, column])
+        for ones, twos, possible in _possible_pairs(batch, bounds, threshold):
+            overlap = _overlap_matrix(segments, ones, twos)
+            row, column = np.nonzero(possible & segments.may_link(ones[:, None], twos, overlap, threshold))
+            if len(row):
+                yield segments.report(ones[row], twos[column], overlap[row, column])
 
 
 def _overlap_matrix(segments: _Segments, ones: np.ndarray, twos: np.ndarray) -> np.ndarray:

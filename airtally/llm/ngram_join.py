@@ -28,6 +28,7 @@ from airtally.llm.common.staging import stored
 from airtally.llm.common.union_find import with_component_ids
 from airtally.llm.fragment_overlap import FragmentOverlap
 from airtally.operators.salting import join_salted, look_up, salted, used_salts
+from airtally.sources.scratch import tidy_but_for_result
 
 _POSTING_CELLS = "shard int, ids binary, keys binary, holders binary, buckets binary"
 _SEGMENTED_SETS = """id long, size long, n_shared long,
@@ -35,6 +36,7 @@ _SEGMENTED_SETS = """id long, size long, n_shared long,
     prefix array<struct<bucket long, remaining long>>"""
 
 
+@tidy_but_for_result
 def ngram_components(
     documents: DataFrame, words: int = 5, min_jaccard: float = 0.8, fragments: int = 4, passes: int = 2
 ) -> DataFrame:
@@ -94,6 +96,7 @@ def ngram_pairs(
     return SimilarPairs(links.selectExpr(*ids, "overlap", "jaccard"), members)
 
 
+@tidy_but_for_result
 def drop_near_duplicates(
     documents: DataFrame, words: int = 5, min_jaccard: float = 0.8, earlier: DataFrame | None = None
 ) -> DataFrame:
@@ -154,17 +157,22 @@ def _index_shingles(
 
     shingle_count = rows.agg(F.sum("n_shingles")).first()[0] or 0
     shards = shard_count(documents.sparkSession, shingle_count)
-    keys_of, by_set = partial(_distinct_sets, words), partial(_cells_by_set, shards)
-    cells = shared_keys(texts.select("text"), keys_of, shingle_count, by_set, _POSTING_CELLS, passes)
     sizes = sets.select("node", "size", F.pmod("node", F.lit(shards)).cast("int").alias("shard"))
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_classes(cells))
 
-    def segment(shared: pa.Table, sized: pa.Table) -> pa.Table:
-        return _segment(_with_classes(_postings_in(shared), frequent.value), sized, threshold, fragments)
+    @tidy_but_for_result
+    def segmented_sets() -> DataFrame:
+        keys_of, by_set = partial(_distinct_sets, words), partial(_cells_by_set, shards)
+        cells = shared_keys(texts.select("text"), keys_of, shingle_count, by_set, _POSTING_CELLS, passes)
+        frequent = documents.sparkSession.sparkContext.broadcast(_frequent_classes(cells))
 
-    by_shard = cells.groupBy("shard").cogroup(sizes.groupBy("shard"))
-    segmented = stored(by_shard.applyInArrow(segment, _SEGMENTED_SETS))
-    members = segmented.selectExpr("id", "n_shared / size AS centrality", "inline(prefix)")
+        def segment(shared: pa.Table, sized: pa.Table) -> pa.Table:
+            return _segment(_with_classes(_postings_in(shared), frequent.value), sized, threshold, fragments)
+
+        by_shard = cells.groupBy("shard").cogroup(sizes.groupBy("shard"))
+        return stored(by_shard.applyInArrow(segment, _SEGMENTED_SETS))
+
+    segmented = segmented_sets()
+    members = segmented.selectExpr("id", "size", "n_shared / size AS centrality", "inline(prefix)")
     return _ShingleIndex(rows, sets, members, FragmentOverlap(segmented.drop("prefix"), threshold, fragments))
 
 

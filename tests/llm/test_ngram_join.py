@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from airtally.definitions import definition
-from airtally.llm import queries
+from airtally.llm import fragment_overlap, queries
 from airtally.llm.common import linking, shared_keys
 from airtally.llm.ngram_join import drop_near_duplicates, ngram_components, ngram_pairs
 from tests.llm import corpus
@@ -43,6 +43,7 @@ def test_components_equal_all_pairs(strained, size, percent, fragments):
 
 def test_pairs_and_link_counts_equal_all_pairs(strained, monkeypatch):
     monkeypatch.setattr(linking, "TILE_SIDE", 16)
+    monkeypatch.setattr(fragment_overlap, "_CROWDED_PAIRS_PER_MEMBER", 2)
     texts = tangled_texts()
     sets = [shingles(text, 5) for text in texts]
     firsts = [sets.index(own) if own else place for place, own in enumerate(sets)]
@@ -92,6 +93,7 @@ def test_an_empty_table(spark):
 def test_texts_made_of_stock_paragraphs(spark, monkeypatch):
     monkeypatch.setattr(shared_keys, "_PROBE_HITS", 3)
     monkeypatch.setattr(linking, "TILE_SIDE", 64)
+    monkeypatch.setattr(fragment_overlap, "_CROWDED_PAIRS_PER_MEMBER", 4)
     stock, chance = [prose(40, seed) for seed in range(11)], Random(0)
     texts = [" ".join(chance.sample(stock, chance.randint(4, 6))) for _ in range(600)]
     sets = [shingles(text, 4) for text in texts]
