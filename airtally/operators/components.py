@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.salting import look_up, with_group_values
 from airtally.sources.scratch import staged
 
 
@@ -10,7 +11,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the two-column `edges` with its `component`, the lowest node it can reach.
 
     The number of passes grows with the logarithm of the graph's size, and a node's neighbours are
-    only ever aggregated, never listed, so neither long chains nor hubs are a problem.
+    only ever aggregated and joined with a salt, so neither long chains nor hubs are a problem.
     """
     ends = edges.columns
     nodes = edges.select(F.explode(F.array(*ends)).alias("node")).distinct()
@@ -22,19 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return centred.select("node", F.coalesce("low", "node").alias("component"))
 
 
-def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours to its lowest one."""
-    joined = links.join(_lowest_neighbours(links), F.col("low") == F.col("node"), "left")
+    lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
+    joined = look_up(links, lowest, "low", "high", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its lower neighbours to its lowest one."""
-    joined = links.join(_lowest_neighbours(links), F.col("high") == F.col("node"))
+    joined = with_group_values(links, "high", "low", F.min("low").alias("lowest"))
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -9,6 +9,8 @@ from airtally.functions.times import MICROSECOND, cell_start, duration, time_of_
 from airtally.functions.topics import CAMERA, CO2
 from airtally.operators.components import connected_components
 from airtally.operators.intervals import join_intervals, proper
+from airtally.operators.salting import join_salted, look_up, salted, used_salts
+from airtally.sources.scratch import staged
 
 DEVICE_COLUMNS = {CO2: "co2_device_uuid", CAMERA: "camera_device_uuid"}
 
@@ -93,12 +95,12 @@ def linked_rooms(rooms: DataFrame) -> DataFrame:
         "room_id", F.coalesce(sensor, camera).alias("node"), F.coalesce(camera, sensor).alias("other")
     )
     devices = connected_components(links.dropna(subset="node").select("node", "other"))
-    members = links.join(devices, "node")
+    members = staged(salted(look_up(links, devices, "node", "room_id"), "room_id"))
     groups = members.groupBy("component").agg(
-        F.min("room_id").alias("group_id"), F.count("*").alias("group_rooms")
+        F.min("room_id").alias("group_id"), F.count("*").alias("group_rooms"), used_salts()
     )
     device_counts = devices.groupBy("component").agg(F.count("*").alias("group_devices"))
-    linked = members.join(groups.join(device_counts, "component"), "component")
+    linked = join_salted(members, groups.join(device_counts, "component"), "component")
     without_devices = links.where(F.col("node").isNull()).selectExpr(
         "room_id", "room_id AS group_id", "1L AS group_rooms", "0L AS group_devices"
     )
