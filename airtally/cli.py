@@ -36,6 +36,7 @@ _OPTION_HELP = {
     "centre_x": "where the camera's axis meets the picture, as a share of its width",
     "centre_y": "where the camera's axis meets the picture, as a share of its height",
     "closes_below": "the ppm below which an episode ends",
+    "components": "the most principal axes to keep",
     "data_dir": "folders of input tables, searched in order",
     "decode": "module:function that turns a file's bytes into rows x columns x RGB bytes, or None",
     "depth_scale": "the length of one unit of depth",

@@ -1,5 +1,10 @@
 """Spark session defaults."""
 
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
+
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +24,9 @@ DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by `settings`."""
@@ -36,3 +44,25 @@ def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan whose rows are costly to process, but only if it would leave cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, the session has these settings where its user has made none.
+
+    Blocks on several threads share a setting, and the last one to end removes it.
+    """
+    with _settings_lock:
+        taken = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in taken:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            for name in taken:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)

@@ -1,6 +1,7 @@
 """A streaming source for the rows that another job adds to its table. Its offset is the table's version."""
 
 import json
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,17 +24,19 @@ _BYTES_PER_OPENED_FILE = 1 << 20
 
 def follow(table: Table, schema: str) -> DataFrame:
     """A stream of these columns that delivers each row once, when its version has been published."""
-    table.spark.dataSource.register(_TableSource)
-    return table.spark.readStream.load(table.root.uri(), _TableSource.name(), schema)
+    # Spark refuses a name that another session of the application has registered.
+    source_name = f"airtally_table_{uuid.uuid4().hex}"
 
+    class TableSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return source_name
 
-class _TableSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "airtally_table"
+        def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+            return _NewRows(self.options["path"], to_arrow_schema(schema))
 
-    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _NewRows(self.options["path"], to_arrow_schema(schema))
+    table.spark.dataSource.register(TableSource)
+    return table.spark.readStream.load(table.root.uri(), source_name, schema)
 
 
 @dataclass

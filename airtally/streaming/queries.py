@@ -1,8 +1,8 @@
 """Streaming jobs over a folder of tables.
 
-Each works off the files that have landed, at most `files_per_batch` at a time, and returns its
-table. Given `every`, it looks for new files at that interval until it is stopped. Running it into
-the same `output` again resumes where it left off.
+Each works off the plain files that have landed, at most `files_per_batch` at a time, or what another job
+has added to its table, and returns its own table. Given `every`, it looks for more at that interval until
+it is stopped. Running it into the same `output` again resumes where it left off.
 """
 
 from collections.abc import Callable

@@ -1,7 +1,6 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from itertools import count
 from threading import Lock
@@ -10,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airtally.session import with_defaults
 from airtally.sources.files import Location
 from airtally.sources.inputs import small_table
 from airtally.sources.scratch import fresh_folder, tidy_staging
@@ -26,7 +26,6 @@ _STATE_SETTINGS = {
     f"{_STATE_STORE}.providerClass": _ROCKSDB,
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = Lock()
 
 
 class Step(NamedTuple):
@@ -105,24 +104,11 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        with _state_settings(self.spark):
+        # A stream copies the session's settings when it starts.
+        with with_defaults(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", (self.checkpoint / step).path).start()
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts. Those that the user has made stay."""
-    with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_SETTINGS[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
-
-
 def _await_first(queries: list[StreamingQuery]) -> None:
     """Wait until one of the queries ends or fails, and stop the others."""
     try:

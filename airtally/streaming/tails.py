@@ -98,8 +98,10 @@ def tails_per_task(readings: DataFrame, size: int, keys: Sequence[str] = ("room_
             if sum(map(len, pending)) > _PENDING_ROWS:
                 rows, firsts = newest(pending)
                 pending = [rows] if len(rows) <= _PENDING_ROWS // 2 else []
-                yield from () if pending else [packed(rows, firsts)]
-        yield from [packed(*newest(pending))] if pending else ()
+                if not pending:
+                    yield packed(rows, firsts)
+        if pending:
+            yield packed(*newest(pending))
 
     schema = ", ".join([*(f"{name} long" for name in keys), "tail binary"])
     narrow = readings.select(*(F.col(name).cast("long") for name in keys), *READING.names)

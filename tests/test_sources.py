@@ -2,6 +2,7 @@
 
 import json
 import re
+from contextlib import ExitStack
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from airtally.ingest.dump import read_dump, write_dump
 from airtally.ingest.queries import import_measurement_dump
 from airtally.ingest.store import MeasurementStore, measurement_table
 from airtally.plans.maintenance import compact_table
+from airtally.session import with_defaults
 from airtally.sources import tables
 from airtally.sources.inputs import Inputs, SchemaError, small_table
 from airtally.sources.scratch import shared_folder, staged, tidy_but_for_result, tidy_staging
@@ -230,3 +232,14 @@ def test_a_dump_keeps_the_spelling_of_a_value_before_any_number_of_members(spark
     lines = (f'{{"value": {value}{others}, "_id": {number}}}' for number, value in enumerate(values))
     (tmp_path / "dump.json").write_text("\n".join(lines))
     assert tuples(read_dump(spark, str(tmp_path)), "measurement_id", "value") == list(enumerate(values))
+
+
+def test_overlapping_blocks_share_a_setting_and_respect_the_users(spark):
+    session, settings = spark.newSession(), {"spark.made.up": "1", "spark.chosen": "1"}
+    session.conf.set("spark.chosen", "2")
+    with ExitStack() as first, ExitStack() as second:
+        for block in (first, second):
+            block.enter_context(with_defaults(session, settings))
+        first.close()
+        assert [session.conf.get(name) for name in settings] == ["1", "2"]
+    assert [session.conf.get(name, None) for name in settings] == [None, "2"]
