@@ -10,6 +10,7 @@ from airtally.session import build_session
 from airtally.sources.schemas import SCHEMAS
 from tests import odd_site
 from tests.support import land
+from tests.together import Together
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +21,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run many tiny jobs, which never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests run many tiny jobs, which repay neither the optimising compiler nor a large nursery.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn1g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.log.level": "ERROR",
@@ -62,3 +63,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     for name in SCHEMAS:
         land(folder, name, odd_site.tables()[name] if name == "general_model" else [])
     return str(folder)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def together(request: pytest.FixtureRequest) -> Together:
+    return Together(request)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    group = pyfuncitem.funcargs["together"]
+    if pyfuncitem not in group.tests:
+        return None
+    group.run(pyfuncitem)
+    return True

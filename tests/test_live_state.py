@@ -60,7 +60,7 @@ def test_the_store_is_read_only_for_a_late_reading_behind_a_spoilt_tail(spark, s
 
 def test_a_restart_takes_up_new_rooms_and_models_from_the_store(spark, site):
     def check():
-        current = queries.stream_occupancy(spark, [f"{site}/recent", site], f"{site}/output")
+        current = queries.stream_occupancy(spark, [f"{site}/recent", site], f"{site}/output", 1)
         assert_same(current, defined("stream_occupancy", site))
 
     def arrive(*messages):
@@ -72,10 +72,11 @@ def test_a_restart_takes_up_new_rooms_and_models_from_the_store(spark, site):
     queries.collect_measurements(spark, site, f"{site}/output")
     arrive(co2(200, 2000, 600))
     check()
+    arrive(co2(201, 2005, 650))
     land(site, "rooms", [room(3, 500, 10**6)])
     land(site, "room_models", [co2_model(3, 0, 5.0)])
     check()
-    arrive(co2(201, 2010, 700))
+    arrive(co2(202, 2010, 700))
     check()
 
 
@@ -108,6 +109,7 @@ def test_each_reading_looks_back_over_what_had_arrived(seed, known_count, new_co
     np.testing.assert_array_equal(np.column_stack(columns), np.reshape(expected, (-1, len(columns))))
 
 
+@pytest.mark.alone
 def test_published_estimates_survive_batches_copies_and_a_crash(spark, tmp_path):
     folder, output, tables = str(tmp_path), str(tmp_path / "output"), odd_site.tables(seed=2)
     log = [co2(2**51 + i, 4000 + i - 7 * (i % 10 == 0), 500 + i % 13, "own") for i in range(300)]
@@ -125,6 +127,7 @@ def test_published_estimates_survive_batches_copies_and_a_crash(spark, tmp_path)
     assert published.where("predicted_occupancy_general IS NOT NULL").count() > 150
 
 
+@pytest.mark.alone
 def test_the_display_follows_the_publisher_across_stops_of_either(spark, tmp_path):
     folder, output = str(tmp_path), str(tmp_path / "output")
     for second, fragile in enumerate(["messages", "display_log", None]):

@@ -115,6 +115,7 @@ def test_a_job_for_one_room_gives_that_part_of_the_whole(spark, odd_dir, name):
     assert job(spark, odd_dir, room_id=-1).count() == 0
 
 
+@pytest.mark.alone
 def test_one_new_message_takes_few_jobs_and_reads_only_its_hours(spark, tmp_path):
     readings = [(i, "s", "co2", str(500 + i % 17), at(i * 30)) for i in range(30_000)]
     tables = {"measurements": readings, "messages": [], "room_changes": [], "rooms": [room(1, 0, 10**7)]}

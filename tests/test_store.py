@@ -48,6 +48,7 @@ def long_history(spark, tmp_path):
     return seeded
 
 
+@pytest.mark.alone
 def test_new_ids_read_nothing_and_an_old_one_only_its_file(spark, long_history):
     # Every file spans all ids, so only Bloom filters can rule any out.
     store, new = long_history("int(id % 20)"), 3 * STORED_ROWS
@@ -57,6 +58,7 @@ def test_new_ids_read_nothing_and_an_old_one_only_its_file(spark, long_history):
         assert work.rows_read <= stored * STORED_ROWS // 20 + 50
 
 
+@pytest.mark.alone
 def test_a_stray_id_beside_a_replayed_range_does_not_scan_the_ids_between(spark, long_history):
     store = long_history("int(id div 2000)")
     with work_of(spark) as work:
@@ -123,6 +125,7 @@ def test_the_archive_takes_what_no_recent_session_needs(spark, tmp_path):
     assert tuples(by_run) == [(None, 1), (at(2), 3), (at(7 * DAY), 3)]
 
 
+@pytest.mark.alone
 def test_archiving_can_be_stopped_at_every_step_and_repeated(spark, tmp_path):
     folder, output, store = sample_dir("sf0.001"), str(tmp_path), MeasurementStore(spark, str(tmp_path))
     store.seed(spark.read.parquet(f"{folder}/measurements.parquet"))

@@ -148,6 +148,21 @@ def test_a_running_stream_keeps_its_table_readable(spark, tmp_path):
             eventually(values, ["display_text"], [(f"CO2: {number} ppm",)])
 
 
+def test_a_running_camera_loop_finds_new_folders(spark, tmp_path):
+    def loop(session, folder, output, every):
+        photos = f"{folder}/photos"
+        queries.count_people_in_images(session, folder, photos, lambda: lambda _: [0], output, every=every)
+
+    land(tmp_path, "classes", [(0, "person")])
+    (tmp_path / "photos").mkdir()
+    sent = Table(spark, str(tmp_path / "output/outgoing_messages"))
+    with running(loop, spark, tmp_path):
+        eventually(sent, ["topic", "payload"], [])
+        (tmp_path / "photos/a").mkdir()
+        (tmp_path / "photos/a/first.ppm").write_bytes(b"P5\n1 1\n255\n\0")
+        eventually(sent, ["topic", "payload"], [("iot/devices/camera/a", "1")])
+
+
 def test_a_running_board_takes_up_rooms_and_models(spark, tmp_path):
     land(tmp_path, "measurements", [(i, "s", "co2", str(301 + i), at(i)) for i in range(100)])
     land(tmp_path, "rooms", [room(1, 0, 50), room(3, 0, 50, "silent")])

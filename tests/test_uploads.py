@@ -65,6 +65,7 @@ def test_a_quiet_folder_waits_for_its_turn(spark, tmp_path, upload, monkeypatch)
     assert take(source) == ([""], ["2.ppm"])
 
 
+@pytest.mark.alone
 def test_photos_in_day_folders_are_counted_once_across_crashes(spark, tmp_path, upload):
     land(tmp_path, "classes", [(0, "person")])
     folder, output = str(tmp_path), str(tmp_path / "output")
