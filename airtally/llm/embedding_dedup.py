@@ -124,10 +124,13 @@ def embedding_duplicates(
 
 
 def _search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame:
-    """Per tile and linked `node`: the rows that it `links` with there, and a `root` that it reaches."""
+    """Per tile and linked `node`: the rows that it `links` with there, and a `root` that it reaches.
+
+    A node without `copies` was planted by the audit. It searches too, but is no part of the index.
+    """
     placed = stored(_with_clusters(nodes, index)).withColumn("length", F.size("embedding"))
     members = placed.withColumn("cluster", F.explode("clusters"))
-    parts = F.ceil(F.count("*") / index.shard_rows).alias("parts")
+    parts = F.ceil(F.count_if(F.col("copies") > 0) / index.shard_rows).alias("parts")
     crowded = stored(salted(members, "node").groupBy("cluster").agg(parts, used_salts()).where("parts > 1"))
 
     tiles = _in_tiles(members, crowded).repartition(*_TILE).groupBy(*_TILE)
@@ -139,8 +142,9 @@ def _search(nodes: DataFrame, min_cosine: float, index: GraphIndex) -> DataFrame
 
 
 def _with_clusters(nodes: DataFrame, index: GraphIndex) -> DataFrame:
-    sample = bounded_sample(nodes, "embedding", index.max_training_rows).toArrow()["embedding"]
-    wanted = 1 if index.exhaustive else math.ceil(2 * nodes.count() * GraphIndex.overlap / index.shard_rows)
+    indexed = nodes.where("copies > 0")
+    sample = bounded_sample(indexed, "embedding", index.max_training_rows).toArrow()["embedding"]
+    wanted = 1 if index.exhaustive else math.ceil(2 * indexed.count() * GraphIndex.overlap / index.shard_rows)
     model = nodes.sparkSession.sparkContext.broadcast(ClustersByLength.fit(sample.combine_chunks(), wanted))
 
     def assign(embeddings: pa.Array) -> pa.Array:
@@ -159,9 +163,9 @@ def _in_tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
 
 def _adjacency_lists(tile: pa.Table, index: GraphIndex) -> pa.Table:
     """Build a shard's graph, and address each edge to every cluster that holds both its ends."""
-    if tile["low"][0] != tile["high"][0]:
+    shard = tile.filter((pc.field("low") == pc.field("high")) & (pc.field("copies") > 0)).sort_by("node")
+    if not len(shard):
         return _LISTS.empty_table()
-    shard = tile.sort_by("node")
     adjacency = build_graph(unit_vectors(shard["embedding"]).astype(np.float32), index.degree, index.alpha)
     clusters, names, lists = _clusters_of(shard), _short_names(shard), []
     for receiver in clusters.T:
@@ -182,26 +186,38 @@ def _short_names(rows: pa.Table) -> np.ndarray:
 
 
 class _Part(NamedTuple):
-    """The vectors of one part of a cluster, and the united graph as far as it stays among them."""
+    """The vectors of one part of a cluster, and the united graph as far as it stays among those `indexed`."""
 
     points: np.ndarray
-    adjacency: np.ndarray
+    indexed: np.ndarray
+    adjacency: np.ndarray | None
 
     @classmethod
     def of(cls, rows: pa.Table, lists: pa.Table) -> "_Part":
+        points, indexed = unit_vectors(rows["embedding"]), rows["copies"].to_numpy() > 0
+        if not len(rows := rows.filter(indexed)):
+            return cls(points, indexed, None)
         neighbours = lists["neighbours"].combine_chunks()
         sources = pc.index_in(lists["node"], rows["node"]).take(neighbours.value_parent_indices())
         targets = pc.index_in(neighbours.flatten(), pa.array(_short_names(rows)))
         edges = pa.table({"source": sources, "target": targets}).drop_null()
         adjacency = unite_edges(len(rows), edges["source"].to_numpy(), edges["target"].to_numpy())
-        return cls(unit_vectors(rows["embedding"]), adjacency)
+        return cls(points, indexed, adjacency)
 
     def found_by(self, other: "_Part", min_cosine: float, index: GraphIndex) -> np.ndarray:
-        if index.exhaustive:
-            return np.ones((len(other.points), len(self.points)), bool)
-        queries = None if other is self else other.points.astype(np.float32)
-        points = self.points.astype(np.float32)
-        return range_search(points, self.adjacency, queries, min_cosine - _SEARCH_SLACK, index.beam)
+        def search(queries: np.ndarray | None) -> np.ndarray:
+            points = self.points[self.indexed].astype(np.float32)
+            return range_search(points, self.adjacency, queries, min_cosine - _SEARCH_SLACK, index.beam)
+
+        found = np.full((len(other.points), len(self.points)), index.exhaustive)
+        if index.exhaustive or self.adjacency is None:
+            return found
+        in_graph = other.indexed & (other is self)
+        if in_graph.any():
+            found[np.ix_(in_graph, self.indexed)] = search(None)
+        if not in_graph.all():
+            found[np.ix_(~in_graph, self.indexed)] = search(other.points[~in_graph].astype(np.float32))
+        return found
 
 
 def _search_tile(tile: pa.Table, lists: pa.Table, min_cosine: float, index: GraphIndex) -> pa.Table:
