@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.session import with_defaults
 from airtally.sources.scratch import staged
 
 _SETTINGS = {
@@ -15,15 +16,8 @@ _SETTINGS = {
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffle files that took, and read the rows back."""
-    conf = rows.sparkSession.conf
-    before = {name: conf.get(name) for name in _SETTINGS}
-    try:
-        for name, value in _SETTINGS.items():
-            conf.set(name, value)
+    with with_defaults(rows.sparkSession, _SETTINGS):
         return staged(rows)
-    finally:
-        for name, value in before.items():
-            conf.set(name, value)
 
 
 def bounded_sample(rows: DataFrame, column: str, max_rows: int) -> DataFrame:

@@ -21,7 +21,7 @@ MIN_WORDS = 6
 MIN_EXPONENT = 4
 
 _RUN_FIELDS = ["start", "length", "period"]
-_SCHEMA = "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, text string"
+_SCHEMA = "doc_id long, n_words long, runs array<struct<start long, length long, period long>>, text string"
 
 
 def collapse_runs(

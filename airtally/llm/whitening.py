@@ -20,7 +20,7 @@ _NOT_FINITE = "array(double('NaN'), double('inf'), double('-inf'))"
 
 
 class Whitening(NamedTuple):
-    """A fit on `count` vectors: their mean, unit `axes` as columns, and the variance along each and in all."""
+    """A fit on `count` vectors: their mean, unit `axes` as columns, and the variance on each and in all."""
 
     count: int
     mean: np.ndarray

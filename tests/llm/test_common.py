@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from airtally.llm.common import arrays, linking
 from airtally.llm.common.prefix_sums import with_totals_before
 from airtally.llm.common.shared_keys import shared_keys
-from airtally.llm.common.staging import bounded_sample
+from airtally.llm.common.staging import bounded_sample, stored
 from airtally.llm.common.union_find import union_find
 from airtally.llm.common.workers import WordCache
 from airtally.operators.salting import with_group_values
 from airtally.sources.inputs import small_table
 from tests.llm.corpus import bag, components, words_of
+from tests.support import failing_once
 
 
 @pytest.fixture(scope="module")
@@ -137,3 +138,9 @@ def test_a_sample_is_bounded_and_ignores_partitioning(spark):
     sample = bag(bounded_sample(rows, "value", 50))
     assert len(set(sample)) == 50
     assert sample == bag(bounded_sample(rows.repartition(3), "value", 50))
+
+
+def test_union_find_survives_retried_tasks(spark, monkeypatch):
+    monkeypatch.setattr("airtally.llm.common.union_find.stored", lambda rows: stored(failing_once(rows)))
+    chain = spark.range(0, 8, 1, 2).selectExpr("id AS a", "id + 1 AS b")
+    assert bag(union_find(chain, links_per_task=4)) == [(node, 0) for node in range(1, 9)]

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from airtally.llm import queries
 from airtally.llm.common import linking
 from airtally.llm.line_dedup import dedup_lines
 from airtally.llm.minhash import MinHasher, pair_similarities, similarity_matrix
@@ -83,3 +84,12 @@ def test_ties_repeated_rows_long_texts_and_other_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_lines(spark, rows):
     assert bag(dedup_lines(documents(spark, rows)), "doc_id", "text") == rows
+
+
+def test_the_job_equals_all_pairs_with_its_default_bands(spark, tmp_path):
+    lines = [edited(line(25, seed % 60), seed % 4, 1000 + seed) for seed in range(210)]
+    rows = [(number, "\n".join(lines[number::70])) for number in range(70)]
+    documents(spark, rows).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = deduplicated(rows)
+    assert 40 < sum(removed for *_, removed in expected) < 150
+    assert bag(queries.line_dedup(spark, str(tmp_path))) == bag(expected)

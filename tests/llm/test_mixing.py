@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from airtally.llm.mixing import mix_sources, plan_mix
-from airtally.llm.queries import MIX
+from airtally.llm.queries import MIX, source_mix
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns, words_of
+from tests.support import sample_dir
 
 SOURCES = ["hot", "hot", "hot", "hot", "hot", "Zed", "abc", "abc", "", None, "￿", "🙂", "hot"]
 
@@ -71,3 +72,9 @@ def test_nothing_to_mix(spark):
     assert bag(plan_mix(documents(spark, [(1, None)]), **MIX), "size", "target", "taken") == [(0, 0.0, 0)]
     with pytest.raises(ValueError):
         plan_mix(documents(spark, []), [-1])
+
+
+def test_the_job_takes_its_share_of_the_sample_corpus(spark):
+    plan = source_mix(spark, sample_dir("sf0.001")).collect()
+    assert sum(row.taken for row in plan) == pytest.approx(1.5 * sum(row["size"] for row in plan), rel=1e-3)
+    assert all(row.taken <= 2 * row["size"] for row in plan)

@@ -86,7 +86,8 @@ def test_the_nested_runs_of_a_fibonacci_word_in_small_portions(monkeypatch):
 
 def test_odd_rows_and_overlapping_runs(any_session):
     chance = random.Random(0)
-    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "A a " * 4, "a b " * 3 + "a", ("x " * 6 + "y\n") * 4 + "x y " * 4]
+    texts = [*ODD_TEXTS, "a " * 5, "a " * 6, "A a " * 4, "a b " * 3 + "a"]
+    texts += [("x " * 6 + "y\n") * 4 + "x y " * 4]
     texts += [" ".join(chance.choices(["a", "a a a", "a b", "é"], k=40)) for _ in range(60)]
     rows = [*enumerate(texts), (8, "a " * 6), (None, "no no no no no no no")]
     found = collapse_runs(with_clashing_columns(documents(any_session, rows)).withColumn("runs", F.lit(1)))

@@ -1,12 +1,15 @@
 """Text signals, the label model, the rules and the classifier."""
 
+import math
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.llm import inputs, queries
+from airtally.llm import inputs, quality_classifier, queries
 from airtally.llm.label_model import fit_label_model
 from airtally.llm.quality_classifier import train_quality_classifier
 from airtally.llm.quality_rules import Rule, filter_quality, judge_quality
@@ -104,3 +107,54 @@ def test_verdicts_agree_with_labels_that_training_never_saw(spark, query):
     labelled = judged.join(inputs.read_corpus(spark, folder, "labels"), "doc_id")
     kept_share = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.95 and kept_share[0] < 0.1
+
+
+def test_the_label_model_equals_expectation_maximisation_row_by_row(spark):
+    chance = np.random.default_rng(3)
+    truth = chance.choice([1, -1], (150, 1), p=[0.7, 0.3])
+    votes = (truth * chance.choice([1, -1, 0], (150, 3), p=[0.6, 0.15, 0.25])).tolist()
+
+    def likelihood(row: list[int], label: int) -> float:
+        return math.prod(hit if vote == label else 1 - hit for vote, hit in zip(row, accuracies) if vote)
+
+    prior, accuracies = 0.5, [0.8] * 3
+    for _ in range(500):
+        odds = [prior * likelihood(row, 1) / ((1 - prior) * likelihood(row, -1)) for row in votes]
+        good = [ratio / (1 + ratio) for ratio in odds]
+        prior = (sum(good) + 1) / (len(good) + 2)
+        hits = [[p if vote > 0 else 1 - p for vote, p in zip(column, good) if vote] for column in zip(*votes)]
+        accuracies = [max(0.5, (sum(own) + 8) / (len(own) + 10)) for own in hits]
+    table = small_table(spark, [*map(tuple, votes)], "a int, b int, c int")
+    posterior = fit_label_model(table).posterior(F.struct("*"))
+    assert [quality for (quality,) in table.select(posterior).collect()] == pytest.approx(good, abs=1e-6)
+
+
+def plain_features(text: str) -> dict[tuple, float]:
+    words = words_of(text)
+    shapes = [re.sub("[a-z]", "a", re.sub("[A-Z]", "A", word)) for word in words]
+    shapes = [re.sub(r"(.)\1+", r"\1", shape) for shape in shapes]
+    phrases = list(zip(words, words[1:], words[2:]))
+    repeated = {at + step for at, it in enumerate(phrases) if phrases.count(it) > 1 for step in range(3)}
+    counts = Counter(("word", word.lower()) for word in words)
+    counts.update(("pair", *pair) for pair in zip([None, *shapes], shapes))
+    counts.update(("shape", shape, at in repeated) for at, shape in enumerate(shapes))
+    whole_text = {("bias",): 1.0, ("length", int(math.log2(len(words) + 1))): 1.0}
+    return {name: math.sqrt(count / len(words)) for name, count in counts.items()} | whole_text
+
+
+def test_the_hashed_scorer_equals_a_regression_on_named_features(spark):
+    rows = mixed_corpus(15)
+    texts, labels = [text for _, text in rows], [0.9 if doc_id % 5 else 0.2 for doc_id, _ in rows]
+    named = [plain_features(text) for text in texts]
+    names = list(set().union(*named))
+    features = np.array([[own.get(name, 0) for name in names] for own in named])
+    weights = ahead = np.zeros(len(names))
+    for step in range(150):
+        slope = features.T @ (1 / (1 + np.exp(-features @ ahead)) - labels) / len(rows) + 1e-5 * ahead
+        previous, weights = weights, ahead - 4 * len(rows) / np.square(features).sum() * slope
+        ahead = weights + step / (step + 3) * (weights - previous)
+
+    (fitted,) = quality_classifier._fit(1 << 22, [pa.record_batch({"text": texts, "quality": labels})])
+    hashed = quality_classifier.QualityClassifier(np.frombuffer(fitted[0][0].as_py()) / len(rows), None)
+    scores = [row.quality for row in hashed.score(documents(spark, rows).coalesce(1)).collect()]
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ weights)), abs=1e-4)

@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from airtally.llm import inputs, queries
+from airtally.llm import inputs, queries, token_output
+from airtally.llm.common.staging import stored
 from airtally.llm.text_encoder import TextEncoder
 from airtally.llm.token_files import TokenFile, TokenFileWriter, bits_for, pack_ids, unpack_ids
 from airtally.llm.token_output import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashing_columns
-from tests.support import sample_dir
+from tests.support import failing_once, sample_dir
 
 
 def encoded(name: str, rows: list[tuple]) -> list[tuple]:
@@ -97,3 +98,11 @@ def test_the_query_on_the_sample_table(spark):
 def test_an_empty_table(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), inputs.tokenizer_file(queries.WORD_TOKENIZER), 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+
+
+def test_files_of_a_failed_attempt_are_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_output, "stored", lambda files: stored(failing_once(files)))
+    rows = [(number, prose(30, number)) for number in range(9)]
+    write_token_files(documents(spark, rows), str(tmp_path), inputs.tokenizer_file(queries.WORD_TOKENIZER), 2)
+    assert len(list(tmp_path.glob("*.bin"))) == 2 * spark.read.parquet(f"{tmp_path}/manifest").count()
+    assert bag(read_token_files(spark, str(tmp_path))) == bag(encoded(queries.WORD_TOKENIZER, rows))
