@@ -40,14 +40,16 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80 percent of their five-word shingles.
 
-    Line dedup leaves of a near copy just what differs. A shortened document is therefore also compared by
-    the whole text that its id has in `sf_dir`. A pair that ties with the threshold links. Null and empty
-    texts link with nothing, texts of any length are taken whole, a repeated row stays once, and a null id
-    comes last. Extra columns are dropped, and an empty table gives an empty one.
+    Line dedup leaves of a near copy just what differs. A document that has lost over a fifth of the text
+    that its id has in `sf_dir` no longer stands for that text, and so is compared by both.
+
+    A pair that ties with the threshold links. Null and empty texts link with nothing, texts of any length are
+    taken whole, a repeated row stays once, and a null id comes last. Extra columns are dropped, and an empty
+    table gives an empty one.
     """
-    now = docs.select("doc_id", F.xxhash64("text").alias("mark")).dropna(subset="doc_id").distinct()
+    now = docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("chars_left"))
     both = read_corpus(spark, sf_dir).select("doc_id", "text").join(now.hint("shuffle_hash"), "doc_id")
-    whole = both.where(F.xxhash64("text") != F.col("mark"))
+    whole = both.where(F.col("chars_left") < 0.8 * F.length("text"))
     return drop_near_duplicates(docs.select(COLUMNS), words=5, min_jaccard=0.8, earlier=whole)
 
 
