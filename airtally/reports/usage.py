@@ -73,18 +73,22 @@ def resample(
 
     Readings first shrink to one row per grid instant. Values are then carried forward within
     blocks of a fixed number of instants, so no window grows with the sampling rate or the session.
+    A session's end is joined only to the blocks that reach beyond it, so no task gets a whole room.
     """
-    reach = max_age // step
+    reach, size = max_age // step, _GRID_STEPS_PER_BLOCK
+
+    def blocks(tick: str, ahead: int) -> Column:
+        return F.expr(f"explode(sequence({tick} - pmod({tick}, {size}), {tick} + {ahead}, {size}))")
+
     first_tick = cell_of(F.col("datetime") + duration(step - MICROSECOND), step)
     entry = F.struct(*TIME_ORDER, "reading")
     newest = (F.max(F.when(F.col("type") == kind, entry)).alias(kind) for kind in (CO2, CAMERA))
     ticks = readings.groupBy("room_id", first_tick.alias("tick")).agg(*newest)
 
-    size = _GRID_STEPS_PER_BLOCK
-    blocks = F.expr(f"explode(sequence(tick - tick % {size}, tick + {reach}, {size}))")
     in_block = Window.partitionBy("room_id", "block").orderBy("tick")
     carried = {kind: F.last(kind, ignorenulls=True).over(in_block) for kind in (CO2, CAMERA)}
     last_ticks = rooms.select("room_id", cell_of(F.col("end_measurements"), step).alias("last_tick"))
+    last_blocks = last_ticks.withColumn("block", blocks("last_tick", reach + 1))
     until = F.least(F.col("next_tick") - 1, F.col("tick") + reach, F.col("block") + (size - 1), "last_tick")
     oldest = F.col("grid_at") - duration(max_age)
     values = {
@@ -92,9 +96,9 @@ def resample(
         for kind in (CO2, CAMERA)
     }
     return (
-        ticks.withColumn("block", blocks)
+        ticks.withColumn("block", blocks("tick", reach))
         .withColumns({**carried, "next_tick": F.lead("tick").over(in_block)})
-        .join(last_ticks, "room_id")
+        .join(last_blocks, ["room_id", "block"], "left")
         .withColumns({"since": F.greatest("tick", "block"), "until": until})
         .where("since <= until")
         .withColumn("tick", F.explode(F.sequence("since", "until")))
