@@ -17,7 +17,7 @@ from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from airtally.llm.common.arrays import list_array
 from airtally.session import task_count
@@ -33,24 +33,26 @@ _MATRIX = to_arrow_type(MatrixUDT())
 
 
 class CentredRows:
-    """Rows of `vec_id` and `vector`, less `centre`, packed into numbered blocks in the shared folder.
+    """Each row's `vector`, less `centre`, packed into numbered blocks in the shared folder.
 
     Each task packs the rows that it reads and fills its last block with zeros, which add nothing to a
-    product. The rows therefore need neither a shuffle nor a global index.
+    product. The rows therefore need neither a shuffle nor a global index. Their other columns are listed
+    beside each block as its `labels`.
     """
 
     def __init__(self, vectors: DataFrame, centre: np.ndarray):
         self.spark, self.width = vectors.sparkSession, len(centre)
         self.height = height = max(1, BLOCK_BYTES // centre.nbytes)
+        self._labels = vectors.drop("vector").schema
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place, rows in enumerate(_in_portions(batches, height)):
                 block = np.zeros((height, len(centre)))
                 block[: len(rows)] = rows["vector"].flatten().to_numpy().reshape(len(rows), -1) - centre
-                ids = list_array(rows["vec_id"], [len(rows)])
-                yield pa.record_batch({"place": [place], "ids": ids, "matrix": _as_matrix(block)})
+                labels = list_array(rows.drop_columns("vector").to_struct_array(), [len(rows)])
+                yield pa.record_batch({"place": [place], "matrix": _as_matrix(block), "labels": labels})
 
-        packed = vectors.mapInArrow(pack, _with_matrix("place long, ids array<long>"))
+        packed = vectors.mapInArrow(pack, _with_matrix("place long").add("labels", ArrayType(self._labels)))
         self._packed = staged(packed.withColumn("task", F.spark_partition_id()))
         self._blocks_per_task = sorted(self._packed.groupBy("task").count().collect())
 
@@ -64,7 +66,7 @@ class CentredRows:
         return total
 
     def project(self, basis: np.ndarray, name: str) -> DataFrame:
-        """Each row's `vec_id`, and under `name` its product with `basis`."""
+        """Each row's other columns, and under `name` its product with `basis`."""
         return reduce(DataFrame.union, (self._project(*panel, basis, name) for panel in self._panels()))
 
     def _project(self, blocks: DataFrame, count: int, basis: np.ndarray, name: str) -> DataFrame:
@@ -79,15 +81,15 @@ class CentredRows:
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (block for batch in batches for block in batch.to_struct_array()):
-                rows = _as_array(block["product"])[: len(block["ids"])]
+                rows = _as_array(block["product"])[: len(block["labels"])]
                 products = list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))
-                yield pa.record_batch({"vec_id": block["ids"].values, name: products})
+                yield pa.RecordBatch.from_struct_array(block["labels"].values).append_column(name, products)
 
         copies = self.spark.range(0, lanes, 1, tasks).mapInArrow(copy_basis, _with_matrix("id long"))
         left = _block_matrix(blocks, "block", f"block % {lanes}", (self.height, self.width), (count, lanes))
         product = left.multiply(_block_matrix(copies, "id", "id", basis.shape, (lanes, lanes)))
-        named = _blocks_of(product).join(blocks.select("block", "ids"), "block")
-        return named.mapInArrow(unpack, f"vec_id long, {name} array<double>")
+        named = _blocks_of(product).join(blocks.select("block", "labels"), "block")
+        return named.mapInArrow(unpack, StructType([*self._labels]).add(name, ArrayType(DoubleType())))
 
     def _panels(self) -> Iterator[tuple[DataFrame, int]]:
         """The blocks of consecutive tasks, numbered from 0 in `block`, and how many they are."""

@@ -5,14 +5,17 @@ packed into a block matrix once. Its scatter, a square of the vectors' length, i
 decomposes, and a second product projects the same blocks.
 """
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.block_matrices import CentredRows
-from airtally.sources.scratch import staged
+from airtally.llm.common.staging import stored
+from airtally.sources.scratch import tidy_but_for_result
 
 COMPONENTS = 32
 
@@ -38,22 +41,24 @@ class Whitening(NamedTuple):
         """Each axis's share of the total variance."""
         return self.variances / self.total_variance
 
-    def apply(self, embeddings: DataFrame, column: str = "embedding") -> DataFrame:
+    def apply(self, embeddings: DataFrame, column: str = "embedding", keep: Sequence[str] = ()) -> DataFrame:
         """Whiten other rows, such as search queries, in the same way. They are treated as in `whiten`."""
-        vectors = usable_vectors(embeddings, column, len(self.mean))
+        vectors = usable_vectors(embeddings, column, len(self.mean), keep)
         if not self.variances.size or vectors.isEmpty():
             return _without_axes(vectors)
         return CentredRows(vectors, self.mean).project(self.matrix, "whitened")
 
 
 class Whitened(NamedTuple):
-    """The `rows` of `vec_id` and `whitened`, and the `fit` that gave them."""
+    """The `rows` of `vec_id`, the kept columns and `whitened`, and the `fit` that gave them."""
 
     rows: DataFrame
     fit: Whitening
 
 
-def whiten(embeddings: DataFrame, components: int = COMPONENTS, column: str = "embedding") -> Whitened:
+def whiten(
+    embeddings: DataFrame, components: int = COMPONENTS, column: str = "embedding", keep: Sequence[str] = ()
+) -> Whitened:
     """Fit on all usable vectors and project them onto at most `components` axes, by falling variance.
 
     The covariance has the divisor n, and rows are centred before they are multiplied, so a large common
@@ -63,23 +68,49 @@ def whiten(embeddings: DataFrame, components: int = COMPONENTS, column: str = "e
 
     A vector that is null or empty, holds a null or non-finite entry, or has another length than most gives
     no row; of equally common lengths, the greater counts. Every other row gives one and counts in the fit,
-    also if it is repeated or its `vec_id` is null. An empty table gives no rows. Other columns are ignored.
+    also if it is repeated or its `vec_id` is null. An empty table gives no rows.
+
+    The columns in `keep`, such as a label, stay with their rows, which saves a join on `vec_id`. They must
+    not be named `vec_id`, `vector` or `whitened`. Other columns are ignored, whatever their names.
     """
-    vectors, count, mean = _with_mean(embeddings, column)
-    if not count:
-        return Whitened(_without_axes(vectors), Whitening(0, mean, np.zeros((0, 0)), np.zeros(0), 0.0))
-    centred = CentredRows(vectors, mean)
-    spread = centred.scatter() / count
-    fit = Whitening(count, mean, *_principal_axes(spread, mean, components), float(spread.trace()))
-    if not fit.variances.size:
-        return Whitened(_without_axes(vectors), fit)
-    return Whitened(staged(centred.project(fit.matrix, "whitened")), fit)
+    vectors, count, mean = _with_mean(embeddings, column, keep)
+    fit = Whitening(0, mean, np.zeros((0, 0)), np.zeros(0), 0.0)
+
+    @tidy_but_for_result
+    def fit_and_project() -> DataFrame:
+        nonlocal fit
+        centred = CentredRows(vectors, mean)
+        spread = centred.scatter() / count
+        fit = Whitening(count, mean, *_principal_axes(spread, mean, components), float(spread.trace()))
+        if not fit.variances.size:
+            return _without_axes(vectors)
+        return stored(centred.project(fit.matrix, "whitened"))
+
+    rows = fit_and_project() if count else _without_axes(vectors)
+    return Whitened(rows, fit)
 
 
 def covariance(embeddings: DataFrame, column: str = "embedding") -> np.ndarray:
-    """The covariance, with divisor n, of the vectors that `whiten` would fit on."""
+    """The covariance, with divisor n, of the vectors that `whiten` would fit on.
+
+    Each task sums the products of its own centred rows, so no row is written or shuffled. No block matrix
+    takes part, which makes this an independent check of a whitening.
+    """
     vectors, count, mean = _with_mean(embeddings, column)
-    return CentredRows(vectors, mean).scatter() / count if count else np.zeros((0, 0))
+    if not count:
+        return np.zeros((0, 0))
+    width = len(mean)
+
+    def scatter_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scatter = np.zeros((width, width))
+        for batch in batches:
+            centred = batch["vector"].flatten().to_numpy().reshape(-1, width) - mean
+            scatter += centred.T @ centred
+        yield pa.record_batch({"place": np.arange(scatter.size), "product": scatter.ravel()})
+
+    parts = vectors.select("vector").mapInArrow(scatter_of_task, "place long, product double")
+    sums = parts.groupBy("place").agg(F.sum("product").alias("product")).toArrow().sort_by("place")
+    return sums["product"].to_numpy().reshape(width, width) / count
 
 
 def identity_error(whitened: DataFrame) -> float:
@@ -88,23 +119,29 @@ def identity_error(whitened: DataFrame) -> float:
     return float(np.abs(measured - np.eye(len(measured))).max(initial=0))
 
 
-def usable_vectors(embeddings: DataFrame, column: str = "embedding", length: int | None = None) -> DataFrame:
-    """`vec_id` and `vector`, in doubles, where that has only finite entries: some, or exactly `length`."""
+def usable_vectors(
+    embeddings: DataFrame, column: str = "embedding", length: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """`vec_id`, `keep` and `vector`, in doubles, where that has only finite entries: some, or `length`."""
+    if taken := {"vec_id", "vector", "whitened"}.intersection(name.lower() for name in keep):
+        raise ValueError(f"Rename {sorted(taken)} in order to keep them.")
     vector = F.col(column).cast("array<double>").alias("vector")
-    vectors = embeddings.select(F.col("vec_id").cast("long"), vector)
+    vectors = embeddings.select(F.col("vec_id").cast("long"), *keep, vector)
     has_length = F.size("vector") > 0 if length is None else F.size("vector") == max(length, 1)
     # With a null entry the overlap is unknown, which also drops the row.
     return vectors.where(has_length & ~F.arrays_overlap("vector", F.expr(_NOT_FINITE)))
 
 
-def _with_mean(embeddings: DataFrame, column: str) -> tuple[DataFrame, int, np.ndarray]:
+def _with_mean(
+    embeddings: DataFrame, column: str, keep: Sequence[str] = ()
+) -> tuple[DataFrame, int, np.ndarray]:
     """The usable vectors of the most common length, their number and their mean."""
     entries = usable_vectors(embeddings, column).selectExpr("size(vector) AS length", "posexplode(vector)")
     per_place = entries.groupBy("length", "pos").agg(F.count("*").alias("rows"), F.avg("col").alias("mean"))
     means = F.array_sort(F.collect_list(F.struct("pos", "mean")))["mean"]
     per_length = per_place.groupBy("length", "rows").agg(means)
     length, count, mean = per_length.orderBy(F.desc("rows"), F.desc("length")).first() or (0, 0, [])
-    return usable_vectors(embeddings, column, length), count, np.array(mean)
+    return usable_vectors(embeddings, column, length, keep), count, np.array(mean)
 
 
 def _principal_axes(spread: np.ndarray, mean: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,4 +155,4 @@ def _principal_axes(spread: np.ndarray, mean: np.ndarray, most: int) -> tuple[np
 
 
 def _without_axes(vectors: DataFrame) -> DataFrame:
-    return vectors.select("vec_id", F.array().cast("array<double>").alias("whitened"))
+    return vectors.drop("vector").withColumn("whitened", F.array().cast("array<double>"))

@@ -10,7 +10,7 @@ from airtally.llm import block_matrices, queries
 from airtally.llm.whitening import covariance, identity_error, whiten
 from airtally.sources.inputs import small_table
 from tests.llm.corpus import bag
-from tests.support import sample_dir
+from tests.support import failing_once, sample_dir
 
 UNUSABLE = [None, [], [1.0, None, 2.0], [1.0, math.nan, 2.0], [-math.inf, 0.0, 0.0], [1.0, 2.0]]
 
@@ -75,3 +75,22 @@ def test_the_sample_embeddings_come_out_white(spark):
     whitened = queries.whitened_embeddings(spark, sample_dir("sf0.001"))
     assert np.cov(matrix_of(whitened).T, bias=True) == pytest.approx(np.eye(32), abs=1e-9)
     assert covariance(whitened, "whitened") == pytest.approx(np.eye(32), abs=1e-9)
+
+
+def test_kept_columns_stay_with_rows_whose_ids_repeat(spark):
+    points = correlated(30, 3)
+    given = [(place % 2 or None, point, place, None) for place, point in enumerate(points.tolist())]
+    table = small_table(spark, given, "vec_id long, embedding array<double>, place int, labels string")
+    rows, fit = whiten(table.repartition(3), keep=["place", "labels"])
+    for whitened in (rows, fit.apply(table, keep=["place", "labels"])):
+        found = whitened.orderBy("place").collect()
+        assert [row[:3] for row in found] == [(vec_id, place, None) for vec_id, _, place, _ in given]
+        np.testing.assert_allclose([row.whitened for row in found], plain_whitening(points, 3), atol=1e-9)
+    with pytest.raises(ValueError, match="vector"):
+        whiten(table.withColumnRenamed("place", "vector"), keep=["vector"])
+
+
+def test_the_covariance_far_from_the_origin_counts_retried_tasks_once(strained):
+    points = correlated(300, 4) + 1e9
+    rows = failing_once(embeddings(strained, enumerate(points.tolist() + UNUSABLE)).repartition(2))
+    np.testing.assert_allclose(covariance(rows), np.cov(points.T, bias=True), atol=1e-9)
