@@ -10,22 +10,19 @@ import re
 import time
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
-from itertools import batched
-from urllib.parse import unquote
+from functools import partial, reduce
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally.operators.pruning import key_filter
 from airtally.session import task_count
-from airtally.sources.files import Location, open_in_task
+from airtally.sources.files import Location
 from airtally.sources.inputs import small_table
-from airtally.sources.scratch import staged_with
+from airtally.sources.listing import FILE, as_file, entries_of, visit_folders, with_content, with_path
+from airtally.sources.scratch import staged, staged_with
 from airtally.sources.tables import DELETED, Table
 from airtally.vision.photos import HIDDEN, described_files, matches
 
@@ -35,11 +32,9 @@ TURNS_PER_QUIET_FOLDER = 64
 
 # File systems round their times, so a younger one may hide a further change and does not serve as an offset.
 _SETTLED_AFTER_SECONDS = 2
-_ROWS_PER_BATCH = 10_000
 
-_FILE = "name string, modificationTime timestamp, length bigint"
-_OFFSET = f"folder string, modified bigint, listed_at double, skipped array<struct<{_FILE}>>"
-_FINDING = f"kind string, {_OFFSET}, {_FILE}"
+_OFFSET = f"folder string, modified bigint, listed_at double, skipped array<struct<{FILE}>>"
+_FINDING = f"kind string, {_OFFSET}, {FILE}"
 
 
 class Uploads:
@@ -73,32 +68,23 @@ class Uploads:
             due = findings.where("kind = 'subfolder'").join(known, "folder", "left_anti")
 
     def new_batches(self, findings: DataFrame, size: int | None) -> Iterator[tuple[DataFrame, int]]:
-        """Record the files that are new, at most `size` at a time, and yield each as `last_batch`."""
-        new = findings.where("kind = 'file'").select("folder", *StructType.fromDDL(_FILE).names)
-        in_listed_folders = key_filter(findings.where("kind = 'listed'"), "folder")
-        while True:
-            if self.files.version():
-                new = new.join(in_listed_folders(self.files.read()), self.files.key, "left_anti")
-            new, left = staged_with(new, files=F.count("*"))
-            if left["files"] or not self.files.version():
-                self.files.append(new.orderBy("modificationTime").limit(size) if size else new)
-                yield self.last_batch()
-            if not size or (left["files"] or 0) <= size:
-                return
+        """Record the new files, oldest first and at most `size` at a time, and yield each `last_batch`."""
+        new = findings.where("kind = 'file'").select("folder", *StructType.fromDDL(FILE).names)
+        if self.files.version():
+            in_listed_folders = key_filter(findings.where("kind = 'listed'"), "folder")
+            new = new.join(in_listed_folders(self.files.read()), self.files.key, "left_anti")
+        new, found = staged_with(new, files=F.count("*"))
+        if not found["files"] and self.files.version():
+            return
+        for batch in _oldest_first(new, size) if size and (found["files"] or 0) > size else [new]:
+            self.files.append(batch)
+            yield self.last_batch()
 
     def last_batch(self) -> tuple[DataFrame, int]:
         """The files of the last batch with their content, null for one that has gone, and its number."""
-        number, uri = self.files.version(), self.uri
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = open_in_task(uri)
-            for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
-                content = _content(files, f"{root}{row['folder'][0].as_py()}/{row['name'][0].as_py()}")
-                yield row.append_column("content", pa.array([content], pa.binary()))
-
-        tasks = min(self.files.written().last, task_count(self.spark)) or 1
+        number, tasks = self.files.version(), min(self.files.written().last, task_count(self.spark)) or 1
         batch = self.files.appended(number - 1, number).repartition(tasks)
-        return self._described(batch.mapInArrow(read, f"folder string, {_FILE}, content binary")), number
+        return self._described(with_content(batch, self.uri)), number
 
     def advance(self, findings: DataFrame) -> None:
         """Save the offsets of the listed folders. Call this once their files have been handled."""
@@ -111,20 +97,26 @@ class Uploads:
         return self._described(files.withColumn("content", F.lit(None)))
 
     def _visited(self, offsets: DataFrame) -> DataFrame:
-        uri, pattern, schema = self.uri, self.pattern, to_arrow_schema(StructType.fromDDL(_FINDING))
+        dealt = offsets.repartition(self.spark.sparkContext.defaultParallelism)
+        return visit_folders(dealt, self.uri, partial(_visit, pattern=self.pattern), _FINDING)
 
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, root = open_in_task(uri)
-            due = (offset for batch in batches for offset in batch.to_pylist())
-            findings = (finding for offset in due for finding in _visit(files, root, offset, pattern))
-            for rows in batched(findings, _ROWS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(rows, schema)
+    def _described(self, files: DataFrame) -> DataFrame:
+        return described_files(with_path(files, self.uri), keep_empty=True)
 
-        return offsets.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(visit, _FINDING)
 
-    def _described(self, files: DataFrame) -> DataFrame:
-        path = F.concat(F.lit(unquote(self.uri)), "folder", F.lit("/"), "name")
-        return described_files(files.withColumn("path", path), keep_empty=True)
+def _oldest_first(backlog: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Batches of `size` files. The backlog is sorted and numbered once, and a batch reads only its pages."""
+    places = {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    in_order = staged(backlog.orderBy("modificationTime", "folder", "name").withColumns(places))
+    start, missing = 0, size
+    # Ids have gaps only between tasks, so a batch is a range of them that may reach over several.
+    for _, first, last in sorted(in_order.groupBy("task").agg(F.min("id"), F.max("id")).collect()):
+        while (end := first + missing - 1) <= last:
+            yield in_order.where(F.col("id").between(start, end)).drop(*places)
+            start, first, missing = end + 1, end + 1, size
+        missing -= last - first + 1
+    if missing < size:
+        yield in_order.where(F.col("id") >= start).drop(*places)
 
 
 def _visit(files: FileSystem, root: str, offset: dict, pattern: str) -> Iterator[dict]:
@@ -140,12 +132,12 @@ def _visit(files: FileSystem, root: str, offset: dict, pattern: str) -> Iterator
         if not any(file.size for file in files.get_file_info(empty)):
             return
     skipped = []
-    for entry in files.get_file_info(FileSelector(root + folder, allow_not_found=True)):
+    for entry in entries_of(files, root + folder):
         name = entry.base_name
         if entry.type == FileType.Directory:
             yield {"kind": "subfolder", "folder": f"{folder}/{name}"}
         elif entry.is_file and matches(name, pattern):
-            file = {"name": name, "modificationTime": entry.mtime, "length": entry.size}
+            file = as_file(entry)
             if entry.size and not re.search(HIDDEN, f"{folder}/{name}"):
                 yield {"kind": "file", "folder": folder, **file}
             else:
@@ -153,11 +145,3 @@ def _visit(files: FileSystem, root: str, offset: dict, pattern: str) -> Iterator
     has_settled = status.mtime_ns and abs(now - status.mtime_ns / 1e9) > _SETTLED_AFTER_SECONDS
     modified = status.mtime_ns if has_settled else None
     yield {"kind": "listed", "folder": folder, "modified": modified, "listed_at": now, "skipped": skipped}
-
-
-def _content(files: FileSystem, path: str) -> bytes | None:
-    try:
-        with files.open_input_file(path) as file:
-            return file.read()
-    except FileNotFoundError:
-        return None

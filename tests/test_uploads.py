@@ -8,7 +8,7 @@ import pytest
 from airtally.streaming import uploads
 from airtally.streaming.queries import count_people_in_images
 from airtally.streaming.uploads import Uploads
-from tests.support import at, crash_at, land, tuples
+from tests.support import at, crash_at, land, tuples, work_of
 
 PIXEL = b"P5\n1 1\n255\n\0"
 
@@ -65,6 +65,37 @@ def test_a_quiet_folder_waits_for_its_turn(spark, tmp_path, upload, monkeypatch)
     assert take(source) == ([""], ["2.ppm"])
 
 
+def backlog(session, tmp_path, upload, count):
+    """Photos of three cameras whose names rise with their times, and what a first look finds of them."""
+    for number in range(count):
+        upload(name := f"{number % 3}/{number:02}.ppm")
+        os.utime(tmp_path / "photos" / name, (0, number + 1))
+    source = Uploads(session, str(tmp_path / "photos"), "*.ppm", str(tmp_path / "output"))
+    return source, source.look(0)
+
+
+def test_a_backlog_is_taken_oldest_first_in_full_batches_across_a_stop(spark, tmp_path, upload):
+    def numbers(batch):
+        return [int(name[:2]) for (name,) in tuples(batch[0], "file_name")]
+
+    in_many_tasks = spark.newSession()
+    in_many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    source, findings = backlog(in_many_tasks, tmp_path, upload, 17)
+    taken = [numbers(next(source.new_batches(findings, 5)))]
+    taken += map(numbers, source.new_batches(source.look(0), 5))
+    assert taken == [list(range(17))[first : first + 5] for first in range(0, 17, 5)]
+
+
+@pytest.mark.alone
+def test_each_further_batch_of_a_backlog_takes_one_job(spark, tmp_path, upload):
+    source, findings = backlog(spark, tmp_path, upload, 12)
+    batches = source.new_batches(findings, 2)
+    next(batches)
+    with work_of(spark) as work:
+        assert [number for _, number in batches] == [2, 3, 4, 5, 6]
+    assert work.jobs <= 5
+
+
 @pytest.mark.alone
 def test_photos_in_day_folders_are_counted_once_across_crashes(spark, tmp_path, upload):
     land(tmp_path, "classes", [(0, "person")])
