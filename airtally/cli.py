@@ -64,6 +64,7 @@ _OPTION_HELP = {
     "shard_rows": "how many train rows one task learns from",
     "single_topic": "publish on the display's topic instead of each sensor's own",
     "spike_ppm": "how far from the local median a reading must be to be a spike",
+    "store_dir": "the folder of the measurement store and its archive",
     "stride": "keep every n-th row and column",
     "stuck_readings": "how many equal readings in a row mean that a sensor is stuck",
     "tokenizer_dir": "the folder of vocabulary files, instead of $TOKENIZER_DIR",

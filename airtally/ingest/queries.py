@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.ingest import archive, dump, messages, readings
+from airtally.ingest import archive, dump, messages, readings, restoring
 from airtally.ingest.store import MeasurementStore, measurement_table
+from airtally.rooms.sessions import select_room
 from airtally.sources.inputs import DataDir, Inputs, read_tables, small_table
 from airtally.sources.scratch import fresh_folder, tidy_staging
 from airtally.sources.tables import Table
@@ -57,6 +58,24 @@ def archive_measurements(
     return archive.with_archived(store)
 
 
+@tidy_staging()
+def restore_archived_rooms(
+    spark: SparkSession,
+    data_dir: DataDir,
+    store_dir: str,
+    output: str | None = None,
+    room_id: int | None = None,
+) -> DataFrame:
+    """Gather the whole sessions of all rooms or one from a store and its archive, to train or audit again.
+
+    `output` gets the tables `rooms` and `measurements`, and so serves other jobs as their first data folder.
+    Returns the measurements. The store and the archive stay as they are.
+    """
+    rooms = select_room(Inputs(spark, data_dir)["rooms"], room_id)
+    output = output or fresh_folder(spark, "restore_archived_rooms")
+    return restoring.restore(MeasurementStore(spark, store_dir), rooms, output).read()
+
+
 def import_measurement_dump(spark: SparkSession, dump_dir: str, output: str | None = None) -> DataFrame:
     """Replace the table `measurements` by a document store's JSON dump, whose values have no fixed type."""
     table = measurement_table(spark, output or fresh_folder(spark, "import_measurement_dump"))

@@ -22,13 +22,20 @@ def measurements_during(
     store: MeasurementStore, rooms: DataFrame, margin: timedelta = timedelta(0)
 ) -> DataFrame:
     """At least the measurements of these sessions, widened by `margin`, from as few files as possible."""
+    return rows_during(store.measurements, rooms, margin)
+
+
+def rows_during(measurements: Table, rooms: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """`measurements_during` for any table of measurements, such as the archive."""
     spans = proper(sessions_by_device(rooms), ["device_id"])
     start, end = F.col("start") - duration(margin), F.col("end") + duration(margin)
     if (listed := if_few(spans.select("device_id", start, end))) is not None:
         devices = sorted({device for device, _, _ in listed})
-        return _stored_during(store, [span for _, *span in listed]).where(F.col("device_id").isin(devices))
+        during = _stored_during(measurements, [span for _, *span in listed])
+        return during.where(F.col("device_id").isin(devices))
     by_first_day = spans.groupBy(start.cast("date")).agg(F.min(start), F.max(end))
-    return matching(_stored_during(store, [span for _, *span in by_first_day.collect()]), spans, "device_id")
+    during = _stored_during(measurements, [span for _, *span in by_first_day.collect()])
+    return matching(during, spans, "device_id")
 
 
 def keep_rooms_in_step(
@@ -65,12 +72,12 @@ def keep_rooms_in_step(
     )
 
 
-def _stored_during(store: MeasurementStore, spans: list[list[datetime]]) -> DataFrame:
+def _stored_during(measurements: Table, spans: list[list[datetime]]) -> DataFrame:
     if not spans:
-        return store.measurements.read([])
+        return measurements.read([])
     first, last, days = min(start for start, _ in spans), max(end for _, end in spans), None
     ranges = [range(start.toordinal(), end.toordinal() + 1) for start, end in spans]
     if max(map(len, ranges)) <= MAX_LISTED:
         days = sorted(map(date.fromordinal, set().union(*ranges)))
-    rows = store.measurements.read(days, first.date(), last.date())
+    rows = measurements.read(days, first.date(), last.date())
     return rows.where(F.col("datetime").between(instant(first), instant(last)))
