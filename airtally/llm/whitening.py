@@ -125,7 +125,8 @@ def usable_vectors(
     """`vec_id`, `keep` and `vector`, in doubles, where that has only finite entries: some, or `length`."""
     if taken := {"vec_id", "vector", "whitened"}.intersection(name.lower() for name in keep):
         raise ValueError(f"Rename {sorted(taken)} in order to keep them.")
-    vector = F.col(column).cast("array<double>").alias("vector")
+    # No filter is pushed below a generator. Without one, each condition would compute the vector anew.
+    vector = F.explode(F.array(F.col(column).cast("array<double>"))).alias("vector")
     vectors = embeddings.select(F.col("vec_id").cast("long"), *keep, vector)
     has_length = F.size("vector") > 0 if length is None else F.size("vector") == max(length, 1)
     # With a null entry the overlap is unknown, which also drops the row.
