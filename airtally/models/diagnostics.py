@@ -12,7 +12,7 @@ from airtally.models.network import Network
 from airtally.models.occupancy import Estimator
 from airtally.models.scaling import standardized, with_scaling
 from airtally.models.scoring import GENERAL_ESTIMATE, ROOM_ESTIMATE, feature_matrix, score, score_by_room
-from airtally.operators.salting import first_per_key, join_spread
+from airtally.operators.salting import first_per_key, join_stored
 from airtally.operators.series import Series
 
 OUTLIER_DEVIATIONS = 3
@@ -95,7 +95,7 @@ def audit_models(training_sets: DataFrame, rooms: DataFrame, room_models: DataFr
     saved = room_models.select("room_id", "saved_at")
     is_new = F.expr("saved_at IS NULL OR datetime > saved_at")
     counts = (
-        join_spread(training_sets, saved, "room_id", "measurement_id", "left")
+        join_stored(training_sets, saved, "room_id", "measurement_id", "left")
         .groupBy("room_id")
         .agg(F.count("*").alias("labelled_rows"), F.count_if(is_new).alias("new_rows"))
     )
