@@ -44,7 +44,8 @@ class Estimator:
         readings = sensor_series(measurements, rooms)
         series = by_room(readings)
         # The models join the shuffle that orders the readings, so the features never need one.
-        padded = with_models(series.pad(readings, before=WARM_UP_ROWS), series, self.room_models)
+        padded = series.pad(readings, before=WARM_UP_ROWS)
+        padded = series.dealt(with_models(padded, series, self.room_models))
         rows = with_changes_of_padded(padded, series).where(is_complete() | F.col("mean").isNotNull())
         return score_behind_models(rows, self.general, ROW_KEYS)
 

@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
             # The tests run many tiny jobs, which repay neither the optimising compiler nor a large nursery.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn1g",
             "spark.ui.showConsoleProgress": "false",
+            # `work_of` looks up every stage of its jobs, and a full status store drops skipped ones at once.
+            "spark.ui.retainedStages": "100000",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.log.level": "ERROR",
         }
