@@ -72,7 +72,7 @@ def sensor_faults(
     present = F.expr(" + ".join(f"int(around[{at}] IS NOT NULL)" for at in range(len(neighbours))))
     median = F.expr("(around[int((present - 1) / 2)] + around[int(present / 2)]) / 2")
     flagged = (
-        series.pad(readings, reach, reach)
+        series.dealt(series.pad(readings, reach, reach))
         .withColumns({"around": F.sort_array(F.array(*neighbours), asc=False), "run": run})
         .withColumn("present", present)
         .withColumn("local_median", median)

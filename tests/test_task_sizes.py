@@ -3,6 +3,7 @@
 import pytest
 
 from airtally.features.changes import by_room, with_changes
+from airtally.reports import devices
 from airtally.session import ROWS_PER_TASK_SETTING, task_count
 from tests.support import at, table, tuples
 
@@ -36,3 +37,7 @@ def test_changes_along_a_room(spark, small_tasks):
         return with_changes(rows, by_room(rows)).select("measurement_id", "co2_change_900s")
 
     assert_spread_and_unchanged(changes, spark, small_tasks)
+
+
+def test_sensor_faults(spark, small_tasks):
+    assert_spread_and_unchanged(devices.sensor_faults, spark, small_tasks)
