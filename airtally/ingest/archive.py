@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.times import instant
-from airtally.ingest.store import MeasurementStore, position_of
-from airtally.operators.intervals import outside_intervals
+from airtally.ingest.store import Derivation, MeasurementStore, position_of
+from airtally.operators.salting import join_stored
 from airtally.rooms.sessions import sessions_by_device
+from airtally.sources.scratch import staged, tidy_staging
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +31,7 @@ class ArchiveRun(NamedTuple):
     kept: int
 
 
+@tidy_staging()
 def archive_old(
     store: MeasurementStore, rooms: DataFrame, as_of: datetime, retention: timedelta = RETENTION
 ) -> ArchiveRun:
@@ -38,11 +40,14 @@ def archive_old(
     Rows without a time stay. A moved row gets `as_of` as its `archived_at`.
     """
     _remove_archived(store)
-    cut_off = as_of - retention
-    old = store.measurements.read(until=cut_off.date()).where(F.col("datetime") < instant(cut_off))
-    recent = sessions_by_device(rooms).where(F.col("end") >= instant(cut_off))
-    due = outside_intervals(old, recent, ["device_id"], "datetime")
+    table, cut_off = store.measurements, as_of - retention
+    version, judged = table.version(), _judge(rooms, cut_off)
+    due = judged(table.read(until=cut_off.date())).where("is_due").drop("is_due")
     moved = store.archive.append(due.withColumn("archived_at", instant(as_of))).written().last
+    # If nothing has arrived meanwhile, the same test tells what stays, and no ids need to be compared.
+    staying = judged(table.read()).where("NOT is_due").drop("is_due")
+    if moved and table.version() == version:
+        table.replace(staying, _position_after_move(store))
     _remove_archived(store)
     run = ArchiveRun(as_of, moved, store.measurements.read().count())
     log.info("Archived as of %s: %d rows moved, %d kept", *run)
@@ -59,6 +64,23 @@ def with_archived(store: MeasurementStore) -> DataFrame:
     return stored.unionByName(store.archive.read(), allowMissingColumns=True)
 
 
+def _judge(rooms: DataFrame, cut_off: datetime) -> Derivation:
+    """A step that adds `is_due` to measurements.
+
+    Only a session that spans the cut-off can hold an older row back, so one time per device decides.
+    """
+    limit, time = instant(cut_off), F.col("datetime")
+    spanning = sessions_by_device(rooms).where((F.col("start") < limit) & (F.col("end") >= limit))
+    held = staged(spanning.groupBy("device_id").agg(F.min("start").alias("held_since")))
+    is_due = time.isNotNull() & (time < F.coalesce("held_since", limit))
+
+    def judged(rows: DataFrame) -> DataFrame:
+        joined = join_stored(rows, held, "device_id", "measurement_id", "left")
+        return joined.select(*rows.columns, is_due.alias("is_due"))
+
+    return judged
+
+
 def _in_both(store: MeasurementStore) -> DataFrame | None:
     """The archived rows that have yet to leave the store, if there are any."""
     version, rows = (store.measurements.position() or {}).get("archived", (0, 0))
@@ -69,5 +91,9 @@ def _in_both(store: MeasurementStore) -> DataFrame | None:
 
 def _remove_archived(store: MeasurementStore) -> None:
     if (leaving := _in_both(store)) is not None:
-        archived = store.archive.version(), store.archive.written().total
-        store.measurements.compact(leaving, position_of(store.measurements) | {"archived": archived})
+        store.measurements.compact(leaving, _position_after_move(store))
+
+
+def _position_after_move(store: MeasurementStore) -> dict:
+    archived = store.archive.version(), store.archive.written().total
+    return position_of(store.measurements) | {"archived": archived}
