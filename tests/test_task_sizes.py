@@ -3,9 +3,10 @@
 import pytest
 
 from airtally.features.changes import by_room, with_changes
+from airtally.features.training import room_training_sets
 from airtally.reports import devices
 from airtally.session import ROWS_PER_TASK_SETTING, task_count
-from tests.support import at, table, tuples
+from tests.support import at, room, table, tuples
 
 ROWS_PER_TASK = 100
 
@@ -41,3 +42,11 @@ def test_changes_along_a_room(spark, small_tasks):
 
 def test_sensor_faults(spark, small_tasks):
     assert_spread_and_unchanged(devices.sensor_faults, spark, small_tasks)
+
+
+def test_labelled_rows(spark, small_tasks):
+    def labelled(rows):
+        rooms = [room(1, 0, 10**6), room(2, 0, 10**6, "t")]
+        return room_training_sets(rows, table(rows.sparkSession, "rooms", rooms))
+
+    assert_spread_and_unchanged(labelled, spark, small_tasks)
