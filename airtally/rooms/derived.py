@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airtally.functions.times import duration, instant
 from airtally.ingest.store import MeasurementStore, content_hash
 from airtally.operators.intervals import proper
-from airtally.operators.pruning import MAX_LISTED, if_few, matching
+from airtally.operators.pruning import MAX_LISTED, if_few, matching, sifted
 from airtally.rooms.sessions import sessions_by_device
 from airtally.sources.scratch import staged
 from airtally.sources.tables import DELETED, Table, VersionedFolder
@@ -35,7 +35,7 @@ def rows_during(measurements: Table, rooms: DataFrame, margin: timedelta = timed
         return during.where(F.col("device_id").isin(devices))
     by_first_day = spans.groupBy(start.cast("date")).agg(F.min(start), F.max(end))
     during = _stored_during(measurements, [span for _, *span in by_first_day.collect()])
-    return matching(during, spans, "device_id")
+    return sifted(during, spans, "device_id")[0]
 
 
 def keep_rooms_in_step(
