@@ -6,7 +6,7 @@ from airtally.features.changes import by_room, with_changes
 from airtally.features.training import room_training_sets
 from airtally.reports import devices
 from airtally.session import ROWS_PER_TASK_SETTING, task_count
-from tests.support import at, room, table, tuples
+from tests.support import at, physical_plan, room, table, tuples
 
 ROWS_PER_TASK = 100
 
@@ -50,3 +50,9 @@ def test_labelled_rows(spark, small_tasks):
         return room_training_sets(rows, table(rows.sparkSession, "rooms", rooms))
 
     assert_spread_and_unchanged(labelled, spark, small_tasks)
+
+
+def test_daily_health(spark, small_tasks):
+    health = devices.daily_health(measurements(small_tasks))
+    assert "REPARTITION_BY_NUM" in physical_plan(health)
+    assert tuples(health) == tuples(devices.daily_health(measurements(spark)))
