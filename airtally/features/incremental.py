@@ -82,7 +82,7 @@ class HourlyUpdate:
         keep_rooms_in_step(self.store, table, rooms, rooms_version, build, update)
 
     def _recompute(self, new: DataFrame, rooms: DataFrame, is_counted: bool) -> Recomputed:
-        added = staged(readings_per_hour(new, rooms))
+        added = staged(readings_per_hour(new, rooms, few=True))
         own, added = key_filter(added, "room_id"), added.withColumn("has_new", F.lit(True))
         known = own(self.hours.read())
         further = known.drop(*HOUR_KEY, "readings").columns
@@ -95,16 +95,17 @@ class HourlyUpdate:
         pieces = clip_to_cells(own(rooms), _needed_hours(hours, further), HOUR)
         pieces, totals = staged_with(pieces, readings=F.sum("readings"))
         size = totals["readings"] or 0
-        readings = sensor_series(measurements_during(self.store, pieces), pieces, "affected")
+        fits_one_task = size <= min_slice_rows(rooms.sparkSession)
+        stored = measurements_during(self.store, pieces)
+        readings = sensor_series(stored, pieces, "affected", few=fits_one_task)
         series = Series.of(readings, ["room_id"], TIME_ORDER, at_most=size)
         rows = staged(with_changes(readings, series).where("affected").select(*SERVING_COLUMNS))
-        fits_one_task = size <= min_slice_rows(rooms.sparkSession)
         return Recomputed(rows, series, own, pieces.select("room_id", *further), fits_one_task)
 
 
-def readings_per_hour(measurements: DataFrame, rooms: DataFrame) -> DataFrame:
+def readings_per_hour(measurements: DataFrame, rooms: DataFrame, few: bool = False) -> DataFrame:
     """The number of `readings` in each room's sensor series per one-hour `cell`."""
-    return per_hour(sensor_series(measurements, rooms))
+    return per_hour(sensor_series(measurements, rooms, few=few))
 
 
 def per_hour(rows: DataFrame, *aggregates: Column) -> DataFrame:

@@ -3,7 +3,7 @@
 import hashlib
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.features.changes import WARM_UP_ROWS, by_room, is_complete, with_changes, with_changes_of_padded
@@ -39,15 +39,24 @@ class Estimator:
         general = hashlib.sha256(b"".join(part.tobytes() for part in self.general)).hexdigest()
         return rooms.join(own, "room_id", "left").withColumn("general_mark", F.lit(general))
 
-    def predict(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
-        """Both estimates for every complete feature row."""
+    def predict(
+        self, measurements: DataFrame, rooms: DataFrame, labels: DataFrame | None = None
+    ) -> DataFrame:
+        """Both estimates for every complete feature row.
+
+        `labels` has the `ROW_KEYS` and the `label` of some readings. It is added as by a left join.
+        """
         readings = sensor_series(measurements, rooms)
         series = by_room(readings)
-        # The models join the shuffle that orders the readings, so the features never need one.
+        # Models and labels join the shuffle that orders the readings, so the features never need one.
         padded = series.pad(readings, before=WARM_UP_ROWS)
-        padded = series.dealt(with_models(padded, series, self.room_models))
+        padded = with_models(padded, series, self.room_models)
+        padded = series.dealt(padded) if labels is None else _dealt_with_labels(padded, series, labels)
         rows = with_changes_of_padded(padded, series).where(is_complete() | F.col("mean").isNotNull())
-        return score_behind_models(rows, self.general, ROW_KEYS)
+        if labels is None:
+            return score_behind_models(rows, self.general, ROW_KEYS)
+        scored = score_behind_models(rows, self.general, [*ROW_KEYS, "label"])
+        return scored.withColumn("label", F.explode_outer("label"))
 
     def predict_refitted(self, measurements: DataFrame, rooms: DataFrame) -> DataFrame:
         """`predict` for models whose scaling was lost: each room is scaled by its own statistics."""
@@ -113,6 +122,15 @@ def site_occupancy(predictions: DataFrame, width: timedelta = FIVE_MINUTES) -> D
     )
 
 
+def _dealt_with_labels(rows: DataFrame, series: Series, labels: DataFrame) -> DataFrame:
+    """`series.dealt`, after which `label` lists the labels that have the row's place in its series."""
+    labels = series.locate(labels.select(*ROW_KEYS, "label").where("label IS NOT NULL"))
+    both = series.dealt(rows.unionByName(labels, allowMissingColumns=True))
+    found = F.collect_list("label").over(series.window.rangeBetween(Window.currentRow, Window.currentRow))
+    others = both.withColumn("found", found).where("label IS NULL")
+    return others.select(*rows.columns, F.col("found").alias("label"))
+
+
 def _best_estimate() -> Column:
     return F.coalesce(ROOM_ESTIMATE, GENERAL_ESTIMATE).alias("estimate")
 
