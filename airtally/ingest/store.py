@@ -143,8 +143,10 @@ def _append_unseen(tables: list[Table], rows: DataFrame, count: int, lowest: int
     position = position_of(table)
     if table.version() and lowest <= position["highest"]:
         stored = reduce(DataFrame.union, (each.read().select(table.key) for each in tables if each.version()))
-        doubtful = rows.where(F.col(*table.key) <= position["highest"])
-        rows = rows.join(around_ids(stored, doubtful, *table.key), table.key, "left_anti")
+        is_doubtful = F.col(*table.key) <= position["highest"]
+        doubtful, fresh = rows.where(is_doubtful), rows.where(~is_doubtful | F.isnull(*table.key))
+        unseen = doubtful.join(around_ids(stored, doubtful, *table.key), table.key, "left_anti")
+        rows = unseen.unionByName(fresh)
     if count:
         position["highest"] = max(position["highest"], highest)
     return table.append(rows, position).written().last

@@ -20,6 +20,7 @@ from airtally.models.occupancy import Estimator
 from airtally.models.saved import keep_newest
 from airtally.rooms.sessions import select_room
 from airtally.rooms.store import RoomStore
+from airtally.session import in_small_tasks
 from airtally.sources.inputs import DataDir, Inputs
 from airtally.sources.scratch import staged, tidy_staging
 from airtally.sources.tables import Table
@@ -305,6 +306,7 @@ def stream_devices_to_store(
     return devices.device_list(listed.read(), as_of)
 
 
+@in_small_tasks
 @tidy_staging()
 def stream_room_board(
     spark: SparkSession,
