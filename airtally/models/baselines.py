@@ -5,11 +5,12 @@ These functions read the training set several times, so pass a stored table.
 
 import logging
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, nullcontext
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from airtally.models.evaluation import error_figures, no_predictions, report_err
 from airtally.models.scaling import apply_scaling, fit_scaling
 from airtally.models.scoring import feature_matrix
 from airtally.models.splits import SEED, split_at_random, train_and_test
+from airtally.session import rows_per_task, small_tasks
 from airtally.sources.inputs import small_table
 from airtally.sources.tables import Table, VersionedFolder
 
@@ -95,12 +97,22 @@ def _product_sums(rows: DataFrame) -> np.ndarray | None:
     return np.reshape(totals, (len(FEATURES) + 2, -1)) if totals else None
 
 
+def _bounded_blocks(rows: DataFrame) -> AbstractContextManager:
+    """`small_tasks` if a core's share of the rows is large, since MLlib keeps a task's rows as one block.
+
+    MLlib also draws its samples by task, so smaller tables are left in the pieces that they have.
+    """
+    spark = rows.sparkSession
+    per_core = rows.count() / spark.sparkContext.defaultParallelism
+    return small_tasks(spark) if per_core > 2 * rows_per_task(spark) else nullcontext()
+
+
 def _forest_predictions(split: DataFrame, path: str, trees: int, depth: int) -> DataFrame | None:
     """The test rows as the saved and reloaded forest scores them; None without train rows."""
-    train, test = train_and_test(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(split))
+    train, test = train_and_test(split.withColumn("features", array_to_vector(F.array(*FEATURES))))
     if train.isEmpty():
         return None
-    forest = RandomForestRegressor(
+    regressor = RandomForestRegressor(
         labelCol="actual",
         predictionCol="predicted",
         numTrees=trees,
@@ -109,6 +121,8 @@ def _forest_predictions(split: DataFrame, path: str, trees: int, depth: int) ->
         minInstancesPerNode=5,
         featureSubsetStrategy="0.6",
         seed=SEED,
-    ).fit(train)
+    )
+    with _bounded_blocks(split):
+        forest = regressor.fit(train)
     versions = VersionedFolder(split.sparkSession, path)
     return type(forest).load(versions.folder(versions.publish(forest.save))).transform(test)
