@@ -4,6 +4,7 @@ import pytest
 
 from airtally.features.changes import by_room, with_changes
 from airtally.features.training import room_training_sets
+from airtally.operators.series import Series
 from airtally.reports import devices
 from airtally.session import ROWS_PER_TASK_SETTING, task_count
 from tests.support import at, physical_plan, room, table, tuples
@@ -56,3 +57,14 @@ def test_daily_health(spark, small_tasks):
     health = devices.daily_health(measurements(small_tasks))
     assert "REPARTITION_BY_NUM" in physical_plan(health)
     assert tuples(health) == tuples(devices.daily_health(measurements(spark)))
+
+
+def test_every_day_of_a_flooding_device_is_cut(spark, small_tasks):
+    days, per_day = 5 * task_count(spark), 2 * ROWS_PER_TASK
+    rows = [(n, "s", "co2", "400", at(n % days * 86_400 + n * 7 % 991)) for n in range(days * per_day)]
+    flood = table(small_tasks, "measurements", rows)
+    dated = flood.selectExpr("*", "date(datetime) AS day")
+    series = Series.of(dated, ["device_id", "day"], ["measurement_id"])
+    assert series.locate(dated).groupBy(*series.groups).count().where(f"count > {ROWS_PER_TASK}").isEmpty()
+    uncut = devices.daily_health(table(spark, "measurements", rows))
+    assert tuples(devices.daily_health(flood)) == tuples(uncut)
